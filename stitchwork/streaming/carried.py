@@ -1,0 +1,131 @@
+"""Streams whose open rows are carried from one micro-batch to the next in a table.
+
+Spark's streaming aggregates need a fixed set of columns and can only emit at the watermark. Where
+that is not enough, each micro-batch is an ordinary batch job over the new rows and the open ones,
+so it keeps the map-side combining that a per-key Python state function would lose.
+"""
+
+from abc import abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stitchwork.functions.times import micros_between
+from stitchwork.operators import panes
+from stitchwork.operators.merge import ColumnMerge, OpenMerge
+from stitchwork.operators.sessions import END, SessionRule
+from stitchwork.sources.tables import SnapshotTable
+from stitchwork.streaming.queries import Checkpoint
+from stitchwork.streaming.stateful import Emit, StatefulStream
+
+
+def overall(rows: DataFrame, aggregate: Column) -> Column:
+    """One aggregate over all rows, for use in a filter on those rows."""
+    return rows.agg(aggregate).scalar()
+
+
+class CarriedStream(StatefulStream):
+    """Saves the state after each micro-batch under that batch's number, then emits what is due.
+
+    A replayed micro-batch finds its state saved already and emits the same rows again, under the
+    same commit name.
+    """
+
+    def __init__(self, source: DataFrame, checkpoint: Checkpoint, emit: Emit):
+        super().__init__(source, checkpoint, emit)
+        self._states = SnapshotTable(checkpoint.location / "open")
+
+    @abstractmethod
+    def _advance(self, batch: DataFrame, state: DataFrame | None) -> DataFrame:
+        """The next state, from a micro-batch and the state before it."""
+
+    @abstractmethod
+    def _is_due(self, state: DataFrame) -> Column:
+        """Which rows of a state are to be emitted."""
+
+    @abstractmethod
+    def _finish(self, rows: DataFrame) -> DataFrame:
+        """State rows as output rows."""
+
+    def _rows(self) -> DataFrame:
+        return self.source
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        before = self._states.read(number - 1) if number else None
+        self._states.replace(self._advance(batch, before), number)
+        state = self._states.read(number)
+        due = self._finish(state.where(self._is_due(state)))
+        self.emit(due, self.checkpoint.commit_name(number))
+
+    def _open_after(self, number: int) -> DataFrame:
+        state = self._states.read(number)
+        return self._finish(state.where(~self._is_due(state)))
+
+
+class OpenFieldSessions(CarriedStream):
+    """Sessions that keep every field name that turns up. They close as windowed sessions do.
+
+    :param prepare: turns a micro-batch into the keyed records that count
+    """
+
+    def __init__(
+        self,
+        source: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame],
+        rule: SessionRule,
+        merge: OpenMerge,
+        checkpoint: Checkpoint,
+        emit: Emit,
+    ):
+        super().__init__(source, checkpoint, emit)
+        self._prepare = prepare
+        self._rule = rule
+        self._merge = merge
+
+    def _advance(self, batch: DataFrame, state: DataFrame | None) -> DataFrame:
+        still_open = None if state is None else state.where(~self._is_due(state))
+        return self._merge.by_session(self._prepare(batch), still_open)
+
+    def _is_due(self, state: DataFrame) -> Column:
+        # The newest event is always in an open session, one gap before the latest end.
+        behind_newest = micros_between(END, overall(state, F.max(END))) - self._rule.gap
+        return behind_newest > self._rule.arrival_limit
+
+    def _finish(self, rows: DataFrame) -> DataFrame:
+        return self._merge.finish(rows)
+
+
+class PromptSessions(CarriedStream):
+    """Emits a session as soon as it ends, and accepted late events as extra partial rows.
+
+    The source must be in arrival order. See :mod:`stitchwork.operators.panes` for the rules.
+    """
+
+    def __init__(
+        self,
+        source: DataFrame,
+        rule: SessionRule,
+        merge: ColumnMerge,
+        checkpoint: Checkpoint,
+        emit: Emit,
+    ):
+        super().__init__(source, checkpoint, emit)
+        self._rule = rule
+        self._merge = merge
+
+    def _advance(self, batch: DataFrame, state: DataFrame | None) -> DataFrame:
+        rule, summaries = self._rule, self._merge.summaries
+        events = batch.where(rule.has_key() & rule.in_time())
+        if state is None:
+            return panes.form_panes(events, rule, summaries)
+        last = overall(state, F.max(panes.POSITION))
+        # Copies arrive together, so only those of the very last event can straddle two batches.
+        fresh = events.where(panes.position(rule) != F.coalesce(last, F.array()))
+        return panes.form_panes(fresh, rule, summaries, panes.carry(state, last[0], rule, summaries))
+
+    def _is_due(self, state: DataFrame) -> Column:
+        return panes.has_fired(overall(state, F.max(panes.POSITION))[0])
+
+    def _finish(self, rows: DataFrame) -> DataFrame:
+        return self._merge.finish(panes.firings(rows))
