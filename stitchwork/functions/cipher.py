@@ -33,9 +33,9 @@ def whole_blocks(ciphertext: Column, at_least: int = 0) -> Column:
     return once(from_base64(ciphertext), checked)
 
 
-def _hide_keys_in_plans() -> None:
+def hide_keys_in_plans(spark: SparkSession) -> None:
     """Have Spark redact key-sized binary literals wherever it prints or logs a plan."""
-    conf = SparkSession.active().conf
+    conf = spark.conf
     current = conf.get(_REDACTION_SETTING, None)
     if _KEY_LITERAL not in (current or ""):
         conf.set(_REDACTION_SETTING, f"{current}|{_KEY_LITERAL}" if current else _KEY_LITERAL)
@@ -133,7 +133,7 @@ class Cipher:
         return cls(members["key"].encode(charset), members["iv"].encode(charset), charset)
 
     def _arguments(self) -> tuple[Column, Column, Column]:
-        _hide_keys_in_plans()
+        hide_keys_in_plans(SparkSession.active())
         return F.lit(self.key), F.lit("CBC"), F.lit("PKCS")
 
     def _iv_and_blocks(self, data: Column) -> Column:

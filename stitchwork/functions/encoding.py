@@ -5,14 +5,13 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stitchwork.functions.text import extract
+from stitchwork.functions.text import extract, one_of
 
 LATIN_1 = "ISO-8859-1"
 
 _ALPHABET = string.ascii_letters + string.digits + "+/"
-# Java tests listed characters in one lookup but ranges one by one, which is several times slower.
-_SYMBOL = f"[{_ALPHABET}]"
-_IGNORED = "[" + "".join(rf"\x{c:02x}" for c in range(128) if chr(c) not in _ALPHABET + "=") + "]"
+_SYMBOL = one_of(_ALPHABET)
+_IGNORED = one_of(char for char in map(chr, range(128)) if char not in _ALPHABET + "=")
 _PADDED = rf"\A((?:{_SYMBOL}{{4}})*+(?:\z|{_SYMBOL}{{2}}(?===\z)|{_SYMBOL}{{3}}(?==\z)))"
 _UNPADDED = rf"\A((?:{_SYMBOL}{{4}})*+(?:\z|{_SYMBOL}{{2}}(?==?=?\z)|{_SYMBOL}{{3}}(?==?\z)))"
 

@@ -5,19 +5,18 @@ A record is a ``map<string,string>`` from each top-level name to its value in ca
 tells its type, and equal values are equal text.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stitchwork.functions.jsonparse import WRITTEN
-from stitchwork.functions.render import lower_escapes, members_json
-from stitchwork.functions.text import BLANK_WORDS, EMPTY_TEXTS, SPACE, inner_text
+from stitchwork.functions.render import enclosed, lower_escapes, members_json
+from stitchwork.functions.text import BLANK_WORDS, EMPTY_TEXTS, SPACE, inner_text, once, one_of
 
 # White space inside a canonical JSON string, where control characters are escaped.
 JSON_SPACE = rf"(?:{SPACE}|\\[tnfr]|\\u000b)*+"
 
 _EMPTY = ("null", *(f'"{text}"' for text in EMPTY_TEXTS))
+_ESCAPED = one_of(['"', "\\", *map(chr, range(0x20))])
 _MISSING = rf'\A(?:null|"{JSON_SPACE}{BLANK_WORDS}{JSON_SPACE}")\z'
 
 
@@ -77,12 +76,6 @@ def present_text(value: Column) -> Column:
     return F.when(~is_missing(value), text_of(value))
 
 
-def only(record: Column, names: Iterable[str]) -> Column:
-    """The record cut down to these names."""
-    wanted = list(names)
-    return F.map_filter(record, lambda name, _: name.isin(wanted))
-
-
 def null_empties(record: Column) -> Column:
     """The record with null in place of every value that a merge skips."""
     return F.transform_values(record, lambda _, value: F.when(is_filled(value), value))
@@ -91,4 +84,17 @@ def null_empties(record: Column) -> Column:
 def record_json(record: Column) -> Column:
     """The record as one canonical JSON object."""
     members = F.transform_values(record, lambda _, v: F.coalesce(json_of(v), F.lit("null")))
-    return lower_escapes(members_json(members))
+    general = lower_escapes(members_json(members))
+    # Nearly all records need no escapes and hold no long number, and can simply be pasted together.
+    quote, colon, null = F.lit('"'), F.lit('":'), F.lit("null")
+    pasted = F.transform(
+        F.sort_array(F.map_entries(record)),
+        lambda entry: F.concat(quote, entry["key"], colon, F.coalesce(entry["value"], null)),
+    )
+    has_odd_name = F.array_join(F.map_keys(record), "").rlike(_ESCAPED)
+    return once(
+        enclosed("{", pasted, "}"),
+        lambda text: F.when(
+            has_odd_name | text.contains(WRITTEN) | text.contains("\\u"), general
+        ).otherwise(text),
+    )

@@ -4,7 +4,7 @@ Two notions of "no value" are kept apart on purpose. *Empty* text never overwrit
 merge. *Blank* text is a wider set: it does overwrite, and becomes null when it is converted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,13 @@ def inner_text(text: Column) -> Column:
     return F.substring(text.cast("binary"), 2, F.octet_length(text) - 2).cast("string")
 
 
+def one_of(characters: Iterable[str]) -> str:
+    """A regex class of ASCII characters. Java tests a list in one lookup but ranges one by one,
+    which is several times slower."""
+    listed = (char if char.isalnum() else rf"\x{ord(char):02x}" for char in characters)
+    return f"[{''.join(listed)}]"
+
+
 def trimmed_pattern(pattern: str) -> str:
     """A regex for text that is ``pattern``, as group 1, with only white space around it."""
     return rf"\A{SPACE}*+({pattern}){SPACE}*+\z"

@@ -11,7 +11,7 @@ DAY = 24 * HOUR
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def shifted(instant: Column, micros: Column | int) -> Column:
+def shifted(instant: Column | str, micros: Column | int) -> Column:
     """The instant that many microseconds later."""
     return F.timestamp_micros(F.unix_micros(instant) + micros)
 

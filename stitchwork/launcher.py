@@ -24,8 +24,7 @@ from stitchwork.sources.folders import Location
 from stitchwork.sources.inputs import from_kafka, message_schema, stream_files
 from stitchwork.sources.tables import AppendTable, CatalogTable, Target
 from stitchwork.streaming.sessions import message_sessions, start_side_tables
-from stitchwork.streaming.stateful import after_drained_run, request_drain
-from stitchwork.streaming.windowed import IdlePolicy
+from stitchwork.streaming.stateful import IdlePolicy, after_drained_run, request_drain
 
 log = logging.getLogger(__name__)
 
@@ -152,9 +151,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     def side_tables(every_seconds: float | None):
         folder = Location(spark, options.side_tables)
         tables = AppendTable(folder / "rejected"), AppendTable(folder / "late")
-        return start_side_tables(
-            job, messages, *tables, checkpoint / "side", options.keep_payloads, every_seconds
-        )
+        settings = options.keep_payloads, every_seconds, target.schema()
+        return start_side_tables(job, messages, *tables, checkpoint / "side", *settings)
 
     unused = side_tables(options.every) if options.side_tables else None
     try:

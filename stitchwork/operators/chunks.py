@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 
-_SAMPLES_PER_CHUNK = 50
+_SAMPLES_PER_CHUNK = 20
+_CHUNKS_PER_PARTITION = 4
+_ROWS_PER_CHUNK = 1_000_000
+_MAX_CHUNKS = 50_000
 
 
 def chunk_number(rows: DataFrame, time: str, order: str) -> Column:
     """The number of a row's chunk. It never falls as ``(time, order)`` rises.
 
-    There are as many chunks as shuffle partitions, whichever keys or instants are crowded.
+    The chunks are about equal in size, whichever keys or instants are crowded.
     """
-    chunks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = chunks * _SAMPLES_PER_CHUNK
+    size = max(rows.count(), 1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = min(max(partitions * _CHUNKS_PER_PARTITION, size // _ROWS_PER_CHUNK), _MAX_CHUNKS)
     position = F.array(F.unix_micros(time), F.col(order).cast("long"))
-    sample = rows.select(position).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    sample = rows.select(position).sample(min(1.0, chunks * _SAMPLES_PER_CHUNK / size), seed=0)
     positions = sorted(row[0] for row in sample.collect())
     cuts = positions[_SAMPLES_PER_CHUNK::_SAMPLES_PER_CHUNK]
     if not cuts:

@@ -5,31 +5,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MERGE_GROUPS = 256
+_SKETCH_GROUPS = 256
 _HLL_BITS = 16
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The non-null values that hold ``share`` of the rows or more, with estimated counts.
 
-    A count is off by under a twentieth of that share. Values with as little as two thirds of the
-    share may be listed too, so that none above it can be missed.
+    A count is off by under a tenth of that share of the rows. Values with as little as two thirds
+    of the share may be listed too, so that none above it can be missed.
     """
-    tracked, listed = int(100 / share), int(2 / share)
-    # Merging in two steps keeps any one task from receiving a sketch per input split.
-    groups = rows.select(
-        F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("part"), F.col(column).alias("item")
-    ).groupBy("part")
-    parts = groups.agg(
-        F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("item").alias("items")
+    # Input splits are sketched in a fixed number of groups, so that no task has to merge a sketch
+    # from every split. Each group passes on its commonest values, and its size under a null.
+    part = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS))
+    groups = rows.where(F.isnotnull(column)).withColumn("_part", part).groupBy("_part")
+    sketched = groups.agg(
+        F.expr(f"approx_top_k(`{column}`, {int(20 / share)}, {int(100 / share)}) AS common"),
+        F.expr("array(named_struct('item', NULL, 'count', count(*))) AS size"),
     )
-    merged = parts.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-        F.sum("items").alias("total_records"),
+    counts = sketched.selectExpr("inline(concat(common, size))").groupBy("item").sum("count")
+    leading = counts.toDF(column, "estimated_records").sort(F.desc("estimated_records"))
+    with_total = leading.limit(int(2 / share) + 1).agg(
+        F.collect_list(F.struct("*")).alias("found"),
+        F.max("estimated_records").alias("total_records"),
     )
-    top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")), "total_records")
-    frequent = F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("total_records"))
-    return top.where(frequent).toDF(column, "estimated_records", "total_records")
+    is_frequent = F.col("estimated_records") >= 0.75 * share * F.col("total_records")
+    found = with_total.select(F.inline("found"), "total_records")
+    return found.where(F.isnotnull(column) & is_frequent)
 
 
 def distinct_counts(rows: DataFrame, period: Column, counted: Mapping[str, Column]) -> DataFrame:

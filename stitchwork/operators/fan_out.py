@@ -57,7 +57,7 @@ def load_targets(
     tables = {}
     with scratch(messages.sparkSession, "merged") as work:
         merged = job.merge(messages, *schemas.values()).drop(job.rule.key)
-        sessions = work.store(job.protection.encrypt_records(merged))
+        sessions = work.store(job.encrypt(merged))
         for name, schema in schemas.items():
             folder = f"target-{quote(name, safe='')}"
             rows = conformers[name](sessions)

@@ -60,13 +60,15 @@ class FieldMerge:
     """Merges known top-level fields of a ``record`` column, in state of a fixed layout."""
 
     def __init__(self, names: Sequence[str], rule: SessionRule):
-        self._names = list(names)
         self._rule = rule
         candidates = F.col("_candidates")
         self.summaries: Summaries = {
             f"_last_{index}": greatest(F.try_element_at(candidates, F.lit(name)))
-            for index, name in enumerate(self._names)
+            for index, name in enumerate(names)
         }
+        values = F.array(*[f"{slot}.value" for slot in self.summaries])
+        merged = F.map_from_arrays(F.lit(list(names)), values)
+        self._record = F.map_filter(merged, lambda _, value: F.isnotnull(value))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Add the column from which the summaries take their values."""
@@ -77,9 +79,7 @@ class FieldMerge:
         return records.withColumn("_candidates", candidates)
 
     def finish(self, summarised: DataFrame) -> DataFrame:
-        values = F.array(*[f"{slot}.value" for slot in self.summaries])
-        record = F.map_filter(F.map_from_arrays(F.lit(self._names), values), lambda _, v: F.isnotnull(v))
-        return summarised.withColumn("record", record).drop(*self.summaries)
+        return summarised.withColumn("record", self._record).drop(*self.summaries)
 
 
 def merge_columns(events: DataFrame, rule: SessionRule, columns: Sequence[str]) -> DataFrame:
@@ -117,6 +117,7 @@ class OpenMerge:
     def __init__(self, rule: SessionRule, records: Sequence[str] = ("record",)):
         self._rule = rule
         self._records = list(records)
+        self.inputs = [rule.key, rule.time, rule.order, *records]
         value = F.col("value")
         self._summaries = {
             EVENT_COUNT: row_count(),
@@ -131,8 +132,9 @@ class OpenMerge:
         rule = self._rule
         envelope = rule.key, rule.time, rule.order
         records = F.posexplode(F.array(*self._records)).alias("_column", "_record")
+        # An event without fields still holds its session together, hence the outer explode.
         entries = events.select(*envelope, records).select(
-            *envelope, "_column", F.explode("_record").alias("field_name", "value")
+            *envelope, "_column", F.explode_outer("_record").alias("field_name", "value")
         )
         spans = slot_spans(entries, rule, self._summaries, self._PER)
         if earlier is not None:
@@ -141,7 +143,7 @@ class OpenMerge:
 
     def by_session(self, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """One row per session, in a form that can be extended later or passed to :meth:`finish`."""
-        entry = F.struct(*self._PER, *self._summaries)
+        entry = F.when(F.isnotnull("field_name"), F.struct(*self._PER, *self._summaries))
         sessions = self.by_field(events, earlier).groupBy(self._rule.key, START)
         return sessions.agg(
             F.max(END).alias(END),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,12 +149,13 @@ class Protection:
         clear = self.cipher.decrypt(fields.text_of(value))
         return once(clear, lambda text: F.when(text.isNotNull(), lower_escapes(scalar_json(text))))
 
-    def encrypt_records(self, rows: DataFrame) -> DataFrame:
-        """Encrypt the ``record`` column. Only objects and arrays have to be parsed again."""
+    @cached_property
+    def _record_steps(self) -> list[tuple[str, Column]]:
+        """The columns that lead from ``record`` to ``_sealed``, built once for all batches."""
         names = list(self.names)
         nested = F.map_filter("record", lambda k, v: fields.is_container(v) & ~k.isin(names))
-        batch = F.when(F.size("_nested") > 0, enclosed("[", F.map_values("_nested"), "]"))
-        marked = marked_elements(batch, names, self.arrays)
+        as_array = F.when(F.expr("size(_nested) > 0"), enclosed("[", F.map_values("_nested"), "]"))
+        marked = marked_elements(as_array, names, self.arrays)
         sealed = F.transform(marked, lambda item: _rewrite_marked(item, self._encrypt_json))
 
         def seal(name: Column, value: Column) -> Column:
@@ -163,12 +165,25 @@ class Protection:
                 .otherwise(value)
             )
 
-        return (
-            rows.withColumn("_nested", nested)
-            .withColumn("_nested", F.map_from_arrays(F.map_keys("_nested"), sealed))
-            .withColumn("record", F.transform_values("record", seal))
-            .drop("_nested")
-        )
+        return [
+            ("_nested", nested),
+            ("_nested", F.map_from_arrays(F.map_keys("_nested"), sealed)),
+            ("_sealed", F.transform_values("record", seal)),
+        ]
+
+    def encrypt_records(self, rows: DataFrame, failures: str | None = None) -> DataFrame:
+        """Encrypt the ``record`` column. Only objects and arrays have to be parsed again.
+
+        :param failures: add a column of this name that lists the fields which became null because
+            the charset cannot hold them
+        """
+        for name, column in self._record_steps:
+            rows = rows.withColumn(name, column)
+        results = {"record": F.expr("_sealed")}
+        if failures:
+            lost = "map_keys(map_filter(record, (k, v) -> v != 'null' AND _sealed[k] IS NULL))"
+            results[failures] = F.expr(f"nullif(array_join(sort_array({lost}), ','), '')")
+        return rows.withColumns(results).drop("_nested", "_sealed")
 
     def _change_documents(
         self, rows: DataFrame, column: str, change_text: TextMap, change_json: TextMap

@@ -7,11 +7,12 @@ only then converted. Batch and streaming runs share everything here.
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from stitchwork.functions import fields
+from stitchwork.functions import convert, fields
+from stitchwork.functions.render import NESTED_TYPES
 from stitchwork.functions.text import named
 from stitchwork.operators import records
 from stitchwork.operators.conform import Conformer, Stamp, payload_fields
@@ -21,14 +22,16 @@ from stitchwork.operators.sessions import DEFAULT_GAP_SECONDS, END, START, Sessi
 
 RECORD_JSON = "record_json"
 ATTRIBUTES_JSON = "attributes_json"
+WITHHELD_FIELDS = "withheld_fields"
 
 
 @dataclass(frozen=True)
 class SessionJob:
     """Everything that decides which rows the job writes.
 
-    Besides payload fields, a target may declare ``session_start``, ``session_end`` and
-    ``event_count``, which the job fills itself.
+    Besides payload fields, a target may declare ``session_start``, ``session_end``,
+    ``event_count`` and ``withheld_fields``, which the job fills itself. The last names the fields
+    that are null because the cipher's charset cannot hold them; they are never passed in clear.
 
     :param repairs: mend near-JSON before parsing
     :param untyped: keep every field, and write the whole record to ``record_json``
@@ -65,7 +68,8 @@ class SessionJob:
         return schema.add(START, "timestamp").add(END, "timestamp").add(RECORD_JSON, "string")
 
     def _own_columns(self) -> list[str]:
-        names = [START, END, EVENT_COUNT, *self.constants, *([RECORD_JSON] if self.untyped else [])]
+        names = [START, END, EVENT_COUNT, WITHHELD_FIELDS, *self.constants]
+        names += [RECORD_JSON] if self.untyped else []
         return names if self.attributes is None else [*names, ATTRIBUTES_JSON, *self.attributes]
 
     def fields_for(self, *schemas: StructType) -> list[str] | None:
@@ -75,18 +79,33 @@ class SessionJob:
         needed = (payload_fields(schema, self.stamp, self._own_columns()) for schema in schemas)
         return sorted({self.key_field}.union(*needed))
 
-    def classify(self, messages: DataFrame, names: Iterable[str] | None) -> DataFrame:
-        """The parsed messages, with a ``reason`` on those that the job does not use."""
+    def _fits_key_column(self, dtype: DataType) -> Column:
+        """Whether the key may convert. True and False are left to the merged value's type."""
+        key = F.col(self.rule.key)
+        return key.isin("True", "False") | F.isnotnull(convert.from_text(key, dtype))
+
+    def classify(
+        self, messages: DataFrame, names: Iterable[str] | None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The parsed messages, with a ``reason`` on those that the job does not use.
+
+        :param schema: the target's schema. A key that its key column cannot hold is unusable.
+        """
         classified = records.classify(messages, names, self.key_field, self.repairs)
+        unconvertible = F.lit(records.UNCONVERTIBLE_KEY)
         if self.untyped:
-            # Nothing is converted, so no key is unconvertible.
-            reason = F.nullif("reason", F.lit(records.UNCONVERTIBLE_KEY))
-            return classified.withColumn("reason", reason)
-        return classified
-
-    def usable_records(self, messages: DataFrame, names: Iterable[str] | None) -> DataFrame:
+            return classified.withColumn("reason", F.nullif("reason", unconvertible))
+        key_type = schema[self.key_field].dataType if schema else StringType()
+        if isinstance(key_type, (StringType, *NESTED_TYPES)):
+            return classified
+        misfit = F.when(~self._fits_key_column(key_type), unconvertible)
+        return classified.withColumn("reason", F.coalesce("reason", misfit))
+
+    def usable_records(
+        self, messages: DataFrame, names: Iterable[str] | None, schema: StructType | None = None
+    ) -> DataFrame:
         """The keyed records. Placeholder keys go here, before they can crowd a shuffle."""
-        usable = self.classify(messages, names).where("reason IS NULL")
+        usable = self.classify(messages, names, schema).where("reason IS NULL")
         return usable if self.attributes is None else records.attributes_as_record(usable)
 
     def open_merge(self) -> OpenMerge:
@@ -102,10 +121,14 @@ class SessionJob:
             return merge.finish(merge.by_session(usable))
         return merge_known_fields(usable, self.rule, names)
 
+    def encrypt(self, sessions: DataFrame) -> DataFrame:
+        """Encrypt merged sessions, and note which fields that loses."""
+        return self.protection.encrypt_records(sessions, failures=WITHHELD_FIELDS)
+
     def conformer(self, schema: StructType) -> Conformer:
         """Converts encrypted sessions for a target, which must hold its ciphertext as text."""
         self.protection.check_target(schema)
-        given = {name: F.col(name) for name in (START, END, EVENT_COUNT)}
+        given = {name: F.col(name) for name in (START, END, EVENT_COUNT, WITHHELD_FIELDS)}
         given |= {name: F.lit(value) for name, value in self.constants.items()}
         if self.untyped:
             given[self.key_field] = fields.text_of(F.col("record")[self.key_field])
@@ -123,7 +146,7 @@ class SessionJob:
         conform = self.conformer(schema)
 
         def finish(sessions: DataFrame) -> DataFrame:
-            rows = conform(self.protection.encrypt_records(sessions))
+            rows = conform(self.encrypt(sessions))
             return rows.where(F.isnotnull(named(self.key_field)))
 
         return finish

@@ -75,6 +75,10 @@ class SessionRule:
         status = F.when(self.delay() < self.gap, "on_time").when(self.in_time(), "late")
         return status.otherwise("dropped")
 
+    def window_end(self) -> Column:
+        """Where the event's own window ends."""
+        return shifted(self.time, self.gap)
+
     def slot(self) -> Column:
         return period_start(self.time, self.gap)
 

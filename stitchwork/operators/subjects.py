@@ -19,9 +19,9 @@ class SubjectSearch:
     Equal values have equal ciphertext, so the requests are encrypted and nothing is decrypted.
     Values that were stored in clear by mistake match as well. Blank details match nothing.
 
-    The table is searched once, on creation. What is saved of that names details only by their
-    ciphertext. Details are made distinct first, so a stored value meets two of them at most,
-    however many people ask about it.
+    The table is searched once, on creation. Details are made distinct first, so a stored value
+    meets two of them at most, however many people ask about it. The saved findings hold details
+    only as ciphertext, and are removed at the end if the search is used as a context manager.
     """
 
     def __init__(
@@ -42,8 +42,14 @@ class SubjectSearch:
             .withColumn("value", F.explode(F.array("value", "detail")))
         )
         found = column_values(stored, [key], columns).join(probes, ["column_name", "value"])
-        work = scratch(stored.sparkSession, "subject-search")
-        self._holders = work.store(found.select(*_DETAIL, key).distinct())
+        self._work = scratch(stored.sparkSession, "subject-search")
+        self._holders = self._work.store(found.select(*_DETAIL, key).distinct())
+
+    def __enter__(self) -> "SubjectSearch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._work.discard()
 
     def _details(self, rows: DataFrame, owner: str) -> DataFrame:
         return column_values(rows, [owner], self._columns).withColumnRenamed("value", "detail")
@@ -57,17 +63,15 @@ class SubjectSearch:
         """All stored rows of the matched keys, including rows that did not match themselves."""
         return self._stored.join(self._holders, self._key, "left_semi")
 
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add whether each row's key was matched."""
+    def erase(self, columns: Sequence[str]) -> DataFrame:
+        """The stored rows, with null in these columns wherever the key was matched, and with
+        ``erased`` telling where that is."""
         # The extra shuffle of the small side lets adaptive execution split a crowded key's rows.
         keys = self._holders.select(self._key).distinct().hint("rebalance")
-        marked = rows.join(keys.withColumn(name, F.lit(True)), self._key, "left")
-        return marked.select(*rows.columns, F.isnotnull(name).alias(name))
-
-    def erase(self, columns: Sequence[str]) -> DataFrame:
-        """The stored rows, with null in these columns wherever the key was matched."""
-        cleared = {name: F.when(~F.col("_matched"), named(name)) for name in columns}
-        return self.mark(self._stored, "_matched").withColumns(cleared).drop("_matched")
+        marked = self._stored.join(keys.withColumn("erased", F.lit(True)), self._key, "left")
+        cleared = {name: F.when(F.isnull("erased"), named(name)) for name in columns}
+        erased = marked.withColumns({**cleared, "erased": F.isnotnull("erased")})
+        return erased.select(*map(named, self._stored.columns), "erased")
 
     def match_counts(self) -> DataFrame:
         """Per ``request_id`` the number of matched keys, without listing the matches.

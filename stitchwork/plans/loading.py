@@ -78,6 +78,7 @@ def upsert_current_quotes(
 
     schema = data.read("stored_quotes").schema
     _stream_stored_rows(data, schema, protection, run / "checkpoint", upsert)
+    table.compact()
     return table.read()
 
 

@@ -8,9 +8,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stitchwork.functions.cipher import Cipher
 from stitchwork.functions.times import utc_date
-from stitchwork.operators import cipher_upkeep, field_rules, records, subjects
+from stitchwork.operators import cipher_upkeep, field_rules, records
 from stitchwork.operators.merge import compact_sessions
 from stitchwork.operators.protect import Protection
+from stitchwork.operators.subjects import SubjectSearch
 from stitchwork.plans.dataset import (
     COLUMN_PROTECTION,
     COSTLY,
@@ -21,7 +22,7 @@ from stitchwork.plans.dataset import (
     SAMPLE_CIPHER,
     Dataset,
 )
-from stitchwork.sources.folders import run_folder, scratch
+from stitchwork.sources.folders import run_folder
 from stitchwork.sources.inputs import settings_frame, settings_rows
 from stitchwork.sources.tables import AppendTable, SnapshotTable
 
@@ -132,8 +133,8 @@ def seal_leaked_values(
     """In a copy of the stored table, encrypt the personal values that were left in clear."""
     table = SnapshotTable(run_folder(spark, "sealed"), keep=1)
     table.replace(Dataset(spark, data_dir).read("stored_quotes", MODERATE))
-    sealed = scratch(spark, "seal-report").store(cipher_upkeep.seal_leaks(table.read(), protection))
-    table.replace(sealed.drop("sealed_count"))
+    table.replace(cipher_upkeep.seal_leaks(table.read(), protection), notes=["sealed_count"])
+    sealed = table.read(with_notes=True)
     return sealed.select("row_id", "quote_id", *protection.names, "sealed_count")
 
 
@@ -144,11 +145,13 @@ def rotate_cipher_key(
     new_cipher: Cipher = NEXT_SAMPLE_CIPHER,
 ) -> DataFrame:
     """Write the stored table under a new key, and list the values that could not be rotated."""
-    stored, run = Dataset(spark, data_dir).read("stored_quotes", COSTLY), scratch(spark, "rotation")
-    rotated = run.store(cipher_upkeep.rotate_key(stored, protection, new_cipher))
-    SnapshotTable(run.location / "quotes").replace(rotated.drop("unrotated"))
+    stored = Dataset(spark, data_dir).read("stored_quotes", COSTLY)
+    run = run_folder(spark, "rotation")
+    table = SnapshotTable(run / "quotes")
+    table.replace(cipher_upkeep.rotate_key(stored, protection, new_cipher), notes=["unrotated"])
+    rotated = table.read(with_notes=True)
     unrotated = rotated.select("row_id", F.explode("unrotated").alias("column_name"))
-    SnapshotTable(run.location / "unrotated").replace(unrotated)
+    SnapshotTable(run / "unrotated").replace(unrotated)
     count = F.size("unrotated").alias("unrotated_count")
     return rotated.select("row_id", "quote_id", *protection.names, count)
 
@@ -160,11 +163,11 @@ def subject_access_export(
     data = Dataset(spark, data_dir)
     stored = data.read("stored_quotes")
     requests = data.read("subject_requests").where("request_kind = 'access'")
-    search = subjects.SubjectSearch(requests, stored, "quote_id", _IDENTIFIERS, cipher)
+    search = SubjectSearch(requests, stored, "quote_id", _IDENTIFIERS, cipher)
     protection = Protection(cipher, ["given_names", "email", "cell_phone"])
     columns = "product", "premium", *protection.names
     quotes = compact_sessions(search.matched_rows(), "quote_id", columns, "row_id")
-    exports = search.matches().join(protection.decrypt_columns(quotes), "quote_id")
+    exports = search.matches().join(protection.decrypt_columns(quotes).hint("rebalance"), "quote_id")
     return exports.select("request_id", "quote_id", "row_count", *columns)
 
 
@@ -177,13 +180,12 @@ def erase_subject_data(
     table = SnapshotTable(run / "quotes", keep=1)
     table.replace(data.read("stored_quotes", MODERATE))
     requests = data.read("subject_requests").where("request_kind = 'erase'")
-    search = subjects.SubjectSearch(requests, table.read(), "quote_id", _IDENTIFIERS, cipher)
     cleared = *PERSONAL_COLUMNS, "birth_date"
-    table.replace(search.erase(cleared))
-    SnapshotTable(run / "log").replace(search.match_counts())
-    return search.mark(table.read(), "erased").select(
-        "row_id", "quote_id", "erased", *cleared, "premium"
-    )
+    with SubjectSearch(requests, table.read(), "quote_id", _IDENTIFIERS, cipher) as search:
+        # The log comes first, because a repeated run could no longer find what was erased.
+        SnapshotTable(run / "log").replace(search.match_counts())
+        table.replace(search.erase(cleared), notes=["erased"])
+    return table.read(with_notes=True).select("row_id", "quote_id", "erased", *cleared, "premium")
 
 
 def unprotected_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def make(self) -> None:
         self._files.mkdirs(self._handle)
 

@@ -18,6 +18,8 @@ from stitchwork.sources.folders import Location, Scratch
 REVISION = "_revision"
 DELETED = "_deleted"
 
+_NOTE = "_note_"
+
 
 def _publish(rows: DataFrame, folder: Location, name: str) -> Scratch | None:
     """Write the rows to ``folder / name`` unless that exists.
@@ -168,24 +170,39 @@ class SnapshotTable:
         """The paths of the versions that readers no longer see."""
         return [(self.location / name).path for name in self.location.names()[:-1]]
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Publish the rows as the next version, or as the given one unless it exists."""
+    def replace(
+        self, rows: DataFrame, version: int | None = None, notes: Sequence[str] = ()
+    ) -> None:
+        """Publish the rows as the next version, or as the given one unless it exists.
+
+        :param notes: columns that tell what this version did to each row. They are stored with
+            it, but are not columns of the table.
+        """
+        if notes:
+            rows = rows.withColumnsRenamed({name: _NOTE + name for name in notes})
         if version is None:
             latest = self.latest()
             version = 0 if latest is None else latest + 1
         if folder := _publish(rows, self.location, self._folder(version)):
             self._written[version] = folder, rows.schema
-        for old in sorted(self._written)[: -self._keep]:
-            self._written.pop(old)[0].discard()
+        self.discard_own(self._keep)
+
+    def discard_own(self, keep: int = 0) -> None:
+        """Remove the versions written through this object, except for the last ``keep``."""
+        for version in sorted(self._written, reverse=True)[keep:]:
+            self._written.pop(version)[0].discard()
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, with_notes: bool = False) -> DataFrame:
+        """The latest version, or the given one."""
         version = self.latest() if version is None else version
         if version is None:
             raise ValueError(f"there is no table at {self.location}")
         reader = self.location.spark.read
         if version in self._written:
             reader = reader.schema(self._written[version][1])
-        return reader.parquet((self.location / self._folder(version)).path)
+        rows = reader.parquet((self.location / self._folder(version)).path)
+        notes = {name: name.removeprefix(_NOTE) for name in rows.columns if name.startswith(_NOTE)}
+        return rows.withColumnsRenamed(notes) if with_notes else rows.drop(*notes)
 
 
 class UpsertTable:

@@ -6,7 +6,6 @@ so it keeps the map-side combining that a per-key Python state function would lo
 """
 
 from abc import abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +16,11 @@ from stitchwork.operators.merge import ColumnMerge, OpenMerge
 from stitchwork.operators.sessions import END, SessionRule
 from stitchwork.sources.tables import SnapshotTable
 from stitchwork.streaming.queries import Checkpoint
-from stitchwork.streaming.stateful import Emit, StatefulStream
+from stitchwork.streaming.stateful import Emit, Heartbeats, StatefulStream
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregate over all rows, for use in a filter on those rows."""
+    """One aggregate over all rows, for use in a filter."""
     return rows.agg(aggregate).scalar()
 
 
@@ -32,12 +31,18 @@ class CarriedStream(StatefulStream):
     same commit name.
     """
 
-    def __init__(self, source: DataFrame, checkpoint: Checkpoint, emit: Emit):
-        super().__init__(source, checkpoint, emit)
+    def __init__(
+        self,
+        events: DataFrame,
+        checkpoint: Checkpoint,
+        emit: Emit,
+        heartbeats: Heartbeats | None = None,
+    ):
+        super().__init__(events, checkpoint, emit, heartbeats)
         self._states = SnapshotTable(checkpoint.location / "open")
 
     @abstractmethod
-    def _advance(self, batch: DataFrame, state: DataFrame | None) -> DataFrame:
+    def _advance(self, events: DataFrame, state: DataFrame | None) -> DataFrame:
         """The next state, from a micro-batch and the state before it."""
 
     @abstractmethod
@@ -48,9 +53,6 @@ class CarriedStream(StatefulStream):
     def _finish(self, rows: DataFrame) -> DataFrame:
         """State rows as output rows."""
 
-    def _rows(self) -> DataFrame:
-        return self.source
-
     def _process(self, batch: DataFrame, number: int) -> None:
         before = self._states.read(number - 1) if number else None
         self._states.replace(self._advance(batch, before), number)
@@ -62,67 +64,78 @@ class CarriedStream(StatefulStream):
         state = self._states.read(number)
         return self._finish(state.where(~self._is_due(state)))
 
+    def drain(self) -> None:
+        """Drain, and then remove the states that this run saved, since they hold clear values."""
+        super().drain()
+        self._states.discard_own()
+
 
 class OpenFieldSessions(CarriedStream):
     """Sessions that keep every field name that turns up. They close as windowed sessions do.
 
-    :param prepare: turns a micro-batch into the keyed records that count
+    :param records: the keyed records that count
+    :param wait: the watermark delay, in microseconds
     """
 
     def __init__(
         self,
-        source: DataFrame,
-        prepare: Callable[[DataFrame], DataFrame],
+        records: DataFrame,
         rule: SessionRule,
         merge: OpenMerge,
+        wait: int,
         checkpoint: Checkpoint,
         emit: Emit,
+        heartbeats: Heartbeats | None = None,
     ):
-        super().__init__(source, checkpoint, emit)
-        self._prepare = prepare
-        self._rule = rule
-        self._merge = merge
+        events = records.select(merge.inputs)
+        if heartbeats:
+            events = heartbeats.add_to(events, rule.time)
+        super().__init__(events, checkpoint, emit, heartbeats)
+        self._rule, self._merge, self._wait = rule, merge, wait
 
-    def _advance(self, batch: DataFrame, state: DataFrame | None) -> DataFrame:
-        still_open = None if state is None else state.where(~self._is_due(state))
-        return self._merge.by_session(self._prepare(batch), still_open)
+    def _is_closed(self, state: DataFrame, end: Column | str) -> Column:
+        # The newest event is always in an open session, one gap before the latest end.
+        return micros_between(end, overall(state, F.max(END))) > self._rule.gap + self._wait
+
+    def _advance(self, events: DataFrame, state: DataFrame | None) -> DataFrame:
+        if state is None:
+            return self._merge.by_session(events)
+        usable = events.where(~self._is_closed(state, self._rule.window_end()))
+        return self._merge.by_session(usable, state.where(~self._is_due(state)))
 
     def _is_due(self, state: DataFrame) -> Column:
-        # The newest event is always in an open session, one gap before the latest end.
-        behind_newest = micros_between(END, overall(state, F.max(END))) - self._rule.gap
-        return behind_newest > self._rule.arrival_limit
+        return self._is_closed(state, END)
 
     def _finish(self, rows: DataFrame) -> DataFrame:
-        return self._merge.finish(rows)
+        return self._merge.finish(rows.where(F.isnotnull(self._rule.key)))
 
 
 class PromptSessions(CarriedStream):
     """Emits a session as soon as it ends, and accepted late events as extra partial rows.
 
-    The source must be in arrival order. See :mod:`stitchwork.operators.panes` for the rules.
+    The events must be in arrival order. See :mod:`stitchwork.operators.panes` for the rules.
     """
 
     def __init__(
         self,
-        source: DataFrame,
+        events: DataFrame,
         rule: SessionRule,
         merge: ColumnMerge,
         checkpoint: Checkpoint,
         emit: Emit,
     ):
-        super().__init__(source, checkpoint, emit)
-        self._rule = rule
-        self._merge = merge
+        super().__init__(events.where(rule.has_key() & rule.in_time()), checkpoint, emit)
+        self._rule, self._merge = rule, merge
 
-    def _advance(self, batch: DataFrame, state: DataFrame | None) -> DataFrame:
+    def _advance(self, events: DataFrame, state: DataFrame | None) -> DataFrame:
         rule, summaries = self._rule, self._merge.summaries
-        events = batch.where(rule.has_key() & rule.in_time())
         if state is None:
             return panes.form_panes(events, rule, summaries)
         last = overall(state, F.max(panes.POSITION))
         # Copies arrive together, so only those of the very last event can straddle two batches.
-        fresh = events.where(panes.position(rule) != F.coalesce(last, F.array()))
-        return panes.form_panes(fresh, rule, summaries, panes.carry(state, last[0], rule, summaries))
+        fresh = events.where(~panes.position(rule).eqNullSafe(last))
+        carried = panes.carry(state, last[0], rule, summaries)
+        return panes.form_panes(fresh, rule, summaries, carried)
 
     def _is_due(self, state: DataFrame) -> Column:
         return panes.has_fired(overall(state, F.max(panes.POSITION))[0])

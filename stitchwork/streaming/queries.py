@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stitchwork.functions.cipher import hide_keys_in_plans
 from stitchwork.sources.folders import Location
 from stitchwork.sources.tables import AppendTable
 
@@ -22,6 +23,15 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Hadoop's local file system keeps checksums itself, and with the default manager it starts
+# several processes for each file that is renamed.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 _SETTINGS_LOCK = Lock()
 
@@ -50,25 +60,36 @@ class Checkpoint:
         """A name for a table commit that is the same whenever this step is replayed."""
         return f"{self._run_id}-{step}"
 
+    def _last_in(self, log: str) -> int | None:
+        return max((int(n) for n in (self.query / log).names() if n.isdigit()), default=None)
+
     def last_batch(self) -> int | None:
         """The last micro-batch whose progress was saved."""
-        names = (self.query / "commits").names()
-        return max((int(name) for name in names if name.isdigit()), default=None)
-
-
-@contextmanager
-def stream_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Apply ``STREAM_DEFAULTS`` for a moment. A query keeps the settings that it started with."""
-    defaults = {**STREAM_DEFAULTS, **(more or {})}
-    with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
+        return self._last_in("commits")
+
+    def unfinished_batch(self) -> int | None:
+        """The micro-batch that was begun but not finished, and may have written rows."""
+        begun = self._last_in("offsets")
+        return None if begun == self.last_batch() else begun
+
+    @contextmanager
+    def defaults(self, more: Mapping[str, str] | None = None) -> Iterator[None]:
+        """Apply the defaults for a moment. A query keeps the settings that it started with."""
+        conf = self.location.spark.conf
+        local = LOCAL_DISK_DEFAULTS if self.location.is_local() else {}
+        # Adaptive execution cannot resize state partitions, so the stock 200 rarely fits.
+        cores = self.location.spark.sparkContext.defaultParallelism
+        partitions = {"spark.sql.shuffle.partitions": str(cores if local else max(cores, 200))}
+        wanted = {**STREAM_DEFAULTS, **local, **partitions, **(more or {})}
+        with _SETTINGS_LOCK:
+            unset = [name for name in wanted if conf.get(name, None) is None]
             for name in unset:
-                spark.conf.unset(name)
+                conf.set(name, wanted[name])
+            try:
+                yield
+            finally:
+                for name in unset:
+                    conf.unset(name)
 
 
 def start(
@@ -82,7 +103,8 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
-    with stream_defaults(checkpoint.location.spark, settings):
+    hide_keys_in_plans(checkpoint.location.spark)
+    with checkpoint.defaults(settings):
         return writer.option("checkpointLocation", checkpoint.query.path).start()
 
 

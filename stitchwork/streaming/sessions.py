@@ -1,6 +1,6 @@
 """The session job as a stream into a target table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,14 @@ from stitchwork.sources.inputs import REQUIRED_MESSAGE_COLUMNS, require_columns
 from stitchwork.sources.tables import AppendTable, Target
 from stitchwork.streaming.carried import OpenFieldSessions
 from stitchwork.streaming.queries import Checkpoint, start_routing
-from stitchwork.streaming.stateful import Emit, StatefulStream
-from stitchwork.streaming.windowed import IdlePolicy, WindowedSessions
+from stitchwork.streaming.stateful import (
+    Emit,
+    Heartbeats,
+    IdlePolicy,
+    StatefulStream,
+    track_position,
+)
+from stitchwork.streaming.windowed import WindowedSessions
 
 TOO_LATE = "too_late"
 
@@ -35,49 +41,49 @@ def message_sessions(
     """A stream, not yet started, that appends each session of the messages to the target once.
 
     If the messages have an ``arrival_time``, they must come in that order, and lateness is judged
-    by it. Otherwise a watermark that trails the newest event by the allowed lateness decides.
+    by it. Otherwise a watermark that trails the newest event by the allowed lateness decides. A
+    message whose window reaches past it is always used. An older one is dropped, unless it is
+    first combined with such a message of its own micro-batch.
 
     :param follow_schema: read the target's schema before every append. Open sessions then keep
         all their fields, so that a new column is filled even from messages that preceded it.
     :param idle: close sessions while the source is silent
     """
     require_columns(messages, REQUIRED_MESSAGE_COLUMNS)
-    rule = job.rule
-    has_arrivals = rule.arrival in messages.columns
-    schema = target.schema()
-    finisher: Callable[[StructType], Callable] = lru_cache(maxsize=1)(job.finisher)
+    rule, schema = job.rule, target.schema()
+    finisher = lru_cache(maxsize=1)(job.finisher)
+    # This refuses an unsuitable target before anything is read.
     finisher(schema)
-    names = None if follow_schema else job.fields_for(schema)
-    is_open = follow_schema or job.has_open_fields
-    if is_open and (idle or not has_arrivals):
-        raise ValueError("sessions with open fields need arrival times and cannot close when idle")
-
-    def prepare(rows: DataFrame) -> DataFrame:
-        return job.usable_records(rows.where(rule.in_time()) if has_arrivals else rows, names)
 
     def emit(sessions: DataFrame, commit: str) -> None:
         finish = finisher(target.schema() if follow_schema else schema)
         target.append(finish(sessions), commit)
 
+    wait = rule.lateness
+    if rule.arrival in messages.columns:
+        messages, wait = track_position(messages).where(rule.in_time()), rule.arrival_limit
+    names = None if follow_schema else job.fields_for(schema)
+    usable = job.usable_records(messages, names, schema)
     state_layout = {
         "key_field": job.key_field,
         "gap_seconds": job.gap_seconds,
         "fields": names,
         "attributes": job.attributes is not None,
+        "heartbeats": idle is not None,
     }
     progress = Checkpoint(checkpoint, state_layout)
-    if is_open:
-        return OpenFieldSessions(messages, prepare, rule, job.open_merge(), progress, emit)
+    heartbeats = Heartbeats(idle, progress) if idle else None
+    if follow_schema or job.has_open_fields:
+        return OpenFieldSessions(usable, rule, job.open_merge(), wait, progress, emit, heartbeats)
     merge = FieldMerge(names, rule)
     return WindowedSessions(
-        messages,
-        lambda rows: merge.prepare(prepare(rows)),
+        merge.prepare(usable),
         rule,
         {EVENT_COUNT: row_count(), **merge.summaries},
+        wait,
         progress,
         lambda sessions, commit: emit(merge.finish(sessions), commit),
-        wait=rule.arrival_limit if has_arrivals else rule.lateness,
-        idle=idle,
+        heartbeats,
     )
 
 
@@ -87,10 +93,10 @@ def event_sessions(
     """A stream, not yet started, that merges the known columns of events in arrival order."""
     merge = ColumnMerge(events.schema, columns, rule.time, rule.order)
     return WindowedSessions(
-        events,
-        lambda rows: rows.where(rule.has_key() & rule.in_time()),
+        events.where(rule.has_key() & rule.in_time()),
         rule,
         {EVENT_COUNT: row_count(), **merge.summaries},
+        rule.arrival_limit,
         Checkpoint(checkpoint, {"key": rule.key, "gap": rule.gap_seconds, "columns": columns}),
         lambda sessions, commit: emit(merge.finish(sessions), commit),
     )
@@ -104,14 +110,17 @@ def start_side_tables(
     checkpoint: Location,
     with_payloads: bool = False,
     every_seconds: float | None = None,
+    schema: StructType | None = None,
 ) -> StreamingQuery:
     """Start writing the messages that the job does not use: rejects, and those that came late.
 
     :param with_payloads: also keep payloads, which hold personal data in clear
+    :param schema: the target's schema, if its key column is not text
     """
     too_late = ~job.rule.in_time() if job.rule.arrival in messages.columns else F.lit(False)
     reason = F.coalesce("reason", F.when(too_late, TOO_LATE))
-    unused = records.rejects(job.classify(messages, ()).withColumn("reason", reason), with_payloads)
+    classified = job.classify(messages, (), schema).withColumn("reason", reason)
+    unused = records.rejects(classified, with_payloads)
     routes = {
         quarantine: lambda rows: rows.where(F.col("reason") != TOO_LATE),
         late: lambda rows: rows.where(F.col("reason") == TOO_LATE),

@@ -6,6 +6,8 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from threading import Event
 from typing import NamedTuple
 
@@ -23,8 +25,7 @@ log = logging.getLogger(__name__)
 # Writes finished rows under a commit name. A repeated name must add nothing.
 Emit = Callable[[DataFrame, str], None]
 
-_DRAIN_REQUEST = "drain-requested"
-_DRAINED = "drained"
+_DRAIN_REQUESTED, _DRAIN_BEGUN, _DRAINED = "drain-requested", "drain-begun", "drained"
 _POSITIONS = "positions"
 _POLL_SECONDS = 0.2
 _CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -36,19 +37,15 @@ class Position(NamedTuple):
     arrival_micros: int
     seq: int
 
-    @staticmethod
-    def column() -> Column:
-        return F.array(F.unix_micros("arrival_time"), "seq")
 
-    def is_before_row(self) -> Column:
-        """Whether a row comes after this position. Its first half lets a scan skip files."""
-        not_earlier = F.col("arrival_time") >= F.timestamp_micros(F.lit(self.arrival_micros))
-        return not_earlier & (self.column() > F.lit(list(self)))
+def _row_position() -> Column:
+    return F.array(F.unix_micros("arrival_time"), "seq")
 
 
-def request_drain(checkpoint: Location) -> None:
-    """Ask the job that runs on this checkpoint, in any process, to drain and end."""
-    (checkpoint / _DRAIN_REQUEST).make()
+def track_position(source: DataFrame) -> DataFrame:
+    """Let the stream that reads this source record how far it has got."""
+    last = F.max(_row_position())
+    return source.observe(_POSITIONS, last[0].alias("arrival"), last[1].alias("seq"))
 
 
 def read_position(checkpoint: Location) -> Position | None:
@@ -58,33 +55,75 @@ def read_position(checkpoint: Location) -> Position | None:
     return max(saved, default=None)
 
 
-def after_drained_run(messages: DataFrame, checkpoint: Location) -> DataFrame:
-    """The messages that the drained run on this checkpoint has not read."""
+def after_drained_run(source: DataFrame, checkpoint: Location) -> DataFrame:
+    """The rows that the drained run on this checkpoint has not read."""
     if not (checkpoint / _DRAINED).exists():
         raise ValueError(f"the run at {checkpoint} has not been drained")
-    position = read_position(checkpoint)
-    return messages if position is None else messages.where(position.is_before_row())
+    if (position := read_position(checkpoint)) is None:
+        return source
+    # The first condition is implied by the second, but it lets the scan skip whole files.
+    not_earlier = F.col("arrival_time") >= F.timestamp_micros(F.lit(position.arrival_micros))
+    return source.where(not_earlier & (_row_position() > F.lit(list(position))))
+
+
+def request_drain(checkpoint: Location) -> None:
+    """Ask the job that runs on this checkpoint, in any process, to drain and end."""
+    if not checkpoint.exists():
+        raise ValueError(f"there is no run at {checkpoint}")
+    (checkpoint / _DRAIN_REQUESTED).make()
+
+
+@dataclass(frozen=True)
+class IdlePolicy:
+    """After ``seconds`` without input, event time is moved on to the time that ``clock`` tells.
+
+    That is safe when event times come from the broker's clock: whatever is published later has a
+    later event time.
+    """
+
+    seconds: float
+    clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+
+
+class Heartbeats:
+    """Events without a key, which move event time on while the real source is silent."""
+
+    def __init__(self, policy: IdlePolicy, checkpoint: Checkpoint):
+        self.policy = policy
+        self._folder = checkpoint.location / "heartbeats"
+
+    def add_to(self, events: DataFrame, time_column: str) -> DataFrame:
+        self._folder.make()
+        lines = events.sparkSession.readStream.text(self._folder.path)
+        beats = lines.select(F.col("value").cast("timestamp").alias(time_column))
+        return events.unionByName(beats, allowMissingColumns=True)
+
+    def send(self) -> None:
+        (self._folder / f"{time.time_ns()}.txt").write_text(self.policy.clock().isoformat())
 
 
 class StatefulStream(ABC):
     """A stream that holds rows open between micro-batches and emits each of them once.
 
     Stopping keeps the open rows for the next start. Draining emits them and ends the run.
+
+    :param rows: the streaming frame whose micro-batches are processed
     """
 
-    def __init__(self, source: DataFrame, checkpoint: Checkpoint, emit: Emit):
-        if "arrival_time" in source.columns:
-            last = F.max(Position.column())
-            source = source.observe("position", last[0].alias("arrival"), last[1].alias("seq"))
-        self.source = source
+    def __init__(
+        self,
+        rows: DataFrame,
+        checkpoint: Checkpoint,
+        emit: Emit,
+        heartbeats: Heartbeats | None = None,
+    ):
+        self.rows = rows
         self.checkpoint = checkpoint
         self.emit = emit
+        self._heartbeats = heartbeats
         self._position: Position | None = None
         self._stopping, self._parked = Event(), Event()
-
-    @abstractmethod
-    def _rows(self) -> DataFrame:
-        """The streaming frame whose micro-batches go to :meth:`_process`."""
+        self._stopped_between_batches = False
 
     @abstractmethod
     def _process(self, batch: DataFrame, number: int) -> None:
@@ -94,12 +133,11 @@ class StatefulStream(ABC):
     def _open_after(self, number: int) -> DataFrame:
         """The rows that were still open when this micro-batch ended."""
 
-    def _close_if_idle(self, silent_seconds: float) -> bool:
-        """Have the running query close what so long a silence allows; tell whether it was asked."""
-        return False
+    def _marker(self, name: str) -> Location:
+        return self.checkpoint.location / name
 
     def _note_position(self, query: StreamingQuery) -> None:
-        seen = (progress.observedMetrics.get("position") for progress in query.recentProgress)
+        seen = (progress.observedMetrics.get(_POSITIONS) for progress in query.recentProgress)
         positions = [Position(*row) for row in seen if row and row.seq is not None]
         self._position = max(filter(None, [self._position, *positions]), default=None)
 
@@ -112,18 +150,20 @@ class StatefulStream(ABC):
         :param every_seconds: how often to poll the source; by default the query ends once it has
             caught up
         """
-        if (self.checkpoint.location / _DRAINED).exists():
+        if self._marker(_DRAIN_BEGUN).exists():
             raise ValueError(f"the run at {self.checkpoint.location} was drained; start a new one")
+        replayed = self.checkpoint.unfinished_batch()
 
         def process(batch: DataFrame, number: int) -> None:
-            if self._stopping.is_set():
+            if self._stopping.is_set() and number != replayed:
                 self._parked.set()
-                raise InterruptedError("stopping between two micro-batches")
+                raise RuntimeError("stopping between two micro-batches, as requested")
             self._process(batch, number)
 
         self._stopping.clear()
         self._parked.clear()
-        writer = self._rows().writeStream.foreachBatch(process)
+        self._stopped_between_batches = False
+        writer = self.rows.writeStream.foreachBatch(process)
         query = queries.start(writer, self.checkpoint, every_seconds, settings)
         try:
             yield query
@@ -131,7 +171,7 @@ class StatefulStream(ABC):
             query.stop()
             self._note_position(query)
             if self._position:
-                folder = self.checkpoint.location / _POSITIONS
+                folder = self._marker(_POSITIONS)
                 (folder / f"{len(folder.names())}.json").write_text(json.dumps(self._position))
 
     def catch_up(self) -> None:
@@ -141,7 +181,7 @@ class StatefulStream(ABC):
 
     def run_to_end(self) -> None:
         """Process all input that is there now, then drain. On a drained run it changes nothing."""
-        if not (self.checkpoint.location / _DRAINED).exists():
+        if not self._marker(_DRAIN_BEGUN).exists():
             # The drain makes a last micro-batch, run only to emit closed sessions, needless.
             with self.running(settings={_CLOSING_BATCHES: "false"}) as query:
                 query.awaitTermination()
@@ -151,31 +191,33 @@ class StatefulStream(ABC):
         """Wait until the query has saved its progress for everything that it has emitted."""
         self._stopping.set()
         try:
-            while query.status["isTriggerActive"] and not query.awaitTermination(_POLL_SECONDS):
-                pass
+            while self.checkpoint.unfinished_batch() is not None:
+                if query.awaitTermination(_POLL_SECONDS):
+                    return
         except StreamingQueryException:
             if not self._parked.is_set():
                 raise
+        self._stopped_between_batches = True
 
     def follow(self, every_seconds: float, until_idle: bool = False) -> None:
         """Keep processing new input until a drain is requested, and then drain.
 
-        :param until_idle: also stop, without draining, once a silence has closed sessions
+        :param until_idle: also stop, without draining, once a heartbeat has been processed
         """
-        request = self.checkpoint.location / _DRAIN_REQUEST
+        request, heartbeats = self._marker(_DRAIN_REQUESTED), self._heartbeats
         with self.running(every_seconds) as query:
             batch, active_at = None, time.monotonic()
             while not request.exists() and not query.awaitTermination(_POLL_SECONDS):
-                progress = query.lastProgress
+                progress, now = query.lastProgress, time.monotonic()
                 if progress and progress.batchId != batch:
-                    batch, active_at = progress.batchId, time.monotonic()
+                    batch, active_at = progress.batchId, now
                     self._note_position(query)
                 elif not progress or query.status["isDataAvailable"]:
-                    active_at = time.monotonic()
-                elif self._close_if_idle(time.monotonic() - active_at):
-                    active_at = time.monotonic()
+                    active_at = now
+                elif heartbeats and now - active_at >= heartbeats.policy.seconds:
+                    heartbeats.send()
+                    query.processAllAvailable()
                     if until_idle:
-                        query.processAllAvailable()
                         break
             self._stop_between_batches(query)
         if request.exists():
@@ -188,7 +230,13 @@ class StatefulStream(ABC):
 
     def drain(self) -> None:
         """Emit all open rows of the stopped stream, reading no more input. Safe to repeat."""
-        (self.checkpoint.location / _DRAINED).make()
+        if self._marker(_DRAINED).exists():
+            return
+        is_settled = self._stopped_between_batches or self._marker(_DRAIN_BEGUN).exists()
+        if not is_settled and self.checkpoint.unfinished_batch() is not None:
+            raise ValueError("the run was cut off inside a micro-batch; resume it before draining")
+        self._marker(_DRAIN_BEGUN).make()
         if (rows := self.open_rows()) is not None:
             self.emit(rows, self.checkpoint.commit_name("drain"))
+        self._marker(_DRAINED).make()
         log.info("drained the run at %s", self.checkpoint.location)

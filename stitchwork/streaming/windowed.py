@@ -1,10 +1,5 @@
 """Sessions with a fixed set of summaries, held in Spark's state store."""
 
-import time
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -12,94 +7,59 @@ from pyspark.sql.types import StructField, StructType
 from stitchwork.functions.times import shifted
 from stitchwork.operators.sessions import END, START, SessionRule
 from stitchwork.operators.summaries import Summaries, from_rows, greatest, least
-from stitchwork.streaming.queries import Checkpoint, stream_defaults
-from stitchwork.streaming.stateful import Emit, StatefulStream
-
-
-@dataclass(frozen=True)
-class IdlePolicy:
-    """After ``seconds`` without input, event time is moved on to the time that ``clock`` tells.
-
-    That is safe when event times come from the broker's clock: whatever is published later has a
-    later event time.
-    """
-
-    seconds: float
-    clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+from stitchwork.streaming.queries import Checkpoint
+from stitchwork.streaming.stateful import Emit, Heartbeats, StatefulStream
 
 
 class WindowedSessions(StatefulStream):
-    """Emits each session once no acceptable event can join it any more.
+    """Emits each session once the newest event time is more than ``wait`` past its end.
 
-    A session closes when the newest event time is more than ``wait`` past its end. With input in
-    arrival order and the default wait, no event within the rule's arrival limit is ever lost, so
-    the rows do not depend on how the stream is cut.
+    With input in arrival order and the rule's arrival limit as the wait, no event within that
+    limit can come after its session has closed, so rows do not depend on how the stream is cut.
 
-    :param prepare: turns the source into the keyed events that count
-    :param wait: the watermark delay in microseconds; by default the rule's arrival limit
+    :param events: the keyed events that count
+    :param wait: the watermark delay, in microseconds
     """
 
     def __init__(
         self,
-        source: DataFrame,
-        prepare: Callable[[DataFrame], DataFrame],
+        events: DataFrame,
         rule: SessionRule,
         summaries: Summaries,
+        wait: int,
         checkpoint: Checkpoint,
         emit: Emit,
-        wait: int | None = None,
-        idle: IdlePolicy | None = None,
+        heartbeats: Heartbeats | None = None,
     ):
-        super().__init__(source, checkpoint, emit)
-        self._prepare = prepare
-        self._rule = rule
         instant = F.col(rule.time)
+        self._rule = rule
         self._summaries = {START: least(instant), END: greatest(instant), **summaries}
-        self._wait = rule.arrival_limit if wait is None else wait
-        self._idle = idle
-        self._heartbeats = checkpoint.location / "heartbeats"
-
-    def _with_heartbeats(self, events: DataFrame) -> DataFrame:
-        """Add heartbeats: events without a key, which only move the watermark."""
-        self._heartbeats.make()
-        lines = events.sparkSession.readStream.text(self._heartbeats.path)
-        beats = lines.select(F.col("value").cast("timestamp").alias(self._rule.time))
-        return events.unionByName(beats, allowMissingColumns=True)
-
-    def _rows(self) -> DataFrame:
-        rule = self._rule
-        events = self._prepare(self.source)
-        if self._idle:
-            events = self._with_heartbeats(events)
+        if heartbeats:
+            events = heartbeats.add_to(events, rule.time)
         # Spark keeps watermarks in whole milliseconds. On this clock each of its milliseconds is
         # a real microsecond, so sessions close at exactly the right event.
-        clocked = events.withColumn("_clock", F.timestamp_millis(F.unix_micros(rule.time)))
+        clocked = events.withColumn("_clock", F.timestamp_millis(F.unix_micros(instant)))
         # Spark joins windows that touch and closes a window when the watermark reaches it. Both
         # must be strict here, which takes one tick off the gap and adds two to the wait.
-        watermarked = clocked.withWatermark("_clock", f"{self._wait + 2} milliseconds")
+        watermarked = clocked.withWatermark("_clock", f"{wait + 2} milliseconds")
         window = F.session_window("_clock", f"{rule.gap - 1} milliseconds")
-        return watermarked.groupBy(rule.key, window).agg(*from_rows(self._summaries))
+        windows = watermarked.groupBy(rule.key, window).agg(*from_rows(self._summaries))
+        super().__init__(windows, checkpoint, emit, heartbeats)
 
     def _sessions(self, windows: DataFrame) -> DataFrame:
-        keyed = windows.where(F.isnotnull(self._rule.key)).select(self._rule.key, *self._summaries)
-        return keyed.withColumn(END, shifted(F.col(END), self._rule.gap))
+        key, end = self._rule.key, shifted(END, self._rule.gap).alias(END)
+        columns = [end if name == END else name for name in self._summaries]
+        return windows.where(F.isnotnull(key)).select(key, *columns)
 
     def _process(self, batch: DataFrame, number: int) -> None:
         self.emit(self._sessions(batch), self.checkpoint.commit_name(number))
 
     def _open_after(self, number: int) -> DataFrame:
-        spark = self.source.sparkSession
-        with stream_defaults(spark):
-            reader = spark.read.format("statestore").option("batchId", number)
+        with self.checkpoint.defaults():
+            reader = self.rows.sparkSession.read.format("statestore").option("batchId", number)
             state = reader.load(self.checkpoint.query.path)
         # The state holds the grouping columns and then one unnamed buffer per summary.
         saved = state.schema["value"].dataType
         names = [*saved.names[: -len(self._summaries)], *self._summaries]
         layout = StructType([StructField(name, f.dataType) for name, f in zip(names, saved)])
         return self._sessions(state.select(F.inline(F.array(F.col("value").cast(layout)))))
-
-    def _close_if_idle(self, silent_seconds: float) -> bool:
-        if self._idle is None or silent_seconds < self._idle.seconds:
-            return False
-        (self._heartbeats / f"{time.time_ns()}.txt").write_text(self._idle.clock().isoformat())
-        return True
