@@ -15,6 +15,7 @@ _FEATURE_SLOTS = 1 << 14
 # Just enough to keep a category whose answers all agree from getting an infinite coefficient.
 _RIDGE = 1e-3
 _LARGEST = "1e100"
+_EVEN_CHANCE = "SELECT *, 0.5D AS chance FROM __THIS__"
 
 
 def _finite(name: str) -> str:
@@ -29,12 +30,13 @@ def train(rows: DataFrame, label: str, numbers: Sequence[str], category: str) ->
 
     Without such rows the model answers one half for everything.
     """
-    labelled = rows.where(F.isnotnull(label)).select(F.col(label).cast("double"), *numbers, category)
+    labelled = rows.select(F.col(label).cast("double"), *numbers, category).dropna(subset=label)
     labelled.persist()
     try:
-        size, *means = labelled.selectExpr("count(*)", *[f"avg({_finite(n)})" for n in numbers]).first()
+        averages = [f"avg({_finite(name)})" for name in numbers]
+        size, *means = labelled.selectExpr("count(*)", *averages).first()
         if not size:
-            return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS chance FROM __THIS__")])
+            return PipelineModel([SQLTransformer(statement=_EVEN_CHANCE)])
         centred = {
             f"centred_{index}": f"coalesce({_finite(name)} - CAST('{mean or 0.0!r}' AS DOUBLE), 0)"
             for index, (name, mean) in enumerate(zip(numbers, means))

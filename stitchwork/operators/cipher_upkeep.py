@@ -28,7 +28,8 @@ def _count_true(flags: Sequence[Column]) -> Column:
 
 def column_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-null ``value`` of the columns, with its ``column_name``."""
-    return rows.unpivot(list(keep), list(columns), "column_name", "value").where("value IS NOT NULL")
+    values = rows.unpivot(list(keep), list(columns), "column_name", "value")
+    return values.where("value IS NOT NULL")
 
 
 def decrypt_counting_failures(rows: DataFrame, protection: Protection) -> DataFrame:
@@ -42,7 +43,8 @@ def leak_audit(rows: DataFrame, protection: Protection, by: str) -> DataFrame:
     """Per group and protected column: sound ciphertext, damaged ciphertext, and other values."""
     values = column_values(rows, [by], protection.names)
     blocks = values.select(by, "column_name", _cipher_blocks(F.col("value")).alias("blocks"))
-    judged = blocks.withColumn("sound", F.isnotnull(protection.cipher.decrypt_exactly(F.col("blocks"))))
+    clear = protection.cipher.decrypt_exactly(F.col("blocks"))
+    judged = blocks.withColumn("sound", F.isnotnull(clear))
     return judged.groupBy(by, "column_name").agg(
         F.expr("count_if(sound) AS sound_count"),
         F.expr("count_if(blocks IS NOT NULL AND NOT sound) AS damaged_count"),

@@ -53,7 +53,10 @@ class Conformer:
     """
 
     def __init__(
-        self, schema: T.StructType, given: Mapping[str, Column] | None = None, stamp: Stamp = Stamp()
+        self,
+        schema: T.StructType,
+        given: Mapping[str, Column] | None = None,
+        stamp: Stamp = Stamp(),
     ):
         self.schema = schema
         given = given or {}
@@ -119,7 +122,8 @@ def blank_json_nulls(document: Column) -> Column:
 
     The whole word null counts in any case, so a bare NULL is no obstacle.
     """
-    lowered = F.regexp_replace(document, r"(?i:null)(?<![\p{L}\p{N}_]....)(?![\p{L}\p{N}_])", "null")
+    word = r"[\p{L}\p{N}_]"
+    lowered = F.regexp_replace(document, rf"(?i:null)(?<!{word}....)(?!{word})", "null")
     null_value = rf'null|"{fields.JSON_SPACE}(?i:null){fields.JSON_SPACE}"(?!:)'
     any_string = r'"((?:[^"\\]++|\\.)*+)"'
     return F.regexp_replace(canonical_json(lowered), f"{null_value}|{any_string}", '"$1"')

@@ -55,7 +55,9 @@ def _is_unconvertible(value: Column, text: Column, dtype: T.DataType) -> Column:
     return F.isnull(convert.from_json(value, dtype, text))
 
 
-def conversion_failures(keyed: DataFrame, catalogue: Catalogue, stamp: Stamp = Stamp()) -> DataFrame:
+def conversion_failures(
+    keyed: DataFrame, catalogue: Catalogue, stamp: Stamp = Stamp()
+) -> DataFrame:
     """Per target column, the values that are present and those of them that do not convert."""
     columns = [c for c in catalogue.columns if c.field_name not in (*CONTROL_FIELDS, stamp.column)]
     dtypes = list(dict.fromkeys(column.dtype for column in columns))
@@ -136,7 +138,7 @@ def field_drift(keyed: DataFrame, key_field: str = records.DEFAULT_KEY_FIELD) ->
     # Every keyed record holds the key field exactly once.
     days = counts.where(F.col("field_name") == key_field).groupBy("event_date")
     totals = days.agg(F.sum("record_count").alias("day_total"))
-    following = totals.select(F.date_add("event_date", 1).alias("event_date"), F.lit(0.0).alias("none"))
+    following = totals.selectExpr("date_add(event_date, 1) AS event_date", "0D AS share_if_unseen")
     history = Window.partitionBy("field_name", "json_type").orderBy("event_date")
     last_seen = F.lag("event_date").over(history)
     share = F.col("record_count") / F.col("day_total")
@@ -147,7 +149,7 @@ def field_drift(keyed: DataFrame, key_field: str = records.DEFAULT_KEY_FIELD) ->
         .select(
             *counts.columns,
             share.alias("share"),
-            F.coalesce(yesterday, "none").alias("previous_share"),
+            F.coalesce(yesterday, "share_if_unseen").alias("previous_share"),
             F.isnull(last_seen).alias("is_new"),
         )
     )
@@ -164,11 +166,12 @@ def suggest_columns(keyed: DataFrame, known: Sequence[str]) -> DataFrame:
         "DATE": is_date,
         "JSON": fields.is_container(value),
     }
-    unknown = records.explode_fields(keyed).where(~F.col("field_name").isin(*CONTROL_FIELDS, *known))
     present = F.col("present")
     first_fit = [F.when(F.bool_and(F.when(present, fit)), name) for name, fit in fits.items()]
     return (
-        unknown.withColumn("present", ~fields.is_missing(value))
+        records.explode_fields(keyed)
+        .where(~F.col("field_name").isin(*CONTROL_FIELDS, *known))
+        .withColumn("present", ~fields.is_missing(value))
         .groupBy("field_name")
         .agg(
             F.count_if(present).alias("value_count"),

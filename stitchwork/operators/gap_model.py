@@ -45,7 +45,7 @@ class Normals(NamedTuple):
 def pause_bins(events: DataFrame, rule: SessionRule) -> DataFrame:
     """Per bin of log seconds, the pauses' count and moments. Each key has a total weight of 1,
     so that a very busy key does not decide the fit. Bin 0 begins at the rule's gap."""
-    instants = events.select(rule.key, rule.time).distinct().withColumn("_tie", F.xxhash64(rule.key))
+    instants = events.select(rule.key, rule.time, F.xxhash64(rule.key).alias("_tie")).distinct()
     paired = greatest_before(instants, rule.time, "before", rule.time, "_tie", by=[rule.key])
     pauses = paired.select(rule.key, micros_between("before", rule.time).alias("pause"))
     logarithm = F.log(F.col("pause") / SECOND)

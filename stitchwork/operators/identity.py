@@ -31,7 +31,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def components(pairs: DataFrame, work: Scratch) -> DataFrame:
-    """For each ``node`` that pairs ``(a, b)`` link to another, a ``leader`` naming its component."""
+    """For each ``node`` that pairs ``(a, b)`` link to another, its component's ``leader``."""
     edges = work.store(_edges(pairs))
     passes = []
     for seed in count():
@@ -67,7 +67,7 @@ def link_by_identifiers(rows: DataFrame, key: str, columns: Sequence[str]) -> Da
         shared = work.store(ranges.where("a != last").drop("last"))
         pairs = held.join(shared, identifier).select("a", F.col(key).alias("b"))
         labels = result.store(components(pairs, work))
-    sizes = labels.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("size"))
+    sizes = labels.groupBy("leader").agg(F.min("node").alias("group_id"), F.expr("count(*) size"))
     linked = labels.join(result.store(sizes), "leader").withColumnRenamed("node", key)
     return rows.select(key).distinct().join(linked, key, "left").select(
         key,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from stitchwork.functions import convert, fields
+from stitchwork.functions.jsonparse import parse_object
 from stitchwork.functions.render import NESTED_TYPES
 from stitchwork.functions.text import named
 from stitchwork.operators import records
@@ -115,7 +116,9 @@ class SessionJob:
     def merge(self, messages: DataFrame, *schemas: StructType) -> DataFrame:
         """A batch of messages, however late, as merged sessions that are still in clear."""
         names = self.fields_for(*schemas)
-        usable = self.usable_records(messages, names)
+        return self._merge_records(self.usable_records(messages, names), names)
+
+    def _merge_records(self, usable: DataFrame, names: list[str] | None) -> DataFrame:
         if self.has_open_fields:
             merge = self.open_merge()
             return merge.finish(merge.by_session(usable))
@@ -151,6 +154,16 @@ class SessionJob:
 
         return finish
 
+    def rows_from_archive(self, archive: DataFrame, schema: StructType) -> DataFrame:
+        """Target rows from events that were encrypted one by one. The cipher is not used.
+
+        :param archive: rows with ``key``, ``event_time``, ``seq`` and ``record_json``
+        """
+        names = self.fields_for(schema)
+        events = archive.withColumn("record", parse_object(F.col(RECORD_JSON), names)["fields"])
+        sessions = self._merge_records(events, names).withColumn(WITHHELD_FIELDS, F.lit(None))
+        return self.conformer(schema)(sessions).where(F.isnotnull(named(self.key_field)))
+
     def session_rows(self, messages: DataFrame, schema: StructType) -> DataFrame:
         """A batch of messages as rows of the target."""
         finish = self.finisher(schema)

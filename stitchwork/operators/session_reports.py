@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stitchwork.functions.text import is_blank, is_filled
-from stitchwork.functions.times import MINUTE, SECOND, micros_between, period_start, shifted, utc_hour
+from stitchwork.functions.times import (
+    MINUTE,
+    SECOND,
+    micros_between,
+    period_start,
+    shifted,
+    utc_hour,
+)
 from stitchwork.operators.chunks import greatest_before
 from stitchwork.operators.merge import EVENT_COUNT, ColumnMerge, has_value
 from stitchwork.operators.sessions import (

@@ -13,6 +13,12 @@ from stitchwork.sources.folders import scratch
 _DETAIL = ["column_name", "detail"]
 
 
+def _for_skew(aggregated: DataFrame) -> DataFrame:
+    """Adaptive execution splits a crowded key in a join only if both sides come straight from a
+    shuffle, which the result of an aggregation does not."""
+    return aggregated.hint("rebalance")
+
+
 class SubjectSearch:
     """Matches requests to the keys whose rows hold one of their details in the same column.
 
@@ -54,10 +60,10 @@ class SubjectSearch:
     def _details(self, rows: DataFrame, owner: str) -> DataFrame:
         return column_values(rows, [owner], self._columns).withColumnRenamed("value", "detail")
 
-    def matches(self) -> DataFrame:
-        """One row per ``request_id`` and matched key."""
+    def per_request(self, rows: DataFrame) -> DataFrame:
+        """Rows that are unique by key, once for each ``request_id`` that matched the key."""
         found = self._details(self._requests, "request_id").join(self._holders, _DETAIL)
-        return found.select("request_id", self._key).distinct()
+        return found.select("request_id", self._key).distinct().join(_for_skew(rows), self._key)
 
     def matched_rows(self) -> DataFrame:
         """All stored rows of the matched keys, including rows that did not match themselves."""
@@ -66,8 +72,7 @@ class SubjectSearch:
     def erase(self, columns: Sequence[str]) -> DataFrame:
         """The stored rows, with null in these columns wherever the key was matched, and with
         ``erased`` telling where that is."""
-        # The extra shuffle of the small side lets adaptive execution split a crowded key's rows.
-        keys = self._holders.select(self._key).distinct().hint("rebalance")
+        keys = _for_skew(self._holders.select(self._key).distinct())
         marked = self._stored.join(keys.withColumn("erased", F.lit(True)), self._key, "left")
         cleared = {name: F.when(F.isnull("erased"), named(name)) for name in columns}
         erased = marked.withColumns({**cleared, "erased": F.isnotnull("erased")})
@@ -83,13 +88,14 @@ class SubjectSearch:
         people = self._requests.select("request_id", F.struct(self._columns).alias("person"))
         details = self._details(people.select("person", "person.*").distinct(), "person")
         ranked = (
-            details.join(holders.groupBy(_DETAIL).count().hint("rebalance"), _DETAIL)
+            details.join(_for_skew(holders.groupBy(_DETAIL).count()), _DETAIL)
             .groupBy("person")
             .agg(F.sort_array(F.collect_list(F.struct("count", *_DETAIL)), False).alias("ranked"))
         )
         commonest = ranked.selectExpr("person", "ranked[0].count AS found")
+        others = "inline(slice(ranked, 2, size(ranked)))"
         further = (
-            ranked.selectExpr("person", "ranked[0] AS top", "inline(slice(ranked, 2, size(ranked)))")
+            ranked.selectExpr("person", "ranked[0] AS top", others)
             .join(holders, _DETAIL)
             .select("person", key, "top.column_name", "top.detail")
             .join(holders, [*_DETAIL, key], "left_anti")
@@ -97,5 +103,5 @@ class SubjectSearch:
             .agg(F.count_distinct(key).alias("found"))
         )
         totals = commonest.union(further).groupBy("person").agg(F.sum("found").alias("found"))
-        counted = people.join(totals.hint("rebalance"), "person", "left")
+        counted = people.join(_for_skew(totals), "person", "left")
         return counted.selectExpr("request_id", "coalesce(found, 0) AS quote_count")

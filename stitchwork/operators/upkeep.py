@@ -12,7 +12,7 @@ from stitchwork.operators import records
 from stitchwork.operators.merge import EVENT_COUNT, ColumnMerge, fold_rows, merge_columns
 from stitchwork.operators.protect import Protection
 from stitchwork.operators.sessions import END, START, SessionRule, label_spans, slot_spans
-from stitchwork.operators.summaries import from_parts, row_count
+from stitchwork.operators.summaries import from_parts, overall, row_count
 from stitchwork.sources.folders import Location, scratch
 from stitchwork.sources.tables import DELETED, REVISION, AppendTable, SnapshotTable, UpsertTable
 
@@ -52,9 +52,11 @@ class DailySessions:
         if self._table.has(day.isoformat()):
             return
         rule = self._rule
-        midnight, arrival = datetime.combine(day, time(), UTC), F.col(rule.arrival)
-        events = self._events.where((arrival >= midnight) & (arrival < midnight + timedelta(days=1)))
-        stored = self._table.read(events.select(rule.key).distinct())
+        start, arrival = datetime.combine(day, time(), UTC), F.col(rule.arrival)
+        events = self._events.where((arrival >= start) & (arrival < start + timedelta(days=1)))
+        # Sessions only ever grow, so those that ended before all of these events are final.
+        within_reach = F.col(END) > overall(events, F.min(rule.time))
+        stored = self._table.read(lambda rows: rows.where(within_reach))
         spans = self._spans(events).unionByName(
             stored.withColumn("_was", F.col(START)), allowMissingColumns=True
         )
@@ -79,14 +81,14 @@ class DailySessions:
 
 
 def session_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """The differing sessions, with ``change_kind`` insert, update or delete (showing old values)."""
+    """The differing sessions, with ``change_kind`` insert, update or delete (with old values)."""
     identity = [key, START]
     values = F.struct(*[named(name) for name in after.columns if name not in identity])
     old = before.select(*identity, values.alias("old"))
     new = after.select(*identity, values.alias("new"))
     kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     differing = old.join(new, identity, "full").where("NOT old <=> new")
-    rows = differing.select(*identity, kind.alias("change_kind"), F.coalesce("new", "old").alias("row"))
+    rows = differing.withColumns({"change_kind": kind, "row": F.coalesce("new", "old")})
     return rows.select(*identity, "row.*", "change_kind")
 
 
@@ -104,8 +106,12 @@ def repair_late(
     keyed = events.where(rule.has_key())
     with scratch(events.sparkSession, "late-keys") as work:
         late_keys = work.store(keyed.where(~rule.in_time()).select(rule.key).distinct())
-        complete = merge_columns(keyed.join(late_keys, rule.key, "left_semi"), rule, columns)
-        changes = session_changes(table.read(late_keys), complete, rule.key)
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return rows.join(late_keys, rule.key, "left_semi")
+
+        complete = merge_columns(affected(keyed), rule, columns)
+        changes = session_changes(table.read(affected), complete, rule.key)
         commit = f"repair-{len(change_log.create(changes.schema).commits())}"
         change_log.append(changes, commit)
     logged = change_log.read([commit])
@@ -144,7 +150,7 @@ def replay_rejects(quarantine: SnapshotTable, recovered: AppendTable) -> None:
     with scratch(held.sparkSession, "retried") as work:
         retried = work.store(outcome.select(*held.columns, "key"))
         usable = retried.where("reason IS NULL").drop("reason", "retried")
-        earlier = recovered.create(usable.schema).read()
-        recovered.append(usable.join(earlier, "seq", "left_anti"), f"replay-{len(recovered.commits())}")
+        new = usable.join(recovered.create(usable.schema).read(), "seq", "left_anti")
+        recovered.append(new, f"replay-{len(recovered.commits())}")
         remaining = retried.where("reason IS NOT NULL").drop("key")
         quarantine.replace(held.where(~is_due).unionByName(remaining))

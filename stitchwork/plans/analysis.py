@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from stitchwork.functions import fields
 from stitchwork.functions.times import micros_between, utc_date
-from stitchwork.operators import acceptance, estimates, gap_model, identity, records, session_reports
+from stitchwork.operators import (
+    acceptance,
+    estimates,
+    gap_model,
+    identity,
+    records,
+    session_reports,
+)
 from stitchwork.operators.merge import merge_columns
 from stitchwork.operators.sessions import END, START
 from stitchwork.plans.dataset import EVENT_RULE, EVENT_VALUES, MODERATE, Dataset

@@ -19,7 +19,8 @@ def _conform(spark: SparkSession, data_dir: str, columns: str) -> DataFrame:
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with every spelling of "no value" turned into a real null."""
     columns = "quote_id", *EVENT_VALUES
-    return null_blanks(Dataset(spark, data_dir).read("quote_events").select("seq", *columns), columns)
+    events = Dataset(spark, data_dir).read("quote_events")
+    return null_blanks(events, columns).select("seq", *columns)
 
 
 def conform_integers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def rejected_records(spark: SparkSession, data_dir: str, with_payloads: bool = F
 def replay_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry undecodable messages with tolerant decoding, and tell the outcome for each."""
     run = run_folder(spark, "replay-rejects")
-    quarantine, recovered = SnapshotTable(run / "quarantine", keep=1), AppendTable(run / "recovered")
+    quarantine = SnapshotTable(run / "quarantine", keep=1)
+    recovered = AppendTable(run / "recovered")
     classified = records.classify(Dataset(spark, data_dir).messages(), ())
     quarantine.replace(records.rejects(classified, with_payloads=True))
     replay_rejects(quarantine, recovered)

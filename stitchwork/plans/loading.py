@@ -18,7 +18,6 @@ from stitchwork.operators.upkeep import DailySessions, current_rows_table, repai
 from stitchwork.plans.dataset import (
     COLUMN_PROTECTION,
     EVENT_RULE,
-    MODERATE,
     QUOTE_JOB,
     SAMPLE_CLOCK,
     STORED_VALUES,

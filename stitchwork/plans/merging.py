@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from stitchwork.functions import fields
 from stitchwork.operators import records, session_reports
 from stitchwork.operators.merge import ColumnMerge, OpenMerge, merge_columns
-from stitchwork.operators.sessions import END, START, SessionRule
+from stitchwork.operators.sessions import END, START, SessionRule, summarise_sessions
+from stitchwork.operators.summaries import row_count
 from stitchwork.plans.dataset import EVENT_RULE, EVENT_VALUES, MODERATE, QUOTE_JOB, Dataset
 from stitchwork.sources.folders import run_folder
 from stitchwork.sources.tables import AppendTable
@@ -25,6 +26,17 @@ def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*events.columns, START, END, "event_number")
 
 
+def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key, bounds and size of each session that the main stream should have written.
+
+    It holds no payload value, so it can be shared freely to check a target for missing sessions.
+    """
+    rule = QUOTE_JOB.rule
+    keyed = records.keyed_records(Dataset(spark, data_dir).messages().where(rule.in_time()), ())
+    sessions = summarise_sessions(keyed, rule, {"event_count": row_count()})
+    return sessions.withColumnRenamed(rule.key, "quote_id")
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's key, bounds, event counts, and first and last step."""
     events = Dataset(spark, data_dir).keyed_events()

@@ -98,7 +98,7 @@ def apply_field_rules(
     accepted, refused = field_rules.validate(settings_rows(data.read("field_rules")), columns)
     if refused:
         table = SnapshotTable(run_folder(spark, "refused-specifications"))
-        table.replace(settings_frame(spark, list(refused.items()), "spec_name string, reason string"))
+        table.replace(settings_frame(spark, refused.items(), "spec_name string, reason string"))
         log.warning("refused cipher specifications, listed in %s: %s", table.location, refused)
     return field_rules.extracts(stored.select("row_id", *columns), accepted, cipher)
 
@@ -110,7 +110,8 @@ def keep_ciphertext_as_text(
     protection = Protection(cipher, ["age", "score", "accepted", "birth_date"])
     stored = Dataset(spark, data_dir).read("stored_quotes", COSTLY)
     columns = [
-        StructField(f.name, StringType()) if f.name in protection.names else f for f in stored.schema
+        StructField(f.name, StringType()) if f.name in protection.names else f
+        for f in stored.schema
     ]
     table = AppendTable(run_folder(spark, "protected")).create(StructType(columns))
     protection.check_target(table.schema())
@@ -123,8 +124,9 @@ def cleartext_leak_audit(
 ) -> DataFrame:
     """Per day and personal column, how many stored values are sound, damaged or not encrypted."""
     stored = Dataset(spark, data_dir).read("stored_quotes", COSTLY)
-    dated = stored.select("row_id", utc_date("session_end").alias("session_date"), *protection.names)
-    return cipher_upkeep.leak_audit(dated.distinct(), protection, "session_date")
+    day = utc_date("session_end").alias("session_date")
+    distinct = stored.select("row_id", day, *protection.names).distinct()
+    return cipher_upkeep.leak_audit(distinct, protection, "session_date")
 
 
 def seal_leaked_values(
@@ -167,7 +169,7 @@ def subject_access_export(
     protection = Protection(cipher, ["given_names", "email", "cell_phone"])
     columns = "product", "premium", *protection.names
     quotes = compact_sessions(search.matched_rows(), "quote_id", columns, "row_id")
-    exports = search.matches().join(protection.decrypt_columns(quotes).hint("rebalance"), "quote_id")
+    exports = search.per_request(protection.decrypt_columns(quotes))
     return exports.select("request_id", "quote_id", "row_count", *columns)
 
 

@@ -1,7 +1,7 @@
 """Batch and streaming readers that use a declared schema and never infer one."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -100,7 +100,7 @@ def settings_rows(table: DataFrame) -> list[Row]:
     return rows
 
 
-def settings_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def settings_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Settings held in Python as a local relation, for joining with data."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(columns.names, row)) for row in rows]

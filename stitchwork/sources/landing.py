@@ -32,9 +32,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Spark's parser ignores whatever follows a value. Reading the line as the first element of
     # an array, followed by its own digest, proves that it ended exactly where the object did.
     framed = F.concat(F.lit("["), line, F.lit(',{"payload":"'), F.md5(line), F.lit('"}]'))
-    parsed = lines.withColumn("_pair", F.from_json(framed, f"array<struct<{LINE_SCHEMA}>>", _READING))
+    pair = F.from_json(framed, f"array<struct<{LINE_SCHEMA}>>", _READING)
     found, digest = F.get("_pair", 0), F.get("_pair", 1)["payload"]
-    restored = parsed.withColumn("_payload", from_base64(found["payload"]))
+    restored = lines.withColumn("_pair", pair).withColumn("_payload", from_base64(found["payload"]))
     is_whole = (
         (digest == F.md5(line))
         & F.isnotnull(found["seq"])

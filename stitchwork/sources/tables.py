@@ -7,6 +7,7 @@ Spark's own checkpoints this needs a file system with atomic renames.
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,16 @@ DELETED = "_deleted"
 _NOTE = "_note_"
 
 
-def _publish(rows: DataFrame, folder: Location, name: str) -> Scratch | None:
-    """Write the rows to ``folder / name`` unless that exists.
+def _consume(rows: DataFrame) -> None:
+    """Compute rows that need not be written again. A replayed micro-batch saves its state only
+    if all of its output is consumed."""
+    rows.write.format("noop").mode("append").save()
 
-    The rows are computed either way, because a replayed micro-batch only saves its state if all
-    of its output is consumed.
-    """
+
+def _publish(rows: DataFrame, folder: Location, name: str) -> Scratch | None:
+    """Write the rows to ``folder / name`` unless that exists."""
     if (folder / name).exists():
-        rows.write.format("noop").mode("append").save()
+        _consume(rows)
         return None
     draft = Scratch(folder, "_draft")
     try:
@@ -50,14 +53,14 @@ def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows if list(given) == list(wanted) else rows.select(*map(named, wanted))
 
 
-class AppendTable:
-    """An append-only Parquet folder with a declared schema and one subfolder per commit."""
+class _DeclaredTable:
+    """A folder whose schema is stored beside its data, so that it is known even while empty."""
 
     def __init__(self, location: Location):
         self.location = location
         self._schemas = location / "_schemas"
 
-    def create(self, schema: StructType) -> "AppendTable":
+    def create(self, schema: StructType) -> Self:
         """Create the table if it is missing. An existing table keeps its own schema."""
         if not self._schemas.names():
             if self.location.names():
@@ -76,6 +79,14 @@ class AppendTable:
             raise ValueError(f"cannot read the schema of the table at {self.location}")
         return StructType.fromJson(json.loads((self._schemas / versions[-1]).read_text()))
 
+    def _scan(self, *folders: Location) -> DataFrame:
+        reader = self.location.spark.read.schema(self.schema()).option("recursiveFileLookup", True)
+        return reader.parquet(*map(str, folders))
+
+
+class AppendTable(_DeclaredTable):
+    """An append-only Parquet table with one subfolder per commit."""
+
     def add_columns(self, columns: Iterable[StructField]) -> None:
         """Declare more columns. Existing files are not rewritten, and read as null there."""
         widened = StructType([*self.schema(), *columns])
@@ -95,10 +106,9 @@ class AppendTable:
 
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given commits."""
-        reader = self.location.spark.read.schema(self.schema()).option("recursiveFileLookup", True)
         if commits is None:
-            return reader.parquet(self.location.path)
-        return reader.parquet(*[f"{self.location}/commit={commit}" for commit in commits])
+            return self._scan(self.location)
+        return self._scan(*[self.location / f"commit={commit}" for commit in commits])
 
 
 class CatalogTable:
@@ -136,7 +146,7 @@ class CatalogTable:
 
     def append(self, rows: DataFrame, commit: str) -> None:
         if self.has(commit):
-            rows.write.format("noop").mode("append").save()
+            _consume(rows)
             return
         labelled = _aligned(rows, self.schema()).withColumn(self.COMMIT_COLUMN, F.lit(commit))
         labelled.select(*map(named, self._current().columns)).write.insertInto(self.name)
@@ -205,11 +215,11 @@ class SnapshotTable:
         return rows.withColumnsRenamed(notes) if with_notes else rows.drop(*notes)
 
 
-class UpsertTable:
+class UpsertTable(_DeclaredTable):
     """A table with one row per key, where a write costs only as much as the rows it changes.
 
-    Changes are appended under rising revision numbers and folded when the table is read.
-    Every ``compact_after`` commits the folded rows become the new base.
+    Changes are appended under rising revision numbers and folded into a base when the table is
+    read. Every ``compact_after`` commits the folded rows become the next base.
 
     :param fold: reduces the rows of each key, which carry ``REVISION``, to one. By default the
         latest row wins, and a row whose ``DELETED`` column is true removes the key.
@@ -222,51 +232,63 @@ class UpsertTable:
         fold: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 32,
     ):
+        super().__init__(location)
         self.key = list(key)
         self._fold = fold or self._latest_rows
         self._compact_after = compact_after
-        self._changes = AppendTable(location / "changes")
         self._base = SnapshotTable(location / "base")
+        self._folded = location / "folded-commits"
 
-    def create(self, schema: StructType) -> "UpsertTable":
-        """Create the table if it is missing."""
-        self._changes.create(StructType(list(schema)).add(DELETED, "boolean").add(REVISION, "long"))
-        return self
+    def create(self, schema: StructType) -> Self:
+        stored = StructType(list(schema)).add(DELETED, "boolean").add(REVISION, "integer")
+        return super().create(stored)
 
     def _latest_rows(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*self.key, REVISION)]
+        values = [named(name) for name in rows.columns if name not in (*self.key, REVISION)]
         latest = rows.groupBy(self.key).agg(F.max_by(F.struct(values), REVISION).alias("_row"))
-        return latest.select(*self.key, "_row.*").where(~F.col(DELETED))
+        return latest.select(*self.key, "_row.*").where(f"NOT {DELETED}")
 
     def _labelled(self, rows: DataFrame, revision: int) -> DataFrame:
         labels = {} if DELETED in rows.columns else {DELETED: F.lit(False)}
-        return rows.withColumns({**labels, REVISION: F.lit(revision).cast("long")})
+        return _aligned(rows.withColumns({**labels, REVISION: F.lit(revision)}), self.schema())
+
+    def _changes(self) -> tuple[int, Location]:
+        """The version of the base, 0 before the first, and the folder of the changes since."""
+        version = self._base.latest() or 0
+        return version, self.location / "changes" / str(version)
 
     def has(self, commit: str) -> bool:
-        return any(name.partition("-")[2] == commit for name in self._changes.commits())
+        recent = (name.partition("-")[2] for name in self._changes()[1].names())
+        return commit in recent or (self._folded / commit).exists()
 
     def upsert(self, rows: DataFrame, commit: str) -> None:
         """Apply the rows all at once, unless a commit of this name has been made already."""
-        made = [name.partition("-")[2] for name in self._changes.commits()]
-        revision = made.index(commit) if commit in made else len(made)
-        self._changes.append(self._labelled(rows, revision), f"{revision:012d}-{commit}")
-        if revision + 1 - (self._base.latest() or 0) >= self._compact_after:
+        if self.has(commit):
+            _consume(rows)
+            return
+        _, changes = self._changes()
+        revision = len(changes.names()) + 1
+        _publish(self._labelled(rows, revision), changes, f"{revision}-{commit}")
+        if revision >= self._compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Store the folded rows, so that reads no longer go through the changes made so far."""
-        count = len(self._changes.commits())
-        if count != self._base.latest():
-            self._base.replace(self._labelled(self.read(), count - 1), count)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those matching ``keys``, a frame of some key columns."""
-        folded = self._base.latest()
-        recent = self._changes.commits()[folded or 0 :]
-        rows = self._changes.read(recent)
-        columns = rows.columns[:-2]
-        if folded is not None:
-            rows = rows.unionByName(self._base.read(folded))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        version, changes = self._changes()
+        if names := changes.names():
+            for name in names:
+                (self._folded / name.partition("-")[2]).make()
+            self._base.replace(self._labelled(self.read(), 0), version + 1)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows.
+
+        :param narrow: a filter to apply before the fold. If it keeps a row, it must also keep all
+            later revisions of that row.
+        """
+        version, changes = self._changes()
+        recent = [changes / name for name in changes.names()]
+        rows = self._scan(*recent)
+        columns = [named(name) for name in rows.columns if name not in (DELETED, REVISION)]
+        rows = narrow(rows.unionByName(self._base.read(version)) if version else rows)
         return (self._fold(rows) if recent else rows).select(columns)

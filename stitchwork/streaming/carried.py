@@ -14,16 +14,12 @@ from stitchwork.functions.times import micros_between
 from stitchwork.operators import panes
 from stitchwork.operators.merge import ColumnMerge, OpenMerge
 from stitchwork.operators.sessions import END, SessionRule
+from stitchwork.operators.summaries import overall
 from stitchwork.sources.tables import SnapshotTable
 from stitchwork.streaming.queries import Checkpoint
 from stitchwork.streaming.stateful import Emit, Heartbeats, StatefulStream
 
 
-def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregate over all rows, for use in a filter."""
-    return rows.agg(aggregate).scalar()
-
-
 class CarriedStream(StatefulStream):
     """Saves the state after each micro-batch under that batch's number, then emits what is due.
 

@@ -115,7 +115,8 @@ def quote_funnel(tables):
 def bound_lateness(tables):
     for row in tables.events():
         overdue = (delay(row) >= seconds(300)) + (delay(row) > seconds(420))
-        yield row["seq"], row["quote_id"], micros(delay(row)), ["on_time", "late", "dropped"][overdue]
+        status = ["on_time", "late", "dropped"][overdue]
+        yield row["seq"], row["quote_id"], micros(delay(row)), status
 
 
 def emit_closed_sessions(tables):
@@ -145,7 +146,8 @@ def firings(events):
     for key, own in group(_by_arrival(in_time(distinct(events))), "quote_id").items():
         windows = []
         for row in own:
-            clock, start, end = row["arrival_time"], row["event_time"], row["event_time"] + seconds(300)
+            clock, start = row["arrival_time"], row["event_time"]
+            end = start + seconds(300)
             parts = group(advance(key, windows, clock), lambda w: w["start"] < end and start < w["end"])
             united = {
                 "start": min([start] + [window["start"] for window in parts[True]]),

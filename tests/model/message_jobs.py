@@ -64,6 +64,11 @@ def quote_sessions_stream(tables):
 
 
 quote_sessions_restart = close_idle_sessions = quote_sessions_stream
+rebuild_sessions_from_archive = quote_sessions_backfill
+
+
+def session_bounds(tables):
+    return [s.row() for s in sessions(in_time(tables.keyed()))]
 
 
 def launch_session_job(tables):

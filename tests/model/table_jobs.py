@@ -178,8 +178,8 @@ def blank_json_nulls(tables):
     for row in tables["quote_documents"]:
         words = regex.split(r"([\p{L}\p{N}_]+)", row["body"] or "")
         document = v.parse("".join("null" if word.lower() == "null" else word for word in words))
-        is_valid = document is not v.INVALID
-        yield row["document_id"], is_valid, v.canonical(_without_nulls(document)) if is_valid else None
+        clean = None if document is v.INVALID else v.canonical(_without_nulls(document))
+        yield row["document_id"], clean is not None, clean
 
 
 def _leaves(value, path, covered):

@@ -98,7 +98,8 @@ def timeline(rng, count):
 
 
 def _payload(rng, key):
-    members = [] if key is None else [("quoteId", rng.choice([key] * (key == "7") + [json.dumps(key)]))]
+    spellings = [key] * (key == "7") + [json.dumps(key)]
+    members = [] if key is None else [("quoteId", rng.choice(spellings))]
     if rng.random() < 0.5:
         members.append(("requestNumber", rng.choice(["7", '"7"', '"7.0"', "true", '"True"'])))
     for name in rng.choices(list(FIELDS), k=rng.randrange(9)):
@@ -127,7 +128,9 @@ def messages(rng, count):
         names = rng.sample(["channel", "Channel", "version"], rng.randrange(4))
         attributes = [(name, rng.choice(texts)) for name in names] if rng.random() < 0.9 else None
         payload = _payload(rng, row.pop("quote_id"))
-        rows.append({**row, "message_id": row["seq"] // 2, "attributes": attributes, "payload": payload})
+        rows.append(
+            {**row, "message_id": row["seq"] // 2, "attributes": attributes, "payload": payload}
+        )
     for seq, row in enumerate(rng.choices(rows, k=count // 8), count):
         later = row["arrival_time"] + timedelta(seconds=rng.choice([0, 60, 420]))
         rows.append(row | {"seq": rng.choice([seq, -seq]), "arrival_time": later})
@@ -169,7 +172,9 @@ def stored_quotes(rng):
     for row_id in range(300):
         end = at(-DAY * rng.randrange(1, 20))
         personal = {name: _ciphertext(rng, rng.choice(WORDS + BLANKS)) for name in PERSONAL[:3]}
-        personal |= {name: _ciphertext(rng, _identifier(rng)) for name in rng.sample(PERSONAL[3:], 2)}
+        personal |= {
+            name: _ciphertext(rng, _identifier(rng)) for name in rng.sample(PERSONAL[3:], 2)
+        }
         row = {
             "row_id": row_id,
             "quote_id": rng.choice(["hot", rng.choice(KEYS + BLANKS), f"s{row_id}", f"s{row_id}"]),
@@ -218,7 +223,9 @@ def documents(rng, leaf):
         return rng.choice([leaf(), f"[{','.join(children)}]", members(children)])
 
     def members(children):
-        names = rng.choices(["email", "names", "a", "a.a", "", "NULL", "null", "é_NULL"], k=len(children))
+        names = rng.choices(
+            ["email", "names", "a", "a.a", "", "NULL", "null", "é_NULL"], k=len(children)
+        )
         return "{" + " , ".join(f'"{name}": {child}' for name, child in zip(names, children)) + "}"
 
     others = [None, "", "12345", '"NULL"', "Null", "[1]", '{"a":', *WORDS]
@@ -228,7 +235,9 @@ def documents(rng, leaf):
 
 
 def handover_records(rng):
-    texts = ['{"quoteId":7,"b":1e3}', '{"quoteId":null}', "{}", '{"a":NULL}', '"{}"', "[]", "", None]
+    texts = [
+        '{"quoteId":7,"b":1e3}', '{"quoteId":null}', "{}", '{"a":NULL}', '"{}"', "[]", "", None
+    ]
     for number in range(120):
         text = rng.choice(texts)
         as_bytes = rng.choice([None, None, b"{\xff}", text and text.encode()])

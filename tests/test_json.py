@@ -69,9 +69,8 @@ def test_depth_is_unlimited(spark):
 
 def test_half_a_surrogate_pair_fails_nothing(spark):
     text = '{"\\udc00":1,"email":"a\\ud800"}'
-    assert evaluate(spark, lambda t: fields.text_of(parse_object(t)["fields"]["email"]), [text]) == [
-        "a?"
-    ]
+    emails = evaluate(spark, lambda t: fields.text_of(parse_object(t)["fields"]["email"]), [text])
+    assert emails == ["a?"]
 
 
 def test_nulls_are_blanked_at_every_depth(spark):
@@ -90,5 +89,7 @@ def test_doubles_print_in_their_shortest_form(spark):
 def test_typed_values_give_the_same_json_as_parsed_ones(spark):
     dtype = "struct<z:array<double>,m:map<string,string>,s:struct<b:boolean,a:string>>"
     value = {"z": [1e7, None], "m": {"b": "\x1f", "a\\u001F": None}, "s": {"b": True, "a": "ñ\n"}}
-    rendered = evaluate(spark, lambda v: json_text(v, DataType.fromDDL(dtype)), [value, None], dtype)
+    rendered = evaluate(
+        spark, lambda v: json_text(v, DataType.fromDDL(dtype)), [value, None], dtype
+    )
     assert rendered == [values.canonical(value), "null"]

@@ -114,7 +114,8 @@ def test_recovered_messages_can_be_loaded_and_are_replayed_once(spark, odd, fold
 
 
 def test_loaded_and_refused_rows_add_up_to_the_sessions(spark, odd, folder):
-    data, refusals = Dataset(spark, odd.folder), AppendTable(folder / "refused").create(REFUSAL_SCHEMA)
+    data = Dataset(spark, odd.folder)
+    refusals = AppendTable(folder / "refused").create(REFUSAL_SCHEMA)
     tables = load_targets(QUOTE_JOB, data.messages(), data.catalogue(), folder / "targets", refusals)
     refused = dict(rows_of(refusals.read().groupBy("target_name").count()))
     totals = {table.read().count() + refused.get(name, 0) for name, table in tables.items()}
