@@ -50,7 +50,9 @@ def user_event_sessions(tables):
     usable = [row for row in tables["events"] if None not in pick(row, "user_id", "ts")]
     rows = [row | {"event_time": row["ts"], "seq": row["event_id"]} for row in usable]
     for s in sessions(rows, 21_600, "user_id"):
-        types = [pick(r, "ts", "seq", "event_type") for r in s.rows if not v.is_empty(r["event_type"])]
+        types = [
+            pick(r, "ts", "seq", "event_type") for r in s.rows if not v.is_empty(r["event_type"])
+        ]
         purchases = [
             (row["ts"], row["seq"], math.isnan(row["value"]), row["value"])
             for row in s.rows
@@ -148,7 +150,9 @@ def firings(events):
         for row in own:
             clock, start = row["arrival_time"], row["event_time"]
             end = start + seconds(300)
-            parts = group(advance(key, windows, clock), lambda w: w["start"] < end and start < w["end"])
+            parts = group(
+                advance(key, windows, clock), lambda w: w["start"] < end and start < w["end"]
+            )
             united = {
                 "start": min([start] + [window["start"] for window in parts[True]]),
                 "end": max([end] + [window["end"] for window in parts[True]]),
@@ -202,7 +206,9 @@ def upsert_current_quotes(tables):
         new = {"quote_id": s.key, "first_start": s.start, "last_end": s.end, "row_count": 0}
         row = current.setdefault(s.key, new | typed)
         row |= {name: value for name, value in typed.items() if value is not None}
-        row |= {"first_start": min(row["first_start"], s.start), "last_end": max(row["last_end"], s.end)}
+        row |= {
+            "first_start": min(row["first_start"], s.start), "last_end": max(row["last_end"], s.end)
+        }
         row["row_count"] += 1
     return [tuple(row.values()) for row in current.values()]
 

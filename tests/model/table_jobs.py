@@ -46,11 +46,14 @@ def keep_ciphertext_as_text(tables):
 
 
 def apply_field_rules(tables):
-    columns, changes = ["quote_id", "product", *PERSONAL], {"encrypt": v.encrypt, "decrypt": v.decrypt}
+    columns = ["quote_id", "product", *PERSONAL]
+    changes = {"encrypt": v.encrypt, "decrypt": v.decrypt}
     ordered = sorted(tables["field_rules"], key=lambda rule: rule["rule_id"])
     for spec, rules in group(ordered, "spec_name").items():
         names = [v.trim(rule["field_name"] or "") for rule in rules]
-        actions = [r["spec_mode"] if r["field_action"] is None else r["field_action"] for r in rules]
+        actions = [
+            r["spec_mode"] if r["field_action"] is None else r["field_action"] for r in rules
+        ]
         if set(names) <= set(columns) and set(actions) <= set(changes):
             for row in tables["stored_quotes"]:
                 changed = {name: changes[action](row[name]) for name, action in zip(names, actions)}

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 
 from tests.model import values
 
-PERSONAL = ["given_names", "paternal_name", "maternal_name", "document_number", "email", "cell_phone"]
+PERSONAL = [
+    "given_names", "paternal_name", "maternal_name", "document_number", "email", "cell_phone"
+]
 STORED = ["product", *PERSONAL, "age", "score", "premium", "accepted", "birth_date", "created_at"]
 VALUES = [*STORED, "campaign"]
 

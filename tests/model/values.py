@@ -13,7 +13,9 @@ import regex
 from tests.model import aes
 
 KEY, IV = b"0123456789abcdef", b"fedcba9876543210"
-PERSONAL = {"names", "documentNumber", "email", "parternalLastName", "maternalLastName", "cellPhone"}
+PERSONAL = {
+    "names", "documentNumber", "email", "parternalLastName", "maternalLastName", "cellPhone"
+}
 INVALID = object()
 
 _SPACES = "".join(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x3100)))))
@@ -144,7 +146,9 @@ def sound_text(text):
 def protect(value, change=encrypt, names=PERSONAL, in_array=False):
     if isinstance(value, dict):
         return {
-            name: change(item) if name in names and item is not None else protect(item, change, names)
+            name: change(item) if name in names and item is not None else protect(
+                item, change, names
+            )
             for name, item in value.items()
         }
     if isinstance(value, list):

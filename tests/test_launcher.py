@@ -37,7 +37,9 @@ def test_a_stream_with_defaults_then_a_relaunch(spark, folder, common, caplog):
     stream = ["stream", *common, f"--target={folder}/out", COLUMNS, "--drain"]
     launch(spark, [*stream, f"--checkpoint={folder}/first", f"--side-tables={folder}/side"])
     deliver(spark, folder, (4, 600, 600, b'{"quoteId":"q"}'))
-    launch(spark, [*stream, f"--checkpoint={folder}/next", f"--after-run={folder}/first", "--gap=900"])
+    launch(
+        spark, [*stream, f"--checkpoint={folder}/next", f"--after-run={folder}/first", "--gap=900"]
+    )
 
     expected = [("q", at(300), values.encrypt("ana@example.com")), ("q", at(1500), None)]
     assert_rows(AppendTable(folder / "out").read(), expected)

@@ -89,7 +89,9 @@ def test_a_target_that_would_lose_ciphertext_is_refused(spark, column):
 
 
 def test_map_entries_are_protected_by_name_and_arrays_can_be_spared(spark):
-    rows = frame(spark, [({"email": "a", "city": "b"}, [1])], "extra map<string,string>, n array<int>")
+    rows = frame(
+        spark, [({"email": "a", "city": "b"}, [1])], "extra map<string,string>, n array<int>"
+    )
     sealed = replace(EMAIL, arrays=False).encrypt_columns(rows)
     assert rows_of(sealed) == [([("email", values.encrypt("a")), ("city", "b")], [1])]
     assert rows_of(EMAIL.decrypt_columns(EMAIL.encrypt_columns(rows))) == [
@@ -101,13 +103,19 @@ def test_the_session_job_withholds_what_its_charset_cannot_hold(spark):
     payload = '{"quoteId":"q","email":"Łuk","holder":{"email":"Łuk"},"tags":["ñ"]}'.encode()
     messages = frame(spark, [(1, at(0), payload)], "seq long, event_time timestamp, payload binary")
     legacy = replace(EMAIL, cipher=replace(SAMPLE_CIPHER, charset="latin-1"))
-    columns = "quoteId string, email string, holder string, tags array<string>, withheld_fields string"
-    rows = replace(QUOTE_JOB, protection=legacy).session_rows(messages, StructType.fromDDL(columns))
-    assert rows_of(rows) == [("q", None, None, [values.encrypt("ñ", charset="latin-1")], "email,holder")]
+    schema = StructType.fromDDL(
+        "quoteId string, email string, holder string, tags array<string>, withheld_fields string"
+    )
+    rows = replace(QUOTE_JOB, protection=legacy).session_rows(messages, schema)
+    assert rows_of(rows) == [
+        ("q", None, None, [values.encrypt("ñ", charset="latin-1")], "email,holder")
+    ]
 
 
 def test_sealing_leaves_nothing_to_seal(spark, odd):
-    once = cipher_upkeep.seal_leaks(Dataset(spark, odd.folder).read("stored_quotes"), COLUMN_PROTECTION)
+    once = cipher_upkeep.seal_leaks(
+        Dataset(spark, odd.folder).read("stored_quotes"), COLUMN_PROTECTION
+    )
     twice = cipher_upkeep.seal_leaks(once, COLUMN_PROTECTION)
     assert once.where("sealed_count > 0").count() > 0
     assert twice.where("sealed_count > 0").count() == 0
@@ -123,9 +131,13 @@ def test_erasure_counts_equal_the_matches(spark, odd):
 
 
 def test_a_quote_that_matches_twice_counts_once(spark):
-    stored = [("q1", "d", "e"), ("q2", None, values.encrypt("e")), ("q3", "d", None), ("q4", "e", "d")]
+    stored = [
+        ("q1", "d", "e"), ("q2", None, values.encrypt("e")), ("q3", "d", None), ("q4", "e", "d")
+    ]
     search = SubjectSearch(
-        frame(spark, [(1, "d", "e"), (2, " ", "e")], "request_id long, number string, email string"),
+        frame(
+            spark, [(1, "d", "e"), (2, " ", "e")], "request_id long, number string, email string"
+        ),
         frame(spark, stored, "quote string, number string, email string"),
         "quote",
         ["number", "email"],
@@ -141,4 +153,6 @@ def test_merging_the_encrypted_archive_equals_encrypting_the_merge(spark, odd):
     merged = merge.finish(merge.by_session(events))
     rebuilt = merged.select("key", "session_start", fields.record_json(F.col("record")))
     expected = [(s.key, s.start, values.protect(s.merged())) for s in sessions(odd.keyed())]
-    assert_rows(rebuilt, [(key, start, values.canonical(record)) for key, start, record in expected])
+    assert_rows(
+        rebuilt, [(key, start, values.canonical(record)) for key, start, record in expected]
+    )

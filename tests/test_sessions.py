@@ -20,11 +20,15 @@ def test_boundaries_and_merged_values(spark):
         "always empty": ({0: ""}, [(0, 300, 1, None)]),
         "a blank wins": ({0: "x", 1: " "}, [(0, 301, 2, " ")]),
         "inside the gap": ({0.5: "x", 300.499999: None}, [(0.5, 600.499999, 2, "x")]),
-        "exactly one gap": ({0.5: "x", 300.5: None}, [(0.5, 300.5, 1, "x"), (300.5, 600.5, 1, None)]),
+        "exactly one gap": (
+            {0.5: "x", 300.5: None}, [(0.5, 300.5, 1, "x"), (300.5, 600.5, 1, None)]
+        ),
         "bridge": ({0: "x", 500: None, 250: None}, [(0, 800, 3, "x")]),
         "before 1970": ({-2e9: "x", -2e9 + 299: "y"}, [(-2e9, -2e9 + 599, 2, "y")]),
     }
-    events = [(key, at(t), 0, value) for key, (sent, _) in cases.items() for t, value in sent.items()]
+    events = [
+        (key, at(t), 0, value) for key, (sent, _) in cases.items() for t, value in sent.items()
+    ]
     rows = frame(spark, events, "key string, event_time timestamp, seq long, `a.b` string")
     expected = [
         (key, at(start), at(end), count, value)

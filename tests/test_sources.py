@@ -59,6 +59,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})).path == "hdfs:///shared"
+    assert shared_folder(
+        cluster({"spark.checkpoint.dir": "hdfs:///shared"})
+    ).path == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))

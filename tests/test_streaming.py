@@ -178,7 +178,9 @@ def test_a_watermark_judges_messages_without_arrival_times(inbox, target, folder
 def test_silence_closes_only_what_the_clock_has_passed(inbox, target, folder, follow_schema):
     inbox.deliver(("a", 0), ("b", 600))
     idle = IdlePolicy(0.1, clock=lambda: at(1000))
-    stream = message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "run", follow_schema, idle)
+    stream = message_sessions(
+        QUOTE_JOB, inbox.stream(), target, folder / "run", follow_schema, idle
+    )
     stream.follow(every_seconds=0, until_idle=True)
     assert_rows(target.read(), [session("a", 0, 0, 1)])
 
@@ -248,6 +250,8 @@ def test_health_counts_grow_across_restarts(inbox, folder):
 
 
 def test_the_watermark_job_loses_nothing_that_is_delivered_promptly(spark, odd, tmp_path):
-    prompt = Tables(odd_tables.write(tmp_path, {"quote_messages": in_time(odd["quote_messages"], 120)}))
+    prompt = Tables(
+        odd_tables.write(tmp_path, {"quote_messages": in_time(odd["quote_messages"], 120)})
+    )
     expected = message_jobs.quote_sessions_backfill(prompt)
     assert_rows(live_watermark_sessions(spark, prompt.folder), expected)

@@ -104,7 +104,9 @@ def test_a_repair_completes_the_table_and_a_second_changes_nothing(spark, odd, f
 
 def test_recovered_messages_can_be_loaded_and_are_replayed_once(spark, odd, folder):
     quarantine, recovered = SnapshotTable(folder / "quarantine"), AppendTable(folder / "recovered")
-    quarantine.replace(records.rejects(records.classify(Dataset(spark, odd.folder).messages()), True))
+    quarantine.replace(
+        records.rejects(records.classify(Dataset(spark, odd.folder).messages()), True)
+    )
     rejected = rows_of(quarantine.read().select("seq"))
     for _ in range(2):
         upkeep.replay_rejects(quarantine, recovered)
@@ -116,7 +118,9 @@ def test_recovered_messages_can_be_loaded_and_are_replayed_once(spark, odd, fold
 def test_loaded_and_refused_rows_add_up_to_the_sessions(spark, odd, folder):
     data = Dataset(spark, odd.folder)
     refusals = AppendTable(folder / "refused").create(REFUSAL_SCHEMA)
-    tables = load_targets(QUOTE_JOB, data.messages(), data.catalogue(), folder / "targets", refusals)
+    tables = load_targets(
+        QUOTE_JOB, data.messages(), data.catalogue(), folder / "targets", refusals
+    )
     refused = dict(rows_of(refusals.read().groupBy("target_name").count()))
     totals = {table.read().count() + refused.get(name, 0) for name, table in tables.items()}
     assert totals == {len(sessions(odd.keyed()))}
