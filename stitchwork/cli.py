@@ -50,6 +50,8 @@ def session_builder(name: str = "stitchwork") -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
+        # Encrypting and converting cost much per byte, so even small partitions deserve a core.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         # Recording the call site of every column makes wide plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -8,6 +8,8 @@ reveals equality and shared leading blocks, and nothing is authenticated.
 import codecs
 import json
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +36,27 @@ def whole_blocks(ciphertext: Column, at_least: int = 0) -> Column:
 
 
 def hide_keys_in_plans(spark: SparkSession) -> None:
-    """Have Spark redact key-sized binary literals wherever it prints or logs a plan."""
+    """Have Spark redact key-sized binary literals wherever it explains a plan."""
     conf = spark.conf
     current = conf.get(_REDACTION_SETTING, None)
     if _KEY_LITERAL not in (current or ""):
         conf.set(_REDACTION_SETTING, f"{current}|{_KEY_LITERAL}" if current else _KEY_LITERAL)
 
 
+def _unprinted(secret: Column) -> Column:
+    """Constant bytes that a physical plan does not show.
+
+    Event logs describe each operator without redaction, but never print the bytes in an array.
+    """
+    return once(secret, lambda element: element)
+
+
+class _Constants(NamedTuple):
+    key_mode_and_padding: tuple[Column, Column, Column]
+    iv: Column
+    sealed_nothing: Column
+
+
 class _Utf8:
     """How text becomes bytes and back under UTF-8."""
 
@@ -132,12 +148,15 @@ class Cipher:
                 raise ValueError(f"the secret's member {name!r} cannot be written in {charset}")
         return cls(members["key"].encode(charset), members["iv"].encode(charset), charset)
 
-    def _arguments(self) -> tuple[Column, Column, Column]:
-        hide_keys_in_plans(SparkSession.active())
-        return F.lit(self.key), F.lit("CBC"), F.lit("PKCS")
+    @cached_property
+    def _constants(self) -> _Constants:
+        key, iv, scheme = F.lit(self.key), F.lit(self.iv), (F.lit("CBC"), F.lit("PKCS"))
+        nothing = F.aes_encrypt(F.lit(b""), key, *scheme, iv)
+        return _Constants((_unprinted(key), *scheme), _unprinted(iv), _unprinted(nothing))
 
-    def _iv_and_blocks(self, data: Column) -> Column:
-        return F.aes_encrypt(data, *self._arguments(), F.lit(self.iv))
+    def _in_plan(self) -> _Constants:
+        hide_keys_in_plans(SparkSession.active())
+        return self._constants
 
     def can_encrypt(self, text: Column) -> Column:
         """Whether the charset holds every character of the text; null for null."""
@@ -145,8 +164,9 @@ class Cipher:
 
     def encrypt(self, text: Column) -> Column:
         """The ciphertext of the exact text. Text that the charset cannot hold gives null."""
-        sealed = self._iv_and_blocks(_charset(self.charset).encode(text))
-        return to_base64(F.substr(sealed, F.lit(BLOCK_BYTES + 1)))
+        scheme, iv, _ = self._in_plan()
+        iv_and_blocks = F.aes_encrypt(_charset(self.charset).encode(text), *scheme, iv)
+        return to_base64(F.substr(iv_and_blocks, F.lit(BLOCK_BYTES + 1)))
 
     def decrypt(self, ciphertext: Column) -> Column:
         """Whatever readable text the blocks hold; null unless they are whole blocks in base64.
@@ -154,15 +174,14 @@ class Cipher:
         Bad padding is tolerated. Bytes that are invalid in the charset and control characters,
         which include all padding, are left out.
         """
+        scheme, iv, sealed_nothing = self._in_plan()
         # Spark insists on valid padding. Two more blocks, an IV and the ciphertext of nothing,
         # always supply it; they decrypt to one block of noise, which is cut off again.
-        ending = self._iv_and_blocks(F.lit(b""))
-        blocks = F.concat(F.lit(self.iv), whole_blocks(ciphertext), ending)
-        clear = F.aes_decrypt(blocks, *self._arguments())
+        clear = F.aes_decrypt(F.concat(iv, whole_blocks(ciphertext), sealed_nothing), *scheme)
         wanted = once(clear, lambda data: F.substring(data, 1, F.length(data) - BLOCK_BYTES))
         return _charset(self.charset).readable(F.decode(wanted, LATIN_1))
 
     def decrypt_exactly(self, blocks: Column) -> Column:
         """The exact text in one or more blocks, or null unless padding and charset are valid."""
-        framed = F.concat(F.lit(self.iv), blocks)
-        return _charset(self.charset).decode(F.try_aes_decrypt(framed, *self._arguments()))
+        scheme, iv, _ = self._in_plan()
+        return _charset(self.charset).decode(F.try_aes_decrypt(F.concat(iv, blocks), *scheme))

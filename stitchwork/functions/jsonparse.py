@@ -194,11 +194,11 @@ def parse_object(text: Column, names: Iterable[str] | None = None, unquote: bool
                 return True, None
         if type(document) is not dict:
             return True, None
-        return True, [
-            (name, _FIELD_JSON[type(value)](value))
+        return True, {
+            name: _FIELD_JSON[type(value)](value)
             for name, value in document.items()
             if wanted is None or name in wanted
-        ]
+        }
 
     return _on_documents(text, fields, _OBJECT)
 

@@ -3,6 +3,7 @@
 Zero, false, a single space and empty containers are values. Nested values are replaced whole.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,23 @@ def has_value(schema: StructType, name: str) -> Column:
     return text.is_filled(text.named(name)) if is_text else F.isnotnull(text.named(name))
 
 
-class ColumnMerge:
-    """Merges known columns: the summaries to compute, and the values to read from them."""
+class KnownMerge(ABC):
+    """A merge of a fixed set of values: the summaries to compute, and how to read them."""
+
+    summaries: Summaries
+
+    @property
+    def with_count(self) -> Summaries:
+        """The summaries, and before them the number of events."""
+        return {EVENT_COUNT: row_count(), **self.summaries}
+
+    @abstractmethod
+    def finish(self, summarised: DataFrame) -> DataFrame:
+        """Replace the summaries by the merged values."""
+
+
+class ColumnMerge(KnownMerge):
+    """Merges columns, taking as last the value that is greatest in the ``order`` columns."""
 
     def __init__(self, schema: StructType, columns: Sequence[str], *order: str):
         self._slots = {name: f"_last_{index}" for index, name in enumerate(columns)}
@@ -46,17 +62,17 @@ class ColumnMerge:
             slot: last_where(has_value(schema, name), text.named(name), *order)
             for name, slot in self._slots.items()
         }
+        self._values = {name: F.expr(f"{slot}.value") for name, slot in self._slots.items()}
 
     def summary_of(self, column: str) -> str:
         """The name of the summary that holds this column's stamped value."""
         return self._slots[column]
 
     def finish(self, summarised: DataFrame) -> DataFrame:
-        values = {name: F.expr(f"{slot}.value") for name, slot in self._slots.items()}
-        return summarised.withColumns(values).drop(*self.summaries)
+        return summarised.withColumns(self._values).drop(*self.summaries)
 
 
-class FieldMerge:
+class FieldMerge(KnownMerge):
     """Merges known top-level fields of a ``record`` column, in state of a fixed layout."""
 
     def __init__(self, names: Sequence[str], rule: SessionRule):
@@ -92,15 +108,13 @@ def merge_columns(events: DataFrame, rule: SessionRule, columns: Sequence[str])
         merged = merge_columns(as_instants, rule, columns)
         return merged.withColumns({bound: wall_time(F.col(bound)) for bound in (START, END)})
     merge = ColumnMerge(events.schema, columns, rule.time, rule.order)
-    summaries = {EVENT_COUNT: row_count(), **merge.summaries}
-    return merge.finish(summarise_sessions(events, rule, summaries))
+    return merge.finish(summarise_sessions(events, rule, merge.with_count))
 
 
 def merge_known_fields(records: DataFrame, rule: SessionRule, names: Sequence[str]) -> DataFrame:
     """One row per session with its bounds, event count and a ``record`` of the named fields."""
     merge = FieldMerge(names, rule)
-    summaries = {EVENT_COUNT: row_count(), **merge.summaries}
-    return merge.finish(summarise_sessions(merge.prepare(records), rule, summaries))
+    return merge.finish(summarise_sessions(merge.prepare(records), rule, merge.with_count))
 
 
 class OpenMerge:

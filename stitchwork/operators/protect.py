@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stitchwork.functions import fields
-from stitchwork.functions.cipher import Cipher
+from stitchwork.functions.cipher import Cipher, hide_keys_in_plans
 from stitchwork.functions.jsonparse import MARK, canonical_json, marked_elements
 from stitchwork.functions.render import (
     NESTED_TYPES,
@@ -177,6 +177,7 @@ class Protection:
         :param failures: add a column of this name that lists the fields which became null because
             the charset cannot hold them
         """
+        hide_keys_in_plans(rows.sparkSession)
         for name, column in self._record_steps:
             rows = rows.withColumn(name, column)
         results = {"record": F.expr("_sealed")}

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stitchwork.functions.text import is_blank
+from stitchwork.functions.text import is_blank, named
 from stitchwork.functions.times import SECOND, micros_between, period_start, shifted
 from stitchwork.operators.chunks import CHUNK, chunk_number
 from stitchwork.operators.summaries import Summaries, from_parts, from_rows
 
 START = "session_start"
 END = "session_end"
+COPIES = "_copies"
 
 DEFAULT_GAP_SECONDS = 300
 MAX_LATENESS_SECONDS = 120
@@ -122,12 +123,14 @@ def summarise_sessions(
 def trace_sessions(events: DataFrame, rule: SessionRule, summaries: Summaries) -> DataFrame:
     """Give each distinct event its session's bounds and the summaries up to and including it.
 
-    Events are sorted only within cells of one key, slot and chunk, and no chunk is larger than a
-    fair share of the input. Each cell learns from the cell totals what came before it.
+    Repeated rows become one, with their number in ``COPIES``. Events are sorted only within cells
+    of one key, slot and chunk, and no chunk is larger than a fair share of the input. Each cell
+    learns from the cell totals what came before it.
     """
     cell = [rule.key, _SLOT, CHUNK]
     chunk = chunk_number(events, rule.time, rule.order)
-    placed = events.distinct().withColumns({_SLOT: rule.slot(), CHUNK: chunk})
+    distinct = events.groupBy(*map(named, events.columns)).agg(F.count("*").alias(COPIES))
+    placed = distinct.withColumns({_SLOT: rule.slot(), CHUNK: chunk})
     totals = label_spans(placed.groupBy(cell).agg(*_bounds(rule), *from_rows(summaries)), rule.key)
 
     session = Window.partitionBy(rule.key, START).orderBy(_SLOT, CHUNK)

@@ -65,9 +65,9 @@ class SubjectSearch:
         found = self._details(self._requests, "request_id").join(self._holders, _DETAIL)
         return found.select("request_id", self._key).distinct().join(_for_skew(rows), self._key)
 
-    def matched_rows(self) -> DataFrame:
-        """All stored rows of the matched keys, including rows that did not match themselves."""
-        return self._stored.join(self._holders, self._key, "left_semi")
+    def matched(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose key was matched."""
+        return rows.join(self._holders, self._key, "left_semi")
 
     def erase(self, columns: Sequence[str]) -> DataFrame:
         """The stored rows, with null in these columns wherever the key was matched, and with

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from stitchwork.functions import fields
 from stitchwork.functions.text import named
 from stitchwork.operators import records
-from stitchwork.operators.merge import EVENT_COUNT, ColumnMerge, fold_rows, merge_columns
+from stitchwork.operators.merge import ColumnMerge, fold_rows
 from stitchwork.operators.protect import Protection
-from stitchwork.operators.sessions import END, START, SessionRule, label_spans, slot_spans
-from stitchwork.operators.summaries import from_parts, overall, row_count
+from stitchwork.operators.sessions import (
+    END,
+    START,
+    SessionRule,
+    label_spans,
+    merge_spans,
+    slot_spans,
+)
+from stitchwork.operators.summaries import from_parts, overall
 from stitchwork.sources.folders import Location, scratch
 from stitchwork.sources.tables import DELETED, REVISION, AppendTable, SnapshotTable, UpsertTable
 
@@ -35,7 +42,7 @@ class DailySessions:
         self._events = events.where(rule.has_key())
         self._rule = rule
         self._merge = ColumnMerge(events.schema, columns, rule.time, rule.order)
-        self._summaries = {EVENT_COUNT: row_count(), **self._merge.summaries}
+        self._summaries = self._merge.with_count
         secrets = [self._merge.summary_of(name) for name in columns if name in protection.names]
         self._sealed = {
             name: F.col(name).withField("value", protection.cipher.encrypt(F.col(f"{name}.value")))
@@ -104,13 +111,16 @@ def repair_late(
     Returns the changes, which are also kept in ``change_log``. Other keys are not touched.
     """
     keyed = events.where(rule.has_key())
+    merge = ColumnMerge(events.schema, columns, rule.time, rule.order)
     with scratch(events.sparkSession, "late-keys") as work:
         late_keys = work.store(keyed.where(~rule.in_time()).select(rule.key).distinct())
 
         def affected(rows: DataFrame) -> DataFrame:
             return rows.join(late_keys, rule.key, "left_semi")
 
-        complete = merge_columns(affected(keyed), rule, columns)
+        # Joining raw events by key would bring all of a busy key's events to one task.
+        spans = affected(slot_spans(keyed, rule, merge.with_count))
+        complete = merge.finish(merge_spans(spans, [rule.key], merge.with_count))
         changes = session_changes(table.read(affected), complete, rule.key)
         commit = f"repair-{len(change_log.create(changes.schema).commits())}"
         change_log.append(changes, commit)

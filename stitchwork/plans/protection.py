@@ -168,7 +168,7 @@ def subject_access_export(
     search = SubjectSearch(requests, stored, "quote_id", _IDENTIFIERS, cipher)
     protection = Protection(cipher, ["given_names", "email", "cell_phone"])
     columns = "product", "premium", *protection.names
-    quotes = compact_sessions(search.matched_rows(), "quote_id", columns, "row_id")
+    quotes = search.matched(compact_sessions(stored, "quote_id", columns, "row_id"))
     exports = search.per_request(protection.decrypt_columns(quotes))
     return exports.select("request_id", "quote_id", "row_count", *columns)
 

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stitchwork.operators import records
-from stitchwork.operators.merge import EVENT_COUNT, ColumnMerge, FieldMerge
+from stitchwork.operators.merge import ColumnMerge, FieldMerge
 from stitchwork.operators.session_job import SessionJob
 from stitchwork.operators.sessions import SessionRule
-from stitchwork.operators.summaries import row_count
 from stitchwork.sources.folders import Location
 from stitchwork.sources.inputs import REQUIRED_MESSAGE_COLUMNS, require_columns
 from stitchwork.sources.tables import AppendTable, Target
@@ -79,7 +78,7 @@ def message_sessions(
     return WindowedSessions(
         merge.prepare(usable),
         rule,
-        {EVENT_COUNT: row_count(), **merge.summaries},
+        merge.with_count,
         wait,
         progress,
         lambda sessions, commit: emit(merge.finish(sessions), commit),
@@ -95,7 +94,7 @@ def event_sessions(
     return WindowedSessions(
         events.where(rule.has_key() & rule.in_time()),
         rule,
-        {EVENT_COUNT: row_count(), **merge.summaries},
+        merge.with_count,
         rule.arrival_limit,
         Checkpoint(checkpoint, {"key": rule.key, "gap": rule.gap_seconds, "columns": columns}),
         lambda sessions, commit: emit(merge.finish(sessions), commit),

@@ -122,6 +122,7 @@ class StatefulStream(ABC):
         self.emit = emit
         self._heartbeats = heartbeats
         self._position: Position | None = None
+        self._noted_batch = -1
         self._stopping, self._parked = Event(), Event()
         self._stopped_between_batches = False
 
@@ -136,10 +137,17 @@ class StatefulStream(ABC):
     def _marker(self, name: str) -> Location:
         return self.checkpoint.location / name
 
-    def _note_position(self, query: StreamingQuery) -> None:
-        seen = (progress.observedMetrics.get(_POSITIONS) for progress in query.recentProgress)
-        positions = [Position(*row) for row in seen if row and row.seq is not None]
-        self._position = max(filter(None, [self._position, *positions]), default=None)
+    def _note_progress(self, query: StreamingQuery) -> None:
+        """Keep the furthest position read, and report rows that came behind the watermark."""
+        for progress in query.recentProgress:
+            if progress.batchId <= self._noted_batch or not progress.numInputRows:
+                continue
+            self._noted_batch = progress.batchId
+            row = progress.observedMetrics.get(_POSITIONS)
+            if row and row.seq is not None:
+                self._position = max(filter(None, [self._position, Position(*row)]))
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                log.warning("micro-batch %d dropped events behind the watermark", progress.batchId)
 
     @contextmanager
     def running(
@@ -169,7 +177,7 @@ class StatefulStream(ABC):
             yield query
         finally:
             query.stop()
-            self._note_position(query)
+            self._note_progress(query)
             if self._position:
                 folder = self._marker(_POSITIONS)
                 (folder / f"{len(folder.names())}.json").write_text(json.dumps(self._position))
@@ -211,7 +219,7 @@ class StatefulStream(ABC):
                 progress, now = query.lastProgress, time.monotonic()
                 if progress and progress.batchId != batch:
                     batch, active_at = progress.batchId, now
-                    self._note_position(query)
+                    self._note_progress(query)
                 elif not progress or query.status["isDataAvailable"]:
                     active_at = now
                 elif heartbeats and now - active_at >= heartbeats.policy.seconds:

@@ -1,9 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from stitchwork.cli import session_builder
+from stitchwork.cli import ready_made_jobs, session_builder
 from stitchwork.sources.folders import Location
 from tests import odd_tables
 from tests.model.tables import Tables
@@ -44,6 +45,38 @@ def empty(tmp_path_factory):
     return Tables(odd_tables.write(tmp_path_factory.mktemp("empty"), {}))
 
 
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    """Runs the jobs of a module's selected tests a few at a time. On tiny inputs a job mostly
+    waits for planning, so this is several times faster than running them one by one."""
+
+    def run(name, tables):
+        return ready_made_jobs()[name](spark, tables.folder).toArrow()
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["source"])
+        for item in request.session.items
+        if item.module is request.module and "job_result" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, source): pool.submit(run, name, request.getfixturevalue(source))
+        for name, source in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_result(job_results, name, source):
+    """The rows of the job ``name`` on the tables of the fixture ``source``."""
+    return job_results[name, source].result()
+
+
+@pytest.fixture
+def tables(request, source):
+    return request.getfixturevalue(source)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, tmp_path)

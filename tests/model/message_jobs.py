@@ -64,7 +64,11 @@ def quote_sessions_stream(tables):
 
 
 quote_sessions_restart = close_idle_sessions = quote_sessions_stream
-rebuild_sessions_from_archive = quote_sessions_backfill
+
+
+def rebuild_sessions_from_archive(tables):
+    archived = [row | {"record": v.parse(v.canonical(row["record"]))} for row in tables.keyed()]
+    return session_rows(archived)
 
 
 def session_bounds(tables):

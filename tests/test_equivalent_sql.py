@@ -8,8 +8,7 @@ from stitchwork.plans import equivalent_sql
 from stitchwork.plans.dataset import SCHEMAS
 from tests.helpers import assert_rows, model_of, rows_of
 
-JOBS = ready_made_jobs()
-WITH_SQL = [name for name in JOBS if hasattr(equivalent_sql, name.upper())]
+WITH_SQL = [name for name in ready_made_jobs() if hasattr(equivalent_sql, name.upper())]
 
 
 def run_sql(name, folder):
@@ -25,10 +24,11 @@ def to_nine_digits(rows):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_sql(spark, sample, name):
-    expected, result = run_sql(name, sample.folder), JOBS[name](spark, sample.folder)
-    assert result.columns == expected.column_names
-    assert_rows(to_nine_digits(rows_of(result)), to_nine_digits(rows_of(expected)))
+@pytest.mark.parametrize("source", ["sample"])
+def test_job_matches_sql(job_result, tables, name):
+    expected = run_sql(name, tables.folder)
+    assert job_result.column_names == expected.column_names
+    assert_rows(to_nine_digits(rows_of(job_result)), to_nine_digits(rows_of(expected)))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -67,10 +67,13 @@ def test_a_bad_secret_is_refused_without_being_shown(secret, charset, problem):
 
 
 def test_the_key_is_in_no_plan_or_description(spark, capsys):
-    EMAIL.encrypt_columns(spark.range(3).toDF("email")).explain(extended=True)
-    shown = capsys.readouterr().out + repr(QUOTE_JOB)
+    rows = EMAIL.decrypt_columns(EMAIL.encrypt_columns(spark.range(3).toDF("email")))
+    rows.explain(extended=True)
+    as_in_event_logs = rows._jdf.queryExecution().executedPlan().toString()
+    shown = capsys.readouterr().out + as_in_event_logs + repr(QUOTE_JOB)
     assert "aes_encrypt" in shown
-    assert values.KEY.hex().upper() not in shown and values.KEY.decode() not in shown
+    for secret in (values.KEY, values.IV):
+        assert secret.hex().upper() not in shown and secret.decode() not in shown
 
 
 @pytest.mark.parametrize("name", ["Email", "email,phone"])

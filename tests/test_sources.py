@@ -9,6 +9,7 @@ from stitchwork.sources.folders import shared_folder
 from stitchwork.sources.inputs import from_kafka, message_schema
 from stitchwork.sources.landing import message_line, start_ingestion
 from stitchwork.sources.tables import AppendTable
+from stitchwork.streaming.queries import land
 from tests.helpers import assert_rows, at, frame, rows_of
 
 GOOD = '{"seq":-5000,"event_time":"2024-04-03T00:00:00.000001Z","payload":""}'
@@ -40,6 +41,14 @@ def test_a_source_needs_its_required_columns(spark, folder):
         message_schema(folder / "broken")
 
 
+def test_a_table_streams_whether_it_is_one_file_or_a_folder(spark, odd, folder):
+    events = Dataset(spark, odd.folder).read("quote_events")
+    events.repartition(3).write.parquet((folder / "quote_events.parquet").path)
+    for name, data_dir in [("file", odd.folder), ("folder", folder.path)]:
+        stream = Dataset(spark, data_dir).stream("quote_events")
+        assert_rows(land(stream, folder / name, folder / f"{name}-run"), rows_of(events))
+
+
 def test_kafka_records_become_messages(spark):
     headers = [("channel", b"old"), ("trace", None), ("channel", b"web")]
     records = frame(
