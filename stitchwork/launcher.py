@@ -21,13 +21,22 @@ from stitchwork.operators.records import DEFAULT_KEY_FIELD
 from stitchwork.operators.session_job import SessionJob
 from stitchwork.operators.sessions import DEFAULT_GAP_SECONDS
 from stitchwork.sources.folders import Location
-from stitchwork.sources.inputs import from_kafka, message_schema, stream_files
+from stitchwork.sources.inputs import (
+    REQUIRED_COLUMNS,
+    from_kafka,
+    message_schema,
+    require_columns,
+    stream_files,
+)
 from stitchwork.sources.tables import AppendTable, CatalogTable, Target
 from stitchwork.streaming.sessions import message_sessions, start_side_tables
 from stitchwork.streaming.stateful import IdlePolicy, after_drained_run, request_drain
 
 log = logging.getLogger(__name__)
 
+# These are read with the declared message schema. Other sources bring their own.
+_FILE_FORMATS = ("parquet", "orc")
+
 
 def _names(text: str) -> tuple[str, ...]:
     if "," in text:
@@ -47,8 +56,8 @@ def _instant(text: str) -> datetime:
 
 def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
-    add("--source", required=True, help="folder of message files, or a Kafka topic")
-    add("--source-format", default="parquet", choices=["parquet", "orc", "kafka"])
+    add("--source", required=True, help="path of the messages, or a Kafka topic")
+    add("--source-format", default="parquet", help="any source that Spark can read")
     add("--source-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--target", help="folder of the target table")
@@ -126,15 +135,17 @@ def _target(spark: SparkSession, options: argparse.Namespace, job: SessionJob) -
 
 def _messages(spark: SparkSession, options: argparse.Namespace, streaming: bool) -> DataFrame:
     kind, settings = options.source_format, dict(options.source_option)
+    reader = spark.readStream if streaming else spark.read
     if kind == "kafka":
-        reader = spark.readStream if streaming else spark.read
         settings = {"subscribe": options.source, "includeHeaders": "true", **settings}
-        return from_kafka(reader.format(kind).options(**settings).load())
+        return from_kafka(reader.load(format=kind, **settings))
+    if kind not in _FILE_FORMATS:
+        return require_columns(reader.load(options.source, kind, **settings), REQUIRED_COLUMNS)
     source = Location(spark, options.source)
     schema = message_schema(source, kind, settings)
     if streaming:
         return stream_files(source, schema, kind, settings)
-    return spark.read.load(source.path, kind, schema, **settings)
+    return reader.load(source.path, kind, schema, **settings)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

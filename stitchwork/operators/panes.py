@@ -22,8 +22,7 @@ from stitchwork.operators.summaries import Summaries, from_parts, greatest, leas
 
 POSITION = "_position"
 LAST_SEQ = "last_seq"
-
-_SALTS = 64
+SALTS = 64
 
 
 def position(rule: SessionRule) -> Column:
@@ -43,12 +42,13 @@ def _pane_summaries(rule: SessionRule, summaries: Summaries) -> Summaries:
 
 
 def _steps(events: DataFrame, rule: SessionRule, summaries: Summaries) -> DataFrame:
-    """Combine each event with those before it in its slot, if their window has not ended yet.
+    """Combine each event with those that arrived before it in its slot, if their window has not
+    ended yet and the event does not move its start.
 
-    Such an event is certain to land in the same pane, whatever else arrives. That also holds
-    within any subset of the events, so a crowded slot is salted.
+    Such an event lands in the same pane whatever else arrives, and cannot reach back to another
+    window. That also holds within any subset of the events, so a crowded slot is salted.
     """
-    salt = F.pmod(F.xxhash64(rule.order), F.lit(_SALTS))
+    salt = F.pmod(F.xxhash64(rule.order), F.lit(SALTS))
     parts = events.select(
         rule.key,
         F.array(rule.slot(), salt).alias("_cell"),
@@ -56,11 +56,11 @@ def _steps(events: DataFrame, rule: SessionRule, summaries: Summaries) -> DataFr
         *[summary.value.alias(name) for name, summary in summaries.items()],
     ).distinct()
     cell = Window.partitionBy(rule.key, "_cell").orderBy(POSITION)
-    reach = F.max(END).over(cell.rowsBetween(Window.unboundedPreceding, -1))
-    leads = F.expr(f"_reach IS NULL OR _reach <= {POSITION}[0]")
-    led = parts.withColumn("_reach", reach).withColumn(
-        POSITION, F.max(F.when(leads, F.col(POSITION))).over(cell)
-    )
+    earlier = cell.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = {"_from": F.min(START).over(earlier), "_until": F.max(END).over(earlier)}
+    leads = f"_from IS NULL OR {START} < _from OR _until <= {POSITION}[0]"
+    leader = F.max(F.expr(f"CASE WHEN {leads} THEN {POSITION} END")).over(cell)
+    led = parts.withColumns(so_far).withColumn(POSITION, leader)
     return led.groupBy(rule.key, "_cell", POSITION).agg(*from_parts(summaries)).drop("_cell")
 
 

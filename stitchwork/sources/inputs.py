@@ -15,7 +15,7 @@ MESSAGE_SCHEMA = (
     "seq bigint, message_id bigint, event_time timestamp, arrival_time timestamp, "
     "ordering_key string, attributes map<string,string>, payload binary"
 )
-REQUIRED_MESSAGE_COLUMNS = ("seq", "event_time", "payload")
+REQUIRED_COLUMNS = ("seq", "event_time", "payload")
 
 MAX_SETTINGS_ROWS = 100_000
 _ROW_GROUP_BYTES = 128 << 20
@@ -66,7 +66,7 @@ def message_schema(
     if not source.names():
         return declared
     found = source.spark.read.load(source.path, file_format, **(options or {}))
-    require_columns(found, REQUIRED_MESSAGE_COLUMNS)
+    require_columns(found, REQUIRED_COLUMNS)
     return StructType([field for field in declared if field.name in found.columns])
 
 

@@ -77,7 +77,7 @@ class Checkpoint:
         """Apply the defaults for a moment. A query keeps the settings that it started with."""
         conf = self.location.spark.conf
         local = LOCAL_DISK_DEFAULTS if self.location.is_local() else {}
-        # Adaptive execution cannot resize state partitions, so the stock 200 rarely fits.
+        # The first start fixes the number of state partitions, so a cluster gets room to grow.
         cores = self.location.spark.sparkContext.defaultParallelism
         partitions = {"spark.sql.shuffle.partitions": str(cores if local else max(cores, 200))}
         wanted = {**STREAM_DEFAULTS, **local, **partitions, **(more or {})}

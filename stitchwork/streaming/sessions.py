@@ -13,7 +13,7 @@ from stitchwork.operators.merge import ColumnMerge, FieldMerge
 from stitchwork.operators.session_job import SessionJob
 from stitchwork.operators.sessions import SessionRule
 from stitchwork.sources.folders import Location
-from stitchwork.sources.inputs import REQUIRED_MESSAGE_COLUMNS, require_columns
+from stitchwork.sources.inputs import REQUIRED_COLUMNS, require_columns
 from stitchwork.sources.tables import AppendTable, Target
 from stitchwork.streaming.carried import OpenFieldSessions
 from stitchwork.streaming.queries import Checkpoint, start_routing
@@ -48,7 +48,7 @@ def message_sessions(
         all their fields, so that a new column is filled even from messages that preceded it.
     :param idle: close sessions while the source is silent
     """
-    require_columns(messages, REQUIRED_MESSAGE_COLUMNS)
+    require_columns(messages, REQUIRED_COLUMNS)
     rule, schema = job.rule, target.schema()
     finisher = lru_cache(maxsize=1)(job.finisher)
     # This refuses an unsuitable target before anything is read.

@@ -78,7 +78,8 @@ class IdlePolicy:
     """After ``seconds`` without input, event time is moved on to the time that ``clock`` tells.
 
     That is safe when event times come from the broker's clock: whatever is published later has a
-    later event time.
+    later event time. Messages that are held up on their way to the source for longer than the
+    arrival limit then count as too late.
     """
 
     seconds: float

@@ -36,8 +36,8 @@ class WindowedSessions(StatefulStream):
         self._summaries = {START: least(instant), END: greatest(instant), **summaries}
         if heartbeats:
             events = heartbeats.add_to(events, rule.time)
-        # Spark keeps watermarks in whole milliseconds. On this clock each of its milliseconds is
-        # a real microsecond, so sessions close at exactly the right event.
+        # Spark keeps watermarks in whole milliseconds. On this clock, which covers the years 1970
+        # to 2262, each of those is a real microsecond, so sessions close at the exact event.
         clocked = events.withColumn("_clock", F.timestamp_millis(F.unix_micros(instant)))
         # Spark joins windows that touch and closes a window when the watermark reaches it. Both
         # must be strict here, which takes one tick off the gap and adds two to the wait.

@@ -128,7 +128,7 @@ def emit_closed_sessions(tables):
     return [s.row("product", "premium", "accepted") for s in closed]
 
 
-def firings(events):
+def late_partial_rows(tables):
     """Follows the clock event by event, firing and expiring each key's windows."""
     rows = []
 
@@ -145,7 +145,7 @@ def firings(events):
                 fire(key, window, window["end"])
         return [window for window in windows if clock - window["end"] <= seconds(120)]
 
-    for key, own in group(_by_arrival(in_time(distinct(events))), "quote_id").items():
+    for key, own in group(_by_arrival(in_time(distinct(tables.events()))), "quote_id").items():
         windows = []
         for row in own:
             clock, start = row["arrival_time"], row["event_time"]
@@ -165,10 +165,6 @@ def firings(events):
     return rows
 
 
-def late_partial_rows(tables):
-    return firings(tables.events())
-
-
 def watermark_lag_audit(tables):
     lags, newest = defaultdict(list), datetime.min.replace(tzinfo=UTC)
     for row in _by_arrival(distinct(tables.events())):

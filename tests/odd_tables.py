@@ -290,6 +290,24 @@ def build(seed=1):
     }
 
 
+def build_dense(seed=1, keys=2400):
+    """Plain events and messages of many keys at once, on a coarse grid of times and delays.
+
+    Wherever a stream is cut, hundreds of windows are open, and many meet a boundary exactly.
+    """
+    rng, rows = random.Random(seed), []
+    for seq in range(10 * keys):
+        key = seq % keys
+        sent = (2 + key % 3) * DAY + 10 * rng.randrange(-100, 60)
+        delay = 10 * rng.choice([0, rng.randrange(46)])
+        values = {name: rng.choice([None, "", str(seq)]) for name in ("product", "premium", "age")}
+        payload = json.dumps({"quoteId": key, "campaign": values["age"], **values}).encode()
+        times = {"event_time": at(sent), "arrival_time": at(sent + delay)}
+        row = {"seq": seq, "message_id": key, "quote_id": str(key), "payload": payload}
+        rows.append(row | times | values)
+    return {"quote_messages": rows, "quote_events": rows + rng.choices(rows, k=keys)}
+
+
 def write(folder, tables):
     """Write the tables, and an empty one for each that is not given."""
     for name, schema in SCHEMAS.items():

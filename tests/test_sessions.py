@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stitchwork.operators import identity
+from stitchwork.operators import identity, panes
 from stitchwork.operators.chunks import chunk_number
-from stitchwork.operators.merge import merge_columns
+from stitchwork.operators.merge import ColumnMerge, merge_columns
 from stitchwork.operators.session_reports import number_events
 from stitchwork.operators.sessions import SessionRule
+from stitchwork.plans.dataset import EVENT_RULE, Dataset
 from tests.helpers import assert_rows, at, frame
+from tests.model import event_jobs
 
 RULE = SessionRule("key")
 
@@ -67,6 +69,22 @@ def test_numbering_runs_on_across_chunks(one_instant):
     assert numbered.where("event_number = seq + 1").count() == 40_000
 
 
+def test_a_flood_of_copies_is_kept_whole(one_instant):
+    flooded = one_instant.withColumn("seq", F.expr("CASE WHEN seq > 2500 THEN 1 ELSE 0 END"))
+    counts = number_events(flooded, RULE).groupBy("seq", "event_number").count()
+    assert_rows(counts, [(0, 1, 2501), (1, 2, 37_499)])
+
+
+@pytest.mark.parametrize("salts", [1, 3])
+def test_combining_events_early_changes_no_firing(spark, dense, monkeypatch, salts):
+    monkeypatch.setattr(panes, "SALTS", salts)
+    rows = Dataset(spark, dense.folder).keyed_events().where(EVENT_RULE.in_time())
+    merge = ColumnMerge(rows.schema, ["product", "premium"], "event_time", "seq")
+    fired = merge.finish(panes.firings(panes.form_panes(rows, EVENT_RULE, merge.summaries)))
+    columns = "last_seq quote_id session_start session_end fired_at event_count product premium"
+    assert_rows(fired.select(columns.split()), event_jobs.late_partial_rows(dense))
+
+
 def test_a_long_chain_of_identifiers_is_one_group(spark):
     chain = spark.range(600).selectExpr(
         "format_string('q%03d', id) AS key", "string(id DIV 2) AS a", "string((id + 1) DIV 2) AS b"

@@ -96,9 +96,9 @@ def test_a_replay_keeps_arrival_order(spark, odd, folder):
     assert not replay.inbox.exists()
 
 
-def test_closed_sessions_do_not_depend_on_the_cut(spark, odd, folder):
+def test_closed_sessions_do_not_depend_on_the_cut(spark, dense, folder):
     found = []
-    with Replay(Dataset(spark, odd.folder).read("quote_events"), batches=9) as replay:
+    with Replay(Dataset(spark, dense.folder).read("quote_events"), batches=7) as replay:
         event_sessions(
             replay.stream(),
             EVENT_RULE,
@@ -106,13 +106,13 @@ def test_closed_sessions_do_not_depend_on_the_cut(spark, odd, folder):
             folder,
             lambda rows, _: found.extend(rows_of(rows)),
         ).catch_up()
-    assert_rows(found, event_jobs.emit_closed_sessions(odd))
+    assert_rows(found, event_jobs.emit_closed_sessions(dense))
 
 
-def test_firings_do_not_depend_on_the_cut(spark, odd, folder):
+def test_firings_do_not_depend_on_the_cut(spark, dense, folder):
     found, columns = [], ["product", "premium"]
     shown = ["last_seq", "quote_id", "session_start", "session_end", "fired_at", "event_count"]
-    with Replay(Dataset(spark, odd.folder).read("quote_events"), batches=9) as replay:
+    with Replay(Dataset(spark, dense.folder).read("quote_events"), batches=7) as replay:
         events = replay.stream()
         PromptSessions(
             events,
@@ -121,7 +121,7 @@ def test_firings_do_not_depend_on_the_cut(spark, odd, folder):
             Checkpoint(folder),
             lambda rows, _: found.extend(rows_of(rows.select(shown + columns))),
         ).run_to_end()
-    assert_rows(found, event_jobs.late_partial_rows(odd))
+    assert_rows(found, event_jobs.late_partial_rows(dense))
 
 
 @ENGINES
