@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stitchwork.functions.cipher import Cipher
@@ -154,16 +155,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = _job(spark, options)
     target, checkpoint = _target(spark, options, job), Location(spark, options.checkpoint)
     messages = _messages(spark, options, streaming=True)
+    unread = messages
     if options.after_run:
-        messages = after_drained_run(messages, Location(spark, options.after_run))
+        unread = after_drained_run(messages, Location(spark, options.after_run), checkpoint)
     idle = None if options.idle is None else IdlePolicy(options.idle)
-    sessions = message_sessions(job, messages, target, checkpoint, options.follow_schema, idle)
+    sessions = message_sessions(job, unread, target, checkpoint, options.follow_schema, idle)
 
-    def side_tables(every_seconds: float | None):
+    def side_tables(every_seconds: float | None) -> StreamingQuery:
         folder = Location(spark, options.side_tables)
         tables = AppendTable(folder / "rejected"), AppendTable(folder / "late")
         settings = options.keep_payloads, every_seconds, target.schema()
-        return start_side_tables(job, messages, *tables, checkpoint / "side", *settings)
+        # The side tables keep their own progress, so no message is listed again after a relaunch.
+        return start_side_tables(job, messages, *tables, folder / "checkpoint", *settings)
 
     unused = side_tables(options.every) if options.side_tables else None
     try:

@@ -56,5 +56,5 @@ def greatest_before(
     earlier_rows = Window.partitionBy(*cell).orderBy(time, order).rowsBetween(*earlier)
     totals = placed.groupBy(cell).agg(F.max(value).alias(name))
     carried = totals.withColumn(name, F.max(name).over(earlier_chunks))
-    joined = placed.join(carried, cell)
+    joined = placed.join(carried.hint("merge"), cell)
     return joined.withColumn(name, F.greatest(name, F.max(value).over(earlier_rows)))

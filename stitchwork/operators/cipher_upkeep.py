@@ -13,8 +13,8 @@ from stitchwork.functions.cipher import BLOCK_BYTES, Cipher, whole_blocks
 from stitchwork.functions.jsonparse import leaf_counts
 from stitchwork.functions.text import named
 from stitchwork.operators import records
+from stitchwork.operators.frames import column_values, with_zero_rows
 from stitchwork.operators.protect import Protection
-from stitchwork.operators.summaries import with_zero_rows
 
 
 def _cipher_blocks(value: Column) -> Column:
@@ -26,12 +26,6 @@ def _count_true(flags: Sequence[Column]) -> Column:
     return sum((flag.cast("int") for flag in flags), F.lit(0))
 
 
-def column_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per non-null ``value`` of the columns, with its ``column_name``."""
-    values = rows.unpivot(list(keep), list(columns), "column_name", "value")
-    return values.where("value IS NOT NULL")
-
-
 def decrypt_counting_failures(rows: DataFrame, protection: Protection) -> DataFrame:
     """Decrypt the protected columns, and add how many values of each row failed."""
     filled = _count_true([F.isnotnull(named(name)) for name in protection.names])

@@ -9,16 +9,20 @@ _SKETCH_GROUPS = 256
 _HLL_BITS = 16
 
 
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Number the input splits into a fixed set of ``_part`` groups. Sketching those first spares
+    any one task from merging a sketch of every split."""
+    return rows.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
+
+
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The non-null values that hold ``share`` of the rows or more, with estimated counts.
 
     A count is off by under a tenth of that share of the rows. Values with as little as two thirds
     of the share may be listed too, so that none above it can be missed.
     """
-    # Input splits are sketched in a fixed number of groups, so that no task has to merge a sketch
-    # from every split. Each group passes on its commonest values, and its size under a null.
-    part = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS))
-    groups = rows.where(F.isnotnull(column)).withColumn("_part", part).groupBy("_part")
+    groups = _in_parts(rows.where(F.isnotnull(column))).groupBy("_part")
+    # Each group passes on its commonest values, and its size under a null.
     sketched = groups.agg(
         F.expr(f"approx_top_k(`{column}`, {int(20 / share)}, {int(100 / share)}) AS common"),
         F.expr("array(named_struct('item', NULL, 'count', count(*))) AS size"),
@@ -40,7 +44,8 @@ def distinct_counts(rows: DataFrame, period: Column, counted: Mapping[str, Colum
     The standard error is about 0.4%. The overall row merges the periods' sketches, so the input
     is read once.
     """
-    sketches = rows.groupBy(period.alias("period")).agg(
+    groups = _in_parts(rows).groupBy("_part", period.alias("period"))
+    sketches = groups.agg(
         F.count("*").alias("record_count"),
         *[F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in counted.items()],
     )
@@ -66,7 +71,10 @@ def quantiles(
     :param out_of: what the levels are parts of, such as 100 for percentiles
     """
     fractions = [level / out_of for level in levels]
-    estimates = rows.groupBy(by).agg(
+    # One task merges all sketches of a group, so there are only a few of them per core.
+    sketching_tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    groups = rows.coalesce(max(sketching_tasks, _SKETCH_GROUPS)).groupBy(by)
+    estimates = groups.agg(
         F.count("*").alias("row_count"),
         *[F.percentile_approx(name, fractions, 10_000).alias(name) for name in columns],
     )

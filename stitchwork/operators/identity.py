@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stitchwork.functions.text import is_blank
-from stitchwork.operators.cipher_upkeep import column_values
+from stitchwork.operators.frames import column_values
 from stitchwork.sources.folders import Scratch, scratch
 
 

@@ -18,6 +18,7 @@ from stitchwork.functions.times import (
     utc_hour,
 )
 from stitchwork.operators.chunks import greatest_before
+from stitchwork.operators.frames import repeat_rows, with_zero_rows
 from stitchwork.operators.merge import EVENT_COUNT, ColumnMerge, has_value
 from stitchwork.operators.sessions import (
     COPIES,
@@ -38,24 +39,14 @@ from stitchwork.operators.summaries import (
     row_count,
     stamped,
     total,
-    with_zero_rows,
 )
 
 _MASK_BITS = 63
-_COPIES_PER_BLOCK = 1000
-
-
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its ``times`` column says. Large counts are shared out in blocks."""
-    left = F.explode(F.expr(f"sequence({times}, 1, -{_COPIES_PER_BLOCK})"))
-    blocks = rows.withColumn(times, left).hint("rebalance")
-    copies = F.explode(F.expr(f"sequence(1, least({times}, {_COPIES_PER_BLOCK}))"))
-    return blocks.withColumn(times, copies).drop(times)
 
 
 def number_events(events: DataFrame, rule: SessionRule) -> DataFrame:
     """Add each event's session bounds and its ``event_number`` there. Copies share a number."""
-    return _repeat(trace_sessions(events, rule, {"event_number": row_count()}), COPIES)
+    return repeat_rows(trace_sessions(events, rule, {"event_number": row_count()}), COPIES)
 
 
 def describe_sessions(events: DataFrame, rule: SessionRule, step: str) -> DataFrame:

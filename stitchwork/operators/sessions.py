@@ -147,5 +147,6 @@ def trace_sessions(events: DataFrame, rule: SessionRule, summaries: Summaries) -
         name: part.combine_two(F.col(f"_before{name}"), part.combine(part.value).over(in_cell))
         for name, part in summaries.items()
     }
-    traced = placed.join(carried, cell).withColumns(so_far)
+    # The window needs the shuffle of a merge join anyway, so a broadcast would gain nothing.
+    traced = placed.join(carried.hint("merge"), cell).withColumns(so_far)
     return traced.drop(_SLOT, CHUNK, *[f"_before{name}" for name in summaries])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stitchwork.functions.cipher import Cipher
 from stitchwork.functions.text import named, null_if_blank
-from stitchwork.operators.cipher_upkeep import column_values
+from stitchwork.operators.frames import column_values
 from stitchwork.sources.folders import scratch
 
 _DETAIL = ["column_name", "detail"]

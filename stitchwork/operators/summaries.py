@@ -4,10 +4,10 @@ A session is summarised slot by slot, micro-batch by micro-batch or day by day.
 has a fixed size and gives the same result however its rows are grouped on the way.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -63,19 +63,3 @@ def from_rows(summaries: Summaries) -> list[Column]:
 def from_parts(summaries: Summaries) -> list[Column]:
     """The aggregates that combine rows which are summaries already."""
     return [summary.combine(name).alias(name) for name, summary in summaries.items()]
-
-
-def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregate over all rows, for use in a filter."""
-    return rows.agg(aggregate).scalar()
-
-
-def with_zero_rows(report: DataFrame, keys: Sequence, leave_null: Sequence[str] = ()) -> DataFrame:
-    """A report keyed by its first column, with a row of zeros for each of ``keys`` it lacks."""
-    key, *measures = report.columns
-    expected = report.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(keys))).alias(key)
-    )
-    padded = report.unionByName(expected, allowMissingColumns=True)
-    whole = padded.groupBy(key).agg(*[F.max(name).alias(name) for name in measures])
-    return whole.fillna(0, [name for name in measures if name not in leave_null])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stitchwork.functions import fields
 from stitchwork.functions.text import named
 from stitchwork.operators import records
+from stitchwork.operators.frames import overall
 from stitchwork.operators.merge import ColumnMerge, fold_rows
 from stitchwork.operators.protect import Protection
 from stitchwork.operators.sessions import (
@@ -19,7 +20,7 @@ from stitchwork.operators.sessions import (
     merge_spans,
     slot_spans,
 )
-from stitchwork.operators.summaries import from_parts, overall
+from stitchwork.operators.summaries import from_parts
 from stitchwork.sources.folders import Location, scratch
 from stitchwork.sources.tables import DELETED, REVISION, AppendTable, SnapshotTable, UpsertTable
 

@@ -19,6 +19,7 @@ REQUIRED_COLUMNS = ("seq", "event_time", "payload")
 
 MAX_SETTINGS_ROWS = 100_000
 _ROW_GROUP_BYTES = 128 << 20
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -48,8 +49,15 @@ def stream_files(
     file_format: str = "parquet",
     options: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Stream a folder, or a single file, taking each file once."""
-    reader = source.spark.readStream.format(file_format).schema(schema).options(**(options or {}))
+    """Stream a folder, or a single file, taking each file once and the oldest first.
+
+    Unless the options set a limit, a backlog comes in micro-batches of a few files per core.
+    """
+    settings = {name.lower(): value for name, value in (options or {}).items()}
+    if "maxfilespertrigger" not in settings:
+        cores = source.spark.sparkContext.defaultParallelism
+        settings.setdefault("maxbytespertrigger", cores * _BATCH_BYTES_PER_CORE)
+    reader = source.spark.readStream.format(file_format).schema(schema).options(**settings)
     # The file source takes a single file only if its path is a pattern.
     return reader.load(re.sub(r"\.parquet$", ".{parquet}", source.path))
 

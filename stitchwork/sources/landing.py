@@ -51,10 +51,9 @@ def start_ingestion(
     quarantine: AppendTable,
     checkpoint: Location,
     every_seconds: float | None = None,
-    bytes_per_batch: int = 64 << 30,
 ) -> StreamingQuery:
     """Start taking each file of the landing folder once, setting corrupt lines aside."""
-    files = stream_files(landing, "value string", "text", {"maxBytesPerTrigger": bytes_per_batch})
+    files = stream_files(landing, "value string", "text")
     lines = parse_lines(files.selectExpr("value AS line", "_metadata.file_name"))
     slim = lines.withColumn("line", F.when(F.isnull("message"), F.col("line")))
     routes = {

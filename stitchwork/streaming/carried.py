@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from stitchwork.functions.times import micros_between
 from stitchwork.operators import panes
+from stitchwork.operators.frames import overall
 from stitchwork.operators.merge import ColumnMerge, OpenMerge
 from stitchwork.operators.sessions import END, SessionRule
-from stitchwork.operators.summaries import overall
 from stitchwork.sources.tables import SnapshotTable
 from stitchwork.streaming.queries import Checkpoint
 from stitchwork.streaming.stateful import Emit, Heartbeats, StatefulStream

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stitchwork.functions.times import micros_between
 from stitchwork.operators import records
+from stitchwork.operators.frames import overall
 from stitchwork.operators.sessions import SessionRule
-from stitchwork.operators.summaries import overall
 from stitchwork.sources.folders import Location
 from stitchwork.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from stitchwork.streaming.queries import Checkpoint, start

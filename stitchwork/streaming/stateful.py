@@ -1,6 +1,5 @@
 """The life cycle that all streams with open sessions share: run, stop, resume and drain."""
 
-import json
 import logging
 import time
 from abc import ABC, abstractmethod
@@ -48,19 +47,28 @@ def track_position(source: DataFrame) -> DataFrame:
     return source.observe(_POSITIONS, last[0].alias("arrival"), last[1].alias("seq"))
 
 
+def _position_marker(checkpoint: Location, position: Position) -> Location:
+    return checkpoint / _POSITIONS / f"{position.arrival_micros},{position.seq}"
+
+
 def read_position(checkpoint: Location) -> Position | None:
-    """How far the run on this checkpoint has read, or None if it has read nothing."""
-    folder = checkpoint / _POSITIONS
-    saved = (Position(*json.loads((folder / name).read_text())) for name in folder.names())
-    return max(saved, default=None)
+    """How far the run on this checkpoint has got, or None if nothing has been read."""
+    names = (checkpoint / _POSITIONS).names()
+    return max((Position(*map(int, name.split(","))) for name in names), default=None)
 
 
-def after_drained_run(source: DataFrame, checkpoint: Location) -> DataFrame:
-    """The rows that the drained run on this checkpoint has not read."""
-    if not (checkpoint / _DRAINED).exists():
-        raise ValueError(f"the run at {checkpoint} has not been drained")
-    if (position := read_position(checkpoint)) is None:
+def after_drained_run(source: DataFrame, drained: Location, successor: Location) -> DataFrame:
+    """The rows that a drained run has not read, for the run on the checkpoint ``successor``.
+
+    The successor inherits the position, so it can hand that on even if it reads nothing itself.
+    """
+    if not (drained / _DRAINED).exists():
+        raise ValueError(f"the run at {drained} has not been drained")
+    if "arrival_time" not in source.columns:
+        raise ValueError("without arrival times, choose the start through the source's own options")
+    if (position := read_position(drained)) is None:
         return source
+    _position_marker(successor, position).make()
     # The first condition is implied by the second, but it lets the scan skip whole files.
     not_earlier = F.col("arrival_time") >= F.timestamp_micros(F.lit(position.arrival_micros))
     return source.where(not_earlier & (_row_position() > F.lit(list(position))))
@@ -123,7 +131,7 @@ class StatefulStream(ABC):
         self.emit = emit
         self._heartbeats = heartbeats
         self._position: Position | None = None
-        self._noted_batch = -1
+        self._noted_batch, self._noted_at = -1, None
         self._stopping, self._parked = Event(), Event()
         self._stopped_between_batches = False
 
@@ -138,18 +146,38 @@ class StatefulStream(ABC):
     def _marker(self, name: str) -> Location:
         return self.checkpoint.location / name
 
+    def _advance_position(self, position: Position) -> None:
+        location = self.checkpoint.location
+        if self._position is None:
+            _position_marker(location, position).make()
+        elif position > self._position:
+            _position_marker(location, self._position).move_to(_position_marker(location, position))
+        else:
+            return
+        self._position = position
+
     def _note_progress(self, query: StreamingQuery) -> None:
-        """Keep the furthest position read, and report rows that came behind the watermark."""
+        """Record how far the query has read, and report rows that came behind the watermark."""
+        latest = query.lastProgress
+        if not latest or latest.timestamp == self._noted_at:
+            return
+        self._noted_at = latest.timestamp
         for progress in query.recentProgress:
             if progress.batchId <= self._noted_batch or not progress.numInputRows:
                 continue
             self._noted_batch = progress.batchId
             row = progress.observedMetrics.get(_POSITIONS)
             if row and row.seq is not None:
-                self._position = max(filter(None, [self._position, Position(*row)]))
+                self._advance_position(Position(*row))
             if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
                 log.warning("micro-batch %d dropped events behind the watermark", progress.batchId)
 
+    def _has_ended(self, query: StreamingQuery) -> bool:
+        """Wait a moment for the query to end, and take note of its progress."""
+        ended = query.awaitTermination(_POLL_SECONDS)
+        self._note_progress(query)
+        return ended
+
     @contextmanager
     def running(
         self, every_seconds: float | None = None, settings: Mapping[str, str] | None = None
@@ -179,21 +207,18 @@ class StatefulStream(ABC):
         finally:
             query.stop()
             self._note_progress(query)
-            if self._position:
-                folder = self._marker(_POSITIONS)
-                (folder / f"{len(folder.names())}.json").write_text(json.dumps(self._position))
 
-    def catch_up(self) -> None:
+    def catch_up(self, settings: Mapping[str, str] | None = None) -> None:
         """Process all input that is there now, emit what that closes, and stop cleanly."""
-        with self.running() as query:
-            query.awaitTermination()
+        with self.running(settings=settings) as query:
+            while not self._has_ended(query):
+                pass
 
     def run_to_end(self) -> None:
         """Process all input that is there now, then drain. On a drained run it changes nothing."""
         if not self._marker(_DRAIN_BEGUN).exists():
             # The drain makes a last micro-batch, run only to emit closed sessions, needless.
-            with self.running(settings={_CLOSING_BATCHES: "false"}) as query:
-                query.awaitTermination()
+            self.catch_up({_CLOSING_BATCHES: "false"})
         self.drain()
 
     def _stop_between_batches(self, query: StreamingQuery) -> None:
@@ -216,13 +241,10 @@ class StatefulStream(ABC):
         request, heartbeats = self._marker(_DRAIN_REQUESTED), self._heartbeats
         with self.running(every_seconds) as query:
             batch, active_at = None, time.monotonic()
-            while not request.exists() and not query.awaitTermination(_POLL_SECONDS):
+            while not request.exists() and not self._has_ended(query):
                 progress, now = query.lastProgress, time.monotonic()
-                if progress and progress.batchId != batch:
-                    batch, active_at = progress.batchId, now
-                    self._note_progress(query)
-                elif not progress or query.status["isDataAvailable"]:
-                    active_at = now
+                if not progress or progress.batchId != batch or query.status["isDataAvailable"]:
+                    batch, active_at = progress and progress.batchId, now
                 elif heartbeats and now - active_at >= heartbeats.policy.seconds:
                     heartbeats.send()
                     query.processAllAvailable()

@@ -35,19 +35,19 @@ def sample():
 
 
 @pytest.fixture(scope="session")
-def odd(tmp_path_factory):
+def odd(spark, tmp_path_factory):
     """Tables built here, full of odd rows."""
     return Tables(odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build()))
 
 
 @pytest.fixture(scope="session")
-def dense(tmp_path_factory):
+def dense(spark, tmp_path_factory):
     """Tables built here, with many sessions open at every moment."""
     return Tables(odd_tables.write(tmp_path_factory.mktemp("dense"), odd_tables.build_dense()))
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory):
+def empty(spark, tmp_path_factory):
     return Tables(odd_tables.write(tmp_path_factory.mktemp("empty"), {}))
 
 

@@ -32,14 +32,15 @@ def common(spark, folder, monkeypatch):
     return [f"--source={folder}/in", "--secret-env=QUOTE_SECRET", "--protected=email| names"]
 
 
-def test_a_stream_with_defaults_then_a_relaunch(spark, folder, common, caplog):
+def test_a_stream_with_defaults_then_two_relaunches(spark, folder, common, caplog):
     caplog.set_level(logging.INFO, "stitchwork")
     stream = ["stream", *common, f"--target={folder}/out", COLUMNS, "--drain"]
-    launch(spark, [*stream, f"--checkpoint={folder}/first", f"--side-tables={folder}/side"])
+    stream.append(f"--side-tables={folder}/side")
+    launch(spark, [*stream, f"--checkpoint={folder}/first"])
+    launch(spark, [*stream, f"--checkpoint={folder}/idle", f"--after-run={folder}/first"])
     deliver(spark, folder, (4, 600, 600, b'{"quoteId":"q"}'))
-    launch(
-        spark, [*stream, f"--checkpoint={folder}/next", f"--after-run={folder}/first", "--gap=900"]
-    )
+    stream.append("--gap=900")
+    launch(spark, [*stream, f"--checkpoint={folder}/last", f"--after-run={folder}/idle"])
 
     expected = [("q", at(300), values.encrypt("ana@example.com")), ("q", at(1500), None)]
     assert_rows(AppendTable(folder / "out").read(), expected)
