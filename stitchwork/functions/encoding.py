@@ -5,15 +5,13 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stitchwork.functions.text import extract, one_of
+from stitchwork.functions.text import once, one_of
 
 LATIN_1 = "ISO-8859-1"
 
 _ALPHABET = string.ascii_letters + string.digits + "+/"
-_SYMBOL = one_of(_ALPHABET)
 _IGNORED = one_of(char for char in map(chr, range(128)) if char not in _ALPHABET + "=")
-_PADDED = rf"\A((?:{_SYMBOL}{{4}})*+(?:\z|{_SYMBOL}{{2}}(?===\z)|{_SYMBOL}{{3}}(?==\z)))"
-_UNPADDED = rf"\A((?:{_SYMBOL}{{4}})*+(?:\z|{_SYMBOL}{{2}}(?==?=?\z)|{_SYMBOL}{{3}}(?==?\z)))"
+_WELL_FORMED = rf"\A(?>{one_of(_ALPHABET)}*)={{0,2}}\z"
 
 # The well-formed UTF-8 sequences of two to four bytes (RFC 3629, section 4).
 MULTIBYTE_UTF8 = (
@@ -37,16 +35,22 @@ def to_base64(data: Column) -> Column:
     return F.replace(F.base64(data), F.lit("\r\n"))
 
 
+def _decode_symbols(symbols: Column) -> Column:
+    is_padded = F.octet_length(symbols) % 4 == 0
+    return F.when(is_padded & symbols.rlike(_WELL_FORMED), F.unbase64(symbols))
+
+
 def from_base64(text: Column) -> Column:
     """The bytes of standard base64 text.
 
     ASCII characters outside the alphabet are ignored. Other characters, and wrong padding, give
     null.
     """
-    return F.unbase64(extract(F.regexp_replace(text, _IGNORED, ""), _PADDED))
+    return once(F.regexp_replace(text, _IGNORED, ""), _decode_symbols)
 
 
 def from_any_base64(text: Column) -> Column:
     """Like :func:`from_base64`, but also takes the URL-safe alphabet and missing padding."""
     standard = F.regexp_replace(F.translate(text, "-_", "+/"), _IGNORED, "")
-    return F.unbase64(extract(standard, _UNPADDED))
+    padded = once(standard, lambda s: F.concat(s, F.repeat(F.lit("="), F.pmod(-F.length(s), 4))))
+    return once(padded, _decode_symbols)

@@ -122,8 +122,8 @@ def blank_json_nulls(document: Column) -> Column:
 
     The whole word null counts in any case, so a bare NULL is no obstacle.
     """
-    word = r"[\p{L}\p{N}_]"
-    lowered = F.regexp_replace(document, rf"(?i:null)(?<!{word}....)(?!{word})", "null")
+    in_word = r"\p{L}\p{N}_"
+    lowered = F.regexp_replace(document, rf"(\A|[^{in_word}])(?i:null)(?![{in_word}])", "$1null")
     null_value = rf'null|"{fields.JSON_SPACE}(?i:null){fields.JSON_SPACE}"(?!:)'
     any_string = r'"((?:[^"\\]++|\\.)*+)"'
     return F.regexp_replace(canonical_json(lowered), f"{null_value}|{any_string}", '"$1"')

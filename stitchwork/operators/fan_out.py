@@ -1,5 +1,6 @@
 """Loads several targets from one pass of merging and encrypting."""
 
+import logging
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from stitchwork.sources.catalogue import Catalogue
 from stitchwork.sources.folders import Location, scratch
 from stitchwork.sources.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
 REFUSAL_SCHEMA = (
     StructType()
     .add("target_name", "string")
@@ -54,6 +57,9 @@ def load_targets(
     """
     schemas = catalogue.schemas()
     conformers = {name: job.conformer(schema) for name, schema in schemas.items()}
+    for name, schema in schemas.items():
+        if lossy := job.protection.lossy_columns(schema):
+            log.warning("target %s cannot hold the ciphertext of %s", name, ", ".join(lossy))
     tables = {}
     with scratch(messages.sparkSession, "merged") as work:
         merged = job.merge(messages, *schemas.values()).drop(job.rule.key)

@@ -66,9 +66,13 @@ class Protection:
             raise ValueError("the protected names must be a list of names that are not blank")
         object.__setattr__(self, "names", tuple(self.names))
 
+    def lossy_columns(self, schema: T.StructType) -> list[str]:
+        """The columns that would convert ciphertext to anything but text, and so lose it."""
+        return list(self._not_text(schema, "", False))
+
     def check_target(self, schema: T.StructType) -> None:
-        """Refuse a target that would convert ciphertext to anything but text, and so lose it."""
-        if wrong := list(self._not_text(schema, "", False)):
+        """Refuse a target that has :meth:`lossy_columns`."""
+        if wrong := self.lossy_columns(schema):
             raise ValueError(f"protected columns must be text in the target: {', '.join(wrong)}")
 
     def _not_text(self, dtype: T.DataType, path: str, secret: bool) -> Iterator[str]:

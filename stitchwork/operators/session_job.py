@@ -129,8 +129,7 @@ class SessionJob:
         return self.protection.encrypt_records(sessions, failures=WITHHELD_FIELDS)
 
     def conformer(self, schema: StructType) -> Conformer:
-        """Converts encrypted sessions for a target, which must hold its ciphertext as text."""
-        self.protection.check_target(schema)
+        """Converts encrypted sessions for a target."""
         given = {name: F.col(name) for name in (START, END, EVENT_COUNT, WITHHELD_FIELDS)}
         given |= {name: F.lit(value) for name, value in self.constants.items()}
         if self.untyped:
@@ -142,17 +141,20 @@ class SessionJob:
             given |= {name: fields.text_of(merged[name]) for name in self.attributes}
         return Conformer(schema, given, self.stamp)
 
-    def finisher(self, schema: StructType) -> Callable[[DataFrame], DataFrame]:
-        """The step from merged sessions to target rows. A row whose key does not convert goes."""
+    def _target_rows(self, schema: StructType) -> Callable[[DataFrame], DataFrame]:
         if self.key_field not in schema.names:
             raise ValueError(f"the target has no column for the key field {self.key_field}")
-        conform = self.conformer(schema)
+        self.protection.check_target(schema)
+        conform, has_key = self.conformer(schema), F.isnotnull(named(self.key_field))
+        return lambda encrypted: conform(encrypted).where(has_key)
 
-        def finish(sessions: DataFrame) -> DataFrame:
-            rows = conform(self.encrypt(sessions))
-            return rows.where(F.isnotnull(named(self.key_field)))
+    def finisher(self, schema: StructType) -> Callable[[DataFrame], DataFrame]:
+        """The step from merged sessions to target rows. A row whose key does not convert goes.
 
-        return finish
+        A target without the key, or one that cannot hold ciphertext, is refused.
+        """
+        target_rows = self._target_rows(schema)
+        return lambda sessions: target_rows(self.encrypt(sessions))
 
     def rows_from_archive(self, archive: DataFrame, schema: StructType) -> DataFrame:
         """Target rows from events that were encrypted one by one. The cipher is not used.
@@ -162,7 +164,7 @@ class SessionJob:
         names = self.fields_for(schema)
         events = archive.withColumn("record", parse_object(F.col(RECORD_JSON), names)["fields"])
         sessions = self._merge_records(events, names).withColumn(WITHHELD_FIELDS, F.lit(None))
-        return self.conformer(schema)(sessions).where(F.isnotnull(named(self.key_field)))
+        return self._target_rows(schema)(sessions)
 
     def session_rows(self, messages: DataFrame, schema: StructType) -> DataFrame:
         """A batch of messages as rows of the target."""

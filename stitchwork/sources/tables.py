@@ -6,6 +6,7 @@ Spark's own checkpoints this needs a file system with atomic renames.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from typing import Self
 
@@ -30,6 +31,8 @@ def _consume(rows: DataFrame) -> None:
 
 def _publish(rows: DataFrame, folder: Location, name: str) -> Scratch | None:
     """Write the rows to ``folder / name`` unless that exists."""
+    if not re.fullmatch(r"[\w=%~.-]+", name):
+        raise ValueError(f"{name!r} cannot be part of a folder name")
     if (folder / name).exists():
         _consume(rows)
         return None

@@ -133,6 +133,7 @@ class StatefulStream(ABC):
         self._position: Position | None = None
         self._noted_batch, self._noted_at = -1, None
         self._stopping, self._parked = Event(), Event()
+        self._processed: int | None = None
         self._stopped_between_batches = False
 
     @abstractmethod
@@ -195,11 +196,12 @@ class StatefulStream(ABC):
             if self._stopping.is_set() and number != replayed:
                 self._parked.set()
                 raise RuntimeError("stopping between two micro-batches, as requested")
+            self._processed = number
             self._process(batch, number)
 
         self._stopping.clear()
         self._parked.clear()
-        self._stopped_between_batches = False
+        self._processed, self._stopped_between_batches = None, False
         writer = self.rows.writeStream.foreachBatch(process)
         query = queries.start(writer, self.checkpoint, every_seconds, settings)
         try:
@@ -221,11 +223,18 @@ class StatefulStream(ABC):
             self.catch_up({_CLOSING_BATCHES: "false"})
         self.drain()
 
+    def _is_between_batches(self, query: StreamingQuery) -> bool:
+        """Whether the query has saved and reported its progress for all that it has emitted."""
+        if self.checkpoint.unfinished_batch() is not None:
+            return False
+        reported = query.lastProgress
+        return self._processed is None or bool(reported and reported.batchId >= self._processed)
+
     def _stop_between_batches(self, query: StreamingQuery) -> None:
-        """Wait until the query has saved its progress for everything that it has emitted."""
+        """Let the current micro-batch finish, and turn the next one away before it emits."""
         self._stopping.set()
         try:
-            while self.checkpoint.unfinished_batch() is not None:
+            while not self._is_between_batches(query):
                 if query.awaitTermination(_POLL_SECONDS):
                     return
         except StreamingQueryException:
@@ -247,8 +256,9 @@ class StatefulStream(ABC):
                     batch, active_at = progress and progress.batchId, now
                 elif heartbeats and now - active_at >= heartbeats.policy.seconds:
                     heartbeats.send()
-                    query.processAllAvailable()
+                    active_at = now
                     if until_idle:
+                        query.processAllAvailable()
                         break
             self._stop_between_batches(query)
         if request.exists():

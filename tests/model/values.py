@@ -166,7 +166,8 @@ def _number(value):
         float(text)
     except ValueError:
         return None, False
-    return Decimal(text), not set(text) - set("+-_0123456789")
+    exact = Context(prec=len(text), traps=[]).create_decimal(text.replace("_", ""))
+    return exact, not set(text) - set("+-_0123456789")
 
 
 def to_integer(value):

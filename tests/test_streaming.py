@@ -21,7 +21,12 @@ from stitchwork.streaming import deliveries
 from stitchwork.streaming.carried import PromptSessions
 from stitchwork.streaming.queries import Checkpoint
 from stitchwork.streaming.sessions import event_sessions, message_sessions
-from stitchwork.streaming.stateful import IdlePolicy, read_position, request_drain
+from stitchwork.streaming.stateful import (
+    IdlePolicy,
+    after_drained_run,
+    read_position,
+    request_drain,
+)
 from tests import odd_tables
 from tests.helpers import arrow_table, assert_rows, at, rows_of
 from tests.model import event_jobs, message_jobs
@@ -203,6 +208,27 @@ def test_a_running_job_drains_on_request(inbox, target, folder):
     assert read_position(folder / "run").seq == 3
 
 
+def test_a_drain_amid_a_backlog_hands_the_rest_to_the_next_run(inbox, target, folder):
+    for number in range(4):
+        inbox.deliver((f"q{number}", 1000 * number))
+        time.sleep(0.01)
+    backlog = stream_files(inbox.location, MESSAGE_SCHEMA, options={"maxFilesPerTrigger": 1})
+    first = message_sessions(QUOTE_JOB, backlog, target, folder / "first")
+    append = first.emit
+
+    def append_and_request(rows, commit):
+        request_drain(folder / "first")
+        append(rows, commit)
+
+    first.emit = append_and_request
+    first.follow(every_seconds=0)
+    assert 0 < target.read().count() < 4
+
+    rest = after_drained_run(inbox.stream(), folder / "first", folder / "second")
+    message_sessions(QUOTE_JOB, rest, target, folder / "second").run_to_end()
+    assert_rows(target.read(), [session(f"q{n}", 1000 * n, 1000 * n, 1) for n in range(4)])
+
+
 def test_resuming_under_another_gap_is_refused(inbox, target, folder):
     message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "run")
     with pytest.raises(ValueError, match="other settings"):
