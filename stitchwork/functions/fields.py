@@ -8,7 +8,7 @@ tells its type, and equal values are equal text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stitchwork.functions.jsonparse import WRITTEN
+from stitchwork.functions.jsonparse import MARK, SEARCHED, WRITTEN
 from stitchwork.functions.render import enclosed, lower_escapes, members_json
 from stitchwork.functions.text import BLANK_WORDS, EMPTY_TEXTS, SPACE, inner_text, once, one_of
 
@@ -30,6 +30,11 @@ def as_written(value: Column) -> Column:
     return F.substring_index(value, WRITTEN, -1)
 
 
+def unmarked(value: Column) -> Column:
+    """A field without the marks that the parser has put around secrets."""
+    return F.replace(F.replace(value, F.lit(MARK)), F.lit(SEARCHED))
+
+
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object. An absent value counts as null."""
     first = F.substring(value, 1, 1)

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 from decimal import Decimal
 from json.encoder import encode_basestring
 from json.scanner import py_make_scanner
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Canonical JSON holds no raw control characters, so these two can never come from the data.
+# Canonical JSON holds no raw control characters, so these three can never come from the data.
 # MARK stands on both sides of each value that is to be encrypted or decrypted.
 MARK = "\x01"
+# SEARCHED follows a field's object or array once all such values in it are marked.
+SEARCHED = "\x02"
 # WRITTEN joins a field's number to the digits it was sent with, where a double may lose some.
-WRITTEN = "\x02"
+WRITTEN = "\x03"
 
 _TEXT = T.StringType()
 _OBJECT = T.StructType().add("is_json", "boolean").add("fields", T.MapType(_TEXT, _TEXT))
@@ -44,6 +47,20 @@ _EXACT_DIGITS = 15
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Secrets(NamedTuple):
+    """The values that a cipher takes: non-null members of these ``names``, at any depth, and with
+    ``arrays`` all other non-null scalars that are array elements."""
+
+    names: frozenset[str] = frozenset()
+    arrays: bool = False
+
+    def include(self, name: str | None, value: object) -> bool:
+        """Whether this member, or this array element if ``name`` is None, is one of them."""
+        if value is None:
+            return False
+        return self.arrays and type(value) in _SCALAR_JSON if name is None else name in self.names
+
+
 class _Whole(str):
     """An integer literal, as written."""
 
@@ -80,14 +97,7 @@ _TYPE_NAMES = {
 }
 
 
-def _is_secret(name, value, protected, arrays):
-    """Whether the cipher takes this member, or this array element if ``name`` is None."""
-    if value is None:
-        return False
-    return arrays and type(value) in _SCALAR_JSON if name is None else name in protected
-
-
-def _write(value, out, protected, arrays):
+def _write(value, out, secrets):
     if type(value) in _SCALAR_JSON:
         out.append(_SCALAR_JSON[type(value)](value))
         return
@@ -97,17 +107,17 @@ def _write(value, out, protected, arrays):
     comma = ""
     for name, child in children:
         out.append(f"{comma}{encode_basestring(name)}:" if is_object else comma)
-        if _is_secret(name, child, protected, arrays):
+        if secrets and secrets.include(name, child):
             out += MARK, _dump(child), MARK
         else:
-            _write(child, out, protected, arrays)
+            _write(child, out, secrets)
         comma = ","
     out.append("}" if is_object else "]")
 
 
-def _dump(value, protected=(), arrays=False):
+def _dump(value, secrets=None):
     out = []
-    _write(value, out, protected, arrays)
+    _write(value, out, secrets)
     return "".join(out)
 
 
@@ -116,7 +126,7 @@ def _real_field(literal):
     return text if len(literal) <= _EXACT_DIGITS or text == literal else text + WRITTEN + literal
 
 
-_FIELD_JSON = {**_SCALAR_JSON, _Real: _real_field, list: _dump, dict: _dump}
+_FIELD_JSON = {**_SCALAR_JSON, _Real: _real_field}
 
 
 def _refuse(word):
@@ -175,7 +185,12 @@ def _on_documents(text: Column, use: Callable, returns: T.DataType) -> Column:
     return F.arrow_udf(parse_json, returns).asNondeterministic()(text)
 
 
-def parse_object(text: Column, names: Iterable[str] | None = None, unquote: bool = False) -> Column:
+def parse_object(
+    text: Column,
+    names: Iterable[str] | None = None,
+    unquote: bool = False,
+    secrets: Secrets | None = None,
+) -> Column:
     """Parse text into ``struct<is_json, fields>``, or null if it is not strict JSON.
 
     ``fields`` maps each top-level name to its value in canonical JSON, and is null unless the
@@ -183,9 +198,16 @@ def parse_object(text: Column, names: Iterable[str] | None = None, unquote: bool
 
     :param names: keep only these fields, which saves rendering and shipping the others
     :param unquote: parse a top-level string once more, for senders that encode twice
+    :param secrets: mark these inside objects and arrays, so that the record can be encrypted
+        later without being parsed again
     """
     wanted = None if names is None else frozenset(names)
 
+    def container(name, value):
+        if secrets is None or name in secrets.names:
+            return _dump(value)
+        return _dump(value, secrets) + SEARCHED
+
     def fields(document, decode):
         if unquote and type(document) is str:
             try:
@@ -195,7 +217,7 @@ def parse_object(text: Column, names: Iterable[str] | None = None, unquote: bool
         if type(document) is not dict:
             return True, None
         return True, {
-            name: _FIELD_JSON[type(value)](value)
+            name: dump(value) if (dump := _FIELD_JSON.get(type(value))) else container(name, value)
             for name, value in document.items()
             if wanted is None or name in wanted
         }
@@ -203,24 +225,9 @@ def parse_object(text: Column, names: Iterable[str] | None = None, unquote: bool
     return _on_documents(text, fields, _OBJECT)
 
 
-def canonical_json(text: Column, protected: Iterable[str] = (), arrays: bool = False) -> Column:
-    """The text as canonical JSON, or null if it is not strict JSON.
-
-    :param protected: put ``MARK`` around non-null members of these names, at any depth
-    :param arrays: put ``MARK`` around all other non-null scalars that are array elements
-    """
-    names = frozenset(protected)
-    return _on_documents(text, lambda document, _: _dump(document, names, arrays), _TEXT)
-
-
-def marked_elements(array_json: Column, protected: Iterable[str], arrays: bool) -> Column:
-    """:func:`canonical_json` of each element of a JSON array, as an array column."""
-    names = frozenset(protected)
-    return _on_documents(
-        array_json,
-        lambda elements, _: [_dump(element, names, arrays) for element in elements],
-        T.ArrayType(_TEXT),
-    )
+def canonical_json(text: Column, secrets: Secrets | None = None) -> Column:
+    """The text as canonical JSON, with any ``secrets`` marked; null if it is not strict JSON."""
+    return _on_documents(text, lambda document, _: _dump(document, secrets), _TEXT)
 
 
 def _with_text_leaves(dtype):
@@ -236,7 +243,7 @@ def _with_text_leaves(dtype):
 def _fit(value, dtype):
     kind = type(dtype)
     if kind is T.StringType:
-        return _FIELD_JSON[type(value)](value)
+        return _FIELD_JSON.get(type(value), _dump)(value)
     if type(value) is not (list if kind is T.ArrayType else dict):
         return None
     if kind is T.ArrayType:
@@ -255,9 +262,8 @@ def unpack(text: Column, dtype: T.DataType) -> Column:
     return _on_documents(text, lambda document, _: _fit(document, shape), shape)
 
 
-def leaf_counts(text: Column, protected: Iterable[str], arrays: bool) -> Column:
-    """Per path and JSON type, the leaves of an object and how many of them the cipher covers."""
-    names = frozenset(protected)
+def leaf_counts(text: Column, secrets: Secrets) -> Column:
+    """Per path and JSON type, the leaves of an object and how many of them are secrets."""
 
     def count(document, _):
         if type(document) is not dict:
@@ -266,7 +272,7 @@ def leaf_counts(text: Column, protected: Iterable[str], arrays: bool) -> Column:
         pending = [(name, name, value, False) for name, value in document.items()]
         while pending:
             path, name, value, secret = pending.pop()
-            secret = secret or _is_secret(name, value, names, arrays)
+            secret = secret or secrets.include(name, value)
             if type(value) is dict and value:
                 pending += [(f"{path}.{key}", key, item, secret) for key, item in value.items()]
             elif type(value) is list and value:

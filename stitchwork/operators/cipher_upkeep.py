@@ -123,7 +123,7 @@ def unprotected_copies(keyed: DataFrame, protected: Sequence[str]) -> DataFrame:
 
 def path_inventory(documents: DataFrame, column: str, protection: Protection) -> DataFrame:
     """Every path to a leaf of the JSON objects in a column, and how much of it is protected."""
-    leaves = leaf_counts(named(column), protection.names, protection.arrays)
+    leaves = leaf_counts(named(column), protection.secrets)
     per_document = documents.select(leaves.alias("leaves")).select(F.inline("leaves"))
     return per_document.groupBy("path", "json_type").agg(
         F.sum("leaf_count").alias("leaf_count"),

@@ -10,14 +10,8 @@ from pyspark.sql import types as T
 
 from stitchwork.functions import fields
 from stitchwork.functions.cipher import Cipher, hide_keys_in_plans
-from stitchwork.functions.jsonparse import MARK, canonical_json, marked_elements
-from stitchwork.functions.render import (
-    NESTED_TYPES,
-    enclosed,
-    lower_escapes,
-    scalar_json,
-    text_form,
-)
+from stitchwork.functions.jsonparse import MARK, SEARCHED, Secrets, canonical_json
+from stitchwork.functions.render import NESTED_TYPES, lower_escapes, scalar_json, text_form
 from stitchwork.functions.text import named, once
 
 TextMap = Callable[[Column], Column]
@@ -66,6 +60,11 @@ class Protection:
             raise ValueError("the protected names must be a list of names that are not blank")
         object.__setattr__(self, "names", tuple(self.names))
 
+    @property
+    def secrets(self) -> Secrets:
+        """What the JSON parser has to mark."""
+        return Secrets(frozenset(self.names), self.arrays)
+
     def lossy_columns(self, schema: T.StructType) -> list[str]:
         """The columns that would convert ciphertext to anything but text, and so lose it."""
         return list(self._not_text(schema, "", False))
@@ -154,41 +153,33 @@ class Protection:
         return once(clear, lambda text: F.when(text.isNotNull(), lower_escapes(scalar_json(text))))
 
     @cached_property
-    def _record_steps(self) -> list[tuple[str, Column]]:
-        """The columns that lead from ``record`` to ``_sealed``, built once for all batches."""
+    def _sealed_record(self) -> Column:
         names = list(self.names)
-        nested = F.map_filter("record", lambda k, v: fields.is_container(v) & ~k.isin(names))
-        as_array = F.when(F.expr("size(_nested) > 0"), enclosed("[", F.map_values("_nested"), "]"))
-        marked = marked_elements(as_array, names, self.arrays)
-        sealed = F.transform(marked, lambda item: _rewrite_marked(item, self._encrypt_json))
 
         def seal(name: Column, value: Column) -> Column:
+            marked = F.substring_index(value, SEARCHED, 1)
             return (
-                F.when(name.isin(names), self._encrypt_json(value))
-                .when(fields.is_container(value), F.try_element_at("_nested", name))
+                F.when(value.endswith(SEARCHED), _rewrite_marked(marked, self._encrypt_json))
+                .when(name.isin(names) | fields.is_container(value), self._encrypt_json(value))
                 .otherwise(value)
             )
 
-        return [
-            ("_nested", nested),
-            ("_nested", F.map_from_arrays(F.map_keys("_nested"), sealed)),
-            ("_sealed", F.transform_values("record", seal)),
-        ]
+        return F.transform_values("record", seal)
 
     def encrypt_records(self, rows: DataFrame, failures: str | None = None) -> DataFrame:
-        """Encrypt the ``record`` column. Only objects and arrays have to be parsed again.
+        """Encrypt a ``record`` column that was parsed with this protection's :attr:`secrets`.
+
+        An object or array that was not searched for them is encrypted whole, so nothing can leak.
 
         :param failures: add a column of this name that lists the fields which became null because
             the charset cannot hold them
         """
         hide_keys_in_plans(rows.sparkSession)
-        for name, column in self._record_steps:
-            rows = rows.withColumn(name, column)
         results = {"record": F.expr("_sealed")}
         if failures:
             lost = "map_keys(map_filter(record, (k, v) -> v != 'null' AND _sealed[k] IS NULL))"
             results[failures] = F.expr(f"nullif(array_join(sort_array({lost}), ','), '')")
-        return rows.withColumns(results).drop("_nested", "_sealed")
+        return rows.withColumn("_sealed", self._sealed_record).withColumns(results).drop("_sealed")
 
     def _change_documents(
         self, rows: DataFrame, column: str, change_text: TextMap, change_json: TextMap
@@ -208,7 +199,7 @@ class Protection:
             .otherwise("object")
         )
         return (
-            rows.withColumn("_marked", canonical_json(body, self.names, self.arrays))
+            rows.withColumn("_marked", canonical_json(body, self.secrets))
             .withColumn("result", result)
             .withColumn("kind", kind)
             .drop("_marked")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stitchwork.functions import fields, payloads
 from stitchwork.functions.encoding import from_any_base64, from_base64, from_utf8
-from stitchwork.functions.jsonparse import parse_object
+from stitchwork.functions.jsonparse import Secrets, parse_object
 from stitchwork.functions.render import scalar_json
 from stitchwork.functions.text import is_blank
 
@@ -66,16 +66,19 @@ def parse(
     names: Iterable[str] | None = None,
     repairs: bool = True,
     tolerant: bool = False,
+    secrets: Secrets | None = None,
 ) -> DataFrame:
     """Decode, repair and parse. Adds ``is_json`` and ``record``, which is null for non-objects.
 
     :param names: the only top-level fields to keep; by default all are kept
     :param repairs: switch off for senders of valid JSON, whose strings the repairs could damage
+    :param secrets: what is to be encrypted later. Records parsed so can be merged, but must be
+        encrypted before they are read.
     """
     decoded = decode(messages, tolerant)
     texts = repair(decoded, tolerant) if repairs else decoded
     text = F.col("repaired_text" if repairs else "payload_text")
-    parsed = texts.withColumn("_parsed", parse_object(text, names, unquote=True))
+    parsed = texts.withColumn("_parsed", parse_object(text, names, unquote=True, secrets=secrets))
     columns = {"is_json": F.isnotnull("_parsed"), "record": F.col("_parsed.fields")}
     return parsed.withColumns(columns).drop("_parsed")
 
@@ -91,13 +94,15 @@ def classify(
     key_field: str = DEFAULT_KEY_FIELD,
     repairs: bool = True,
     tolerant: bool = False,
+    secrets: Secrets | None = None,
 ) -> DataFrame:
     """Parse, then add each message's ``key`` and the ``reason`` why it is unusable, if any.
 
     The key is the field's text form, so 7 and "7" are one key. It is never trimmed or folded.
     """
-    parsed = parse(messages, None if names is None else [key_field, *names], repairs, tolerant)
-    key = F.col("key")
+    wanted = None if names is None else [key_field, *names]
+    parsed = parse(messages, wanted, repairs, tolerant, secrets)
+    sent, key = F.col("record")[key_field], F.col("key")
     reason = (
         F.when(F.expr("NOT is_json"), UNDECODABLE)
         .when(F.isnull("record"), NOT_OBJECT)
@@ -105,15 +110,18 @@ def classify(
         .when(key.isin(*PLACEHOLDER_KEYS), PLACEHOLDER_KEY)
         .when(is_blank(key), UNCONVERTIBLE_KEY)
     )
-    keyed = parsed.withColumn("key", fields.text_of(F.col("record")[key_field]))
+    keyed = parsed.withColumn("key", fields.text_of(fields.unmarked(sent) if secrets else sent))
     return keyed.withColumn("reason", reason)
 
 
 def keyed_records(
-    messages: DataFrame, names: Iterable[str] | None = None, key_field: str = DEFAULT_KEY_FIELD
+    messages: DataFrame,
+    names: Iterable[str] | None = None,
+    key_field: str = DEFAULT_KEY_FIELD,
+    secrets: Secrets | None = None,
 ) -> DataFrame:
     """The messages that hold a record with a usable key."""
-    return classify(messages, names, key_field).where("reason IS NULL")
+    return classify(messages, names, key_field, secrets=secrets).where("reason IS NULL")
 
 
 def key_statuses(messages: DataFrame, key_field: str = DEFAULT_KEY_FIELD) -> DataFrame:

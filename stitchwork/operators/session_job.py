@@ -92,7 +92,9 @@ class SessionJob:
 
         :param schema: the target's schema. A key that its key column cannot hold is unusable.
         """
-        classified = records.classify(messages, names, self.key_field, self.repairs)
+        classified = records.classify(
+            messages, names, self.key_field, self.repairs, secrets=self.protection.secrets
+        )
         unconvertible = F.lit(records.UNCONVERTIBLE_KEY)
         if self.untyped:
             return classified.withColumn("reason", F.nullif("reason", unconvertible))

@@ -68,7 +68,8 @@ def encrypted_event_archive(
     Empty values become null before they could be encrypted, so sessions can later be merged from
     the archive without the key.
     """
-    keyed = records.keyed_records(Dataset(spark, data_dir).stream("quote_messages", COSTLY))
+    messages = Dataset(spark, data_dir).stream("quote_messages", COSTLY)
+    keyed = records.keyed_records(messages, secrets=protection.secrets)
     emptied = keyed.withColumn("record", fields.null_empties(F.col("record")))
     events = protection.encrypt_records(emptied).select(
         "seq",

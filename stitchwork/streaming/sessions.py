@@ -67,6 +67,7 @@ def message_sessions(
         "key_field": job.key_field,
         "gap_seconds": job.gap_seconds,
         "fields": names,
+        "protected": [sorted(job.protection.names), job.protection.arrays],
         "attributes": job.attributes is not None,
         "heartbeats": idle is not None,
     }

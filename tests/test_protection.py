@@ -15,10 +15,11 @@ from stitchwork.operators.protect import Protection
 from stitchwork.operators.subjects import SubjectSearch
 from stitchwork.plans.dataset import COLUMN_PROTECTION, QUOTE_JOB, SAMPLE_CIPHER, Dataset
 from stitchwork.plans.ingestion import encrypted_event_archive
+from tests import odd_tables
 from tests.helpers import assert_rows, at, evaluate, frame, rows_of
-from tests.model import values
+from tests.model import message_jobs, values
 from tests.model.table_jobs import request_matches
-from tests.model.tables import sessions
+from tests.model.tables import Tables, sessions
 
 EMAIL = Protection(SAMPLE_CIPHER, ["email"])
 
@@ -102,6 +103,21 @@ def test_map_entries_are_protected_by_name_and_arrays_can_be_spared(spark):
     ]
 
 
+def test_a_record_that_was_not_searched_for_secrets_leaks_nothing(spark):
+    text = F.lit('{"holder":{"email":"a"},"age":1}')
+    rows = spark.range(1).select(parse_object(text)["fields"].alias("record"))
+    sealed = EMAIL.encrypt_records(rows).select(fields.record_json(F.col("record")))
+    expected = {"holder": values.encrypt({"email": "a"}), "age": 1}
+    assert rows_of(sealed) == [(values.canonical(expected),)]
+
+
+def test_a_key_that_is_an_array_is_archived_by_its_plain_text(spark, tmp_path):
+    message = {"seq": 1, "event_time": at(0), "payload": b'{"quoteId":[1,{"a":"b"}]}'}
+    tables = Tables(odd_tables.write(tmp_path, {"quote_messages": [message]}))
+    archive = encrypted_event_archive(spark, tables.folder)
+    assert_rows(archive, message_jobs.encrypted_event_archive(tables))
+
+
 def test_the_session_job_withholds_what_its_charset_cannot_hold(spark):
     payload = '{"quoteId":"q","email":"Łuk","holder":{"email":"Łuk"},"tags":["ñ"]}'.encode()
     messages = frame(spark, [(1, at(0), payload)], "seq long, event_time timestamp, payload binary")

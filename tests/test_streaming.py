@@ -229,10 +229,13 @@ def test_a_drain_amid_a_backlog_hands_the_rest_to_the_next_run(inbox, target, fo
     assert_rows(target.read(), [session(f"q{n}", 1000 * n, 1000 * n, 1) for n in range(4)])
 
 
-def test_resuming_under_another_gap_is_refused(inbox, target, folder):
+@pytest.mark.parametrize(
+    "change", [{"gap_seconds": 60}, {"protection": replace(QUOTE_JOB.protection, names=["city"])}]
+)
+def test_resuming_under_other_settings_is_refused(inbox, target, folder, change):
     message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "run")
     with pytest.raises(ValueError, match="other settings"):
-        message_sessions(replace(QUOTE_JOB, gap_seconds=60), inbox.stream(), target, folder / "run")
+        message_sessions(replace(QUOTE_JOB, **change), inbox.stream(), target, folder / "run")
 
 
 def test_unsuitable_sources_and_targets_are_refused_before_reading(inbox, target, folder):
