@@ -14,6 +14,15 @@ def column_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str])
     return values.where("value IS NOT NULL")
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that filters will test.
+
+    Catalyst pushes a filter below a projection by copying the value into each mention. It cannot
+    push one below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its ``times`` column says. Large counts are shared out in blocks."""
     left = F.explode(F.expr(f"sequence({times}, 1, -{_COPIES_PER_BLOCK})"))

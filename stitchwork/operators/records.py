@@ -14,6 +14,7 @@ from stitchwork.functions.encoding import from_any_base64, from_base64, from_utf
 from stitchwork.functions.jsonparse import Secrets, parse_object
 from stitchwork.functions.render import scalar_json
 from stitchwork.functions.text import is_blank
+from stitchwork.operators.frames import with_column_once
 
 DEFAULT_KEY_FIELD = "quoteId"
 # The keys that senders use when they have none.
@@ -46,9 +47,8 @@ def decode(messages: DataFrame, tolerant: bool = False) -> DataFrame:
 
 def decodable(messages: DataFrame) -> DataFrame:
     """The messages that can be decoded, with their ``payload_text``."""
-    # A filter would be pushed below the decoding and repeat it; a generator stays where it is.
-    present = F.explode(F.array_compact(F.array("payload_text")))
-    return decode(messages).withColumn("payload_text", present)
+    decoded = with_column_once(decode(messages), "payload_text", F.col("payload_text"))
+    return decoded.where("payload_text IS NOT NULL")
 
 
 def repair(decoded: DataFrame, tolerant: bool = False) -> DataFrame:
@@ -110,8 +110,8 @@ def classify(
         .when(key.isin(*PLACEHOLDER_KEYS), PLACEHOLDER_KEY)
         .when(is_blank(key), UNCONVERTIBLE_KEY)
     )
-    keyed = parsed.withColumn("key", fields.text_of(fields.unmarked(sent) if secrets else sent))
-    return keyed.withColumn("reason", reason)
+    key_text = fields.text_of(fields.unmarked(sent) if secrets else sent)
+    return with_column_once(parsed, "key", key_text).withColumn("reason", reason)
 
 
 def keyed_records(
