@@ -1,54 +1,14 @@
-"""Groups keys that are connected through chains of equal identifiers.
-
-The groups are the connected components of a graph, found by randomised contraction (Bögeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020). Each pass shrinks the
-graph by a constant factor, so even a long chain takes a logarithmic number of passes.
-
-Every table that is joined has been written first. That cuts the lineage, and it lets adaptive
-execution see true sizes and split the partition of a very common identifier.
-"""
+"""Groups keys that are connected through chains of equal identifiers."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stitchwork.functions.text import is_blank
+from stitchwork.operators.components import components
 from stitchwork.operators.frames import column_values
-from stitchwork.sources.folders import Scratch, scratch
-
-
-def _edges(pairs: DataFrame) -> DataFrame:
-    return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in a fresh random order."""
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
-
-
-def components(pairs: DataFrame, work: Scratch) -> DataFrame:
-    """For each ``node`` that pairs ``(a, b)`` link to another, its component's ``leader``."""
-    edges = work.store(_edges(pairs))
-    passes = []
-    for seed in count():
-        leaders = work.store(_leaders(edges, seed))
-        passes.append(leaders)
-        for end in "ab":
-            edges = edges.join(leaders.toDF(end, "leader"), end)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = work.store(_edges(edges))
-        if edges.isEmpty():
-            break
-    # A leader that a later pass does not know had no edges left, and so is final.
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return labels
+from stitchwork.sources.folders import scratch
 
 
 def link_by_identifiers(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -66,9 +26,9 @@ def link_by_identifiers(rows: DataFrame, key: str, columns: Sequence[str]) -> Da
         ranges = held.groupBy(identifier).agg(F.min(key).alias("a"), F.max(key).alias("last"))
         shared = work.store(ranges.where("a != last").drop("last"))
         pairs = held.join(shared, identifier).select("a", F.col(key).alias("b"))
-        labels = result.store(components(pairs, work))
-    sizes = labels.groupBy("leader").agg(F.min("node").alias("group_id"), F.expr("count(*) size"))
-    linked = labels.join(result.store(sizes), "leader").withColumnRenamed("node", key)
+        labels = result.store(components(pairs, work).toDF(key, "group_id"))
+    sizes = labels.groupBy("group_id").agg(F.expr("count(*) AS size"))
+    linked = labels.join(result.store(sizes), "group_id")
     return rows.select(key).distinct().join(linked, key, "left").select(
         key,
         F.coalesce("group_id", key).alias("group_id"),

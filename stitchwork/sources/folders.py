@@ -6,7 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stitchwork.sources.settings import session_defaults
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffles behind a written table again, so their files can go with the write.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Location:
@@ -33,6 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -95,7 +103,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back, which cuts lineage and survives lost executors."""
         path = (self.location / uuid.uuid4().hex).path
-        rows.write.parquet(path)
+        with session_defaults(rows.sparkSession, RELEASE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def publish(self, destination: Location) -> None:
