@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stitchwork.sources.folders import scratch
 from stitchwork.sources.inputs import require_columns
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name that the rows do not have, in any case."""
@@ -40,6 +42,18 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     return docs.select("doc_id", valid_text()).join(F.broadcast(sample), "doc_id")
 
 
+def _per_document(findings: DataFrame) -> DataFrame:
+    """Findings grow with the corpus, and their compressed files say little of their size in memory.
+    So they are never broadcast. They are hashed per partition, which spares sorting the texts."""
+    return findings.hint("shuffle_hash")
+
+
+def _key_list(keys: DataFrame, name: str) -> DataFrame:
+    """Keys to filter by. If they are counted as few, the texts need not move."""
+    listed = keys.select(F.col("key").alias(name))
+    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_KEYS else _per_document(listed)
+
+
 class Corpus:
     """A table with an integer ``doc_id`` and a ``text``, seen as documents in a fixed order.
 
@@ -86,17 +100,22 @@ class Corpus:
         ranked = ranked.withColumn(self._found, F.row_number().over(copies))
         return ranked.where(F.col(self._found) == 1).drop(self._found)
 
+    def texts_of(self, findings: DataFrame) -> DataFrame:
+        """The findings, each with the ``text`` of its ``key``."""
+        return self.texts.join(_per_document(findings), "key")
+
     def report(self, findings: DataFrame) -> DataFrame:
         """Per row its ``key``, ``doc_id`` and ``text``, and the findings for that key or nulls."""
         rows = self._rows.select(F.col(self._key).alias("key"), "doc_id", "text")
-        return rows.join(findings, "key", "left")
+        return rows.join(_per_document(findings), "key", "left")
 
     def rewrite(
         self, findings: DataFrame, new_text: Callable[[Column, Column], Column]
     ) -> DataFrame:
         """The rows with all their columns, and ``new_text(text, finding)`` as the text of those
         that have a finding. A row goes if its new text is null."""
-        rows = self._rows.join(findings.toDF(self._key, self._found), self._key, "left")
+        findings = _per_document(findings.toDF(self._key, self._found))
+        rows = self._rows.join(findings, self._key, "left")
         untouched = F.isnull(self._found)
         changed = new_text(F.when(~untouched, F.col("text")), F.col(self._found))
         text = F.explode(F.array(F.when(untouched, F.col("text")).otherwise(changed)))
@@ -106,5 +125,4 @@ class Corpus:
     def without(self, keys: DataFrame, repeated_rows: bool = True) -> DataFrame:
         """The rows, with all their columns, of the documents whose ``key`` is not listed."""
         rows = self._rows if repeated_rows else self._documents
-        listed = keys.select(F.col("key").alias(self._key))
-        return rows.join(listed, self._key, "left_anti").drop(self._key)
+        return rows.join(_key_list(keys, self._key), self._key, "left_anti").drop(self._key)

@@ -140,7 +140,7 @@ def _groups(corpus: Corpus, minhash: MinHash) -> DataFrame:
         members = work.store(_shared_buckets(originals, work))
         pivots = members.groupBy("key").agg(F.min("pivot").alias("pivot"))
         described = pivots.join(sketches.select("key", "n_shingles", "signature"), "key")
-        suspects = work.store(described.join(corpus.texts, "key"))
+        suspects = work.store(corpus.texts_of(described))
         blocks = work.store(_blocks(suspects, work))
 
         def compare(meetings: DataFrame) -> DataFrame:

@@ -75,9 +75,8 @@ def _repeated_words(corpus: Corpus, window: int, cover: DifferenceCover) -> Data
         anchored = work.store(
             repeated_spans(corpus.texts, anchors, Repeat.ALL, (1 - cover.period, 1), expected)
         )
-        suspects = corpus.texts.join(anchored, "key")
         removed = repeated_spans(
-            suspects, windows, Repeat.AFTER_FIRST, (0, window), covered(anchored)
+            corpus.texts_of(anchored), windows, Repeat.AFTER_FIRST, (0, window), covered(anchored)
         )
         return scratch(corpus.spark, "passages").store(removed)
 
