@@ -12,6 +12,7 @@ from stitchwork.plans import (
     analysis,
     conformance,
     decoding,
+    deployment,
     ingestion,
     loading,
     merging,
@@ -22,6 +23,7 @@ from stitchwork.plans import (
 
 _PLAN_MODULES = (
     quote_sessions,
+    deployment,
     ingestion,
     decoding,
     merging,

@@ -9,19 +9,18 @@ import codecs
 import json
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stitchwork.functions.encoding import LATIN_1, MULTIBYTE_UTF8, from_base64, from_utf8, to_base64
+from stitchwork.functions.secrets import allow_secrets, secret_column
 from stitchwork.functions.text import once
 
 BLOCK_BYTES = 16
 KEY_BYTES = (16, 24, 32)
 
-_REDACTION_SETTING = "spark.sql.redaction.string.regex"
-_KEY_LITERAL = "(?:0x|X')[0-9A-F]{32,}"
 _UNDEFINED = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -35,20 +34,12 @@ def whole_blocks(ciphertext: Column, at_least: int = 0) -> Column:
     return once(from_base64(ciphertext), checked)
 
 
-def hide_keys_in_plans(spark: SparkSession) -> None:
-    """Have Spark redact key-sized binary literals wherever it explains a plan."""
-    conf = spark.conf
-    current = conf.get(_REDACTION_SETTING, None)
-    if _KEY_LITERAL not in (current or ""):
-        conf.set(_REDACTION_SETTING, f"{current}|{_KEY_LITERAL}" if current else _KEY_LITERAL)
+class TextCipher(Protocol):
+    """What a job needs of a cipher. Null stays null, and a value that fails gives null."""
 
+    def encrypt(self, text: Column) -> Column: ...
 
-def _unprinted(secret: Column) -> Column:
-    """Constant bytes that a physical plan does not show.
-
-    Event logs describe each operator without redaction, but never print the bytes in an array.
-    """
-    return once(secret, lambda element: element)
+    def decrypt(self, ciphertext: Column) -> Column: ...
 
 
 class _Constants(NamedTuple):
@@ -150,12 +141,11 @@ class Cipher:
 
     @cached_property
     def _constants(self) -> _Constants:
-        key, iv, scheme = F.lit(self.key), F.lit(self.iv), (F.lit("CBC"), F.lit("PKCS"))
-        nothing = F.aes_encrypt(F.lit(b""), key, *scheme, iv)
-        return _Constants((_unprinted(key), *scheme), _unprinted(iv), _unprinted(nothing))
+        scheme, iv = (secret_column(self.key), F.lit("CBC"), F.lit("PKCS")), secret_column(self.iv)
+        return _Constants(scheme, iv, F.aes_encrypt(F.lit(b""), *scheme, iv))
 
     def _in_plan(self) -> _Constants:
-        hide_keys_in_plans(SparkSession.active())
+        allow_secrets(SparkSession.active())
         return self._constants
 
     def can_encrypt(self, text: Column) -> Column:

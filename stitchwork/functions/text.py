@@ -22,6 +22,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_text(text: str) -> str:
+    """The text as an SQL literal, for statements that take no parameter in its place."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing a costly ``value`` once however many branches mention it."""
     return F.transform(F.array(value), use)[0]

@@ -29,7 +29,7 @@ from stitchwork.sources.inputs import (
     require_columns,
     stream_files,
 )
-from stitchwork.sources.tables import AppendTable, CatalogTable, Target
+from stitchwork.sources.tables import AppendTable, CatalogTable, JsonLinesTable, Target
 from stitchwork.streaming.sessions import message_sessions, start_side_tables
 from stitchwork.streaming.stateful import IdlePolicy, after_drained_run, request_drain
 
@@ -68,6 +68,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
     secret.add_argument("--secret-file", help='file that holds {"key": ..., "iv": ...}')
     secret.add_argument("--secret-env", help="environment variable that holds the same")
     add("--protected", type=_names, required=True, metavar="A|B", help="fields to encrypt")
+    add("--allow-unmatched", action="store_true", help="let protected names match no column")
     add("--charset", default="utf-8", help="charset of the secret and of the clear text")
     add("--clear-arrays", action="store_true", help="do not encrypt scalars in unnamed arrays")
     add("--key-field", default=DEFAULT_KEY_FIELD)
@@ -92,6 +93,8 @@ def add_commands(commands) -> None:
     add("--idle", type=float, metavar="SECONDS", help="close sessions after this much silence")
     add("--after-run", metavar="CHECKPOINT", help="skip what this drained run has read")
     add("--follow-schema", action="store_true", help="pick up columns added to the target")
+    add("--whole-sessions", action="store_true", help="without arrival times, never split one")
+    add("--audit-trail", metavar="FOLDER", help="where to keep each encrypted record as JSON")
     add("--side-tables", metavar="FOLDER", help="where to list rejected and late messages")
     add("--keep-payloads", action="store_true", help="keep clear payloads in the side tables")
 
@@ -106,6 +109,8 @@ def add_commands(commands) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> SessionJob:
+    if not options.protected:
+        raise ValueError("name at least one protected field")
     if options.secret_file:
         secret = Location(spark, options.secret_file).read_text()
     elif (secret := os.environ.get(options.secret_env)) is None:
@@ -129,9 +134,23 @@ def _target(spark: SparkSession, options: argparse.Namespace, job: SessionJob) -
         target = CatalogTable(spark, options.target_table)
     else:
         target = AppendTable(Location(spark, options.target))
+    if job.untyped:
+        declared = options.create and StructType.fromDDL(options.create)
+        return target.create(declared or job.untyped_schema())
     if options.create:
-        return target.create(StructType.fromDDL(options.create))
-    return target.create(job.untyped_schema()) if job.untyped else target
+        _check_protected(job, StructType.fromDDL(options.create), options.allow_unmatched)
+        target.create(StructType.fromDDL(options.create))
+    _check_protected(job, target.schema(), options.allow_unmatched)
+    return target
+
+
+def _check_protected(job: SessionJob, schema: StructType, allow_unmatched: bool) -> None:
+    """A misspelt name would leave the field that was meant in clear."""
+    job.protection.check_target(schema)
+    if not allow_unmatched and (unmatched := job.protection.unmatched(schema)):
+        raise ValueError(
+            f"protected names match no column: {', '.join(unmatched)}; see --allow-unmatched"
+        )
 
 
 def _messages(spark: SparkSession, options: argparse.Namespace, streaming: bool) -> DataFrame:
@@ -159,11 +178,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.after_run:
         unread = after_drained_run(messages, Location(spark, options.after_run), checkpoint)
     idle = None if options.idle is None else IdlePolicy(options.idle)
-    sessions = message_sessions(job, unread, target, checkpoint, options.follow_schema, idle)
+    folder = options.side_tables and Location(spark, options.side_tables)
+    sessions = message_sessions(
+        job,
+        unread,
+        target,
+        checkpoint,
+        options.follow_schema,
+        idle,
+        late=folder and AppendTable(folder / "late"),
+        with_payloads=options.keep_payloads,
+        whole_sessions=options.whole_sessions,
+        audit=options.audit_trail and JsonLinesTable(Location(spark, options.audit_trail)),
+    )
 
     def side_tables(every_seconds: float | None) -> StreamingQuery:
-        folder = Location(spark, options.side_tables)
-        tables = AppendTable(folder / "rejected"), AppendTable(folder / "late")
+        tables = AppendTable(folder / "rejected"), sessions.late
         settings = options.keep_payloads, every_seconds, target.schema()
         # The side tables keep their own progress, so no message is listed again after a relaunch.
         return start_side_tables(job, messages, *tables, folder / "checkpoint", *settings)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,10 +106,24 @@ class ColumnConformer:
         return rows.select([self._column(name, found.get(name)) for name in self._schema.names])
 
 
+def storable(schema: T.StructType) -> T.StructType:
+    """The schema with a number appended to each name that repeats another but for its case."""
+    taken, stored = set(), T.StructType()
+    for field in schema:
+        names = chain([field.name], (f"{field.name}_{number}" for number in count(2)))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        stored.add(name, field.dataType, field.nullable)
+    return stored
+
+
 def missing_required(schema: T.StructType) -> Column:
-    """The schema's non-nullable columns that are null in a row, joined by commas, or null."""
-    required = sorted(field.name for field in schema if not field.nullable)
-    missing = F.concat_ws(",", *[F.when(F.isnull(named(name)), name) for name in required])
+    """The schema's non-nullable columns that are null in a :func:`storable` row, joined by commas,
+    or null."""
+    columns = zip(schema, storable(schema).names)
+    required = sorted((field.name, stored) for field, stored in columns if not field.nullable)
+    absent = [F.when(F.isnull(named(stored)), name) for name, stored in required]
+    missing = F.concat_ws(",", *absent)
     return F.nullif(missing, F.lit(""))
 
 

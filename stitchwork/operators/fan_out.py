@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stitchwork.functions import fields
-from stitchwork.operators.conform import missing_required
+from stitchwork.operators.conform import missing_required, storable
 from stitchwork.operators.session_job import SessionJob
 from stitchwork.operators.sessions import START
 from stitchwork.sources.catalogue import Catalogue
@@ -32,7 +32,8 @@ def refused_rows(job: SessionJob, sessions: DataFrame, name: str, schema: Struct
     required = StructType([field for field in schema if not field.nullable])
     source = F.struct("record", START).alias("_session")
     record = F.col("_session.record")
-    checked = job.conformer(required)(sessions, source).select(
+    conformed = job.conformer(required)(sessions, source)
+    checked = conformed.toDF(*storable(required).names, "_session").select(
         F.lit(name).alias("target_name"),
         fields.text_of(record[job.key_field]).alias("key"),
         f"_session.{START}",
@@ -66,10 +67,10 @@ def load_targets(
         sessions = work.store(job.encrypt(merged))
         for name, schema in schemas.items():
             folder = f"target-{quote(name, safe='')}"
-            rows = conformers[name](sessions)
+            rows = conformers[name](sessions).toDF(*storable(schema).names)
             if refusals is not None:
                 refusals.append(refused_rows(job, sessions, name, schema), f"{commit}-{folder}")
                 rows = rows.where(F.isnull(missing_required(schema)))
-            tables[name] = AppendTable(warehouse / folder).create(schema)
+            tables[name] = AppendTable(warehouse / folder).create(storable(schema))
             tables[name].append(rows, commit)
     return tables

@@ -12,14 +12,7 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from stitchwork.functions import fields, text
 from stitchwork.functions.times import utc_instant, wall_time
-from stitchwork.operators.sessions import (
-    END,
-    START,
-    SessionRule,
-    merge_spans,
-    slot_spans,
-    summarise_sessions,
-)
+from stitchwork.operators.sessions import END, START, SessionRule, summarise_sessions
 from stitchwork.operators.summaries import (
     Summaries,
     from_rows,
@@ -131,18 +124,14 @@ class OpenMerge:
     def __init__(self, rule: SessionRule, records: Sequence[str] = ("record",)):
         self._rule = rule
         self._records = list(records)
-        self.inputs = [rule.key, rule.time, rule.order, *records]
         value = F.col("value")
         self._summaries = {
             EVENT_COUNT: row_count(),
             "last": last_where(fields.is_filled(value), value, rule.time, rule.order),
         }
 
-    def by_field(self, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """One row per session and ``field_name``, with the stamped value ``last``.
-
-        :param earlier: sessions from :meth:`by_session` that the events may extend
-        """
+    def by_field(self, events: DataFrame) -> DataFrame:
+        """One row per session and ``field_name``, with the stamped value ``last``."""
         rule = self._rule
         envelope = rule.key, rule.time, rule.order
         records = F.posexplode(F.array(*self._records)).alias("_column", "_record")
@@ -150,15 +139,12 @@ class OpenMerge:
         entries = events.select(*envelope, records).select(
             *envelope, "_column", F.explode_outer("_record").alias("field_name", "value")
         )
-        spans = slot_spans(entries, rule, self._summaries, self._PER)
-        if earlier is not None:
-            spans = spans.unionByName(earlier.select(rule.key, START, END, F.inline("_entries")))
-        return merge_spans(spans, [rule.key], self._summaries, self._PER)
+        return summarise_sessions(entries, rule, self._summaries, self._PER)
 
-    def by_session(self, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """One row per session, in a form that can be extended later or passed to :meth:`finish`."""
+    def by_session(self, events: DataFrame) -> DataFrame:
+        """One row per session, to be passed to :meth:`finish`."""
         entry = F.when(F.isnotnull("field_name"), F.struct(*self._PER, *self._summaries))
-        sessions = self.by_field(events, earlier).groupBy(self._rule.key, START)
+        sessions = self.by_field(events).groupBy(self._rule.key, START)
         return sessions.agg(
             F.max(END).alias(END),
             F.max(EVENT_COUNT).alias(EVENT_COUNT),

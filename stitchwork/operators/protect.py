@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stitchwork.functions import fields
-from stitchwork.functions.cipher import Cipher, hide_keys_in_plans
+from stitchwork.functions.cipher import TextCipher
 from stitchwork.functions.jsonparse import MARK, SEARCHED, Secrets, canonical_json
 from stitchwork.functions.render import NESTED_TYPES, lower_escapes, scalar_json, text_form
+from stitchwork.functions.secrets import allow_secrets
 from stitchwork.functions.text import named, once
 
 TextMap = Callable[[Column], Column]
@@ -51,7 +52,7 @@ class Protection:
         which they could be listed
     """
 
-    cipher: Cipher
+    cipher: TextCipher
     names: Sequence[str]
     arrays: bool = True
 
@@ -69,8 +70,17 @@ class Protection:
         """The columns that would convert ciphertext to anything but text, and so lose it."""
         return list(self._not_text(schema, "", False))
 
+    def unmatched(self, schema: T.StructType) -> list[str]:
+        """The protected names that are no column of a target, nor a member of one."""
+        known = set(_member_names(schema))
+        return [name for name in self.names if name not in known]
+
     def check_target(self, schema: T.StructType) -> None:
-        """Refuse a target that has :meth:`lossy_columns`."""
+        """Refuse a target that has :meth:`lossy_columns`, or one that a protected name misses only
+        by its case, since that column would stay in clear."""
+        others = {name.lower() for name in _member_names(schema) if name and name not in self.names}
+        if misspelt := [name for name in self.unmatched(schema) if name.lower() in others]:
+            raise ValueError(f"protected names differ from a column by case: {', '.join(misspelt)}")
         if wrong := self.lossy_columns(schema):
             raise ValueError(f"protected columns must be text in the target: {', '.join(wrong)}")
 
@@ -174,7 +184,7 @@ class Protection:
         :param failures: add a column of this name that lists the fields which became null because
             the charset cannot hold them
         """
-        hide_keys_in_plans(rows.sparkSession)
+        allow_secrets(rows.sparkSession)
         results = {"record": F.expr("_sealed")}
         if failures:
             lost = "map_keys(map_filter(record, (k, v) -> v != 'null' AND _sealed[k] IS NULL))"

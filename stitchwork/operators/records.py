@@ -136,7 +136,8 @@ def key_statuses(messages: DataFrame, key_field: str = DEFAULT_KEY_FIELD) -> Dat
 
 def rejects(classified: DataFrame, with_payloads: bool = False) -> DataFrame:
     """The unusable messages and why. Payloads may hold personal data, so they are opt-in."""
-    wanted = ["seq", "message_id", "event_time", "reason", *(["payload"] if with_payloads else [])]
+    wanted = ["seq", "message_id", "source_partition", "source_offset", "event_time", "reason"]
+    wanted += ["payload"] if with_payloads else []
     present = [name for name in wanted if name in classified.columns]
     return classified.where("reason IS NOT NULL").select(present)
 

@@ -15,15 +15,23 @@ from stitchwork.functions import convert, fields
 from stitchwork.functions.jsonparse import parse_object
 from stitchwork.functions.render import NESTED_TYPES
 from stitchwork.functions.text import named
+from stitchwork.functions.times import utc_date
 from stitchwork.operators import records
 from stitchwork.operators.conform import Conformer, Stamp, payload_fields
 from stitchwork.operators.merge import EVENT_COUNT, OpenMerge, merge_known_fields
 from stitchwork.operators.protect import Protection
-from stitchwork.operators.sessions import DEFAULT_GAP_SECONDS, END, START, SessionRule
+from stitchwork.operators.sessions import DATE, DEFAULT_GAP_SECONDS, END, START, SessionRule
 
 RECORD_JSON = "record_json"
 ATTRIBUTES_JSON = "attributes_json"
 WITHHELD_FIELDS = "withheld_fields"
+AUDIT_SCHEMA = (
+    StructType()
+    .add("key", "string")
+    .add(START, "timestamp")
+    .add(END, "timestamp")
+    .add("audit_json", "string")
+)
 
 
 @dataclass(frozen=True)
@@ -31,14 +39,15 @@ class SessionJob:
     """Everything that decides which rows the job writes.
 
     Besides payload fields, a target may declare ``session_start``, ``session_end``,
-    ``event_count`` and ``withheld_fields``, which the job fills itself. The last names the fields
-    that are null because the cipher's charset cannot hold them; they are never passed in clear.
+    ``session_date``, ``event_count`` and ``withheld_fields``, which the job fills itself. The last
+    names the fields that are null because the cipher cannot take them; they never pass in clear.
 
     :param repairs: mend near-JSON before parsing
     :param untyped: keep every field, and write the whole record to ``record_json``
     :param attributes: if not None, merge message attributes too. All of them go to
         ``attributes_json``, and each one listed also to the column of its name.
     :param constants: values for columns that label the run, such as a run number
+    :param number_field: a column that gets the ``seq`` of each session's last message
     """
 
     protection: Protection
@@ -49,6 +58,7 @@ class SessionJob:
     untyped: bool = False
     attributes: tuple[str, ...] | None = None
     constants: Mapping[str, object] = field(default_factory=dict)
+    number_field: str | None = None
 
     def __post_init__(self):
         if not self.key_field or self.gap_seconds < 1:
@@ -69,7 +79,7 @@ class SessionJob:
         return schema.add(START, "timestamp").add(END, "timestamp").add(RECORD_JSON, "string")
 
     def _own_columns(self) -> list[str]:
-        names = [START, END, EVENT_COUNT, WITHHELD_FIELDS, *self.constants]
+        names = [START, END, DATE, EVENT_COUNT, WITHHELD_FIELDS, *self.constants]
         names += [RECORD_JSON] if self.untyped else []
         return names if self.attributes is None else [*names, ATTRIBUTES_JSON, *self.attributes]
 
@@ -105,15 +115,27 @@ class SessionJob:
         return classified.withColumn("reason", F.coalesce("reason", misfit))
 
     def usable_records(
-        self, messages: DataFrame, names: Iterable[str] | None, schema: StructType | None = None
+        self,
+        messages: DataFrame,
+        names: Iterable[str] | None,
+        schema: StructType | None = None,
+        any_key: bool = False,
     ) -> DataFrame:
-        """The keyed records. Placeholder keys go here, before they can crowd a shuffle."""
-        usable = self.classify(messages, names, schema).where("reason IS NULL")
+        """The keyed records. Placeholder keys go here, before they can crowd a shuffle.
+
+        :param any_key: keep every record that has a key at all
+        """
+        wanted = "key IS NOT NULL" if any_key else "reason IS NULL"
+        usable = self.classify(messages, names, schema).where(wanted)
+        if self.number_field:
+            sent = F.map_filter("record", lambda name, _: name != self.number_field)
+            number = F.create_map(F.lit(self.number_field), F.col(self.rule.order).cast("string"))
+            usable = usable.withColumn("record", F.map_concat(sent, number))
         return usable if self.attributes is None else records.attributes_as_record(usable)
 
-    def open_merge(self) -> OpenMerge:
-        columns = ["record"] if self.attributes is None else ["record", "attributes"]
-        return OpenMerge(self.rule, columns)
+    @property
+    def record_columns(self) -> list[str]:
+        return ["record"] if self.attributes is None else ["record", "attributes"]
 
     def merge(self, messages: DataFrame, *schemas: StructType) -> DataFrame:
         """A batch of messages, however late, as merged sessions that are still in clear."""
@@ -122,7 +144,7 @@ class SessionJob:
 
     def _merge_records(self, usable: DataFrame, names: list[str] | None) -> DataFrame:
         if self.has_open_fields:
-            merge = self.open_merge()
+            merge = OpenMerge(self.rule, self.record_columns)
             return merge.finish(merge.by_session(usable))
         return merge_known_fields(usable, self.rule, names)
 
@@ -130,9 +152,17 @@ class SessionJob:
         """Encrypt merged sessions, and note which fields that loses."""
         return self.protection.encrypt_records(sessions, failures=WITHHELD_FIELDS)
 
+    def audit_rows(self, encrypted: DataFrame) -> DataFrame:
+        """Encrypted sessions as rows of ``AUDIT_SCHEMA``, each with its whole record as JSON."""
+        key, record = F.col(self.rule.key), fields.record_json(F.col("record"))
+        if self.key_field in self.protection.names:
+            key = self.protection.cipher.encrypt(key)
+        return encrypted.select(key, START, END, record).toDF(*AUDIT_SCHEMA.names)
+
     def conformer(self, schema: StructType) -> Conformer:
         """Converts encrypted sessions for a target."""
         given = {name: F.col(name) for name in (START, END, EVENT_COUNT, WITHHELD_FIELDS)}
+        given[DATE] = utc_date(START)
         given |= {name: F.lit(value) for name, value in self.constants.items()}
         if self.untyped:
             given[self.key_field] = fields.text_of(F.col("record")[self.key_field])
@@ -143,7 +173,8 @@ class SessionJob:
             given |= {name: fields.text_of(merged[name]) for name in self.attributes}
         return Conformer(schema, given, self.stamp)
 
-    def _target_rows(self, schema: StructType) -> Callable[[DataFrame], DataFrame]:
+    def target_rows(self, schema: StructType) -> Callable[[DataFrame], DataFrame]:
+        """The step from encrypted sessions to target rows, as in :meth:`finisher`."""
         if self.key_field not in schema.names:
             raise ValueError(f"the target has no column for the key field {self.key_field}")
         self.protection.check_target(schema)
@@ -155,7 +186,7 @@ class SessionJob:
 
         A target without the key, or one that cannot hold ciphertext, is refused.
         """
-        target_rows = self._target_rows(schema)
+        target_rows = self.target_rows(schema)
         return lambda sessions: target_rows(self.encrypt(sessions))
 
     def rows_from_archive(self, archive: DataFrame, schema: StructType) -> DataFrame:
@@ -166,7 +197,7 @@ class SessionJob:
         names = self.fields_for(schema)
         events = archive.withColumn("record", parse_object(F.col(RECORD_JSON), names)["fields"])
         sessions = self._merge_records(events, names).withColumn(WITHHELD_FIELDS, F.lit(None))
-        return self._target_rows(schema)(sessions)
+        return self.target_rows(schema)(sessions)
 
     def session_rows(self, messages: DataFrame, schema: StructType) -> DataFrame:
         """A batch of messages as rows of the target."""

@@ -19,6 +19,7 @@ from stitchwork.operators.summaries import Summaries, from_parts, from_rows
 
 START = "session_start"
 END = "session_end"
+DATE = "session_date"
 COPIES = "_copies"
 
 DEFAULT_GAP_SECONDS = 300

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stitchwork.functions import fields
 from stitchwork.functions.text import named
 from stitchwork.operators import records
-from stitchwork.operators.frames import overall
 from stitchwork.operators.merge import ColumnMerge, fold_rows
 from stitchwork.operators.protect import Protection
 from stitchwork.operators.sessions import (
@@ -55,19 +54,27 @@ class DailySessions:
     def _spans(self, events: DataFrame) -> DataFrame:
         return slot_spans(events, self._rule, self._summaries).withColumns(self._sealed)
 
-    def load(self, day: date) -> None:
-        """Merge in the events that arrived on this day, unless it has been loaded already."""
+    def load(self, day: date, events: DataFrame | None = None) -> None:
+        """Merge in the events that arrived on this day, unless it has been loaded already.
+
+        :param events: a part of the feed that holds the whole day, to spare reading the rest
+        """
         if self._table.has(day.isoformat()):
             return
         rule = self._rule
+        events = self._events if events is None else events.where(rule.has_key())
         start, arrival = datetime.combine(day, time(), UTC), F.col(rule.arrival)
-        events = self._events.where((arrival >= start) & (arrival < start + timedelta(days=1)))
-        # Sessions only ever grow, so those that ended before all of these events are final.
-        within_reach = F.col(END) > overall(events, F.min(rule.time))
-        stored = self._table.read(lambda rows: rows.where(within_reach))
-        spans = self._spans(events).unionByName(
-            stored.withColumn("_was", F.col(START)), allowMissingColumns=True
-        )
+        events = events.where((arrival >= start) & (arrival < start + timedelta(days=1)))
+        with scratch(events.sparkSession, "day") as work:
+            self._merge_in(work.store(self._spans(events)), day.isoformat())
+
+    def _merge_in(self, news: DataFrame, commit: str) -> None:
+        rule = self._rule
+        firsts = news.groupBy(F.col(rule.key).alias("_key")).agg(F.min(START).alias("_first"))
+        # Sessions only ever grow, so those that ended before their key's new events are final.
+        within_reach = (F.col(rule.key) == F.col("_key")) & (F.col(END) > F.col("_first"))
+        stored = self._table.read(lambda rows: rows.join(firsts, within_reach, "left_semi"))
+        spans = news.unionByName(stored.withColumn("_was", F.col(START)), allowMissingColumns=True)
         touched = (
             label_spans(spans, rule.key)
             .groupBy(rule.key, START)
@@ -82,7 +89,7 @@ class DailySessions:
         # A session is written under its start, and the other starts that it absorbed are deleted.
         starts = touched.withColumn("_at", F.explode(F.array_union(F.array(START), "_absorbed")))
         changes = starts.withColumns({DELETED: F.col("_at") != F.col(START), START: F.col("_at")})
-        self._table.upsert(changes.drop("_at", "_absorbed", "_has_news"), day.isoformat())
+        self._table.upsert(changes.drop("_at", "_absorbed", "_has_news"), commit)
 
     def read(self) -> DataFrame:
         return self._merge.finish(self._table.read())

@@ -1,7 +1,7 @@
 """The quote tables that the ready-made jobs read, and the settings that those jobs share."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from stitchwork.operators.sessions import SessionRule
 from stitchwork.sources.catalogue import Catalogue
 from stitchwork.sources.folders import Location
 from stitchwork.sources.inputs import MESSAGE_SCHEMA, spread, stream_files
-from stitchwork.sources.replay import Replay
+from stitchwork.sources.replay import DEFAULT_INTERVAL, Replay
 
 # The personal data, as payloads name it (misspelling included) and as tables do.
 PERSONAL_FIELDS = (
@@ -138,10 +138,17 @@ class Dataset:
         rows = stream_files(source, SCHEMAS[table])
         return rows if work is None else spread(rows, source, work)
 
-    def replay(self, table: str, *columns: str, pauses: Sequence[datetime] = ()) -> Replay:
+    def replay(
+        self,
+        table: str,
+        *columns: str,
+        interval: timedelta = DEFAULT_INTERVAL,
+        pauses: Sequence[datetime] = (),
+        since: datetime | None = None,
+    ) -> Replay:
         """The table's times, numbers and these other columns, as a stream in arrival order."""
         rows = self.read(table).select("seq", "event_time", "arrival_time", *columns)
-        return Replay(rows, self.location(table).usage()[1], pauses)
+        return Replay(rows.where(rows.arrival_time >= since) if since else rows, interval, pauses)
 
     def messages(self) -> DataFrame:
         """The raw messages, for jobs that parse them."""

@@ -20,7 +20,7 @@ from stitchwork.plans.dataset import (
 from stitchwork.sources.folders import run_folder
 from stitchwork.sources.inputs import message_schema, stream_files
 from stitchwork.sources.tables import AppendTable, UpsertTable
-from stitchwork.streaming.deliveries import start_deduplication, start_health_metrics
+from stitchwork.streaming.deliveries import FirstDeliveries, start_health_metrics
 from stitchwork.streaming.queries import land, start_routing
 
 _PAYLOAD_BYTES = "CAST(length(payload) AS BIGINT) AS payload_bytes"
@@ -90,7 +90,7 @@ def drop_redeliveries(
     table = AppendTable(run / "messages")
     columns = "message_id", "ordering_key", "attributes", "payload"
     with Dataset(spark, data_dir).replay("quote_messages", *columns) as replay:
-        start_deduplication(replay.stream(), rule, table, run / "checkpoint").awaitTermination()
+        FirstDeliveries(replay.stream(), rule, table, run / "checkpoint").catch_up(replay)
     return table.read().selectExpr(
         "message_id", "event_time", "seq", "arrival_time", _PAYLOAD_BYTES
     )
@@ -104,7 +104,11 @@ def producer_health_stream(
     run = run_folder(spark, "health")
     metrics = UpsertTable(run / "metrics", ["arrival_hour", "channel"])
     with Dataset(spark, data_dir).replay("quote_messages", "attributes", "payload") as replay:
-        start_health_metrics(replay.stream(), rule, metrics, run / "checkpoint").awaitTermination()
+        query = start_health_metrics(replay.stream(), rule, metrics, run / "checkpoint", 0)
+        try:
+            replay.feed(query)
+        finally:
+            query.stop()
     return metrics.read()
 
 

@@ -1,5 +1,6 @@
 """Jobs that load session tables and keep them current."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from stitchwork.plans.dataset import (
     STORED_VALUES,
     Dataset,
 )
-from stitchwork.sources.folders import Location, run_folder
+from stitchwork.sources.folders import Location, run_folder, scratch
 from stitchwork.sources.inputs import settings_frame
 from stitchwork.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from stitchwork.streaming.sessions import event_sessions
@@ -41,7 +42,8 @@ def _stream_stored_rows(
         emit(conform(protection.encrypt_columns(sessions)), commit)
 
     with data.replay("quote_events", "quote_id", *STORED_VALUES) as replay:
-        event_sessions(replay.stream(), EVENT_RULE, STORED_VALUES, checkpoint, finish).run_to_end()
+        stream = event_sessions(replay.stream(), EVENT_RULE, STORED_VALUES, checkpoint, finish)
+        stream.run_to_end(replay)
 
 
 def append_to_table(
@@ -86,11 +88,17 @@ def incremental_daily_sessions(
 ) -> DataFrame:
     """Build the session table by one batch per arrival day, joining sessions that cross midnight
     or that late events extend."""
-    events = Dataset(spark, data_dir).read("quote_events")
-    columns = "product", "age", "premium", "accepted", "email"
-    table = DailySessions(run_folder(spark, "daily"), events, EVENT_RULE, columns, protection)
-    for (day,) in sorted(events.select(utc_date("arrival_time")).distinct().collect()):
-        table.load(day)
+    rule, columns = EVENT_RULE, ("product", "age", "premium", "accepted", "email")
+    events = Dataset(spark, data_dir).keyed_events()
+    events = events.select(rule.key, rule.time, rule.order, rule.arrival, *columns)
+    table = DailySessions(run_folder(spark, "daily"), events, rule, columns, protection)
+    # One pass divides the feed by day, so that each load reads only its own.
+    with scratch(spark, "days") as days:
+        dated = events.withColumn("day", utc_date(rule.arrival))
+        dated.write.parquet(days.location.path, partitionBy="day")
+        for name in days.location.names():
+            day = date.fromisoformat(name.removeprefix("day="))
+            table.load(day, spark.read.schema(events.schema).parquet((days.location / name).path))
     return table.read()
 
 
@@ -110,14 +118,15 @@ def fan_out_to_targets(
 ) -> DataFrame:
     """Load every target in the catalogue from one merge, and count how full each column is."""
     data = Dataset(spark, data_dir)
-    tables = load_targets(job, data.messages(), data.catalogue(), run_folder(spark, "fan-out"))
+    catalogue = data.catalogue()
+    tables = load_targets(job, data.messages(), catalogue, run_folder(spark, "fan-out"))
     layout = "target_name string, field_name string, row_count bigint, filled_count bigint"
     reports = [settings_frame(spark, [], layout)]
-    for target_name, table in tables.items():
-        rows = table.read()
+    for target_name, schema in catalogue.schemas().items():
+        rows = tables[target_name].read()
         filled = F.array(*[F.count(named(name)) for name in rows.columns])
         counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-        per_column = F.explode(F.map_from_arrays(F.lit(rows.columns), "filled"))
+        per_column = F.explode(F.map_from_arrays(F.lit(schema.names), "filled"))
         reports.append(
             counts.select(
                 F.lit(target_name).alias("target_name"),

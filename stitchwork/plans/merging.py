@@ -12,7 +12,7 @@ from stitchwork.operators.summaries import row_count
 from stitchwork.plans.dataset import EVENT_RULE, EVENT_VALUES, MODERATE, QUOTE_JOB, Dataset
 from stitchwork.sources.folders import run_folder
 from stitchwork.sources.tables import AppendTable
-from stitchwork.streaming.carried import PromptSessions
+from stitchwork.streaming.prompt import PromptSessions
 from stitchwork.streaming.queries import Checkpoint
 from stitchwork.streaming.sessions import event_sessions
 
@@ -94,7 +94,8 @@ def emit_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = AppendTable(run / "sessions").create(StructType.fromDDL(schema))
     with Dataset(spark, data_dir).replay("quote_events", "quote_id", *columns) as replay:
         checkpoint = run / "checkpoint"
-        event_sessions(replay.stream(), EVENT_RULE, columns, checkpoint, table.append).catch_up()
+        stream = event_sessions(replay.stream(), EVENT_RULE, columns, checkpoint, table.append)
+        stream.catch_up(replay)
     return table.read()
 
 
@@ -112,5 +113,5 @@ def late_partial_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         events = replay.stream()
         merge = ColumnMerge(events.schema, columns, EVENT_RULE.time, EVENT_RULE.order)
         checkpoint = Checkpoint(run / "checkpoint")
-        PromptSessions(events, EVENT_RULE, merge, checkpoint, table.append).run_to_end()
+        PromptSessions(events, EVENT_RULE, merge, checkpoint, table.append).run_to_end(replay)
     return table.read()

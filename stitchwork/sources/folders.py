@@ -26,6 +26,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _handle(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -59,11 +63,6 @@ class Location:
         summary = self._files.getContentSummary(self._handle)
         return summary.getFileCount(), summary.getLength()
 
-    def set_modified(self, epoch_seconds: int) -> None:
-        self._files.setTimes(self._handle, epoch_seconds * 1000, -1)
-        if self._files.getFileStatus(self._handle).getModificationTime() != epoch_seconds * 1000:
-            raise OSError(f"the file system of {self} cannot set modification times")
-
     def move_to(self, destination: "Location") -> None:
         """Rename in one step. An existing destination is never replaced."""
         if destination.exists() or not self._files.rename(self._handle, destination._handle):
@@ -112,8 +111,9 @@ class Scratch:
         self.location.move_to(destination)
         self.location = destination
 
-    def discard(self) -> None:
-        self.location._files.delete(self.location._handle, True)
+    def discard(self, part: str = "") -> None:
+        """Remove the folder, or one part of it."""
+        self.location._files.delete((self.location / part)._handle, True)
 
 
 def shared_folder(spark: SparkSession) -> Location:

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,7 @@ REQUIRED_COLUMNS = ("seq", "event_time", "payload")
 
 MAX_SETTINGS_ROWS = 100_000
 _ROW_GROUP_BYTES = 128 << 20
-_BATCH_BYTES_PER_CORE = 512 << 20
+_PARTITION_BITS = 16
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -51,13 +51,9 @@ def stream_files(
 ) -> DataFrame:
     """Stream a folder, or a single file, taking each file once and the oldest first.
 
-    Unless the options set a limit, a backlog comes in micro-batches of a few files per core.
+    Unless the options set a limit, a backlog is one micro-batch, so its files may overlap in time.
     """
-    settings = {name.lower(): value for name, value in (options or {}).items()}
-    if "maxfilespertrigger" not in settings:
-        cores = source.spark.sparkContext.defaultParallelism
-        settings.setdefault("maxbytespertrigger", cores * _BATCH_BYTES_PER_CORE)
-    reader = source.spark.readStream.format(file_format).schema(schema).options(**settings)
+    reader = source.spark.readStream.format(file_format).schema(schema).options(**(options or {}))
     # The file source takes a single file only if its path is a pattern.
     return reader.load(re.sub(r"\.parquet$", ".{parquet}", source.path))
 
@@ -81,7 +77,8 @@ def message_schema(
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages. They have no arrival time.
 
-    The offset orders messages of equal time, and of repeated header names the last wins.
+    The offset orders messages of equal time, and of repeated header names the last wins. A
+    ``polled_at`` column is kept, since it lets a relaunched run skip what the last one has read.
     """
     attributes = F.lit(None).cast("map<string,string>")
     if "headers" in records.columns:
@@ -92,14 +89,23 @@ def from_kafka(records: DataFrame) -> DataFrame:
         )
         attributes = F.map_from_arrays(names, values.cast("array<string>"))
     return records.select(
-        (F.shiftleft("offset", 16) + F.col("partition")).alias("seq"),
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.col("timestamp").alias("event_time"),
         F.col("key").cast("string").alias("ordering_key"),
         attributes.alias("attributes"),
         F.col("value").alias("payload"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        *[name for name in records.columns if name == "polled_at"],
     )
 
 
+def kafka_place(seq: Column) -> tuple[Column, Column]:
+    """The ``source_partition`` and ``source_offset`` behind a number from :func:`from_kafka`."""
+    partition = F.pmod(seq, F.lit(1 << _PARTITION_BITS)).cast("int").alias("source_partition")
+    return partition, F.shiftright(seq, _PARTITION_BITS).alias("source_offset")
+
+
 def settings_rows(table: DataFrame) -> list[Row]:
     """All rows of a table of hand-written settings, which is refused if it is not small."""
     rows = table.take(MAX_SETTINGS_ROWS + 1)

@@ -1,55 +1,49 @@
 """Plays an archive back as a stream, in the order in which its rows once arrived."""
 
-import math
-import time
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from stitchwork.functions.times import period_start
 from stitchwork.sources.folders import scratch
 from stitchwork.sources.inputs import stream_files
 
-_SMALLEST_FILE_BYTES = 256 << 10
-_LARGEST_FILE_BYTES = 128 << 20
+DEFAULT_INTERVAL = timedelta(days=4)
 
 
 class Replay:
-    """A file stream over a copy of ``rows`` that is cut into ranges of arrival time.
+    """A file stream over a copy of ``rows`` that has a folder per interval of arrival time.
 
-    Every file holds one range, and the file source takes the oldest files first. So no row comes
-    in an earlier micro-batch than one that arrived before it, and a micro-batch holds one file
-    per core at most. Used as a context manager, the replay removes its copy at the end.
+    One rename delivers a folder, which becomes one micro-batch. The cuts therefore depend on the
+    interval alone, not on the size of the archive or the cluster. Used as a context manager, the
+    replay removes its copy at the end.
 
-    :param size: the archive's size in bytes, which sets the number of files
-    :param pauses: arrival times at which delivery stops until :meth:`resume` is called
-    :param batches: the least number of micro-batches to cut the archive into
+    :param pauses: arrival times at which :meth:`feed` stops, until it is called again
     """
 
+    OPTIONS = {"recursiveFileLookup": "true"}
+
     def __init__(
-        self, rows: DataFrame, size: int = 0, pauses: Sequence[datetime] = (), batches: int = 2
+        self,
+        rows: DataFrame,
+        interval: timedelta = DEFAULT_INTERVAL,
+        pauses: Sequence[datetime] = (),
     ):
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        self.files_per_batch = max(1, min(cores, size // (batches * _SMALLEST_FILE_BYTES)))
-        files = max(batches * self.files_per_batch, math.ceil(size / _LARGEST_FILE_BYTES))
         self._schema = rows.schema
-        self._copy = scratch(spark, "replay")
-        self._waiting = self._copy.location / "waiting"
-        self._stretches = iter(range(len(pauses) + 1))
-        self._file_time = int(time.time()) - files - len(pauses)
-        self.inbox = self._copy.location / "inbox"
-
-        stretch = sum(((F.col("arrival_time") >= pause).cast("int") for pause in pauses), F.lit(0))
-        # The input split is part of the range, so that even a flood of copies is shared out.
-        ranged = rows.withColumns({"stretch": stretch, "split": F.spark_partition_id()})
-        ranged = ranged.repartitionByRange(files, "arrival_time", "seq", "split").drop("split")
-        ranged.write.option("maxRecordsPerFile", 0).parquet(
-            self._waiting.path, partitionBy="stretch"
-        )
+        self._copy = scratch(rows.sparkSession, "replay")
+        self._waiting, self.inbox = self._copy.location / "waiting", self._copy.location / "inbox"
+        self._stretch = 0
+        arrival = F.col("arrival_time")
+        cuts = {
+            "stretch": sum(((arrival >= pause).cast("int") for pause in pauses), F.lit(0)),
+            "interval": period_start(arrival, interval // timedelta(microseconds=1)),
+        }
+        cut = rows.withColumns(cuts).hint("rebalance", *cuts)
+        cut.write.parquet(self._waiting.path, partitionBy=list(cuts))
         self.inbox.make()
-        self.resume()
 
     def __enter__(self) -> "Replay":
         return self
@@ -57,21 +51,23 @@ class Replay:
     def __exit__(self, *_) -> None:
         self._copy.discard()
 
-    def resume(self) -> None:
-        """Deliver the rows up to the next pause, or to the end."""
-        name = f"stretch={next(self._stretches)}"
-        folder = self._waiting / name
-        files = sorted(folder.names(), key=lambda file: int(file.split("-")[1]))
-        for file in files:
-            self._file_time += 1
-            (folder / file).set_modified(self._file_time)
-        if files:
-            folder.move_to(self.inbox / name)
-
-    @property
-    def options(self) -> dict[str, object]:
-        """The file source options under which the inbox is to be read."""
-        return {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": "true"}
-
     def stream(self) -> DataFrame:
-        return stream_files(self.inbox, self._schema, options=self.options)
+        return stream_files(self.inbox, self._schema, options=self.OPTIONS)
+
+    def feed(self, *queries: StreamingQuery) -> None:
+        """Deliver the intervals up to the next pause, each once the queries have taken the last.
+
+        If a query fails, the next call goes on from there.
+        """
+        folder = self._waiting / f"stretch={self._stretch}"
+        for start in sorted(int(name.partition("=")[2]) for name in folder.names()):
+            (folder / f"interval={start}").move_to(self.inbox / f"{self._stretch},{start}")
+            for query in queries:
+                await_all_input(query)
+        self._stretch += 1
+
+
+def await_all_input(query: StreamingQuery) -> None:
+    """The first wait may be ended by a listing that began before the delivery; the second not."""
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -8,19 +8,23 @@ Spark's own checkpoints this needs a file system with atomic renames.
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stitchwork.functions.text import named
+from stitchwork.functions.text import named, sql_text
+from stitchwork.functions.times import utc_date
+from stitchwork.operators.sessions import DATE, START
 from stitchwork.sources.folders import Location, Scratch
 
 REVISION = "_revision"
 DELETED = "_deleted"
 
 _NOTE = "_note_"
+_DAY = "_day"
 
 
 def _consume(rows: DataFrame) -> None:
@@ -29,8 +33,17 @@ def _consume(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _publish(rows: DataFrame, folder: Location, name: str) -> Scratch | None:
-    """Write the rows to ``folder / name`` unless that exists."""
+def _publish(
+    rows: DataFrame,
+    folder: Location,
+    name: str,
+    check: Callable[[DataFrame], None] | None = None,
+    **options,
+) -> Scratch | None:
+    """Write the rows to ``folder / name`` unless that exists.
+
+    :param check: sees the written rows first, and may refuse them by raising an error
+    """
     if not re.fullmatch(r"[\w=%~.-]+", name):
         raise ValueError(f"{name!r} cannot be part of a folder name")
     if (folder / name).exists():
@@ -38,7 +51,9 @@ def _publish(rows: DataFrame, folder: Location, name: str) -> Scratch | None:
         return None
     draft = Scratch(folder, "_draft")
     try:
-        rows.write.parquet(draft.location.path)
+        rows.write.save(draft.location.path, **{"format": "parquet", **options})
+        if check:
+            check(rows.sparkSession.read.schema(rows.schema).parquet(draft.location.path))
     except Exception:
         draft.discard()
         raise
@@ -59,6 +74,8 @@ def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
 class _DeclaredTable:
     """A folder whose schema is stored beside its data, so that it is known even while empty."""
 
+    _FILES = {"format": "parquet"}
+
     def __init__(self, location: Location):
         self.location = location
         self._schemas = location / "_schemas"
@@ -84,11 +101,7 @@ class _DeclaredTable:
 
     def _scan(self, *folders: Location) -> DataFrame:
         reader = self.location.spark.read.schema(self.schema()).option("recursiveFileLookup", True)
-        return reader.parquet(*map(str, folders))
-
-
-class AppendTable(_DeclaredTable):
-    """An append-only Parquet table with one subfolder per commit."""
+        return reader.load(list(map(str, folders)), **self._FILES)
 
     def add_columns(self, columns: Iterable[StructField]) -> None:
         """Declare more columns. Existing files are not rewritten, and read as null there."""
@@ -97,6 +110,13 @@ class AppendTable(_DeclaredTable):
             raise ValueError("the table already has a column of that name")
         self._declare(widened)
 
+
+class AppendTable(_DeclaredTable):
+    """An append-only Parquet table with one subfolder per commit.
+
+    Sessions are further divided by the UTC date of their start, into files of an even size.
+    """
+
     def commits(self) -> list[str]:
         return [name.removeprefix("commit=") for name in self.location.names()]
 
@@ -105,7 +125,18 @@ class AppendTable(_DeclaredTable):
 
     def append(self, rows: DataFrame, commit: str) -> None:
         """Add the rows, unless a commit of this name has been made already."""
-        _publish(_aligned(rows, self.schema()), self.location, f"commit={commit}")
+        rows, layout = _aligned(rows, self.schema()), self._FILES
+        if (START, "timestamp") in rows.dtypes:
+            rows = rows.withColumn(_DAY, utc_date(START)).hint("rebalance", _DAY)
+            layout = layout | {"partitionBy": _DAY}
+        _publish(rows, self.location, f"commit={commit}", **layout)
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The sessions that start on these UTC dates or between them. No other file is read."""
+        schema = self.schema()
+        reader = self.location.spark.read.schema(StructType(list(schema)).add(_DAY, "date"))
+        rows = reader.load(self.location.path, **self._FILES)
+        return rows.where(F.col(_DAY).between(first, last)).select(*map(named, schema.names))
 
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given commits."""
@@ -114,11 +145,22 @@ class AppendTable(_DeclaredTable):
         return self._scan(*[self.location / f"commit={commit}" for commit in commits])
 
 
+class JsonLinesTable(AppendTable):
+    """The same in UTF-8 JSON lines, for tables that people read with other tools."""
+
+    _FILES = {
+        "format": "json",
+        "timeZone": "UTC",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+
+
 class CatalogTable:
     """A table in Spark's catalog, in any format, as the target of a session job.
 
-    If the table has a text column ``commit_id``, each append is labelled there and a repeated
-    commit is skipped. Without it, a micro-batch replayed after a crash is appended again.
+    Its properties hold a ledger with the last commit of each run, so a repeated commit is skipped
+    without reading rows. Only if a commit was begun but not noted as done are the rows searched,
+    by their text column ``commit_id``. A table without that column may then get them twice.
     """
 
     COMMIT_COLUMN = "commit_id"
@@ -127,11 +169,15 @@ class CatalogTable:
         self.spark = spark
         self.name = name
 
-    def create(self, schema: StructType) -> "CatalogTable":
-        """Create the table if it is missing. An existing table keeps its own schema."""
-        if not self.spark.catalog.tableExists(self.name):
-            labelled = schema.toNullable().add(self.COMMIT_COLUMN, "string")
-            self.spark.catalog.createTable(self.name, schema=labelled)
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, {"table": self.name})
+
+    def create(self, schema: StructType, location: Location | None = None) -> Self:
+        """Create the table if it is missing, divided by ``session_date`` if it has that column."""
+        columns = schema.toNullable().add(self.COMMIT_COLUMN, "string").toDDL()
+        divided = f" PARTITIONED BY ({DATE})" if DATE in schema.names else ""
+        placed = f" LOCATION {sql_text(location.path)}" if location else ""
+        self._sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}){divided}{placed}")
         return self
 
     def _current(self) -> DataFrame:
@@ -141,21 +187,39 @@ class CatalogTable:
     def schema(self) -> StructType:
         return self.read().schema
 
+    def _entry(self, commit: str) -> str:
+        """The ledger entry of a commit. A stream can repeat only its last, so one entry serves."""
+        return "stitchwork.commit." + re.sub(r"(?<=^[0-9a-f]{32})-\d+$", "", commit)
+
+    def _note(self, commit: str, status: str) -> None:
+        entry = f"{sql_text(self._entry(commit))} = {sql_text(f'{status} {commit}')}"
+        self._sql(f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ({entry})")
+
     def has(self, commit: str) -> bool:
-        table = self._current()
-        if self.COMMIT_COLUMN not in table.columns:
-            return False
-        return not table.where(F.col(self.COMMIT_COLUMN) == commit).isEmpty()
+        ledger = dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:table)").collect())
+        noted = ledger.get(self._entry(commit))
+        if noted == f"begun {commit}" and self.COMMIT_COLUMN in self._current().columns:
+            return not self.read([commit]).isEmpty()
+        return noted == f"done {commit}"
 
     def append(self, rows: DataFrame, commit: str) -> None:
         if self.has(commit):
             _consume(rows)
             return
         labelled = _aligned(rows, self.schema()).withColumn(self.COMMIT_COLUMN, F.lit(commit))
-        labelled.select(*map(named, self._current().columns)).write.insertInto(self.name)
+        self._note(commit, "begun")
+        # A stream writes through a session of its own, which may remember an older schema.
+        rows.sparkSession.catalog.refreshTable(self.name)
+        balanced = labelled.hint("rebalance", *[name for name in rows.columns if name == DATE])
+        balanced.select(*map(named, self._current().columns)).write.insertInto(self.name)
+        self._note(commit, "done")
 
-    def read(self) -> DataFrame:
-        return self._current().drop(self.COMMIT_COLUMN)
+    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of the given commits."""
+        rows = self._current()
+        if commits is not None:
+            rows = rows.where(F.col(self.COMMIT_COLUMN).isin(*commits))
+        return rows.drop(self.COMMIT_COLUMN)
 
 
 Target = AppendTable | CatalogTable
@@ -183,20 +247,33 @@ class SnapshotTable:
         """The paths of the versions that readers no longer see."""
         return [(self.location / name).path for name in self.location.names()[:-1]]
 
+    def usage(self) -> tuple[int, int]:
+        """The number of data files of the latest version that hold rows, and their bytes."""
+        files = self.read().select("_metadata.file_path", "_metadata.file_size").distinct()
+        count, size = files.agg(F.count("*"), F.sum("file_size")).first()
+        return count, size or 0
+
     def replace(
-        self, rows: DataFrame, version: int | None = None, notes: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        notes: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Publish the rows as the next version, or as the given one unless it exists.
 
         :param notes: columns that tell what this version did to each row. They are stored with
             it, but are not columns of the table.
+        :param check: sees the written rows before any reader, and may refuse them
         """
-        if notes:
-            rows = rows.withColumnsRenamed({name: _NOTE + name for name in notes})
+        stored = {name: _NOTE + name for name in notes}
+        rows, folders = rows.withColumnsRenamed(stored), [stored.get(n, n) for n in partition_by]
         if version is None:
             latest = self.latest()
             version = 0 if latest is None else latest + 1
-        if folder := _publish(rows, self.location, self._folder(version)):
+        name = self._folder(version)
+        if folder := _publish(rows, self.location, name, check, partitionBy=folders):
             self._written[version] = folder, rows.schema
         self.discard_own(self._keep)
 
@@ -293,5 +370,7 @@ class UpsertTable(_DeclaredTable):
         recent = [changes / name for name in changes.names()]
         rows = self._scan(*recent)
         columns = [named(name) for name in rows.columns if name not in (DELETED, REVISION)]
-        rows = narrow(rows.unionByName(self._base.read(version)) if version else rows)
+        if version:
+            rows = rows.unionByName(self._base.read(version), allowMissingColumns=True)
+        rows = narrow(rows)
         return (self._fold(rows) if recent else rows).select(columns)

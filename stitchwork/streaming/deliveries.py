@@ -1,57 +1,63 @@
 """Streams about the deliveries themselves: removing repeats, and watching the senders."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stitchwork.functions.times import micros_between
 from stitchwork.operators import records
-from stitchwork.operators.frames import overall
+from stitchwork.operators.merge import EVENT_COUNT
 from stitchwork.operators.sessions import SessionRule
 from stitchwork.sources.folders import Location
-from stitchwork.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from stitchwork.sources.tables import AppendTable, UpsertTable
+from stitchwork.streaming import clock
+from stitchwork.streaming.progress import ASIDE
 from stitchwork.streaming.queries import Checkpoint, start
+from stitchwork.streaming.stateful import Lateness, WatermarkedStream
 
-_IDENTITY = ["message_id", "event_time"]
 
+class FirstDeliveries(WatermarkedStream):
+    """Appends, of the deliveries that are equal in id and event time, the one that arrived first.
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Of the deliveries that are equal in id and event time, the one that arrived first."""
-    first = F.min_by(F.struct(*messages.columns), F.struct("arrival_time", "seq"))
-    return messages.groupBy(_IDENTITY).agg(first.alias("first")).select("first.*")
+    Spark's streaming ``dropDuplicates`` keeps an arbitrary row of a micro-batch and shuffles every
+    copy. An aggregate combines copies before the shuffle. Its watermark forgets a message once no
+    redelivery can meet the rule's arrival limit.
+    """
 
+    _OUTPUT_MODE = "update"
 
-def start_deduplication(
-    messages: DataFrame,
-    rule: SessionRule,
-    target: AppendTable,
-    location: Location,
-    every_seconds: float | None = None,
-) -> StreamingQuery:
-    """Start appending each message's first delivery, from a stream in arrival order.
+    def __init__(
+        self, messages: DataFrame, rule: SessionRule, target: AppendTable, location: Location
+    ):
+        self._columns = messages.columns
+        super().__init__(
+            messages.where(rule.in_time()),
+            replace(rule, key="message_id"),
+            Lateness(rule.arrival_limit),
+            Checkpoint(location, {"gap_seconds": rule.gap_seconds}),
+            target.create(messages.schema).append,
+        )
 
-    Spark's streaming ``dropDuplicates`` keeps an arbitrary row of a micro-batch and shuffles every
-    copy. Here copies are combined before the shuffle, and only ids are remembered, each for as
-    long as a redelivery could still meet the rule's arrival limit.
-    """
-    checkpoint = Checkpoint(location, {"gap_seconds": rule.gap_seconds})
-    remembered = SnapshotTable(location / "pending")
-    target.create(messages.schema)
-
-    def write(batch: DataFrame, number: int) -> None:
-        commit = checkpoint.commit_name(number)
-        fresh = first_deliveries(batch)
-        if number:
-            fresh = fresh.join(remembered.read(number - 1), _IDENTITY, "left_anti")
-        target.append(fresh, commit)
-        known = target.read([commit]).select(*_IDENTITY, "arrival_time")
-        if number:
-            known = known.unionByName(remembered.read(number - 1))
-        age = micros_between("event_time", overall(known, F.max("arrival_time")))
-        remembered.replace(known.where(age <= rule.arrival_limit), number)
-
-    writer = messages.where(rule.in_time()).writeStream.foreachBatch(write)
-    return start(writer, checkpoint, every_seconds)
+    def _hold(self, events: DataFrame) -> DataFrame:
+        rule = self._rule
+        times = {"_clock": clock.reading(F.unix_micros(rule.time)), "_batch": F.current_timestamp()}
+        watermarked = events.withColumns(times).withWatermark("_clock", clock.ticks(self._wait + 1))
+        messages = watermarked.groupBy(rule.key, "_clock", ASIDE).agg(
+            F.min_by(F.struct(self._columns), F.struct(rule.arrival, rule.order)).alias("first"),
+            F.count("*").alias(EVENT_COUNT),
+            F.expr("min(_batch) = max(_batch) AS is_new"),
+        )
+        return messages.where("is_new")
+
+    def _held(self, state: DataFrame) -> DataFrame:
+        return state.sparkSession.createDataFrame([], self.rows.schema)
+
+    def _finish(self, rows: DataFrame) -> DataFrame:
+        return rows.select("first.*")
+
+    def _may_hold_late_rows(self) -> bool:
+        return True
 
 
 def producer_health(messages: DataFrame, rule: SessionRule) -> DataFrame:

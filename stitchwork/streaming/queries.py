@@ -1,18 +1,21 @@
 """Starting streaming queries, and the checkpoint that lets a job resume."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stitchwork.functions.cipher import hide_keys_in_plans
-from stitchwork.sources.folders import Location
+from stitchwork.functions.secrets import allow_secrets
+from stitchwork.sources.folders import Location, Scratch
+from stitchwork.sources.settings import session_defaults
 from stitchwork.sources.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
 # Applied to the library's own queries, unless the session has made its own choice.
 STREAM_DEFAULTS = {
     # Combines a busy key's events inside each task, before they are shuffled to its state.
@@ -33,7 +36,21 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
-_SETTINGS_LOCK = Lock()
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_MANIFEST = "run.json"
+# The parts of a query's folder that hold values in clear.
+_STATE, _OPEN_ROWS = "state", "open-rows"
+
+
+def _last_in(log_folder: Location) -> int | None:
+    return max((int(name) for name in log_folder.names() if name.isdigit()), default=None)
+
+
+def last_committed(location: Location) -> int | None:
+    """The last micro-batch whose progress the run at this location saved."""
+    if not (location / _MANIFEST).exists():
+        return None
+    return _last_in(location / json.loads((location / _MANIFEST).read_text())["query"] / "commits")
 
 
 class Checkpoint:
@@ -44,67 +61,72 @@ class Checkpoint:
 
     def __init__(self, location: Location, settings: Mapping[str, object] | None = None):
         self.location = location
-        self.query = location / "query"
-        manifest = location / "run.json"
+        manifest, self._own = location / _MANIFEST, None
         wanted = json.loads(json.dumps(settings or {}))
         if not manifest.exists():
-            manifest.write_text(json.dumps({"id": uuid.uuid4().hex, "settings": wanted}))
+            self._own = Scratch(location, "query")
+            fresh = {"id": uuid.uuid4().hex, "query": self._own.location.name, "settings": wanted}
+            manifest.write_text(json.dumps(fresh))
         saved = json.loads(manifest.read_text())
-        if saved["settings"] != wanted:
+        if saved["settings"] != wanted or "query" not in saved:
             raise ValueError(
                 f"{location} was saved under other settings; drain that run and start a new one"
             )
-        self._run_id = saved["id"]
+        self._run_id, self.query = saved["id"], location / saved["query"]
+        self.open_rows = self.query / _OPEN_ROWS
 
     def commit_name(self, step: int | str) -> str:
         """A name for a table commit that is the same whenever this step is replayed."""
         return f"{self._run_id}-{step}"
 
-    def _last_in(self, log: str) -> int | None:
-        return max((int(n) for n in (self.query / log).names() if n.isdigit()), default=None)
-
     def last_batch(self) -> int | None:
         """The last micro-batch whose progress was saved."""
-        return self._last_in("commits")
+        return _last_in(self.query / "commits")
 
     def unfinished_batch(self) -> int | None:
         """The micro-batch that was begun but not finished, and may have written rows."""
-        begun = self._last_in("offsets")
+        begun = _last_in(self.query / "offsets")
         return None if begun == self.last_batch() else begun
 
-    @contextmanager
-    def defaults(self, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    def release_state(self) -> None:
+        """Remove the state of a drained run, if this object began the run."""
+        if not self._own:
+            log.warning("%s holds values in clear, and may now be removed", self.query / _STATE)
+            return
+        for part in _STATE, _OPEN_ROWS:
+            self._own.discard(part)
+
+    def defaults(self) -> AbstractContextManager[None]:
         """Apply the defaults for a moment. A query keeps the settings that it started with."""
-        conf = self.location.spark.conf
         local = LOCAL_DISK_DEFAULTS if self.location.is_local() else {}
         # The first start fixes the number of state partitions, so a cluster gets room to grow.
         cores = self.location.spark.sparkContext.defaultParallelism
         partitions = {"spark.sql.shuffle.partitions": str(cores if local else max(cores, 200))}
-        wanted = {**STREAM_DEFAULTS, **local, **partitions, **(more or {})}
-        with _SETTINGS_LOCK:
-            unset = [name for name in wanted if conf.get(name, None) is None]
-            for name in unset:
-                conf.set(name, wanted[name])
-            try:
-                yield
-            finally:
-                for name in unset:
-                    conf.unset(name)
+        return session_defaults(self.location.spark, {**STREAM_DEFAULTS, **local, **partitions})
+
+
+@contextmanager
+def adaptive(batch: DataFrame) -> Iterator[None]:
+    """Plan batch jobs over a micro-batch adaptively, which Spark turns off for stateful streams."""
+    conf = batch.sparkSession.conf
+    before = conf.get(_ADAPTIVE)
+    conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        conf.set(_ADAPTIVE, before)
 
 
 def start(
-    writer: DataStreamWriter,
-    checkpoint: Checkpoint,
-    every_seconds: float | None = None,
-    settings: Mapping[str, str] | None = None,
+    writer: DataStreamWriter, checkpoint: Checkpoint, every_seconds: float | None = None
 ) -> StreamingQuery:
     """Start a query that polls its source at an interval or, with none, ends once caught up."""
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
-    hide_keys_in_plans(checkpoint.location.spark)
-    with checkpoint.defaults(settings):
+    allow_secrets(checkpoint.location.spark)
+    with checkpoint.defaults():
         return writer.option("checkpointLocation", checkpoint.query.path).start()
 
 

@@ -1,32 +1,92 @@
 """The session job as a stream into a target table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from stitchwork.operators import records
 from stitchwork.operators.merge import ColumnMerge, FieldMerge
-from stitchwork.operators.session_job import SessionJob
-from stitchwork.operators.sessions import SessionRule
-from stitchwork.sources.folders import Location
-from stitchwork.sources.inputs import REQUIRED_COLUMNS, require_columns
+from stitchwork.operators.session_job import AUDIT_SCHEMA, SessionJob
+from stitchwork.operators.sessions import END, SessionRule, summarise_sessions
+from stitchwork.sources.folders import Location, Scratch, scratch
+from stitchwork.sources.inputs import REQUIRED_COLUMNS, require_columns, stream_files
 from stitchwork.sources.tables import AppendTable, Target
-from stitchwork.streaming.carried import OpenFieldSessions
+from stitchwork.streaming import progress
+from stitchwork.streaming.open_fields import OpenFieldSessions
+from stitchwork.streaming.progress import TOO_LATE, Position, Reached
 from stitchwork.streaming.queries import Checkpoint, start_routing
-from stitchwork.streaming.stateful import (
-    Emit,
-    Heartbeats,
-    IdlePolicy,
-    StatefulStream,
-    track_position,
-)
+from stitchwork.streaming.stateful import Emit, IdlePolicy, Lateness, WatermarkedStream
 from stitchwork.streaming.windowed import WindowedSessions
 
-TOO_LATE = "too_late"
+
+@dataclass(frozen=True)
+class History:
+    """Archived messages. Those that arrived before ``until`` are loaded in one batch, however late.
+
+    :param constants: labels for the rows of that batch, in place of the job's own
+    """
+
+    messages: DataFrame
+    until: datetime
+    constants: Mapping[str, object] = field(default_factory=dict)
+
+
+def _load_history(
+    job: SessionJob, history: History, merge: FieldMerge, target: Target, checkpoint: Checkpoint
+) -> DataFrame:
+    """Append the sessions that no acceptable message can join any more, and save the others and
+    the position. Returns those others as a stream. Only the first call does the work."""
+    rule, schema = job.rule, target.schema()
+    until, commit = TimestampType().toInternal(history.until), checkpoint.commit_name("history")
+    archived = history.messages.where(F.col(rule.arrival) < history.until)
+    usable = job.usable_records(archived, job.fields_for(schema), schema)
+    sessions = summarise_sessions(merge.prepare(usable), rule, merge.with_count)
+    if progress.inherited(checkpoint.location).position is None:
+        with scratch(sessions.sparkSession, "history") as work:
+            stored = work.store(sessions)
+            finished = F.unix_micros(END) <= until - rule.arrival_limit
+            finish = replace(job, constants={**job.constants, **history.constants}).finisher(schema)
+            target.append(finish(merge.finish(stored.where(finished))), commit)
+            if not checkpoint.open_rows.exists():
+                draft = Scratch(checkpoint.location, "_draft")
+                stored.where(~finished).write.parquet(draft.location.path)
+                checkpoint.query.make()
+                draft.publish(checkpoint.open_rows)
+            newest = stored.agg(F.max(F.unix_micros(END)) - rule.gap).first()[0]
+        progress.save_reached(checkpoint.location, Reached(Position(until - 1, 2**63 - 1), newest))
+    checkpoint.open_rows.make()
+    return stream_files(checkpoint.open_rows, sessions.schema)
+
+
+def _appender(
+    job: SessionJob, target: Target, follow_schema: bool, audit: AppendTable | None
+) -> Emit:
+    """Appends merged sessions. An unsuitable target is refused here, before anything is read."""
+    first_schema, conformer = target.schema(), lru_cache(maxsize=1)(job.target_rows)
+    conformer(first_schema)
+
+    def append(sessions: DataFrame, commit: str) -> None:
+        conform = conformer(target.schema() if follow_schema else first_schema)
+        encrypted = job.encrypt(sessions)
+        if not audit:
+            target.append(conform(encrypted), commit)
+            return
+        encrypted.persist()
+        try:
+            audit.append(job.audit_rows(encrypted), commit)
+            target.append(conform(encrypted), commit)
+        finally:
+            encrypted.unpersist()
+
+    if audit:
+        audit.create(AUDIT_SCHEMA)
+    return append
 
 
 def message_sessions(
@@ -36,33 +96,33 @@ def message_sessions(
     checkpoint: Location,
     follow_schema: bool = False,
     idle: IdlePolicy | None = None,
-) -> StatefulStream:
+    *,
+    late: AppendTable | None = None,
+    with_payloads: bool = False,
+    whole_sessions: bool = False,
+    audit: AppendTable | None = None,
+    history: History | None = None,
+) -> WatermarkedStream:
     """A stream, not yet started, that appends each session of the messages to the target once.
 
-    If the messages have an ``arrival_time``, they must come in that order, and lateness is judged
-    by it. Otherwise a watermark that trails the newest event by the allowed lateness decides. A
-    message whose window reaches past it is always used. An older one is dropped, unless it is
-    first combined with such a message of its own micro-batch.
+    If the messages have an ``arrival_time``, they should come in that order, and those beyond the
+    arrival limit are left to :func:`start_side_tables`. On any source, a message that lies more
+    than that limit before one of an earlier micro-batch is listed in the ``late`` table.
 
     :param follow_schema: read the target's schema before every append. Open sessions then keep
         all their fields, so that a new column is filled even from messages that preceded it.
     :param idle: close sessions while the source is silent
+    :param whole_sessions: without arrival times, sessions are written one gap sooner, and a late
+        message may then give a second, overlapping row. This waits until none can.
+    :param audit: where to keep every session as it is after encryption, whatever its key
+    :param history: load this first, and continue its unfinished sessions
     """
     require_columns(messages, REQUIRED_COLUMNS)
-    rule, schema = job.rule, target.schema()
-    finisher = lru_cache(maxsize=1)(job.finisher)
-    # This refuses an unsuitable target before anything is read.
-    finisher(schema)
-
-    def emit(sessions: DataFrame, commit: str) -> None:
-        finish = finisher(target.schema() if follow_schema else schema)
-        target.append(finish(sessions), commit)
-
-    wait = rule.lateness
-    if rule.arrival in messages.columns:
-        messages, wait = track_position(messages).where(rule.in_time()), rule.arrival_limit
-    names = None if follow_schema else job.fields_for(schema)
-    usable = job.usable_records(messages, names, schema)
+    rule, schema, append = job.rule, target.schema(), _appender(job, target, follow_schema, audit)
+    open_fields = bool(follow_schema or audit or job.has_open_fields)
+    if history and open_fields:
+        raise ValueError("only sessions of a fixed set of fields can be handed over from a history")
+    names = None if follow_schema or audit else job.fields_for(schema)
     state_layout = {
         "key_field": job.key_field,
         "gap_seconds": job.gap_seconds,
@@ -70,33 +130,38 @@ def message_sessions(
         "protected": [sorted(job.protection.names), job.protection.arrays],
         "attributes": job.attributes is not None,
         "heartbeats": idle is not None,
+        "history": history is not None,
     }
-    progress = Checkpoint(checkpoint, state_layout)
-    heartbeats = Heartbeats(idle, progress) if idle else None
-    if follow_schema or job.has_open_fields:
-        return OpenFieldSessions(usable, rule, job.open_merge(), wait, progress, emit, heartbeats)
-    merge = FieldMerge(names, rule)
-    return WindowedSessions(
-        merge.prepare(usable),
-        rule,
-        merge.with_count,
-        wait,
-        progress,
-        lambda sessions, commit: emit(merge.finish(sessions), commit),
-        heartbeats,
-    )
+    run = Checkpoint(checkpoint, state_layout)
+    merge = None if open_fields else FieldMerge(names, rule)
+    begun = _load_history(job, history, merge, target, run) if history else None
+
+    messages = progress.track_position(progress.unread(messages, checkpoint))
+    if rule.arrival in messages.columns:
+        messages, whole_sessions = messages.where(~rule.in_time().eqNullSafe(False)), True
+    wait = rule.arrival_limit if whole_sessions else rule.lateness
+    lateness = Lateness(wait, late, with_payloads, idle)
+    usable = job.usable_records(messages, names, schema, any_key=audit is not None)
+    if open_fields:
+        return OpenFieldSessions(usable, rule, job.record_columns, lateness, run, append)
+
+    def emit(sessions: DataFrame, commit: str) -> None:
+        append(merge.finish(sessions), commit)
+
+    prepared = merge.prepare(usable)
+    return WindowedSessions(prepared, rule, merge.with_count, lateness, run, emit, begun)
 
 
 def event_sessions(
     events: DataFrame, rule: SessionRule, columns: Sequence[str], checkpoint: Location, emit: Emit
-) -> StatefulStream:
+) -> WatermarkedStream:
     """A stream, not yet started, that merges the known columns of events in arrival order."""
     merge = ColumnMerge(events.schema, columns, rule.time, rule.order)
     return WindowedSessions(
         events.where(rule.has_key() & rule.in_time()),
         rule,
         merge.with_count,
-        rule.arrival_limit,
+        Lateness(rule.arrival_limit),
         Checkpoint(checkpoint, {"key": rule.key, "gap": rule.gap_seconds, "columns": columns}),
         lambda sessions, commit: emit(merge.finish(sessions), commit),
     )

@@ -3,58 +3,42 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from threading import Event
-from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stitchwork.functions.times import SECOND
+from stitchwork.operators import records
+from stitchwork.operators.frames import repeat_rows
+from stitchwork.operators.merge import EVENT_COUNT
+from stitchwork.operators.sessions import SessionRule
 from stitchwork.sources.folders import Location
-from stitchwork.streaming import queries
+from stitchwork.sources.replay import Replay, await_all_input
+from stitchwork.sources.tables import AppendTable
+from stitchwork.streaming import progress, queries
+from stitchwork.streaming.progress import ASIDE, Gate, Position, Reached
 from stitchwork.streaming.queries import Checkpoint
 
 log = logging.getLogger(__name__)
 
-# Writes finished rows under a commit name. A repeated name must add nothing.
+# Writes finished rows under a commit name. It must consume them all, and under a repeated name
+# must add nothing.
 Emit = Callable[[DataFrame, str], None]
 
 _DRAIN_REQUESTED, _DRAIN_BEGUN, _DRAINED = "drain-requested", "drain-begun", "drained"
-_POSITIONS = "positions"
 _POLL_SECONDS = 0.2
-_CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-
-class Position(NamedTuple):
-    """A place in a stream that is ordered by arrival time and delivery number."""
-
-    arrival_micros: int
-    seq: int
-
-
-def _row_position() -> Column:
-    return F.array(F.unix_micros("arrival_time"), "seq")
-
-
-def track_position(source: DataFrame) -> DataFrame:
-    """Let the stream that reads this source record how far it has got."""
-    last = F.max(_row_position())
-    return source.observe(_POSITIONS, last[0].alias("arrival"), last[1].alias("seq"))
-
-
-def _position_marker(checkpoint: Location, position: Position) -> Location:
-    return checkpoint / _POSITIONS / f"{position.arrival_micros},{position.seq}"
 
 
 def read_position(checkpoint: Location) -> Position | None:
     """How far the run on this checkpoint has got, or None if nothing has been read."""
-    names = (checkpoint / _POSITIONS).names()
-    return max((Position(*map(int, name.split(","))) for name in names), default=None)
+    return progress.last_reached(checkpoint).position
 
 
 def after_drained_run(source: DataFrame, drained: Location, successor: Location) -> DataFrame:
@@ -64,14 +48,10 @@ def after_drained_run(source: DataFrame, drained: Location, successor: Location)
     """
     if not (drained / _DRAINED).exists():
         raise ValueError(f"the run at {drained} has not been drained")
-    if "arrival_time" not in source.columns:
+    if not progress.delivery_time(source):
         raise ValueError("without arrival times, choose the start through the source's own options")
-    if (position := read_position(drained)) is None:
-        return source
-    _position_marker(successor, position).make()
-    # The first condition is implied by the second, but it lets the scan skip whole files.
-    not_earlier = F.col("arrival_time") >= F.timestamp_micros(F.lit(position.arrival_micros))
-    return source.where(not_earlier & (_row_position() > F.lit(list(position))))
+    progress.save_reached(successor, Reached(read_position(drained)))
+    return progress.unread(source, successor)
 
 
 def request_drain(checkpoint: Location) -> None:
@@ -83,32 +63,30 @@ def request_drain(checkpoint: Location) -> None:
 
 @dataclass(frozen=True)
 class IdlePolicy:
-    """After ``seconds`` without input, event time is moved on to the time that ``clock`` tells.
+    """Each ``seconds`` without input move event time on from the newest event, by the same span or
+    by ``advance_seconds``. So a source that runs behind the wall clock loses nothing by a pause.
 
-    That is safe when event times come from the broker's clock: whatever is published later has a
-    later event time. Messages that are held up on their way to the source for longer than the
-    arrival limit then count as too late.
+    A message that was held up for longer than the arrival limit is listed as too late.
     """
 
     seconds: float
-    clock: Callable[[], datetime] = lambda: datetime.now(UTC)
-
+    advance_seconds: float | None = None
 
-class Heartbeats:
-    """Events without a key, which move event time on while the real source is silent."""
 
-    def __init__(self, policy: IdlePolicy, checkpoint: Checkpoint):
-        self.policy = policy
-        self._folder = checkpoint.location / "heartbeats"
+@dataclass(frozen=True)
+class Lateness:
+    """What a stream does about time.
 
-    def add_to(self, events: DataFrame, time_column: str) -> DataFrame:
-        self._folder.make()
-        lines = events.sparkSession.readStream.text(self._folder.path)
-        beats = lines.select(F.col("value").cast("timestamp").alias(time_column))
-        return events.unionByName(beats, allowMissingColumns=True)
+    :param wait: for how many microseconds after its end a session is held
+    :param table: where rows that are set aside are listed; by default ``late`` in the checkpoint
+    :param with_payloads: list their payloads too, which hold personal data in clear
+    :param idle: close sessions while the source is silent
+    """
 
-    def send(self) -> None:
-        (self._folder / f"{time.time_ns()}.txt").write_text(self.policy.clock().isoformat())
+    wait: int
+    table: AppendTable | None = None
+    with_payloads: bool = False
+    idle: IdlePolicy | None = None
 
 
 class StatefulStream(ABC):
@@ -119,21 +97,14 @@ class StatefulStream(ABC):
     :param rows: the streaming frame whose micro-batches are processed
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        checkpoint: Checkpoint,
-        emit: Emit,
-        heartbeats: Heartbeats | None = None,
-    ):
+    _OUTPUT_MODE = "append"
+
+    def __init__(self, rows: DataFrame, checkpoint: Checkpoint, emit: Emit):
         self.rows = rows
         self.checkpoint = checkpoint
         self.emit = emit
-        self._heartbeats = heartbeats
-        self._position: Position | None = None
-        self._noted_batch, self._noted_at = -1, None
+        self._reached = Reached()
         self._stopping, self._parked = Event(), Event()
-        self._processed: int | None = None
         self._stopped_between_batches = False
 
     @abstractmethod
@@ -144,97 +115,72 @@ class StatefulStream(ABC):
     def _open_after(self, number: int) -> DataFrame:
         """The rows that were still open when this micro-batch ended."""
 
-    def _marker(self, name: str) -> Location:
-        return self.checkpoint.location / name
+    def _drain_after(self, number: int, commit: str) -> None:
+        self.emit(self._open_after(number), commit)
 
-    def _advance_position(self, position: Position) -> None:
-        location = self.checkpoint.location
-        if self._position is None:
-            _position_marker(location, position).make()
-        elif position > self._position:
-            _position_marker(location, self._position).move_to(_position_marker(location, position))
-        else:
-            return
-        self._position = position
+    def _go_on_from(self, reached: Reached) -> None:
+        self._reached = reached
 
-    def _note_progress(self, query: StreamingQuery) -> None:
-        """Record how far the query has read, and report rows that came behind the watermark."""
-        latest = query.lastProgress
-        if not latest or latest.timestamp == self._noted_at:
-            return
-        self._noted_at = latest.timestamp
-        for progress in query.recentProgress:
-            if progress.batchId <= self._noted_batch or not progress.numInputRows:
-                continue
-            self._noted_batch = progress.batchId
-            row = progress.observedMetrics.get(_POSITIONS)
-            if row and row.seq is not None:
-                self._advance_position(Position(*row))
-            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                log.warning("micro-batch %d dropped events behind the watermark", progress.batchId)
-
-    def _has_ended(self, query: StreamingQuery) -> bool:
-        """Wait a moment for the query to end, and take note of its progress."""
-        ended = query.awaitTermination(_POLL_SECONDS)
-        self._note_progress(query)
-        return ended
+    def _after_silence(self, seconds: float) -> bool:
+        """Called while no input comes. Tells whether the stream has moved event time on."""
+        return False
+
+    def _marker(self, name: str) -> Location:
+        return self.checkpoint.location / name
 
     @contextmanager
-    def running(
-        self, every_seconds: float | None = None, settings: Mapping[str, str] | None = None
-    ) -> Iterator[StreamingQuery]:
-        """Start the query, and on leaving stop it and record how far it has read.
+    def running(self, every_seconds: float | None = None) -> Iterator[StreamingQuery]:
+        """Start the query, and stop it on leaving.
 
         :param every_seconds: how often to poll the source; by default the query ends once it has
             caught up
         """
+        location = self.checkpoint.location
         if self._marker(_DRAIN_BEGUN).exists():
-            raise ValueError(f"the run at {self.checkpoint.location} was drained; start a new one")
-        replayed = self.checkpoint.unfinished_batch()
+            raise ValueError(f"the run at {location} was drained; start a new one")
+        replayed, started = self.checkpoint.unfinished_batch(), Future()
 
         def process(batch: DataFrame, number: int) -> None:
             if self._stopping.is_set() and number != replayed:
                 self._parked.set()
                 raise RuntimeError("stopping between two micro-batches, as requested")
-            self._processed = number
-            self._process(batch, number)
+            with queries.adaptive(batch):
+                self._process(batch, number)
+            reached = progress.advanced(self._reached, started.result())
+            progress.save_reached(location, reached, number)
+            self._go_on_from(reached)
 
         self._stopping.clear()
         self._parked.clear()
-        self._processed, self._stopped_between_batches = None, False
-        writer = self.rows.writeStream.foreachBatch(process)
-        query = queries.start(writer, self.checkpoint, every_seconds, settings)
+        self._stopped_between_batches = False
+        self._go_on_from(progress.last_reached(location))
+        writer = self.rows.writeStream.outputMode(self._OUTPUT_MODE).foreachBatch(process)
+        started.set_result(query := queries.start(writer, self.checkpoint, every_seconds))
         try:
             yield query
         finally:
             query.stop()
-            self._note_progress(query)
 
-    def catch_up(self, settings: Mapping[str, str] | None = None) -> None:
-        """Process all input that is there now, emit what that closes, and stop cleanly."""
-        with self.running(settings=settings) as query:
-            while not self._has_ended(query):
-                pass
-
-    def run_to_end(self) -> None:
-        """Process all input that is there now, then drain. On a drained run it changes nothing."""
+    def catch_up(self, replay: Replay | None = None) -> None:
+        """Process all input that is there now, or a replay up to its next pause, and stop."""
+        with self.running(0 if replay else None) as query:
+            if replay:
+                query.processAllAvailable()
+                replay.feed(query)
+            else:
+                query.awaitTermination()
+
+    def run_to_end(self, replay: Replay | None = None) -> None:
+        """Catch up, then drain. On a drained run it changes nothing."""
         if not self._marker(_DRAIN_BEGUN).exists():
-            # The drain makes a last micro-batch, run only to emit closed sessions, needless.
-            self.catch_up({_CLOSING_BATCHES: "false"})
+            self.catch_up(replay)
         self.drain()
 
-    def _is_between_batches(self, query: StreamingQuery) -> bool:
-        """Whether the query has saved and reported its progress for all that it has emitted."""
-        if self.checkpoint.unfinished_batch() is not None:
-            return False
-        reported = query.lastProgress
-        return self._processed is None or bool(reported and reported.batchId >= self._processed)
-
     def _stop_between_batches(self, query: StreamingQuery) -> None:
         """Let the current micro-batch finish, and turn the next one away before it emits."""
         self._stopping.set()
         try:
-            while not self._is_between_batches(query):
+            while self.checkpoint.unfinished_batch() is not None:
                 if query.awaitTermination(_POLL_SECONDS):
                     return
         except StreamingQueryException:
@@ -242,42 +188,137 @@ class StatefulStream(ABC):
                 raise
         self._stopped_between_batches = True
 
-    def follow(self, every_seconds: float, until_idle: bool = False) -> None:
+    def follow(
+        self, every_seconds: float, until_idle: bool = False, replay: Replay | None = None
+    ) -> None:
         """Keep processing new input until a drain is requested, and then drain.
 
-        :param until_idle: also stop, without draining, once a heartbeat has been processed
+        :param until_idle: also stop, without draining, once silence has moved event time on
+        :param replay: deliver this first
         """
-        request, heartbeats = self._marker(_DRAIN_REQUESTED), self._heartbeats
+        request = self._marker(_DRAIN_REQUESTED)
         with self.running(every_seconds) as query:
+            if replay:
+                replay.feed(query)
             batch, active_at = None, time.monotonic()
-            while not request.exists() and not self._has_ended(query):
-                progress, now = query.lastProgress, time.monotonic()
-                if not progress or progress.batchId != batch or query.status["isDataAvailable"]:
-                    batch, active_at = progress and progress.batchId, now
-                elif heartbeats and now - active_at >= heartbeats.policy.seconds:
-                    heartbeats.send()
+            while not request.exists() and not query.awaitTermination(_POLL_SECONDS):
+                report, now = query.lastProgress, time.monotonic()
+                if not report or report.batchId != batch or query.status["isDataAvailable"]:
+                    batch, active_at = report and report.batchId, now
+                elif self._after_silence(now - active_at):
                     active_at = now
                     if until_idle:
-                        query.processAllAvailable()
+                        await_all_input(query)
                         break
             self._stop_between_batches(query)
         if request.exists():
             self.drain()
 
     def open_rows(self) -> DataFrame | None:
-        """What the stopped stream holds open, or None if it has not processed anything yet."""
+        """What the stopped stream holds open, or None if it is drained or has not begun."""
         last = self.checkpoint.last_batch()
-        return None if last is None else self._open_after(last)
+        return None if last is None or self._marker(_DRAINED).exists() else self._open_after(last)
 
     def drain(self) -> None:
-        """Emit all open rows of the stopped stream, reading no more input. Safe to repeat."""
+        """Emit all open rows of the stopped stream, and release its state. Safe to repeat."""
         if self._marker(_DRAINED).exists():
             return
         is_settled = self._stopped_between_batches or self._marker(_DRAIN_BEGUN).exists()
         if not is_settled and self.checkpoint.unfinished_batch() is not None:
             raise ValueError("the run was cut off inside a micro-batch; resume it before draining")
         self._marker(_DRAIN_BEGUN).make()
-        if (rows := self.open_rows()) is not None:
-            self.emit(rows, self.checkpoint.commit_name("drain"))
+        if (last := self.checkpoint.last_batch()) is not None:
+            self._reached = progress.last_reached(self.checkpoint.location)
+            self._drain_after(last, self.checkpoint.commit_name("drain"))
         self._marker(_DRAINED).make()
+        self.checkpoint.release_state()
         log.info("drained the run at %s", self.checkpoint.location)
+
+
+class WatermarkedStream(StatefulStream):
+    """A stream on Spark's state store, which lists every event that comes too late to be used.
+
+    Such a row passes through the state as a group of its own, with its copies as the event count.
+
+    :param events: the keyed events that count
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        rule: SessionRule,
+        lateness: Lateness,
+        checkpoint: Checkpoint,
+        emit: Emit,
+    ):
+        self._rule, self._wait, self._idle = rule, lateness.wait, lateness.idle
+        self.late = lateness.table or AppendTable(checkpoint.location / "late")
+        self._heartbeats = checkpoint.location / "heartbeats"
+        if self._idle:
+            self._heartbeats.make()
+            lines = events.sparkSession.readStream.text(self._heartbeats.path)
+            beats = lines.select(F.timestamp_micros(F.col("value").cast("long")).alias(rule.time))
+            events = events.unionByName(beats, allowMissingColumns=True)
+        listed = records.rejects(events.withColumn("reason", F.lit("")), lateness.with_payloads)
+        self._gate = Gate(rule, checkpoint.location, listed.schema)
+        self.late.create(listed.schema)
+        super().__init__(self._hold(self._gate.judge(events, self._wait)), checkpoint, emit)
+
+    @abstractmethod
+    def _hold(self, events: DataFrame) -> DataFrame:
+        """The stateful step. Its rows have ``ASIDE`` and ``EVENT_COUNT``."""
+
+    @abstractmethod
+    def _held(self, state: DataFrame) -> DataFrame:
+        """The contents of the state store as rows of the stateful step."""
+
+    @abstractmethod
+    def _finish(self, rows: DataFrame) -> DataFrame:
+        """Rows of the stateful step as they are emitted."""
+
+    def _go_on_from(self, reached: Reached) -> None:
+        super()._go_on_from(reached)
+        self._gate.show(reached.newest)
+
+    def _after_silence(self, seconds: float) -> bool:
+        if not self._idle or seconds < self._idle.seconds:
+            return False
+        if (newest := self._reached.newest) is not None:
+            later = newest + round((self._idle.advance_seconds or seconds) * SECOND)
+            (self._heartbeats / f"{time.time_ns()}.txt").write_text(str(later))
+        return True
+
+    def _state_after(self, number: int) -> DataFrame:
+        with self.checkpoint.defaults():
+            reader = self.rows.sparkSession.read.format("statestore").option("batchId", number)
+            return self._held(reader.load(self.checkpoint.query.path))
+
+    def _used(self, rows: DataFrame) -> DataFrame:
+        return self._finish(rows.where(F.isnull(ASIDE)).drop(ASIDE))
+
+    def _open_after(self, number: int) -> DataFrame:
+        return self._used(self._state_after(number))
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        self._deliver(batch, self.checkpoint.commit_name(number))
+
+    def _drain_after(self, number: int, commit: str) -> None:
+        self._deliver(self._state_after(number), commit)
+
+    def _may_hold_late_rows(self) -> bool:
+        return self._reached.unlisted > 0
+
+    def _deliver(self, rows: DataFrame, commit: str) -> None:
+        if not self._may_hold_late_rows():
+            self.emit(self._used(rows), commit)
+            return
+        rows.persist()
+        try:
+            aside = rows.where(F.isnotnull(ASIDE)).select(ASIDE, EVENT_COUNT)
+            if count := aside.agg(F.sum(EVENT_COUNT)).first()[0]:
+                log.warning("listing %d late rows in %s", count, self.late.location)
+                self.late.append(self._gate.entries(repeat_rows(aside, EVENT_COUNT)), commit)
+                self._reached = self._reached._replace(unlisted=self._reached.unlisted - count)
+            self.emit(self._used(rows), commit)
+        finally:
+            rows.unpersist()

@@ -1,24 +1,24 @@
-"""Sessions with a fixed set of summaries, held in Spark's state store."""
+"""Sessions with a fixed set of summaries, held by Spark's own session windows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stitchwork.functions.times import shifted
 from stitchwork.operators.sessions import END, START, SessionRule
-from stitchwork.operators.summaries import Summaries, from_rows, greatest, least
+from stitchwork.operators.summaries import Summaries, from_parts, greatest, least
+from stitchwork.streaming import clock
+from stitchwork.streaming.progress import ASIDE
 from stitchwork.streaming.queries import Checkpoint
-from stitchwork.streaming.stateful import Emit, Heartbeats, StatefulStream
+from stitchwork.streaming.stateful import Emit, Lateness, WatermarkedStream
 
 
-class WindowedSessions(StatefulStream):
-    """Emits each session once the newest event time is more than ``wait`` past its end.
+class WindowedSessions(WatermarkedStream):
+    """Emits each session once the newest event time is more than the wait past its end.
 
     With input in arrival order and the rule's arrival limit as the wait, no event within that
     limit can come after its session has closed, so rows do not depend on how the stream is cut.
 
-    :param events: the keyed events that count
-    :param wait: the watermark delay, in microseconds
+    :param begun: a stream of unfinished sessions with the same summaries, to be continued
     """
 
     def __init__(
@@ -26,40 +26,35 @@ class WindowedSessions(StatefulStream):
         events: DataFrame,
         rule: SessionRule,
         summaries: Summaries,
-        wait: int,
+        lateness: Lateness,
         checkpoint: Checkpoint,
         emit: Emit,
-        heartbeats: Heartbeats | None = None,
+        begun: DataFrame | None = None,
     ):
-        instant = F.col(rule.time)
-        self._rule = rule
-        self._summaries = {START: least(instant), END: greatest(instant), **summaries}
-        if heartbeats:
-            events = heartbeats.add_to(events, rule.time)
-        # Spark keeps watermarks in whole milliseconds. On this clock, which covers the years 1970
-        # to 2262, each of those is a real microsecond, so sessions close at the exact event.
-        clocked = events.withColumn("_clock", F.timestamp_millis(F.unix_micros(instant)))
+        bounds = {START: least(F.col(rule.time)), END: greatest(rule.window_end())}
+        self._summaries, self._begun = {**bounds, **summaries}, begun
+        super().__init__(events, rule, lateness, checkpoint, emit)
+
+    def _hold(self, events: DataFrame) -> DataFrame:
+        values = [summary.value.alias(name) for name, summary in self._summaries.items()]
+        parts = events.select(self._rule.key, ASIDE, *values)
+        if self._begun is not None:
+            parts = parts.unionByName(self._begun, allowMissingColumns=True)
+        start = F.unix_micros(START)
+        end = F.when(F.isnull(ASIDE), F.unix_micros(END)).otherwise(start + 2)
         # Spark joins windows that touch and closes a window when the watermark reaches it. Both
-        # must be strict here, which takes one tick off the gap and adds two to the wait.
-        watermarked = clocked.withWatermark("_clock", f"{wait + 2} milliseconds")
-        window = F.session_window("_clock", f"{rule.gap - 1} milliseconds")
-        windows = watermarked.groupBy(rule.key, window).agg(*from_rows(self._summaries))
-        super().__init__(windows, checkpoint, emit, heartbeats)
+        # must be strict here, so windows fall just short of their end, and the wait is a tick more.
+        clocked = parts.withColumn("_clock", clock.reading(start))
+        watermarked = clocked.withWatermark("_clock", clock.ticks(self._wait + 1))
+        window = F.session_window("_clock", clock.just_under(start, end))
+        return watermarked.groupBy(self._rule.key, ASIDE, window).agg(*from_parts(self._summaries))
 
-    def _sessions(self, windows: DataFrame) -> DataFrame:
-        key, end = self._rule.key, shifted(END, self._rule.gap).alias(END)
-        columns = [end if name == END else name for name in self._summaries]
-        return windows.where(F.isnotnull(key)).select(key, *columns)
-
-    def _process(self, batch: DataFrame, number: int) -> None:
-        self.emit(self._sessions(batch), self.checkpoint.commit_name(number))
-
-    def _open_after(self, number: int) -> DataFrame:
-        with self.checkpoint.defaults():
-            reader = self.rows.sparkSession.read.format("statestore").option("batchId", number)
-            state = reader.load(self.checkpoint.query.path)
+    def _held(self, state: DataFrame) -> DataFrame:
         # The state holds the grouping columns and then one unnamed buffer per summary.
         saved = state.schema["value"].dataType
         names = [*saved.names[: -len(self._summaries)], *self._summaries]
         layout = StructType([StructField(name, f.dataType) for name, f in zip(names, saved)])
-        return self._sessions(state.select(F.inline(F.array(F.col("value").cast(layout)))))
+        return state.select(F.inline(F.array(F.col("value").cast(layout))))
+
+    def _finish(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull(self._rule.key)).select(self._rule.key, *self._summaries)
