@@ -7,6 +7,7 @@ import pytest
 from stitchwork.cli import ready_made_jobs, session_builder
 from stitchwork.sources.folders import Location
 from tests import odd_tables
+from tests.helpers import assert_columns
 from tests.model.tables import Tables
 
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The smallest set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -74,8 +77,10 @@ def job_results(request, spark):
 
 @pytest.fixture
 def job_result(job_results, name, source):
-    """The rows of the job ``name`` on the tables of the fixture ``source``."""
-    return job_results[name, source].result()
+    """The rows of the job ``name`` on the tables of the fixture ``source``, in checked columns."""
+    result = job_results[name, source].result()
+    assert_columns(result, name)
+    return result
 
 
 @pytest.fixture

@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.model import event_jobs, message_jobs, table_jobs
@@ -67,6 +68,14 @@ def assert_rows(actual, expected):
     )
 
 
+def assert_columns(result, job_name):
+    """An Arrow table has the names and types that ``job_columns.txt`` gives for the job."""
+    lines = Path(__file__).with_name("job_columns.txt").read_text().splitlines()
+    wanted = StructType.fromDDL(dict(line.split(": ", 1) for line in lines)[job_name])
+    found = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    assert found.simpleString() == wanted.simpleString()
+
+
 def model_of(job_name):
     """The model function that gives a job's exact rows, or None."""
     modules = message_jobs, event_jobs, table_jobs

@@ -73,6 +73,28 @@ def encrypt_blocks(data, key, iv):
 
 
 @cache
+def seal_gcm(data, key, nonce):
+    """Ciphertext and tag in Galois/counter mode (NIST SP 800-38D), without associated data."""
+
+    def block(content):
+        return encrypt_blocks(content, key, bytes(16))[:16]
+
+    def times(x, y):
+        product = 0
+        for bit in reversed(range(128)):
+            product ^= y * (x >> bit & 1)
+            y = y >> 1 ^ (0xE1 << 120) * (y & 1)
+        return product
+
+    stream = b"".join(block(nonce + n.to_bytes(4)) for n in range(1, len(data) // 16 + 3))
+    sealed = bytes(a ^ b for a, b in zip(data, stream[16:]))
+    hashed, tag = sealed + bytes(-len(sealed) % 16) + (8 * len(sealed)).to_bytes(16), 0
+    subkey = int.from_bytes(block(bytes(16)))
+    for start in range(0, len(hashed), 16):
+        tag = times(tag ^ int.from_bytes(hashed[start : start + 16]), subkey)
+    return sealed + (tag ^ int.from_bytes(stream[:16])).to_bytes(16)
+
+
 def decrypt_blocks(data, key, iv):
     chain = iv + data
     return b"".join(

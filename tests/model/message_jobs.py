@@ -1,10 +1,13 @@
 """Expected rows of the jobs that read raw messages. Each function is named after its job."""
 
+import base64
 import hashlib
+import hmac
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
+from tests.model import aes
 from tests.model import values as v
 from tests.model.tables import delay, group, in_time, pick, seconds, sessions
 
@@ -124,6 +127,87 @@ def conform_with_refresh(tables):
         yield *s.bounds, *_convert(record, email=v.to_text, premium=v.to_decimal), *added
 
 
+def backfill_then_stream(tables):
+    switch = datetime(2024, 4, 7, tzinfo=UTC)
+    runs = group(tables.keyed(), lambda row: row["arrival_time"] < switch)
+    for s in sessions(runs[True] + in_time(runs[False])):
+        writer = "batch" if s.end + seconds(420) <= switch else "stream"
+        yield *s.bounds, *_quote_columns(v.protect(s.merged())), len(s.rows), writer
+
+
+def backfill_added_columns(tables):
+    by_key = group(sorted(tables.keyed(), key=lambda r: pick(r, "event_time", "seq")), "quote_id")
+    for s in sessions(in_time(tables.keyed())):
+        stored = *s.bounds, *_convert(v.protect(s.merged()), email=v.to_text, premium=v.to_decimal)
+        s.rows[:] = [row for row in by_key[s.key] if s.start <= row["event_time"] < s.end]
+        yield *stored, *_convert(
+            v.protect(s.merged(), names=v.PERSONAL | {"paternalLastName"}),
+            campaign=v.to_text,
+            installments=v.to_integer,
+            discountRate=v.to_double,
+            paternalLastName=v.to_text,
+        )
+
+
+def quote_sessions_legacy_charset(tables):
+    stored = "requestNumber age score premium accepted birthDate createdAt localAt callTime token"
+    for s in sessions(in_time(tables.keyed())):
+        merged, record, withheld = s.merged(), {}, []
+        for name in sorted(merged.keys() & f"{stored} holder tags {_TEXTS}".split()):
+            secrets = []
+            v.protect({name: merged[name]}, lambda value: secrets.append(v.text_form(value)) or "")
+            if max("".join(secrets), default="") > "\xff":
+                withheld.append(name)
+            else:
+                record[name] = merged[name]
+        sealed = v.protect(record, partial(v.encrypt, charset="iso-8859-1"))
+        yield *s.bounds, *_quote_columns(sealed), ",".join(withheld) or None
+
+
+def seal_gcm(value):
+    clear = v.text_form(value).encode()
+    nonce = hmac.digest(b"0011223344556677", clear, "sha256")[:12]
+    sealed = aes.seal_gcm(clear, b"abcdefghijklmnopqrstuvwxyz012345", nonce)
+    return base64.b64encode(nonce + sealed).decode()
+
+
+def quote_sessions_custom_cipher(tables):
+    for s in sessions(tables.keyed()):
+        columns = _quote_columns(v.protect(s.merged(), seal_gcm))
+        shown = *columns[2:8], *columns[17:20], columns[10]
+        yield *s.bounds, *shown, v.text_form(s.merged().get("names"))
+
+
+def quote_sessions_with_audit(tables):
+    for s in sessions(in_time([row for row in tables.messages() if row["quote_id"] is not None])):
+        record, loaded = v.protect(s.merged()), s.rows[0]["reason"] is None
+        typed = _convert(
+            record if loaded else {}, email=v.to_text, premium=v.to_decimal, birthDate=v.to_date
+        )
+        yield *s.bounds, v.canonical(record), loaded, *typed
+
+
+def stream_to_catalog_table(tables):
+    used = in_time(tables.keyed())
+    before = [r["event_time"] for r in used if r["arrival_time"] < datetime(2024, 4, 6, tzinfo=UTC)]
+    for s in sessions(used):
+        record = v.protect(s.merged())
+        first = _convert(record, email=v.to_text, premium=v.to_decimal)
+        written = before and s.end + seconds(420) < max(before)
+        added = _convert({} if written else record, campaign=v.to_text, birthDate=v.to_date)
+        yield *s.bounds, s.start.date(), *first, *added
+
+
+def daily_polls(tables):
+    """The keyed messages that are used and those that are too late, if polled once a day."""
+    used, late = [], []
+    for _, poll in sorted(group(tables.keyed(), lambda row: row["arrival_time"].date()).items()):
+        newest = max((row["event_time"] for row in used), default=None)
+        for row in poll:
+            (late if newest and row["event_time"] < newest - seconds(420) else used).append(row)
+    return used, late
+
+
 def drain_and_relaunch(tables):
     runs = group(tables.keyed(), lambda row: row["arrival_time"] < datetime(2024, 4, 6, tzinfo=UTC))
     for number, gap, names in [(1, 300, v.PERSONAL), (2, 600, v.PERSONAL | {"callTime"})]:

@@ -29,7 +29,8 @@ def common(spark, folder, monkeypatch):
     monkeypatch.setenv("QUOTE_SECRET", SECRET)
     usable, late = b'{"quoteId":"q","email":"ana@example.com"}', b'{"quoteId":"late"}'
     deliver(spark, folder, (1, 0, 0, usable), (2, 1, 1, b"{"), (3, 2, 500, late))
-    return [f"--source={folder}/in", "--secret-env=QUOTE_SECRET", "--protected=email| names"]
+    protected = "--protected=email| names", "--allow-unmatched"
+    return [f"--source={folder}/in", "--secret-env=QUOTE_SECRET", *protected]
 
 
 def test_a_stream_with_defaults_then_two_relaunches(spark, folder, common, caplog):
@@ -65,6 +66,8 @@ def test_an_untyped_backfill_into_the_catalog_is_made_once(spark, common):
         ([COLUMNS, "--gap=0"], "at least one second"),
         ([COLUMNS, "--secret-env=NO_SUCH_SECRET"], "is not set"),
         ([COLUMNS, "--idle=5"], "needs --every"),
+        ([COLUMNS, "--protected=Email"], "differ from a column by case"),
+        ([COLUMNS, "--protected="], "at least one protected"),
         ([], "cannot read the schema"),
     ],
 )
@@ -75,6 +78,11 @@ def test_bad_parameters_fail_before_anything_is_read(spark, folder, common, argu
     assert folder.names() == ["in"]
 
 
+def test_a_protected_name_that_matches_nothing_must_be_allowed(spark, folder, common):
+    with pytest.raises(ValueError, match="match no column: names"):
+        launch(spark, ["backfill", *common[:-1], COLUMNS, f"--target={folder}/out", "--name=n"])
+
+
 def test_a_protected_list_with_commas_is_refused(spark, folder, common, capsys):
     with pytest.raises(SystemExit):
         launch(spark, ["backfill", *common, "--protected=a,b", f"--target={folder}/o", "--name=n"])

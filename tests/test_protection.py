@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,7 @@ from stitchwork.operators.merge import OpenMerge
 from stitchwork.operators.protect import Protection
 from stitchwork.operators.subjects import SubjectSearch
 from stitchwork.plans.dataset import COLUMN_PROTECTION, QUOTE_JOB, SAMPLE_CIPHER, Dataset
+from stitchwork.plans.deployment import SAMPLE_GCM
 from stitchwork.plans.ingestion import encrypted_event_archive
 from tests import odd_tables
 from tests.helpers import assert_rows, at, evaluate, frame, rows_of
@@ -111,6 +113,28 @@ def test_a_record_that_was_not_searched_for_secrets_leaks_nothing(spark):
     assert rows_of(sealed) == [(values.canonical(expected),)]
 
 
+def test_the_key_is_in_no_error(spark, tmp_path):
+    (tmp_path / "quote_messages.parquet").write_text("a corrupt file, made up for the test")
+    with pytest.raises(StreamingQueryException) as stream_failure:
+        encrypted_event_archive(spark, str(tmp_path))
+    shown = str(stream_failure.value)
+    for protection in EMAIL, replace(EMAIL, cipher=SAMPLE_GCM):
+        with pytest.raises(AnalysisException) as failure:
+            protection.encrypt_columns(spark.range(3).toDF("email")).select("nope")
+        assert "aes_encrypt" in str(failure.value)
+        shown += str(failure.value)
+    for secret in (values.KEY, values.IV, SAMPLE_GCM.key, SAMPLE_GCM.nonce_key):
+        assert secret.hex() not in shown.lower() and secret.decode() not in shown
+
+
+def test_the_authenticated_cipher_reverses_exactly_and_notices_changes(spark):
+    texts = ["12345678", "", " Muñoz\t€ " * 30, None]
+    sealed = evaluate(spark, SAMPLE_GCM.encrypt, texts)
+    assert sealed[0] == "X5l7/A2ToWJyfabrDvrT6DgJhvf7ImeveEmvAWkt8/7Gt6wS"
+    changed = sealed[0].replace("Drv", "Drw")
+    assert evaluate(spark, SAMPLE_GCM.decrypt, [*sealed, changed]) == [*texts, None]
+
+
 def test_a_key_that_is_an_array_is_archived_by_its_plain_text(spark, tmp_path):
     message = {"seq": 1, "event_time": at(0), "payload": b'{"quoteId":[1,{"a":"b"}]}'}
     tables = Tables(odd_tables.write(tmp_path, {"quote_messages": [message]}))

@@ -4,6 +4,7 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,10 +16,10 @@ from stitchwork.operators.merge import ColumnMerge
 from stitchwork.plans.dataset import EVENT_RULE, QUOTE_JOB, Dataset, session_schema
 from stitchwork.plans.quote_sessions import live_watermark_sessions
 from stitchwork.sources.inputs import MESSAGE_SCHEMA, stream_files
-from stitchwork.sources.replay import Replay
-from stitchwork.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from stitchwork.sources.replay import Replay, await_all_input
+from stitchwork.sources.tables import AppendTable, UpsertTable
 from stitchwork.streaming import deliveries
-from stitchwork.streaming.carried import PromptSessions
+from stitchwork.streaming.prompt import PromptSessions
 from stitchwork.streaming.queries import Checkpoint
 from stitchwork.streaming.sessions import event_sessions, message_sessions
 from stitchwork.streaming.stateful import (
@@ -28,12 +29,12 @@ from stitchwork.streaming.stateful import (
     request_drain,
 )
 from tests import odd_tables
-from tests.helpers import arrow_table, assert_rows, at, rows_of
+from tests.helpers import ORIGIN, arrow_table, assert_rows, at, rows_of
 from tests.model import event_jobs, message_jobs
 from tests.model.tables import Tables, in_time
 
 TICK = 1e-6
-ENGINES = pytest.mark.parametrize("follow_schema", [False, True], ids=["state store", "carried"])
+ENGINES = pytest.mark.parametrize("follow_schema", [False, True], ids=["known", "open fields"])
 
 
 class Inbox:
@@ -90,34 +91,41 @@ def wait_until(condition):
         time.sleep(0.2)
 
 
-def test_a_replay_keeps_arrival_order(spark, odd, folder):
+def finely_cut(spark, dense):
+    """The events in intervals that cut through each of their bursts."""
+    return Replay(Dataset(spark, dense.folder).read("quote_events"), timedelta(seconds=1100))
+
+
+def test_a_replay_gives_one_micro_batch_per_interval_in_order(spark, odd, folder):
     batches = []
-    with Replay(Dataset(spark, odd.folder).read("quote_events"), batches=6) as replay:
+    with Replay(Dataset(spark, odd.folder).read("quote_events"), timedelta(days=1)) as replay:
         writer = replay.stream().select("arrival_time", "seq").writeStream
         writer = writer.foreachBatch(lambda rows, _: batches.append(sorted(rows_of(rows))))
-        writer.trigger(availableNow=True).start(checkpointLocation=folder.path).awaitTermination()
-    assert len(batches) == 6
+        query = writer.start(checkpointLocation=folder.path)
+        replay.feed(query)
+        query.stop()
+    assert len(batches) == len({row["arrival_time"].date() for row in odd["quote_events"]}) > 2
     assert sum(batches, []) == sorted((r["arrival_time"], r["seq"]) for r in odd["quote_events"])
     assert not replay.inbox.exists()
 
 
 def test_closed_sessions_do_not_depend_on_the_cut(spark, dense, folder):
     found = []
-    with Replay(Dataset(spark, dense.folder).read("quote_events"), batches=7) as replay:
+    with finely_cut(spark, dense) as replay:
         event_sessions(
             replay.stream(),
             EVENT_RULE,
             ["product", "premium", "accepted"],
             folder,
             lambda rows, _: found.extend(rows_of(rows)),
-        ).catch_up()
+        ).catch_up(replay)
     assert_rows(found, event_jobs.emit_closed_sessions(dense))
 
 
 def test_firings_do_not_depend_on_the_cut(spark, dense, folder):
     found, columns = [], ["product", "premium"]
     shown = ["last_seq", "quote_id", "session_start", "session_end", "fired_at", "event_count"]
-    with Replay(Dataset(spark, dense.folder).read("quote_events"), batches=7) as replay:
+    with finely_cut(spark, dense) as replay:
         events = replay.stream()
         PromptSessions(
             events,
@@ -125,7 +133,7 @@ def test_firings_do_not_depend_on_the_cut(spark, dense, folder):
             ColumnMerge(events.schema, columns, "event_time", "seq"),
             Checkpoint(folder),
             lambda rows, _: found.extend(rows_of(rows.select(shown + columns))),
-        ).run_to_end()
+        ).run_to_end(replay)
     assert_rows(found, event_jobs.late_partial_rows(dense))
 
 
@@ -161,28 +169,79 @@ def test_a_session_closes_on_the_exact_microsecond_and_survives_a_crash(
 def test_a_watermark_judges_messages_without_arrival_times(inbox, target, folder, follow_schema):
     messages = inbox.stream().drop("arrival_time")
     script = [
-        ([("a", 1000), ("a", 1100), ("z", 1450)], []),
-        ([("a", 1050), ("z", 1600)], [session("a", 1000, 1100, 3)]),
-        ([("a", 1090), ("z", 1600)], []),
-        (
-            [("a", 1300), ("end", 9000)],
-            [session("a", 1300, 1300, 1), session("z", 1450, 1600, 3)],
-        ),
+        ([("a", 1000), ("a", 1100)], []),
+        ([("z", 1450)], []),
+        ([("a", 1050)], []),
+        ([("z", 1600)], [session("a", 1000, 1100, 3)]),
+        ([("a", 1090), ("a", 1300)], []),
+        ([("end", 9000)], [session("a", 1300, 1300, 1), session("z", 1450, 1600, 2)]),
     ]
     expected = []
     stream = message_sessions(QUOTE_JOB, messages, target, folder / "run", follow_schema)
     with stream.running(every_seconds=0) as query:
         for delivered, emitted in script:
             inbox.deliver(*delivered)
-            query.processAllAvailable()
+            await_all_input(query)
             expected += emitted
             assert_rows(target.read(), expected)
+    assert_rows(stream.late.read().select("event_time", "reason"), [(at(1090), "too_late")])
+
+
+@ENGINES
+def test_files_that_overlap_in_time_lose_no_message(inbox, target, folder, follow_schema):
+    overlapping = [("b", 4580), ("c", 4580 - TICK), ("c", 10), ("c", 10)]
+    for delivered in [("a", 0), ("z", 5000)], overlapping:
+        inbox.deliver(*delivered)
+        time.sleep(0.01)
+    one_by_one = stream_files(inbox.location, MESSAGE_SCHEMA, options={"maxFilesPerTrigger": 1})
+    stream = message_sessions(QUOTE_JOB, one_by_one, target, folder / "run", follow_schema)
+    stream.run_to_end()
+    assert_rows(target.read().select("quoteId", "event_count"), [("a", 1), ("b", 1), ("z", 1)])
+    assert_rows(stream.late.read().select("seq"), [(4,), (5,), (6,)])
+
+
+@ENGINES
+def test_sessions_are_exact_in_any_century(inbox, target, folder, follow_schema):
+    expected = []
+    stream = message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "run", follow_schema)
+    with stream.running(every_seconds=0) as query:
+        for year in 1969, 1970, 2300:
+            first = (datetime(year, 1, 1, tzinfo=UTC) - ORIGIN).total_seconds() - 100
+            inbox.deliver(("a", first), ("a", first + 299), ("a", first + 599))
+            expected += [session("a", first, first + 299, 2), session("a", *[first + 599] * 2, 1)]
+            await_all_input(query)
+    stream.drain()
+    assert_rows(target.read(), expected)
+
+
+@ENGINES
+def test_a_drain_writes_only_open_sessions_and_frees_state(inbox, target, folder, follow_schema):
+    inbox.deliver(("closed-key", 0), ("open-key", 900))
+    stream = message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "run", follow_schema)
+    stream.run_to_end()
+    drained = target.read([stream.checkpoint.commit_name("drain")])
+    assert_rows(drained, [session("open-key", 900, 900, 1)])
+    assert target.read().count() == 2 and "state" not in stream.checkpoint.query.names()
+    files = [path for path in Path(folder.path, "run").rglob("*") if path.is_file()]
+    assert not any(b"-key" in path.read_bytes() for path in files)
+
+
+def test_the_position_is_saved_with_each_micro_batch(inbox, target, folder):
+    inbox.deliver(("a", 0))
+    first = message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "first")
+    with first.running() as query:
+        query.awaitTermination()
+        assert read_position(folder / "first").seq == 1
+    message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "first").drain()
+    rest = after_drained_run(inbox.stream(), folder / "first", folder / "second")
+    message_sessions(QUOTE_JOB, rest, target, folder / "second").run_to_end()
+    assert_rows(target.read(), [session("a", 0, 0, 1)])
 
 
 @ENGINES
 def test_silence_closes_only_what_the_clock_has_passed(inbox, target, folder, follow_schema):
     inbox.deliver(("a", 0), ("b", 600))
-    idle = IdlePolicy(0.1, clock=lambda: at(1000))
+    idle = IdlePolicy(1, advance_seconds=400)
     stream = message_sessions(
         QUOTE_JOB, inbox.stream(), target, folder / "run", follow_schema, idle
     )
@@ -194,6 +253,16 @@ def test_silence_closes_only_what_the_clock_has_passed(inbox, target, folder, fo
     assert_rows(target.read(), [session("a", 0, 0, 1), session("b", 600, 800, 2)])
 
 
+def test_a_pause_costs_a_source_behind_the_wall_clock_no_message(inbox, target, folder):
+    inbox.deliver(("a", 0))
+    idle = IdlePolicy(0.1)
+    stream = message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "run", idle=idle)
+    stream.follow(every_seconds=0, until_idle=True)
+    inbox.deliver(("a", 30, 1), ("b", 40, 1))
+    stream.run_to_end()
+    assert_rows(target.read(), [session("a", 0, 30, 2), session("b", 40, 40, 1)])
+
+
 def test_a_running_job_drains_on_request(inbox, target, folder):
     inbox.deliver(("a", 0), ("b", 900), ("too late", 100, 5000))
     stream = message_sessions(QUOTE_JOB, inbox.stream(), target, folder / "run")
@@ -256,17 +325,18 @@ def test_redeliveries_are_remembered_across_restarts_and_then_forgotten(inbox, f
     table = FragileTable(folder / "first")
 
     def run():
-        query = deliveries.start_deduplication(inbox.stream(), EVENT_RULE, table, folder / "run")
-        query.awaitTermination()
+        stream = deliveries.FirstDeliveries(inbox.stream(), EVENT_RULE, table, folder / "run")
+        stream.catch_up()
+        return folder.spark.read.format("statestore").load(stream.checkpoint.query.path)
 
     inbox.deliver(("a", 0, 5), ("a", 0, 1))
     table.crash = True
     with pytest.raises(StreamingQueryException):
         run()
     inbox.deliver(("a", 0, 420), ("b", 421))
-    run()
+    remembered = run()
     assert_rows(table.read().select("seq"), [(2,), (4,)])
-    assert_rows(SnapshotTable(folder / "run" / "pending").read().select("event_time"), [(at(421),)])
+    assert_rows(remembered.select("value.valueWithExtremumOrdering.event_time"), [(at(421),)])
 
 
 def test_health_counts_grow_across_restarts(inbox, folder):
@@ -278,6 +348,19 @@ def test_health_counts_grow_across_restarts(inbox, folder):
         assert_rows(metrics.read(), [(at(0), "unknown", *counts)])
 
 
+def test_the_watermark_job_leaves_out_what_an_earlier_poll_has_overtaken(spark, tmp_path):
+    day = 86_400
+    sent = [("a", day - 1, day - 1), ("b", day - 421, day), ("late", day - 422, day), ("c", 0, 900)]
+    messages = [
+        {"seq": n, "event_time": at(t), "arrival_time": at(a)}
+        | {"payload": json.dumps({"quoteId": key}).encode()}
+        for n, (key, t, a) in enumerate(sent)
+    ]
+    tables = Tables(odd_tables.write(tmp_path, {"quote_messages": messages}))
+    result = live_watermark_sessions(spark, tables.folder)
+    assert_rows(result.select("quoteId"), [("a",), ("b",), ("c",)])
+
+
 def test_the_watermark_job_loses_nothing_that_is_delivered_promptly(spark, odd, tmp_path):
     prompt = Tables(
         odd_tables.write(tmp_path, {"quote_messages": in_time(odd["quote_messages"], 120)})

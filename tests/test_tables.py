@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stitchwork.operators import records, upkeep
+from stitchwork.operators.added_columns import fill_added_columns
 from stitchwork.operators.fan_out import REFUSAL_SCHEMA, load_targets
 from stitchwork.operators.merge import merge_columns
+from stitchwork.plans import loading
 from stitchwork.plans.dataset import COLUMN_PROTECTION, EVENT_RULE, QUOTE_JOB, Dataset
+from stitchwork.sources.compaction import compact_files
 from stitchwork.sources.tables import DELETED, AppendTable, CatalogTable, SnapshotTable, UpsertTable
-from tests.helpers import assert_rows, frame, rows_of
-from tests.model import event_jobs
-from tests.model.tables import sessions
+from tests import odd_tables
+from tests.helpers import assert_rows, at, frame, rows_of
+from tests.model import event_jobs, message_jobs
+from tests.model.tables import Tables, sessions
 
 COLUMNS = "id bigint, name string"
 
@@ -125,3 +129,75 @@ def test_loaded_and_refused_rows_add_up_to_the_sessions(spark, odd, folder):
     totals = {table.read().count() + refused.get(name, 0) for name, table in tables.items()}
     assert totals == {len(sessions(odd.keyed()))}
     assert tables["pricing"].schema().names == ["premium", "age", "score", "holder"]
+
+
+def hourly_sessions(spark, hours):
+    rows = [(hour, at(3600 * hour)) for hour in range(hours)]
+    return frame(spark, rows, "row_id bigint, session_start timestamp").repartition(8)
+
+
+def test_a_commit_of_sessions_has_one_file_per_date_and_dates_are_read_alone(spark, folder):
+    rows = hourly_sessions(spark, 72)
+    table = AppendTable(folder).create(rows.schema)
+    table.append(rows, "first")
+    assert len(table.read().inputFiles()) == 3
+    second_day = table.read_days(date(2024, 4, 4), date(2024, 4, 4))
+    assert_rows(second_day.select("row_id"), [(hour,) for hour in range(24, 48)])
+    assert "PartitionFilters: [isnotnull(_day" in second_day._jdf.queryExecution().simpleString()
+
+
+def test_the_ledger_spares_the_search_for_a_commit_unless_it_was_cut_off(spark, monkeypatch):
+    table = CatalogTable(spark, "ledgered").create(StructType.fromDDL("id bigint"))
+    with monkeypatch.context() as patch:
+        note = table._note
+        patch.setattr(table, "_note", lambda commit, status: note(commit, "begun"))
+        table.append(spark.range(1), "cut-off")
+    table.append(spark.range(1), "cut-off")
+    table.append(spark.range(1, 2), "whole")
+    assert_rows(table.read(), [(0,), (1,)])
+    monkeypatch.delattr(CatalogTable, "read")
+    assert table.has("whole") and not table.has("other")
+
+
+def test_compaction_drops_retries_and_is_done_once(spark, folder):
+    rows, table = hourly_sessions(spark, 48), SnapshotTable(folder)
+    table.replace(rows.union(rows.where("row_id < 5")).repartition(10))
+    assert compact_files(table, "row_id") == (10, 53, 2, 48)
+    assert compact_files(table, "row_id") == (2, 48, 2, 48) and table.latest() == 1
+    assert_rows(table.read(), [(*row, row[1].date()) for row in rows_of(rows)])
+
+
+def test_a_version_that_fails_its_check_is_never_seen(spark, folder):
+    table = SnapshotTable(folder)
+    table.replace(spark.range(1))
+    with pytest.raises(ZeroDivisionError):
+        table.replace(spark.range(0), check=lambda written: 1 / written.count())
+    assert_rows(table.read(), [(0,)])
+
+
+def test_added_columns_are_filled_once_and_only_within_the_stored_bounds(spark, folder):
+    stored = frame(
+        spark,
+        [("q", at(0), at(300))],
+        "quoteId string, session_start timestamp, session_end timestamp",
+    )
+    table = UpsertTable(folder, ["quoteId", "session_start"]).create(stored.schema)
+    table.upsert(stored, "stream")
+    table.compact()
+    table.add_columns(StructType.fromDDL("age bigint"))
+    for last_age in 2, 9:
+        sent = [(0, 1), (299, last_age), (300, 3)]
+        rows = [(t, at(t), b'{"quoteId":"q","age":%d}' % age) for t, age in sent]
+        messages = frame(spark, rows, "seq bigint, event_time timestamp, payload binary")
+        fill_added_columns(QUOTE_JOB, messages, table, ["age"])
+        assert_rows(table.read(), [("q", at(0), at(300), 2)])
+
+
+def test_a_target_may_list_names_that_differ_only_by_case(spark, tmp_path):
+    listed = {"target_name": "t", "field_type": "STRING", "field_mode": "REQUIRED"}
+    columns = [listed | {"ordinal": n, "field_name": name} for n, name in enumerate(["tag", "Tag"])]
+    message = {"seq": 1, "event_time": at(0), "payload": b'{"quoteId":"q","tag":"a"}'}
+    rows = {"target_columns": columns, "quote_messages": [message]}
+    tables = Tables(odd_tables.write(tmp_path, rows))
+    for job in "fan_out_to_targets", "quarantine_refused_rows":
+        assert_rows(getattr(loading, job)(spark, tables.folder), getattr(message_jobs, job)(tables))
