@@ -38,10 +38,11 @@ class BlockMaxIndex:
         self._runs = arrays.run_bounds(entries.terms[order], block)
         self._run_blocks = block[self._runs[:-1]]
         self._run_maxima = np.maximum.reduceat(self._weights, self._runs[:-1])
-        self._term_runs = np.searchsorted(entries.terms[order][self._runs[:-1]], np.arange(terms + 1))
+        run_terms = entries.terms[order[self._runs[:-1]]]
+        self._term_runs = np.searchsorted(run_terms, np.arange(terms + 1))
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` entries with the highest positive scores, and those. Earlier entries win ties."""
+        """The ``k`` best entries and their positive scores. Earlier entries win ties."""
         counts = self._term_runs[terms + 1] - self._term_runs[terms]
         runs, asked = arrays.ranges(self._term_runs[terms], counts), np.repeat(weights, counts)
         blocks = self._run_blocks[runs]

@@ -55,7 +55,8 @@ class CoverTree(NamedTuple):
                 ends = start + np.cumsum([len(part) for part in parts])
                 spans.extend(zip([start, *ends[:-1]], ends))
             children.append(len(spans))
-        return cls(ids[order], vectors[order], *np.array(spans).T, *map(np.array, (radii, children)))
+        starts, stops = np.array(spans).T
+        return cls(ids[order], vectors[order], starts, stops, np.array(radii), np.array(children))
 
     @classmethod
     def from_bytes(cls, saved: bytes) -> "CoverTree":
@@ -81,7 +82,7 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class DualSearch:
-    """Each query's ``k`` best vectors of another id: highest ``scores`` first, then smaller ``ids``.
+    """Each query's ``k`` best vectors of another id: by falling ``scores``, then rising ``ids``.
 
     :ivar filled: which of the ``k`` places of each query hold a result
     :ivar scored: how many inner products were not pruned

@@ -134,7 +134,9 @@ def _overlaps(corpus: Corpus, benchmark: DataFrame, seeds: SpacedSeeds) -> DataF
     named = benchmark.select(F.xxhash64("item_id", "text").alias("key"), "item_id", valid_text())
     named = named.distinct()
     with scratch(corpus.spark, "seeds") as work:
-        items = work.store(named.mapInArrow(lambda rows: map(seeds.of_texts, slices(rows)), _SEEDED))
+        items = work.store(
+            named.mapInArrow(lambda rows: map(seeds.of_texts, slices(rows)), _SEEDED)
+        )
         item_seeds = _each_seed(items, "item", "item_place")
         cells = corpus.spark.sparkContext.broadcast(_bit_filter(item_seeds))
         suspects = work.store(

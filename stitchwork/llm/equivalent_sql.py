@@ -42,13 +42,15 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rul
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-  SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector FROM embeddings
+  SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+  FROM embeddings
   WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
   SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.vector, d.vector)::BIGINT AS score
   FROM vectors q JOIN vectors d ON q.vec_id != d.vec_id WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 20
 """
@@ -87,7 +89,8 @@ WITH payloads AS (
   FROM pages
 ), referring AS (
   SELECT *, CASE WHEN payload_bytes >= 100
-                 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS first_id
+                 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+            END AS first_id
   FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

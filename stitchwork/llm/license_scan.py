@@ -90,7 +90,8 @@ def _grams(texts: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
     split = texts.withColumn("words", words).drop("text")
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - _GRAM_WORDS, F.lit(0)))
-    return split.withColumn("place", F.explode_outer(places)).withColumn("hash", F.xxhash64(*_gram()))
+    placed = split.withColumn("place", F.explode_outer(places))
+    return placed.withColumn("hash", F.xxhash64(*_gram()))
 
 
 def _gram() -> list[Column]:

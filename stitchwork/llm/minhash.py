@@ -62,10 +62,11 @@ class MinHash:
         # Scrambling makes the low bits of unequal minima agree by chance alone.
         minima = arrays.mix(minima + seeds)
         buckets = minima.reshape(-1, self.band_rows).sum(axis=1)
-        planes = np.zeros((len(keys), self.bits, -(-self.minima // 64) * 64), np.uint8)
+        words = math.ceil(self.minima / 64)
+        planes = np.zeros((len(keys), self.bits, 64 * words), np.uint8)
         for bit in range(self.bits):
             planes[:, bit, : self.minima] = minima >> bit & 1
-        signatures = np.packbits(planes).view(np.int64)
+        signatures = np.packbits(planes).view(np.int64).reshape(-1, self.bits * words)
         digests = [xxhash.xxh3_128_digest(shingles[a:b].data) for a, b in pairwise(bounds)]
         each = np.arange(len(keys) + 1)
         return pa.record_batch(
@@ -74,7 +75,7 @@ class MinHash:
                 "n_shingles": np.diff(bounds),
                 "digest": pa.array(digests, pa.binary()),
                 "buckets": arrays.to_lists(buckets, each * self.bands),
-                "signature": arrays.to_lists(signatures, each * (self.bits * planes.shape[2] // 64)),
+                "signature": arrays.matrix_to_lists(signatures),
             }
         )
 

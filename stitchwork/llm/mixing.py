@@ -87,7 +87,8 @@ class Mixture:
         the ``copy``. A new column whose name is taken gets underscores appended."""
         drawn = self._drawn(seed)
         domain, rate, copy = (unused_name(docs, name) for name in ("domain", "rate", "copy"))
-        rows = docs.withColumns({domain: drawn["domain"], rate: drawn["rate"], copy: drawn["copies"]})
+        added = {domain: drawn["domain"], rate: drawn["rate"], copy: drawn["copies"]}
+        rows = docs.withColumns(added)
         numbers = F.when(F.col(copy) > 0, F.sequence(F.lit(1), F.col(copy)))
         return rows.withColumn(copy, F.explode(numbers))
 
@@ -114,7 +115,8 @@ def _totals(members: DataFrame, descent: _Descent, domains: int) -> np.ndarray:
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             posteriors = arrays.from_lists(batch["posteriors"])[0].reshape(-1, domains)
-            totals = (np.array(descent.rates(posteriors)) * np.asarray(batch["n_tokens"])) @ posteriors
+            tokens = np.array(descent.rates(posteriors)) * np.asarray(batch["n_tokens"])
+            totals = tokens @ posteriors
             yield pa.record_batch(list(totals.reshape(-1, 1)), names)
 
     parts = members.mapInArrow(add, ", ".join(f"{name} double" for name in names))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stitchwork.functions.text import sql_text
 from stitchwork.llm import arrays
 from stitchwork.llm.corpus import Corpus
 from stitchwork.llm.occurrences import Occurrences, Repeat, covered, repeated_spans, shard_counts
@@ -76,7 +77,9 @@ class _Layout:
     ) -> Iterator[pa.RecordBatch]:
         """Turn each block of texts into a suffix array, cut into shards."""
         sampled = (
-            part for rows in slices(batches) for part in sample_suffixes(rows, self.length, self.depth)
+            part
+            for rows in slices(batches)
+            for part in sample_suffixes(rows, self.length, self.depth)
         )
         for parts in arrays.in_groups(sampled, lambda part: len(part.keys), _BLOCK_SUFFIXES):
             block = Suffixes.joined(parts)
@@ -129,11 +132,11 @@ class SuffixIndex:
     def _read_level(self, number: int) -> DataFrame:
         """Spark knows of buckets only through its catalog, so the level is listed for a moment."""
         level = self._folder / (self._folder / f"batch-{number}/level").read_text()
-        path = level.path.replace("\\", "\\\\").replace("'", "\\'")
         name = f"suffixes_{uuid.uuid4().hex}"
         self._spark.sql(
             f"CREATE TABLE {name} (shard long, {PAGE_COLUMNS}) USING parquet "
-            f"CLUSTERED BY (shard) INTO {self._layout.buckets} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (shard) INTO {self._layout.buckets} BUCKETS "
+            f"LOCATION {sql_text(level.path)}"
         )
         try:
             return self._spark.table(name).withColumn("kind", F.lit("page"))
@@ -175,7 +178,7 @@ class SuffixIndex:
         draft, level = Scratch(self._folder, "_draft"), Scratch(self._folder, "level")
         self._write(self.scan(texts.select("key", "text")), draft.location)
         (draft.location / "kind=page").move_to(level.location)
-        (draft.location / "level").write_text(level.location.path.rpartition("/")[2])
+        (draft.location / "level").write_text(level.location.name)
         draft.publish(self._folder / f"batch-{number}")
         self._batches, self._own_levels[number] = number, level
         for old in self._own_levels.keys() & merged:
@@ -213,7 +216,8 @@ def _cut_bytes(text: pa.Array, spans: pa.Array) -> pa.Array:
     for rows in slices([pa.record_batch({"text": text, "spans": spans})]):
         (data, bounds), gone = text_bytes(rows["text"]), Spans.of(rows["spans"])
         base = bounds[gone.owners]
-        kept.append(cut_out(data, bounds, Spans(gone.owners, base + gone.starts, base + gone.stops)))
+        in_buffer = Spans(gone.owners, base + gone.starts, base + gone.stops)
+        kept.append(cut_out(data, bounds, in_buffer))
     return pa.concat_arrays(kept)
 
 

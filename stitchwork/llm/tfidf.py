@@ -97,7 +97,7 @@ def _telling_words(examples: DataFrame) -> np.ndarray:
 
 
 def fit_vectorizer(docs: DataFrame, examples: DataFrame) -> Vectorizer:
-    """Choose the words by the examples' 0/1 ``label``, and count their frequency in all ``docs``."""
+    """Choose the words by the examples' 0/1 ``label``, and count their holders in all ``docs``."""
     terms = _telling_words(examples)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,8 @@ MAX_BROADCAST_PREFIXES = 5_000_000
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """The host, with A-Z in lower case, and the path. Both are empty without a ``://``."""
-    parts = [F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", n) for n in (1, 2)]
+    text = F.coalesce(url, F.lit(""))
+    parts = [F.regexp_extract(text, "://([^/?#]*)([^?#]*)", group) for group in (1, 2)]
     return ascii_lower(parts[0]), parts[1]
 
 

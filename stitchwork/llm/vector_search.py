@@ -27,7 +27,7 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS id", f"cast(embedding AS array<{number}>) AS vector")
+    rows = vectors.selectExpr("bigint(vec_id) AS id", f"embedding::array<{number}> AS vector")
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return rows.where(F.isnotnull("id") & (squared < (2.0**63 if number == "long" else 1e300)))
 
@@ -48,7 +48,7 @@ def _trees(rows: DataFrame, blocks: int, width: int, leaf_size: int) -> DataFram
 def top_inner_products(
     queries: DataFrame, data: DataFrame, k: int, block_rows: int = 8192, leaf_size: int = 256
 ) -> DataFrame:
-    """For each query its ``k`` best rows of the data: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best rows of the data: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A query
     never finds its own id, and ties go to the smaller id. Scores are exact longs if both tables

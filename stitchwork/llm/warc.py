@@ -210,7 +210,9 @@ class Archive:
         read = self.records().withColumn("content", content).drop("payload")
         read = scratch(self.folder.spark, "warc-records").store(read)
         responses, own = read.where(F.isnull("original_id")), ["page_id", "url", "record_type"]
-        originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", "content")
+        originals = responses.selectExpr(
+            "record_id AS original_id", "page_id AS refers_to", "content"
+        )
         revisits = read.drop("content").join(originals, "original_id")
         return responses.selectExpr(*own, "bigint(null) AS refers_to", "content.*").union(
             revisits.select(*own, "refers_to", "content.*")

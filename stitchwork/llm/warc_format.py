@@ -69,7 +69,8 @@ def page_member(
         headers["WARC-Refers-To"] = original[0]
         headers["WARC-Refers-To-Target-URI"] = target_uri(original[1])
         headers["WARC-Refers-To-Date"] = date
-    return _member(headers, _HTTP_HEAD % len(payload) + _BLANK_LINE + (b"" if original else payload))
+    body = b"" if original else payload
+    return _member(headers, _HTTP_HEAD % len(payload) + _BLANK_LINE + body)
 
 
 def page_records(stream: BinaryIO) -> Iterator[dict]:
