@@ -131,7 +131,7 @@ def test_the_authenticated_cipher_reverses_exactly_and_notices_changes(spark):
     texts = ["12345678", "", " Muñoz\t€ " * 30, None]
     sealed = evaluate(spark, SAMPLE_GCM.encrypt, texts)
     assert sealed[0] == "X5l7/A2ToWJyfabrDvrT6DgJhvf7ImeveEmvAWkt8/7Gt6wS"
-    changed = sealed[0].replace("Drv", "Drw")
+    changed = sealed[0].replace("Dvr", "Dwr")
     assert evaluate(spark, SAMPLE_GCM.decrypt, [*sealed, changed]) == [*texts, None]
 
 
