@@ -1,8 +1,8 @@
 """A classifier that gives each text a probability of belonging to each domain.
 
-It is multinomial naive Bayes over hashed words. Its confidence would grow without limit with the
-length of a text, so evidence is divided by the root of the length, and scaled to suit a fifth of
-the examples that is held out.
+Multinomial naive Bayes over hashed words gives each text its evidence for each domain, divided by
+the root of its length. That evidence is far too sure of some domains and too unsure of others, so a
+softmax regression, fitted on a fifth of the examples that is held out, turns it into probabilities.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,6 +22,9 @@ MAX_DOMAINS = 64
 _BUCKETS = 1 << 17
 # A domain's word counts are drawn towards those of all domains, with the weight of so many words.
 _SMOOTHING_WORDS = 10_000
+# The weight of a domain's own evidence, until held-out examples tell better.
+_FIRST_CONFIDENCE = 0.5
+_CALIBRATION_STEPS = 300
 
 
 def _buckets(words: Words) -> np.ndarray:
@@ -33,19 +36,20 @@ class DomainClassifier:
     """Its size is fixed by the number of hash buckets and ``MAX_DOMAINS``: 32 MB at most."""
 
     domains: tuple[str, ...]
-    log_prior: np.ndarray
     log_odds: np.ndarray
-    confidence: float = 1.0
+    weights: np.ndarray
 
     def evidence(self, words: Words) -> np.ndarray:
+        """Per text a number for each domain, and a last that is always one."""
         counts = words.counts()
         sums = np.zeros((len(counts), len(self.domains)))
         each = self.log_odds.take(_buckets(words), axis=0)
         sums[counts > 0] = np.add.reduceat(each, words.bounds[:-1][counts > 0])
-        return sums / np.sqrt(np.maximum(counts, 1))[:, None]
+        scaled = sums / np.sqrt(np.maximum(counts, 1))[:, None]
+        return np.column_stack([scaled, np.ones(len(counts))])
 
     def posteriors(self, evidence: np.ndarray) -> np.ndarray:
-        logits = self.log_prior + self.confidence * evidence
+        logits = evidence @ self.weights
         odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -78,9 +82,16 @@ def _calibrated(model: DomainClassifier, held_out: DataFrame) -> DomainClassifie
     if not len(scored):
         return model
     evidence = arrays.from_lists(scored["evidence"])[0].reshape(len(scored), -1)
-    truth = np.arange(len(scored)), np.asarray(scored["domain"])
-    candidates = [replace(model, confidence=2 ** (step / 2)) for step in range(-12, 7)]
-    return max(candidates, key=lambda one: np.log(one.posteriors(evidence)[truth] + 1e-9).sum())
+    truth = np.eye(len(model.domains))[np.asarray(scored["domain"])]
+    # Accelerated descent on the log loss, with a fixed bound on its curvature (Böhning, 1992) and
+    # a pull towards the first weights.
+    stride = np.linalg.inv(evidence.T @ evidence / 2 + np.eye(evidence.shape[1]))
+    weights = ahead = model.weights
+    for step in range(_CALIBRATION_STEPS):
+        errors = replace(model, weights=ahead).posteriors(evidence) - truth
+        moved = ahead - stride @ (evidence.T @ errors + ahead - model.weights)
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return replace(model, weights=weights)
 
 
 def fit_domains(
@@ -106,5 +117,6 @@ def fit_domains(
     overall = (words.sum(axis=1, keepdims=True) + 1) / (words.sum() + _BUCKETS)
     shares = (words + _SMOOTHING_WORDS * overall) / (words.sum(axis=0) + _SMOOTHING_WORDS)
     log_odds = np.ascontiguousarray(np.log(shares / overall), np.float32)
-    model = DomainClassifier(seen, np.log(documents), log_odds)
+    weights = np.vstack([_FIRST_CONFIDENCE * np.eye(len(seen)), np.log(documents)])
+    model = DomainClassifier(seen, log_odds, weights)
     return _calibrated(model, numbered(examples.where(held_out), seen))

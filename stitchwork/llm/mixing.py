@@ -76,7 +76,7 @@ class Mixture:
         """Per row: ``doc_id``, ``n_tokens``, its likeliest ``domain``, all ``posteriors``, its
         ``rate``, and its ``copies`` in a sample: the rate, rounded up or down by a hash.
 
-        A null or empty text has no tokens and the prior as its posterior. Equal rows get equal
+        A null or empty text has no tokens and gives no evidence. Equal rows get equal
         results, and other columns are ignored.
         """
         drawn = self._drawn(seed)
