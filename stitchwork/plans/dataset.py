@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from stitchwork.functions.cipher import Cipher
 from stitchwork.functions.render import json_text
+from stitchwork.functions.secrets import allow_secrets
 from stitchwork.operators.conform import Stamp
 from stitchwork.operators.merge import compact_sessions
 from stitchwork.operators.protect import Protection
@@ -120,6 +121,7 @@ class Dataset:
     """The tables in one folder, each in a Parquet file or folder of its name."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        allow_secrets(spark)
         self.spark = spark
         self._folder = Location(spark, data_dir)
 
