@@ -1,10 +1,11 @@
 """Groups near-duplicate documents, without ever listing the pairs of a group.
 
 1. Documents with equal shingle sets are tied to the first of them, which alone goes on.
-2. Documents that share a band bucket are *suspects*. Each is compared with the first document of
-   its buckets, in a block of bounded size. This closes a group of any size in linear work.
+2. Documents that share a band bucket are *suspects*. Each is compared with its *pivot*, the first
+   document of its buckets, in a block of bounded size. This closes a group in linear work.
 3. A bucket whose members still lie in several groups is cut into tiles. Packed b-bit signatures
-   screen the pairs of different groups, and the documents of likely pairs are compared too.
+   screen the pairs of different groups, and the documents of likely pairs are compared too. The
+   suspects of one pivot share many buckets, so they are screened once, as a bucket of their own.
 
 A comparison always ends on the full sets, and yields only links that join two groups. Every
 candidate pair is thus either compared or already connected. Only step 3 can grow faster than the
@@ -71,8 +72,9 @@ def _join_groups(cell: pa.RecordBatch, minhash: MinHash, least: float) -> np.nda
 
 def _screen(tile: pa.RecordBatch, minhash: MinHash, least: float) -> np.ndarray:
     """For each document of a tile, the cells in which it must meet likely near duplicates."""
-    groups = np.asarray(tile["component"])
-    likely = (minhash.estimates(tile["signature"]) >= least) & (groups[:, None] != groups)
+    groups, sides = np.asarray(tile["component"]), np.asarray(tile["side"])
+    apart = (groups[:, None] != groups) & (sides[:, None] != sides)
+    likely = apart & (minhash.estimates(tile["signature"]) >= least)
     if not likely.any():
         return np.empty((0, 3), np.int64)
     blocks = np.asarray(tile["block"])
@@ -110,22 +112,26 @@ def _tiles(members: DataFrame, blocks: DataFrame, work: Scratch) -> DataFrame:
     """The members of buckets with several groups, in tiles that cover all pairs across groups.
 
     A bucket's largest group is cut into ``inner`` slices and the rest into ``outer`` ones. A tile
-    is two slices, of which at least one is outer.
+    is two slices, of which at least one is outer. Members of one ``side`` need not meet here.
     """
-    sizes = members.groupBy("bucket", "component").agg(F.expr("count(*) AS size"))
+    sizes = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min("side").alias("low"), F.max("side").alias("high")
+    )
     buckets = sizes.groupBy("bucket").agg(
+        (F.min("low") != F.max("high")).alias("two_sided"),
         F.max(F.struct("size", "component"))["component"].alias("largest"),
         F.ceil(F.max("size") / _BLOCK_DOCUMENTS).alias("inner"),
         F.ceil((F.sum("size") - F.max("size")) / _BLOCK_DOCUMENTS).alias("outer"),
     )
     inner, outer = F.col("inner"), F.col("outer")
-    open_members = members.join(work.store(buckets.where(outer > 0)), "bucket").join(blocks, "key")
+    open_buckets = work.store(buckets.where(F.col("two_sided") & (outer > 0)))
+    open_members = members.join(open_buckets, "bucket").join(blocks, "key")
     inside, spread = F.col("component") == F.col("largest"), F.xxhash64("key")
     own = F.when(inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     paired = open_members.withColumn("partner", F.explode(partners)).where(F.col("partner") != own)
     tile = F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
-    return paired.select(tile.alias("cell"), "key", "component", "block", "signature")
+    return paired.select(tile.alias("cell"), "key", "component", "side", "block", "signature")
 
 
 def _groups(corpus: Corpus, minhash: MinHash) -> DataFrame:
@@ -149,7 +155,9 @@ def _groups(corpus: Corpus, minhash: MinHash) -> DataFrame:
 
         stars = blocks.selectExpr("explode(array(key, pivot)) AS key", "block AS cell")
         first = work.store(components(compare(stars.withColumn("component", F.col("key"))), work))
-        grouped = work.store(_labelled(members.drop("pivot"), first))
+        sides = _labelled(blocks.selectExpr("key", "pivot AS side"), first)
+        by_pivot = sides.selectExpr("key", "xxhash64(side)", "key", "component")
+        grouped = work.store(members.select("key", "bucket").join(sides, "key").union(by_pivot))
         meetings = _per_cell(
             _tiles(grouped, blocks, work),
             lambda tile: _screen(tile, minhash, least),
