@@ -26,6 +26,7 @@ ASIDE = "_aside"
 _ARRIVALS, _EVENTS = "arrivals", "events"
 _ORDERED_BY = ("arrival_time", "polled_at")
 _INHERITED = -1
+_FILE = "reached.json"
 
 
 class Position(NamedTuple):
@@ -65,13 +66,13 @@ def track_position(source: DataFrame) -> DataFrame:
 
 
 def _record(checkpoint: Location, batch: int) -> Location:
-    return checkpoint / f"reached/{batch}.json"
+    return checkpoint / f"reached/{batch}"
 
 
 def _read(checkpoint: Location, batch: int) -> Reached:
     if not _record(checkpoint, batch).exists():
         return Reached()
-    position, *rest = json.loads(_record(checkpoint, batch).read_text())
+    position, *rest = json.loads((_record(checkpoint, batch) / _FILE).read_text())
     return Reached(position and Position(*position), *rest)
 
 
@@ -95,10 +96,16 @@ def unread(source: DataFrame, checkpoint: Location) -> DataFrame:
     return source.where(not_earlier & (_row_position(source) > F.lit(list(position))))
 
 
-def save_reached(checkpoint: Location, reached: Reached, batch: int = _INHERITED) -> None:
-    """Record this before the micro-batch completes, or by default as the state before the first."""
+def save_reached(checkpoint: Location, reached: Reached, batch: int = _INHERITED) -> Scratch:
+    """Record this before the micro-batch completes, or by default as the state before the first.
+
+    Returns what was written, which is nothing if a replayed micro-batch has its record already.
+    """
+    written = Scratch(checkpoint / "reached", "_draft")
     if not _record(checkpoint, batch).exists():
-        _record(checkpoint, batch).write_text(json.dumps(reached))
+        (written.location / _FILE).write_text(json.dumps(reached))
+        written.publish(_record(checkpoint, batch))
+    return written
 
 
 def advanced(before: Reached, query: StreamingQuery) -> Reached:
@@ -133,18 +140,18 @@ class Gate:
         self._view = f"newest_{uuid.uuid4().hex}"
         self._folder = Scratch(checkpoint, "newest").location
         self._folder.make()
-        self._shown: tuple[int, Scratch] | None = None
+        self._shown, self._file = None, Scratch(self._folder, "time")
         lines = checkpoint.spark.read.option("recursiveFileLookup", True).text(self._folder.path)
         self._newest = lines.select(F.col("value").cast("long"))
 
     def show(self, newest: int | None) -> None:
         """Judge the following micro-batches by this time."""
-        if newest is None or self._shown and self._shown[0] == newest:
+        if newest == self._shown:
             return
-        if self._shown:
-            self._shown[1].discard()
-        self._shown = newest, Scratch(self._folder, "time")
-        (self._shown[1].location / "micros.txt").write_text(str(newest))
+        self._file.discard()
+        self._shown, self._file = newest, Scratch(self._folder, "time")
+        if newest is not None:
+            (self._file.location / "micros.txt").write_text(str(newest))
         # Refreshing a view lists the folder again for every plan that reads it.
         catalog = self._folder.spark.catalog
         self._newest.createTempView(self._view)

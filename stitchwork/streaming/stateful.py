@@ -34,6 +34,8 @@ Emit = Callable[[DataFrame, str], None]
 
 _DRAIN_REQUESTED, _DRAIN_BEGUN, _DRAINED = "drain-requested", "drain-begun", "drained"
 _POLL_SECONDS = 0.2
+# Of the running micro-batch, and of the last complete one.
+_KEPT_RECORDS = 2
 
 
 def read_position(checkpoint: Location) -> Position | None:
@@ -138,7 +140,7 @@ class StatefulStream(ABC):
         location = self.checkpoint.location
         if self._marker(_DRAIN_BEGUN).exists():
             raise ValueError(f"the run at {location} was drained; start a new one")
-        replayed, started = self.checkpoint.unfinished_batch(), Future()
+        replayed, started, saved = self.checkpoint.unfinished_batch(), Future(), []
 
         def process(batch: DataFrame, number: int) -> None:
             if self._stopping.is_set() and number != replayed:
@@ -147,7 +149,9 @@ class StatefulStream(ABC):
             with queries.adaptive(batch):
                 self._process(batch, number)
             reached = progress.advanced(self._reached, started.result())
-            progress.save_reached(location, reached, number)
+            saved.append(progress.save_reached(location, reached, number))
+            if len(saved) > _KEPT_RECORDS:
+                saved.pop(0).discard()
             self._go_on_from(reached)
 
         self._stopping.clear()
