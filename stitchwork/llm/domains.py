@@ -1,8 +1,8 @@
 """A classifier that gives each text a probability of belonging to each domain.
 
 Multinomial naive Bayes over hashed words gives each text its evidence for each domain, divided by
-the root of its length. That evidence is far too sure of some domains and too unsure of others, so a
-softmax regression, fitted on a fifth of the examples that is held out, turns it into probabilities.
+the root of its length. Two measures of shape are added, since poor text often has ordinary words. A
+softmax regression, fitted on a held-out fifth of the examples, turns all into probabilities.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,10 +25,23 @@ _SMOOTHING_WORDS = 10_000
 # The weight of a domain's own evidence, until held-out examples tell better.
 _FIRST_CONFIDENCE = 0.5
 _CALIBRATION_STEPS = 300
+_SHAPE_MEASURES = 2
 
 
-def _buckets(words: Words) -> np.ndarray:
-    return words.hashes().view(np.int64) & (_BUCKETS - 1)
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (_BUCKETS - 1)
+
+
+def _shape(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Per text, in tenths: its word pairs that repeat, and its bytes that lie between words."""
+    counts, rows = words.counts(), arrays.rows_of(words.bounds)
+    follows = np.diff(rows, prepend=-1) == 0
+    pairs = hashes + np.roll(hashes, 1) * follows * np.uint64(arrays.BASE)
+    repeats = counts - np.diff(arrays.distinct_per_row(pairs, words.bounds)[1])
+    inside = np.bincount(rows, words.stops - words.starts, len(counts))
+    between = np.bincount(rows, (words.starts - np.roll(words.stops, 1)) * follows, len(counts))
+    shares = repeats / np.maximum(counts, 1), between / np.maximum(inside + between, 1)
+    return 10 * np.column_stack(shares)
 
 
 @dataclass(frozen=True)
@@ -40,13 +53,13 @@ class DomainClassifier:
     weights: np.ndarray
 
     def evidence(self, words: Words) -> np.ndarray:
-        """Per text a number for each domain, and a last that is always one."""
-        counts = words.counts()
+        """Per text a number for each domain, its measures of shape, and a constant one."""
+        counts, hashes = words.counts(), words.hashes()
         sums = np.zeros((len(counts), len(self.domains)))
-        each = self.log_odds.take(_buckets(words), axis=0)
+        each = self.log_odds.take(_buckets(hashes), axis=0)
         sums[counts > 0] = np.add.reduceat(each, words.bounds[:-1][counts > 0])
         scaled = sums / np.sqrt(np.maximum(counts, 1))[:, None]
-        return np.column_stack([scaled, np.ones(len(counts))])
+        return np.column_stack([scaled, _shape(words, hashes), np.ones(len(counts))])
 
     def posteriors(self, evidence: np.ndarray) -> np.ndarray:
         logits = evidence @ self.weights
@@ -61,7 +74,8 @@ def _word_counts(examples: DataFrame, domains: int) -> np.ndarray:
         counts = np.zeros((_BUCKETS + 1) * domains, np.int64)
         for rows in slices(batches):
             words, domain = plain_words(rows["text"]), np.asarray(rows["domain"])
-            np.add.at(counts, _buckets(words) * domains + np.repeat(domain, words.counts()), 1)
+            cells = _buckets(words.hashes()) * domains + np.repeat(domain, words.counts())
+            np.add.at(counts, cells, 1)
             np.add.at(counts, _BUCKETS * domains + domain, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
@@ -117,6 +131,7 @@ def fit_domains(
     overall = (words.sum(axis=1, keepdims=True) + 1) / (words.sum() + _BUCKETS)
     shares = (words + _SMOOTHING_WORDS * overall) / (words.sum(axis=0) + _SMOOTHING_WORDS)
     log_odds = np.ascontiguousarray(np.log(shares / overall), np.float32)
-    weights = np.vstack([_FIRST_CONFIDENCE * np.eye(len(seen)), np.log(documents)])
+    own_evidence = _FIRST_CONFIDENCE * np.eye(len(seen) + _SHAPE_MEASURES, len(seen))
+    weights = np.vstack([own_evidence, np.log(documents)])
     model = DomainClassifier(seen, log_odds, weights)
     return _calibrated(model, numbered(examples.where(held_out), seen))

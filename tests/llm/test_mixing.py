@@ -69,6 +69,16 @@ def test_rates_stay_within_bounds_when_targets_are_out_of_reach(docs, classifier
     assert mixture.expected["law"] < mixture.targets["law"] / 3
 
 
+def test_poor_text_with_ordinary_words_is_thinned_out_at_no_cost_to_good_text(spark):
+    spoilt = {0: lambda text: text.replace(" ", "### "), 1: lambda text: (text[:20] + " ") * 12}
+    rows = [(n, spoilt.get(n % 7, str)(text)) for n, text, _ in KNOWN[:1400]]
+    marked = labels(spark, [(n, "poor" if n % 7 in spoilt else "good") for n in range(700)])
+    table, weights = documents(spark, rows), {"good": 95, "poor": 5}
+    mixture = fit_mixture(table, fit_domains(table, marked, list(weights)), weights)
+    rates = {row[0]: row[4] for row in rows_of(mixture.rates(table))}
+    assert sum((rates[n] > 1) != (n % 7 in spoilt) for n in range(700, 1400)) >= 690
+
+
 def test_a_very_long_text_is_counted_whole(spark, docs, classifier):
     long_text = documents(spark, [(1, f"{KNOWN[1][1]} " * 5000)])
     ((_, tokens, domain, *_),) = rows_of(fit_mixture(docs, classifier, {}).rates(long_text))
