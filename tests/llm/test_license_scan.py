@@ -10,7 +10,6 @@ PHRASES = {
     "mit": "under the mit license".split(),
     "apache-2": "apache license version 2".split(),
     "cc-by-nc": "cc by nc".split(),
-    "echo": "la la la la".split(),
 }
 TEXTS = [
     "Released under the MIT License.",
@@ -40,7 +39,7 @@ def test_whole_phrases_are_found_at_every_place(spark, monkeypatch, broadcast_li
     templates = [*NAMING_PHRASES, *NAMING_PHRASES, ("echo", "la la la la", 1.0), *unusable]
     expected = []
     for doc_id, text in rows:
-        count, places = brute_force.phrase_places(text, PHRASES)
+        count, places = brute_force.phrase_places(text, PHRASES | {"echo": ["la"] * 4})
         labels, starts = sorted(dict(places)), [start for _, start in places]
         ends = min(starts, default=None), max(starts, default=None)
         expected.append((doc_id, count, labels, float(bool(places)), len(places), *ends, labels))
