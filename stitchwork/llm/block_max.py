@@ -3,8 +3,12 @@
 Entries are cut into blocks, and each term records its highest weight in each block (Ding and Suel,
 "Faster top-k document retrieval using block-max indexes", SIGIR 2011). Those maxima bound the
 score of a whole block, so a search opens blocks best first and stops when no other can matter.
+
+Terms that are frequent but faint make up most postings and little of any score. They are kept by
+entry, bounded together by their length (Cauchy-Schwarz), and summed for the entries that can win.
 """
 
+import io
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +17,12 @@ from stitchwork.llm import arrays
 
 _BLOCK_ENTRIES = 32
 _FIRST_WAVE_BLOCKS = 8
+# A term is faint if the square of its mean weight is under this much for each holder beyond the
+# first few. That decides the speed of a search, not its result.
+_FAINT_SQUARE = 1e-8
+_RARE_HOLDERS = 16
+# Covers the rounding in a bound, so that no true result is pruned.
+_SLACK = 1e-9
 
 
 class SparseVectors(NamedTuple):
@@ -27,44 +37,121 @@ class SparseVectors(NamedTuple):
         return self.terms[cells], self.weights[cells]
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(-1 - int(numbers.max(initial=0))))
+
+
+class _FaintTerms(NamedTuple):
+    """The cells of the chosen terms, entry by entry.
+
+    :ivar numbers: for each term its place among the ``width`` chosen ones, or -1
+    :ivar lengths: per block, the length of those cells in each of its entries
+    """
+
+    width: np.ndarray
+    numbers: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def build(cls, entries: SparseVectors, chosen: np.ndarray) -> "_FaintTerms":
+        numbers, cells = _narrow(np.where(chosen, np.cumsum(chosen) - 1, -1)), chosen[entries.terms]
+        terms, weights = numbers[entries.terms[cells]], entries.weights[cells]
+        owners, size = arrays.rows_of(entries.bounds)[cells], len(entries.bounds) - 1
+        size += -size % _BLOCK_ENTRIES
+        bounds = arrays.bounds_of(np.bincount(owners, minlength=size))
+        squares = np.bincount(owners, np.square(weights, dtype=float), size)
+        lengths = np.sqrt(squares).reshape(-1, _BLOCK_ENTRIES) * (1 + _SLACK)
+        return cls(chosen.sum(), numbers, terms, weights, bounds, lengths)
+
+    def part_of(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+        """A query's weights for the chosen terms as a dense vector, and its length."""
+        numbers, query = self.numbers[terms], np.zeros(self.width)
+        query[numbers[numbers >= 0]] = own = weights[numbers >= 0]
+        return query, np.sqrt(np.square(own, dtype=float).sum())
+
+    def products(self, query: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        sizes = self.bounds[entries + 1] - self.bounds[entries]
+        cells = arrays.ranges(self.bounds[entries], sizes)
+        parts, sums = query.take(self.terms.take(cells)), np.zeros(len(entries))
+        parts *= self.weights.take(cells)
+        sums[sizes > 0] = np.add.reduceat(parts, (sizes.cumsum() - sizes)[sizes > 0])
+        return sums
+
+
 class BlockMaxIndex:
     """Searches are fastest if similar entries are neighbours."""
 
     def __init__(self, entries: SparseVectors, terms: int):
-        order = np.argsort(entries.terms, kind="stable")
-        block, self._slots = np.divmod(arrays.rows_of(entries.bounds)[order], _BLOCK_ENTRIES)
-        self._weights = entries.weights[order]
+        holders = np.bincount(entries.terms, minlength=terms)
+        totals = np.bincount(entries.terms, entries.weights, terms)
+        faint = (totals / np.maximum(holders, 1)) ** 2 < _FAINT_SQUARE * (holders - _RARE_HOLDERS)
+        self._faint = _FaintTerms.build(entries, faint)
+        self._faint_maxima = self._faint.lengths.max(axis=1)
+        order = np.flatnonzero(~faint[entries.terms])
+        order = order[np.argsort(entries.terms[order], kind="stable")]
+        block, slots = np.divmod(arrays.rows_of(entries.bounds)[order], _BLOCK_ENTRIES)
+        self._slots, self._weights = _narrow(slots), entries.weights[order]
         # A run is the postings of one term in one block.
-        self._runs = arrays.run_bounds(entries.terms[order], block)
-        self._run_blocks = block[self._runs[:-1]]
+        self._runs = _narrow(arrays.run_bounds(entries.terms[order], block))
+        self._run_blocks = _narrow(block[self._runs[:-1]])
         self._run_maxima = np.maximum.reduceat(self._weights, self._runs[:-1])
         run_terms = entries.terms[order[self._runs[:-1]]]
-        self._term_runs = np.searchsorted(run_terms, np.arange(terms + 1))
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best entries and their positive scores. Earlier entries win ties."""
-        counts = self._term_runs[terms + 1] - self._term_runs[terms]
-        runs, asked = arrays.ranges(self._term_runs[terms], counts), np.repeat(weights, counts)
-        blocks = self._run_blocks[runs]
-        ceilings = np.bincount(blocks, asked * self._run_maxima[runs])
-        waiting = np.argsort(-ceilings)
-        entries, scores, wave = np.empty(0, int), np.empty(0), _FIRST_WAVE_BLOCKS
+        self._term_runs = _narrow(np.searchsorted(run_terms, np.arange(terms + 1)))
+
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> "BlockMaxIndex":
+        index, parts = cls.__new__(cls), dict(np.load(io.BytesIO(saved)))
+        faint = _FaintTerms(*map(parts.pop, _FaintTerms._fields))
+        vars(index).update(parts, _faint=faint)
+        return index
+
+    def to_bytes(self) -> bytes:
+        own = {name: part for name, part in vars(self).items() if part is not self._faint}
+        np.savez(saved := io.BytesIO(), **own, **self._faint._asdict())
+        return saved.getvalue()
+
+    def best(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, above: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best entries that score over ``above``, and their scores. Earlier entries win
+        ties."""
+        firsts = self._term_runs[terms]
+        counts = self._term_runs[terms + 1] - firsts
+        runs, asked = arrays.ranges(firsts, counts), weights.repeat(counts)
+        blocks = self._run_blocks[runs].astype(int)
+        faint, reach = self._faint.part_of(terms, weights)
+        ceilings = reach * self._faint_maxima
+        ceilings += np.bincount(blocks, asked * self._run_maxima[runs], len(ceilings))
+        waiting = np.flatnonzero(ceilings > above)
+        waiting = waiting[np.argsort(-ceilings[waiting])]
+        entries, scores, wave, least = np.empty(0, int), np.empty(0), _FIRST_WAVE_BLOCKS, above
+        if not len(waiting):
+            return entries, scores
+        # Until the faint terms are added, the scores are lower bounds.
         while len(waiting):
             opened, waiting = waiting[:wave], waiting[wave:]
             base = np.full(len(ceilings), -1)
             base[opened] = np.arange(len(opened)) * _BLOCK_ENTRIES
             live = np.flatnonzero(base[blocks] >= 0)
-            sizes = self._runs[runs[live] + 1] - self._runs[runs[live]]
-            postings = arrays.ranges(self._runs[runs[live]], sizes)
+            starts = self._runs[runs[live]]
+            sizes = self._runs[runs[live] + 1] - starts
+            postings = arrays.ranges(starts, sizes)
             sums = np.bincount(
-                np.repeat(base[blocks[live]], sizes) + self._slots[postings],
-                np.repeat(asked[live], sizes) * self._weights[postings],
+                base[blocks[live]].repeat(sizes) + self._slots[postings],
+                asked[live].repeat(sizes) * self._weights[postings],
+                len(opened) * _BLOCK_ENTRIES,
             )
-            hits = np.flatnonzero(sums >= scores[-1] if len(scores) == k else sums)
+            hits = np.flatnonzero(sums + reach * self._faint.lengths[opened].ravel() >= least)
             found = opened[hits // _BLOCK_ENTRIES] * _BLOCK_ENTRIES + hits % _BLOCK_ENTRIES
             entries, scores = np.concatenate([entries, found]), np.concatenate([scores, sums[hits]])
-            kept = np.lexsort((entries, -scores))[:k]
-            entries, scores, wave = entries[kept], scores[kept], wave * 4
-            if len(scores) == k:
-                waiting = waiting[ceilings[waiting] >= scores[-1]]
-        return entries, scores
+            if len(scores) >= k:
+                least = max(least, np.partition(scores, -k)[-k])
+            waiting, wave = waiting[ceilings[waiting] >= least], wave * 4
+        hopeful = scores + reach * self._faint.lengths.take(entries) >= least
+        entries = entries[hopeful]
+        scores = scores[hopeful] + self._faint.products(faint, entries)
+        kept = np.lexsort((entries, -scores))[: min(k, np.count_nonzero(scores > above))]
+        return entries[kept], scores[kept]

@@ -1,16 +1,17 @@
-"""TF-IDF vectors over the words that tell a rare class of texts from the rest.
+"""TF-IDF vectors that stress the words which tell a rare class of texts from the rest.
 
-A handful of words make a long text toxic, and among all its words they would hardly move a cosine.
-So only telling words get a dimension of their own. All others are pooled in one, which keeps the
-*density* of telling words in the direction of the vector.
+Every word of the labelled examples has a dimension. A handful of words make a long text toxic, and
+among all its words they would hardly move a cosine, so each IDF is multiplied by a weight that
+rises smoothly with the word's log-odds. One more dimension counts all the words of a text, known or
+not, which keeps the *density* of telling words in the direction of the vector.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchwork.llm import arrays
@@ -18,45 +19,70 @@ from stitchwork.llm.block_max import SparseVectors
 from stitchwork.llm.corpus import valid_text
 from stitchwork.llm.words import plain_words, slices
 
-MAX_TERMS = 50_000
-MAX_POSTINGS = 2_000_000
-
-# A word is telling if chance would give its spread once in 100,000 words (the G statistic), and a
-# positive example is so many times likelier to hold it than another one.
-_LEAST_G = 20
-_LEAST_LIFT = 20
-_POOLED_WEIGHT = 0.3
+# Log-odds are shrunk as if so many more examples, labelled like the whole sample, held each word.
+_PRIOR_HOLDERS = 10
+_TELLING_WEIGHT = 1 / 9
+_NEUTRAL_WEIGHT = 0.001
+_LENGTH_WEIGHT = 0.1
 _COMBINED_WORDS = 1 << 21
 
 
-def _term_counts(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term number and count of each term in each text. The pooled term comes last, and
-    every text holds it at least once."""
+def term_counts(terms: np.ndarray, texts: pa.Array) -> SparseVectors:
+    """How often each text holds each term. The length comes last, and is at least 1."""
     words = plain_words(texts)
-    numbers = arrays.lookup(terms, words.hashes())
-    at = np.flatnonzero(numbers >= 0)
-    owners, rows = np.searchsorted(words.bounds, at, "right") - 1, np.arange(len(texts))
-    width = len(terms) + 1
-    cells = np.concatenate([owners * width + numbers[at], rows * width + len(terms)])
+    distinct, places = np.unique(words.hashes(), return_inverse=True)
+    numbers, width = arrays.lookup(terms, distinct)[places], len(terms) + 1
+    known = (arrays.rows_of(words.bounds) * width + numbers)[numbers >= 0]
+    cells = np.concatenate([known, np.arange(len(texts)) * width + len(terms)])
     cells, counts = np.unique(cells, return_counts=True)
-    others = words.counts() - np.bincount(owners, minlength=len(texts))
-    counts[cells % width == len(terms)] = np.maximum(others, 1)
-    return *np.divmod(cells, width), counts
+    rows, numbers = np.divmod(cells, width)
+    counts[numbers == len(terms)] = np.maximum(words.counts(), 1)
+    return SparseVectors(numbers, counts, arrays.run_bounds(rows))
+
 
+class Vectorizer(NamedTuple):
+    """The sorted hashes of the examples' words, and figures for each and, last, for the length.
 
-@dataclass(frozen=True)
-class Vectorizer:
-    """The sorted hashes of the telling words, and the weight of each and of the pooled rest."""
+    :ivar holders: per term, how many examples of the labels 0 and 1 hold it
+    """
 
     terms: np.ndarray
     idf: np.ndarray
+    holders: np.ndarray
+
+    def _stress(self, terms: np.ndarray, without: np.ndarray | None) -> np.ndarray:
+        holders = self.holders.take(terms, axis=0)
+        if without is not None:
+            holders[np.arange(len(terms)), without] -= 1
+        shares = (self.holders[-1] + 0.5) / (self.holders[-1].sum() + 1)
+        negative, positive = np.log1p(holders / (_PRIOR_HOLDERS * shares)).T
+        stress = _NEUTRAL_WEIGHT + _TELLING_WEIGHT * np.maximum(positive - negative, 0) ** 3
+        return np.where(terms == len(self.terms), _LENGTH_WEIGHT, stress * holders.any(axis=1))
+
+    def weighted(self, counts: SparseVectors, labels: np.ndarray | None = None) -> SparseVectors:
+        """Unit vectors of the root of each term's count, times its IDF and its stress.
+
+        :param labels: the rows are examples with these labels; weigh each as if it were unseen
+        """
+        terms, rows = counts.terms, arrays.rows_of(counts.bounds)
+        stress = self._stress(terms, None if labels is None else labels[rows])
+        weights = np.sqrt(counts.weights) * self.idf[terms] * stress
+        lengths = np.sqrt(np.bincount(rows, weights**2))
+        return counts._replace(weights=weights / lengths[rows])
 
     def vectors(self, texts: pa.Array) -> SparseVectors:
-        """Unit vectors of the root of each term's count, times its inverse document frequency."""
-        rows, terms, counts = _term_counts(self.terms, texts)
-        weights = np.sqrt(counts) * self.idf[terms]
-        lengths = np.sqrt(np.bincount(rows, weights**2))
-        return SparseVectors(terms, weights / lengths[rows], arrays.run_bounds(rows))
+        return self.weighted(term_counts(self.terms, texts))
+
+
+class SharedVectorizer:
+    """A vectorizer that each executor receives once, as plain arrays that need no library code."""
+
+    def __init__(self, spark: SparkSession, vectorizer: Vectorizer):
+        self._arrays = spark.sparkContext.broadcast(tuple(vectorizer))
+
+    @property
+    def value(self) -> Vectorizer:
+        return Vectorizer(*self._arrays.value)
 
 
 def _holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,40 +101,28 @@ def _holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.view(np.int64), "n": holders, "positives": positives})
 
 
-def _telling_words(examples: DataFrame) -> np.ndarray:
-    """The most telling words that fit within ``MAX_TERMS`` and ``MAX_POSTINGS``."""
-    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if not 0 < positives < total:
-        return np.empty(0, np.uint64)
-    counted = examples.mapInArrow(_holders, "term long, n long, positives long").groupBy("term")
-    counted = counted.agg(F.sum("n").alias("n"), F.sum("positives").alias("positives"))
-    n, hits, share = F.col("n"), F.col("positives"), positives / total
-
-    def surprise(seen: Column, of: Column) -> Column:
-        cells = (seen, of * share), (of - seen, of * (1 - share))
-        return sum(F.when(o > 0, 2 * o * F.log(o / e)).otherwise(0) for o, e in cells)
-
-    g = surprise(hits, n) + surprise(positives - hits, total - n)
-    lift = (hits + 0.5) / positives / ((n - hits + 0.5) / (total - positives))
-    telling = counted.where((g > _LEAST_G) & (lift > _LEAST_LIFT))
-    best = telling.orderBy(g.desc(), "term").limit(MAX_TERMS).toArrow()
-    fits = np.cumsum(np.asarray(best["n"])) <= MAX_POSTINGS
-    return np.sort(np.asarray(best["term"])[fits].view(np.uint64))
+def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ``terms`` and ``holders`` of a vectorizer."""
+    totals = examples.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+    parts = examples.mapInArrow(_holders, "term long, n long, positives long").groupBy("term")
+    counted = parts.agg(F.expr("int(sum(n - positives))"), F.expr("int(sum(positives))"))
+    terms, *holders = map(np.asarray, counted.toArrow())
+    order = np.argsort(terms := terms.view(np.uint64))
+    return terms[order], np.vstack([np.column_stack(holders)[order], totals], dtype=np.int32)
 
 
 def fit_vectorizer(docs: DataFrame, examples: DataFrame) -> Vectorizer:
-    """Choose the words by the examples' 0/1 ``label``, and count their holders in all ``docs``."""
-    terms = _telling_words(examples)
+    """Weigh the examples' words by their 0/1 ``label``, and by their holders in all ``docs``."""
+    terms, labelled_holders = _vocabulary(examples)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(terms) + 1, np.int64)
         for rows in slices(batches):
-            np.add.at(holders, _term_counts(terms, rows["text"])[1], 1)
+            np.add.at(holders, term_counts(terms, rows["text"]).terms, 1)
         yield pa.record_batch({"term": np.flatnonzero(holders), "n": holders[holders > 0]})
 
     parts = docs.select(valid_text()).mapInArrow(count, "term long, n long")
     numbers, sums = parts.groupBy("term").sum("n").toArrow()
     holders = np.zeros(len(terms) + 1)
     holders[np.asarray(numbers)] = np.asarray(sums)
-    idf = 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
-    return Vectorizer(terms, np.append(idf, _POOLED_WEIGHT))
+    return Vectorizer(terms, 1 + np.log((1 + holders[-1]) / (1 + holders)), labelled_holders)

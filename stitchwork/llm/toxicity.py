@@ -4,31 +4,35 @@ Nearness is the exact cosine of TF-IDF vectors, found with a block-max index. Ea
 with the inverse square of its distance. A logistic curve, fitted on each example's vote without
 itself (Platt scaling), turns the vote into a probability.
 
-The index goes to every task, so scoring needs no shuffle. It holds one posting per sampled example,
-and at most ``tfidf.MAX_POSTINGS`` more.
+Every text is searched for among all sampled examples, by all the words it shares with them. Tasks
+read the index from the shared folder, shard by shard, so scoring needs no shuffle.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stitchwork.llm import arrays
-from stitchwork.llm.block_max import BlockMaxIndex, SparseVectors
+from stitchwork.llm.block_max import SparseVectors
 from stitchwork.llm.corpus import labelled_examples, valid_text
-from stitchwork.llm.tfidf import Vectorizer, fit_vectorizer
+from stitchwork.llm.sharded_index import ShardedIndex, build_index
+from stitchwork.llm.tfidf import SharedVectorizer, fit_vectorizer, term_counts
 from stitchwork.llm.words import slices
+from stitchwork.sources.folders import scratch
 
 THRESHOLD = 0.7
 
 # Added to each distance, so that one identical example does not silence all others.
 _SOFTENING = 0.05
 _EVIDENCE = 3
+_SLICE_TERMS = 1 << 16
 _NEIGHBOUR = T.StructType().add("doc_id", "long").add("similarity", "double").add("toxic", "double")
 _SCORED = T.StructType().add("score", "double").add("evidence", T.ArrayType(_NEIGHBOUR))
 
@@ -37,8 +41,9 @@ _SCORED = T.StructType().add("score", "double").add("evidence", T.ArrayType(_NEI
 class ToxicityModel:
     """Examples with equal vectors share an entry: its first id, their number and the toxic ones."""
 
-    vectorizer: Vectorizer
-    index: BlockMaxIndex
+    vectorizer: SharedVectorizer
+    index: ShardedIndex
+    keys: np.ndarray
     ids: np.ndarray
     counts: np.ndarray
     toxic: np.ndarray
@@ -52,26 +57,18 @@ class ToxicityModel:
         weights = voters / (1 + _SOFTENING - similarities) ** 2
         return weights @ (toxic / np.maximum(counts, 1)) / weights.sum() if voters.any() else 0.0
 
-    def judge(self, terms: np.ndarray, weights: np.ndarray) -> dict:
-        entries, similarities = self.index.best(terms, weights, self.neighbours)
+    def judge(self, entries: np.ndarray, similarities: np.ndarray) -> dict:
         counts, toxic = self.counts[entries], self.toxic[entries]
         logit = self.slope * self.vote(similarities, counts, toxic) + self.intercept
-        evidence = zip(self.ids[entries[:_EVIDENCE]], similarities, toxic / counts)
+        evidence = zip(self.ids[entries[:_EVIDENCE]], np.minimum(similarities, 1), toxic / counts)
         return {"score": _logistic(logit), "evidence": list(evidence)}
 
     def _scored(self) -> Column:
-        # Most texts hold no telling word, and so share one vector.
-        plain = self.judge(np.array([len(self.vectorizer.terms)]), np.ones(1))
-
         def score(text: pa.Array) -> pa.Array:
-            results, places = [plain], []
-            for rows in slices([pa.record_batch({"text": text})]):
-                vectors = self.vectorizer.vectors(rows["text"])
-                places.append(np.zeros(len(rows), int))
-                for row in np.flatnonzero(np.diff(vectors.bounds) > 1):
-                    places[-1][row] = len(results)
-                    results.append(self.judge(*vectors.row(row)))
-            return pa.array(results, to_arrow_type(_SCORED)).take(np.concatenate(places))
+            parts = slices([pa.record_batch({"text": text})])
+            vectors = [self.vectorizer.value.vectors(rows["text"]) for rows in parts]
+            nearest = self.index.best(vectors, self.neighbours)
+            return pa.array([self.judge(*near) for near in nearest], to_arrow_type(_SCORED))
 
         return F.arrow_udf(score, _SCORED)(valid_text())
 
@@ -79,7 +76,7 @@ class ToxicityModel:
         """Per row: ``doc_id``, a ``score`` from 0 to 1, and as ``evidence`` its nearest examples,
         each with its similarity and the toxic share of the examples just like it.
 
-        Only the text counts. A null or empty one scores like any text without a telling word.
+        Only the text counts. A null or empty one scores like a text of words that no example has.
         """
         scored = docs.select("doc_id", self._scored().alias("scored"))
         return scored.select("doc_id", "scored.*")
@@ -93,45 +90,91 @@ def _logistic(logits: np.ndarray | float) -> np.ndarray | float:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _entries(examples: DataFrame, vectorizer: Vectorizer) -> pa.Table:
-    """The distinct vectors of the examples, with those of the same heaviest term together."""
+def _entries(examples: DataFrame, vectorizer: SharedVectorizer) -> DataFrame:
+    """The distinct term counts of the examples, each with a ``key`` and its heaviest term."""
 
-    def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            terms, weights, bounds = vectorizer.vectors(rows["text"])
-            lists = [arrays.to_lists(values, bounds) for values in (terms, weights)]
-            names = ["doc_id", "label", "terms", "weights"]
-            yield pa.record_batch([rows["doc_id"].cast(pa.int64()), rows["label"], *lists], names)
-
-    columns = "doc_id long, label int, terms array<long>, weights array<double>"
-    merged = examples.mapInArrow(vectors, columns).groupBy("terms", "weights").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.sum("label").alias("toxic")
+            counts = term_counts(vectorizer.value.terms, rows["text"])
+            terms, weights, bounds = vectorizer.value.weighted(counts)
+            heaviest = [start + weights[start:stop].argmax() for start, stop in pairwise(bounds)]
+            columns = {
+                "doc_id": rows["doc_id"].cast(pa.int64()),
+                "label": rows["label"],
+                "terms": arrays.to_lists(terms.astype(np.int32), bounds),
+                "counts": arrays.to_lists(counts.weights.astype(np.int32), bounds),
+                "heaviest": terms[heaviest],
+                "weight": weights[heaviest],
+            }
+            yield pa.record_batch(columns)
+
+    schema = (
+        "doc_id long, label int, terms array<int>, counts array<int>, heaviest long, weight double"
     )
-    described = merged.selectExpr(
-        "*",
-        "terms[array_position(weights, array_max(weights)) - 1] AS heaviest",
-        "array_max(weights) AS weight",
+    merged = examples.mapInArrow(counted, schema).groupBy("terms", "counts").agg(
+        *[F.min(name).alias(name) for name in ("doc_id", "heaviest", "weight")],
+        F.count("*").alias("n"),
+        F.sum("label").alias("toxic"),
     )
-    return described.toArrow().sort_by([(n, "ascending") for n in ("heaviest", "weight", "doc_id")])
+    return merged.withColumns({"key": F.xxhash64("terms", "counts"), "size": F.size("terms")})
+
+
+def _counts(entries: pa.RecordBatch) -> SparseVectors:
+    terms, bounds = arrays.from_lists(entries["terms"])
+    return SparseVectors(terms, arrays.from_lists(entries["counts"])[0], bounds)
+
+
+def _few_at_a_time(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    starts = arrays.bounds_of(np.asarray(entries["size"]))[:-1]
+    for start, stop in pairwise(arrays.run_bounds(starts // _SLICE_TERMS)):
+        yield entries.slice(start, stop - start)
+
 
+def _indexed(entries: DataFrame, vectorizer: SharedVectorizer, neighbours: int) -> ToxicityModel:
+    """A model without its curve. Entries of the same heaviest term lie together."""
 
-def _own_votes(spark: SparkSession, model: ToxicityModel, vectors: SparseVectors) -> np.ndarray:
-    """For each entry, the vote that a clean and a toxic example of it get from all the others."""
+    def weighted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chain.from_iterable(map(_few_at_a_time, batches)):
+            _, weights, bounds = vectorizer.value.weighted(_counts(rows))
+            weights = arrays.to_lists(weights.astype(np.float32), bounds)
+            yield rows.select(["key", "terms"]).append_column("weights", weights)
+
+    order = [(name, "descending") for name in ("heaviest", "weight")]
+    order += [(name, "ascending") for name in ("doc_id", "key")]
+    listed = entries.drop("terms", "counts").toArrow().sort_by(order)
+    keys, sizes, *figures = (np.asarray(listed[n]) for n in ("key", "size", "doc_id", "n", "toxic"))
+    vectors = entries.mapInArrow(weighted, "key long, terms array<int>, weights array<float>")
+    index = build_index(vectors, len(vectorizer.value.idf), keys, sizes)
+    return ToxicityModel(vectorizer, index, keys, *figures, neighbours)
+
+
+def _own_votes(entries: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The votes that examples get from all the others, and how many clean and toxic ones get each.
+
+    An example's own label is left out of its words' weights too, as it would be for a new text.
+    """
 
     def without_itself(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = np.zeros((2, len(batch)))
-            for row, entry in enumerate(np.asarray(batch["id"])):
-                near, similarities = model.index.best(*vectors.row(entry), model.neighbours + 1)
-                counts, own = model.counts[near], near == entry
-                for label in (0, 1):
-                    toxic = model.toxic[near] - label * own
-                    votes[label, row] = model.vote(similarities, counts - own, toxic)
-            yield pa.record_batch([batch["id"], *votes], ["id", "clean", "toxic"])
-
-    entries = spark.range(len(model.ids))
-    votes = entries.mapInArrow(without_itself, "id long, clean double, toxic double").toArrow()
-    return np.array([np.asarray(column) for column in votes.sort_by("id").columns[1:]])
+            vectors = [
+                model.vectorizer.value.weighted(_counts(rows), np.asarray(rows["label"]))
+                for rows in _few_at_a_time(batch)
+            ]
+            nearest, votes = model.index.best(vectors, model.neighbours + 1), []
+            keys, labels = np.asarray(batch["key"]), np.asarray(batch["label"])
+            for key, label, (near, similarities) in zip(keys, labels, nearest):
+                own = model.keys[near] == key
+                counts, toxic = model.counts[near] - own, model.toxic[near] - label * own
+                votes.append(model.vote(similarities, counts, toxic))
+            votes = pa.array(votes, pa.float64())
+            yield batch.select(["key", "label", "n"]).append_column("vote", votes)
+
+    by_label = "posexplode(array(n - toxic, toxic)) AS (label, n)"
+    examples = entries.selectExpr("key", "size", "terms", "counts", by_label).where("n > 0")
+    voted = examples.mapInArrow(without_itself, "key long, label int, n long, vote double")
+    in_order = voted.toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
+    _, labels, counts, votes = map(np.asarray, in_order)
+    return np.array([votes, votes]), np.array([counts * (1 - labels), counts * labels])
 
 
 def _platt_curve(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -162,15 +205,11 @@ def fit_toxicity(
     """
     marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label"))
     examples = labelled_examples(docs, marks.where("label IN (0, 1)"), max_examples)
-    vectorizer = fit_vectorizer(docs, examples)
-    entries = _entries(examples, vectorizer)
-    terms, bounds = arrays.from_lists(entries["terms"])
-    vectors = SparseVectors(terms, arrays.from_lists(entries["weights"])[0], bounds)
-    ids, counts, toxic = (np.asarray(entries[name]) for name in ("doc_id", "n", "toxic"))
-    index = BlockMaxIndex(vectors, len(vectorizer.idf))
-    model = ToxicityModel(vectorizer, index, ids, counts, toxic, neighbours)
-    if not len(entries):
-        return model
-    votes = _own_votes(docs.sparkSession, model, vectors)
-    slope, intercept = _platt_curve(votes, np.array([counts - toxic, toxic]))
+    vectorizer = SharedVectorizer(docs.sparkSession, fit_vectorizer(docs, examples))
+    with scratch(docs.sparkSession, "examples") as work:
+        entries = work.store(_entries(examples, vectorizer))
+        model = _indexed(entries, vectorizer, neighbours)
+        if not len(model.ids):
+            return model
+        slope, intercept = _platt_curve(*_own_votes(entries, model))
     return replace(model, slope=slope, intercept=intercept)

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from stitchwork.llm import sharded_index
 from stitchwork.llm.arrays import bounds_of
 from stitchwork.llm.block_max import BlockMaxIndex, SparseVectors
 from stitchwork.llm.toxicity import THRESHOLD, fit_toxicity
@@ -69,6 +71,60 @@ def test_the_sample_of_examples_is_bounded(spark):
     assert small.counts.sum() == 30
 
 
+def test_a_language_with_few_toxic_labels_is_caught_too(spark):
+    # A made-up second language, each of whose made-up insults is in only three examples.
+    rng = random.Random(6)
+    vocabulary = prose(rng, 300, "uvwxyz")
+
+    def foreign(number, toxic):
+        words = rng.choices(vocabulary, k=100) + [f"grumpf{'ab'[number % 2]}"] * 4 * toxic
+        return number, " ".join(words), int(toxic)
+
+    known = [*invented(600, seed=1), *(foreign(1000 + n, n < 6) for n in range(60))]
+    unseen = [(2000 + number, *rest) for number, *rest in invented(50, seed=2)]
+    unseen += [foreign(3000 + n, n < 10) for n in range(50)]
+    model = fitted(spark, [row[:2] for row in known], [row[::2] for row in known])
+    asked = known[600:] + unseen
+    scored = rows_of(model.score(documents(spark, [row[:2] for row in asked])))
+    caught = {number for number, score, _ in scored if score >= THRESHOLD}
+    assert caught == {number for number, _, toxic in asked if toxic}
+
+
+@pytest.mark.parametrize("postings", [5000, 10**6])
+def test_every_word_counts_and_shards_change_no_neighbour(spark, monkeypatch, postings):
+    monkeypatch.setattr(sharded_index, "SHARD_POSTINGS", postings)
+    rows = list(invented(150, seed=7))
+    model = fitted(spark, [row[:2] for row in rows], [row[::2] for row in rows[:100]])
+    assert (len(model.index.shards) > 1) == (postings == 5000)
+    vectorizer, texts = model.vectorizer.value, [row[1] for row in rows]
+    assert len(vectorizer.terms) == len(set(" ".join(texts[:100]).split()))
+    terms, weights, bounds = vectorizer.vectors(pa.array(texts))
+    assert weights.min() > 0
+    dense = np.zeros((len(rows), len(vectorizer.idf)))
+    dense[np.repeat(range(len(rows)), np.diff(bounds)), terms] = weights
+    for number, _, evidence in rows_of(model.score(documents(spark, [row[:2] for row in rows]))):
+        cosines = dense[:100] @ dense[number]
+        best = np.argsort(-cosines)[:3]
+        assert [near["doc_id"] for near in evidence] == best.tolist()
+        assert [near["similarity"] for near in evidence] == pytest.approx(cosines[best])
+
+
+@pytest.mark.parametrize("k, above", [(1, 0), (15, 0), (15, 0.5), (5000, 0)])
+def test_frequent_faint_terms_count_in_full(k, above):
+    rng = np.random.default_rng(8)
+    heavy = rng.integers(1, 9, (3000, 40)) * (rng.random((3000, 40)) < 0.03) / 8
+    faint = rng.integers(1, 9, (3000, 40)) * (rng.random((3000, 40)) < 0.5) / 128
+    dense = np.hstack([heavy, faint])
+    bounds = bounds_of((dense > 0).sum(axis=1))
+    vectors = SparseVectors(dense.nonzero()[1], dense[dense > 0], bounds)
+    index = BlockMaxIndex(vectors, 80)
+    for query in range(100):
+        scores = dense @ dense[query]
+        best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores > above))]
+        entries, found = index.best(*vectors.row(query), k, above)
+        assert entries.tolist() == best.tolist() and found.tolist() == scores[best].tolist()
+
+
 @pytest.mark.parametrize("k", [1, 15, 5000])
 def test_the_block_max_search_is_exact(k):
     rng = np.random.default_rng(5)
