@@ -37,3 +37,14 @@ def test_no_task_reads_a_whole_interval(spark, folder):
     with Replay(frame(spark, sent, inputs.MESSAGE_SCHEMA)) as replay:
         counts = rows_per_task(replay.stream().drop("arrival_time"), replay, folder)
     assert sum(counts) == COUNT and max(counts) < COUNT / 2
+
+
+def test_no_task_reads_a_whole_poll_of_a_topic(spark, folder):
+    columns = (
+        "key binary, value binary, timestamp timestamp, offset long, partition int, "
+        "arrival_time timestamp"
+    )
+    sent = [(None, payload, at(n), n // 8, n % 8, at(n)) for n, payload in payloads()]
+    with Replay(frame(spark, sent, columns)) as polls:
+        counts = rows_per_task(inputs.from_kafka(polls.stream()), polls, folder)
+    assert sum(counts) == COUNT and max(counts) < COUNT / 2
