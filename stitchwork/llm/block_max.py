@@ -6,10 +6,13 @@ score of a whole block, so a search opens blocks best first and stops when no ot
 
 Terms that are frequent but faint make up most postings and little of any score. They are kept by
 entry, bounded together by their length (Cauchy-Schwarz), and summed for the entries that can win.
+
+Other terms that turn up in many blocks have a row of a table with a cell for every block. One
+matrix product bounds them all, and a search visits their postings only in the blocks it opens.
 """
 
 import io
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -21,6 +24,8 @@ _FIRST_WAVE_BLOCKS = 8
 # first few. That decides the speed of a search, not its result.
 _FAINT_SQUARE = 1e-8
 _RARE_HOLDERS = 16
+# A term is common if it turns up in more than one of so many blocks. That too decides only speed.
+_COMMON_ONE_IN = 8
 # Covers the rounding in a bound, so that no true result is pruned.
 _SLACK = 1e-9
 
@@ -81,6 +86,50 @@ class _FaintTerms(NamedTuple):
         return sums
 
 
+class _CommonTerms(NamedTuple):
+    """The runs of the chosen terms as tables, with a row per term and a column per block.
+
+    :ivar rows: for each term its row, or -1
+    :ivar starts: where each run's postings begin; a block without the term has a run of size 0
+    """
+
+    rows: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    maxima: np.ndarray
+
+    @classmethod
+    def build(
+        cls, chosen: np.ndarray, count: int, terms: np.ndarray, blocks: np.ndarray, *figures
+    ) -> "_CommonTerms":
+        """From the term, block, start, size and maximum of every run in ``count`` blocks."""
+        rows, runs = _narrow(np.where(chosen, np.cumsum(chosen) - 1, -1)), chosen[terms]
+        tables = [np.zeros((chosen.sum(), count), figure.dtype) for figure in figures]
+        for table, figure in zip(tables, figures):
+            table[rows[terms[runs]], blocks[runs]] = figure[runs]
+        return cls(rows, *tables)
+
+    def part_of(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a query's chosen terms, and its weights for them."""
+        rows = self.rows[terms]
+        return rows[rows >= 0].astype(int), weights[rows >= 0]
+
+    def ceilings(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that these terms add to a score in each block, rounded up."""
+        rounding = (len(rows) + 2) * np.finfo(self.maxima.dtype).eps
+        return (weights * (1 + rounding)).astype(self.maxima.dtype) @ self.maxima.take(rows, axis=0)
+
+    def runs(
+        self, rows: np.ndarray, weights: np.ndarray, opened: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Their runs in the opened blocks: place among those blocks, start, size and weight."""
+        cells = (rows[:, None] * self.sizes.shape[1] + opened).ravel()
+        sizes = self.sizes.take(cells)
+        live = np.flatnonzero(sizes > 0)
+        owners, places = np.divmod(live, len(opened))
+        return places, self.starts.take(cells[live]), sizes[live], weights[owners]
+
+
 class BlockMaxIndex:
     """Searches are fastest if similar entries are neighbours."""
 
@@ -95,22 +144,29 @@ class BlockMaxIndex:
         block, slots = np.divmod(arrays.rows_of(entries.bounds)[order], _BLOCK_ENTRIES)
         self._slots, self._weights = _narrow(slots), entries.weights[order]
         # A run is the postings of one term in one block.
-        self._runs = _narrow(arrays.run_bounds(entries.terms[order], block))
-        self._run_blocks = _narrow(block[self._runs[:-1]])
-        self._run_maxima = np.maximum.reduceat(self._weights, self._runs[:-1])
-        run_terms = entries.terms[order[self._runs[:-1]]]
-        self._term_runs = _narrow(np.searchsorted(run_terms, np.arange(terms + 1)))
+        runs = arrays.run_bounds(entries.terms[order], block)
+        starts, sizes, size = _narrow(runs[:-1]), _narrow(np.diff(runs)), len(self._faint_maxima)
+        run_terms, blocks = entries.terms[order[starts]], _narrow(block[starts])
+        maxima = np.maximum.reduceat(self._weights, starts)
+        common = np.bincount(run_terms, minlength=terms) > max(size // _COMMON_ONE_IN, 1)
+        self._common = _CommonTerms.build(common, size, run_terms, blocks, starts, sizes, maxima)
+        rare = ~common[run_terms]
+        self._run_starts, self._run_sizes = starts[rare], sizes[rare]
+        self._run_blocks, self._run_maxima = blocks[rare], maxima[rare]
+        self._term_runs = _narrow(np.searchsorted(run_terms[rare], np.arange(terms + 1)))
 
     @classmethod
-    def from_bytes(cls, saved: bytes) -> "BlockMaxIndex":
-        index, parts = cls.__new__(cls), dict(np.load(io.BytesIO(saved)))
+    def read(cls, file: BinaryIO) -> "BlockMaxIndex":
+        """The index in a seekable file that holds what :meth:`to_bytes` gave."""
+        index, parts = cls.__new__(cls), dict(np.load(file))
         faint = _FaintTerms(*map(parts.pop, _FaintTerms._fields))
-        vars(index).update(parts, _faint=faint)
+        common = _CommonTerms(*map(parts.pop, _CommonTerms._fields))
+        vars(index).update(parts, _faint=faint, _common=common)
         return index
 
     def to_bytes(self) -> bytes:
-        own = {name: part for name, part in vars(self).items() if part is not self._faint}
-        np.savez(saved := io.BytesIO(), **own, **self._faint._asdict())
+        own = {name: part for name, part in vars(self).items() if isinstance(part, np.ndarray)}
+        np.savez(saved := io.BytesIO(), **own, **self._faint._asdict(), **self._common._asdict())
         return saved.getvalue()
 
     def best(
@@ -121,10 +177,11 @@ class BlockMaxIndex:
         firsts = self._term_runs[terms]
         counts = self._term_runs[terms + 1] - firsts
         runs, asked = arrays.ranges(firsts, counts), weights.repeat(counts)
-        blocks = self._run_blocks[runs].astype(int)
+        blocks = self._run_blocks.take(runs).astype(int)
         faint, reach = self._faint.part_of(terms, weights)
-        ceilings = reach * self._faint_maxima
-        ceilings += np.bincount(blocks, asked * self._run_maxima[runs], len(ceilings))
+        common = self._common.part_of(terms, weights)
+        ceilings = reach * self._faint_maxima + self._common.ceilings(*common)
+        ceilings += np.bincount(blocks, asked * self._run_maxima.take(runs), len(ceilings))
         waiting = np.flatnonzero(ceilings > above)
         waiting = waiting[np.argsort(-ceilings[waiting])]
         entries, scores, wave, least = np.empty(0, int), np.empty(0), _FIRST_WAVE_BLOCKS, above
@@ -133,15 +190,17 @@ class BlockMaxIndex:
         # Until the faint terms are added, the scores are lower bounds.
         while len(waiting):
             opened, waiting = waiting[:wave], waiting[wave:]
-            base = np.full(len(ceilings), -1)
-            base[opened] = np.arange(len(opened)) * _BLOCK_ENTRIES
-            live = np.flatnonzero(base[blocks] >= 0)
-            starts = self._runs[runs[live]]
-            sizes = self._runs[runs[live] + 1] - starts
-            postings = arrays.ranges(starts, sizes)
+            places = np.full(len(ceilings), -1)
+            places[opened] = np.arange(len(opened))
+            live = np.flatnonzero((places >= 0).take(blocks))
+            own = runs[live]
+            rare = places[blocks[live]], self._run_starts[own], self._run_sizes[own], asked[live]
+            both = zip(rare, self._common.runs(*common, opened))
+            places, starts, sizes, factors = map(np.concatenate, both)
+            postings = arrays.ranges(starts, sizes := sizes.astype(int))
             sums = np.bincount(
-                base[blocks[live]].repeat(sizes) + self._slots[postings],
-                asked[live].repeat(sizes) * self._weights[postings],
+                (places * _BLOCK_ENTRIES).repeat(sizes) + self._slots.take(postings),
+                factors.repeat(sizes) * self._weights.take(postings),
                 len(opened) * _BLOCK_ENTRIES,
             )
             hits = np.flatnonzero(sums + reach * self._faint.lengths[opened].ravel() >= least)

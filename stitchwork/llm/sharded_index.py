@@ -34,14 +34,15 @@ class ShardedIndex:
         results = [(np.empty(0, int), np.empty(0))] * len(rows)
         for first, uri in self.shards:
             files, path = FileSystem.from_uri(uri)
-            with files.open_input_stream(path) as file:
-                index = BlockMaxIndex.from_bytes(file.read())
+            with files.open_input_file(path) as file:
+                index = BlockMaxIndex.read(file)
             for row, (entries, scores) in enumerate(results):
                 found, sums = index.best(*rows[row], k, scores[-1] if len(scores) == k else 0.0)
                 if len(found):
                     entries, scores = np.append(entries, first + found), np.append(scores, sums)
                     kept = np.argsort(-scores, kind="stable")[:k]
                     results[row] = entries[kept], scores[kept]
+            del index
         return results
 
 

@@ -1,10 +1,11 @@
+import io
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stitchwork.llm import sharded_index
+from stitchwork.llm import arrays, sharded_index
 from stitchwork.llm.arrays import bounds_of
 from stitchwork.llm.block_max import BlockMaxIndex, SparseVectors
 from stitchwork.llm.toxicity import THRESHOLD, fit_toxicity
@@ -137,3 +138,24 @@ def test_the_block_max_search_is_exact(k):
         best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
         entries, found = index.best(*vectors.row(query), k)
         assert entries.tolist() == best.tolist() and found.tolist() == scores[best].tolist()
+
+
+def test_common_terms_are_visited_only_in_opened_blocks(monkeypatch):
+    rng, expand, visited = np.random.default_rng(9), arrays.ranges, []
+    common = np.linspace(1, 0.1, 32_000)[:, None] * rng.uniform(0.999, 1, (32_000, 20))
+    rare = rng.random((32_000, 5)) < 1e-4
+    dense = np.hstack([common, rare]).astype(np.float32)
+    bounds = bounds_of((dense > 0).sum(axis=1))
+    vectors = SparseVectors(dense.nonzero()[1], dense[dense > 0], bounds)
+    saved = BlockMaxIndex(vectors, 25).to_bytes()
+
+    def counted(starts, sizes):
+        visited.append(sizes.sum())
+        return expand(starts, sizes)
+
+    monkeypatch.setattr(arrays, "ranges", counted)
+    query = rng.random(25)
+    entries, found = BlockMaxIndex.read(io.BytesIO(saved)).best(np.arange(25), query, 15)
+    best = np.argsort(-(dense @ query))[:15]
+    assert entries.tolist() == best.tolist() and found == pytest.approx(dense[best] @ query, 1e-12)
+    assert sum(visited) < 10_000
