@@ -59,6 +59,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def pieces(sizes: np.ndarray, enough: int) -> Iterator[slice]:
+    """Spans of consecutive rows, whose sizes add up to less than ``enough`` before the last."""
+    for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // enough).tolist()):
+        yield slice(start, stop)
+
+
 def per_run(reduce: np.ufunc, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each element, the reduction of its whole run. No run may be empty."""
     return np.repeat(reduce.reduceat(values, bounds[:-1]), np.diff(bounds))

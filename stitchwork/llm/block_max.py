@@ -1,17 +1,23 @@
 """An inverted index over sparse vectors that finds the exact best inner products.
 
-Entries are cut into blocks, and each term records its highest weight in each block (Ding and Suel,
+Entries are cut into blocks, and a term records its highest weight in each block (Ding and Suel,
 "Faster top-k document retrieval using block-max indexes", SIGIR 2011). Those maxima bound the
 score of a whole block, so a search opens blocks best first and stops when no other can matter.
 
 Terms that are frequent but faint make up most postings and little of any score. They are kept by
 entry, bounded together by their length (Cauchy-Schwarz), and summed for the entries that can win.
 
-Other terms that turn up in many blocks have a row of a table with a cell for every block. One
-matrix product bounds them all, and a search visits their postings only in the blocks it opens.
+Other terms with many holders have a row of a table with a cell for every block. One matrix product
+bounds them all, and a search visits their postings only in the blocks it opens. A rare term seldom
+has two postings in a block, so its postings stand for its maxima.
+
+Queries open their blocks together, many in each array operation. Building and searching both go
+piece by piece, so they need little memory beside the index itself.
 """
 
 import io
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -24,10 +30,14 @@ _FIRST_WAVE_BLOCKS = 8
 # first few. That decides the speed of a search, not its result.
 _FAINT_SQUARE = 1e-8
 _RARE_HOLDERS = 16
-# A term is common if it turns up in more than one of so many blocks. That too decides only speed.
+# A term is common if it has more than one holder in so many blocks. That too decides only speed.
 _COMMON_ONE_IN = 8
 # Covers the rounding in a bound, so that no true result is pruned.
 _SLACK = 1e-9
+# Block maxima are rounded up to one of so many steps of their term's highest weight.
+_STEPS = 65_000
+_PIECE_CELLS = 1 << 16
+_GROUP_CELLS = 1 << 18
 
 
 class SparseVectors(NamedTuple):
@@ -41,11 +51,63 @@ class SparseVectors(NamedTuple):
         cells = slice(self.bounds[number], self.bounds[number + 1])
         return self.terms[cells], self.weights[cells]
 
+    def rows(self, span: slice) -> "SparseVectors":
+        bounds = self.bounds[span.start : span.stop + 1]
+        cells = slice(bounds[0], bounds[-1])
+        return SparseVectors(self.terms[cells], self.weights[cells], bounds - bounds[0])
+
+    def renumbered(self, numbers: np.ndarray) -> "SparseVectors":
+        """The rows under other term numbers, without the terms whose number is -1."""
+        terms = numbers.take(self.terms)
+        kept = np.flatnonzero(terms >= 0)
+        return SparseVectors(terms[kept], self.weights[kept], np.searchsorted(kept, self.bounds))
+
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(-1 - int(numbers.max(initial=0))))
 
 
+def _numbers(chosen: np.ndarray) -> np.ndarray:
+    """For each term its place among the chosen ones, or -1."""
+    return _narrow(np.cumsum(chosen, dtype=np.int32) * chosen - 1)
+
+
+def _parts(entries: SparseVectors) -> Iterator[tuple[slice, SparseVectors]]:
+    for span in arrays.pieces(np.diff(entries.bounds), _PIECE_CELLS):
+        yield span, entries.rows(span)
+
+
+def _by_term(entries: SparseVectors, chosen: np.ndarray, holders: np.ndarray) -> SparseVectors:
+    """The postings of the chosen terms: a row per term, of its entries and its weights there."""
+    bounds = _narrow(arrays.bounds_of(holders * chosen))
+    owners = np.empty(bounds[-1], np.min_scalar_type(len(entries.bounds)))
+    weights, free = np.empty(bounds[-1], entries.weights.dtype), bounds[:-1].copy()
+    for span, part in _parts(entries):
+        cells = np.flatnonzero(chosen[part.terms])
+        terms, cells = np.divmod(np.sort((part.terms[cells].astype(int) << 32) + cells), 1 << 32)
+        runs = arrays.run_bounds(terms)
+        terms, sizes = terms[runs[:-1]], np.diff(runs)
+        places = arrays.ranges(free[terms], sizes)
+        owners[places] = span.start + arrays.rows_of(part.bounds)[cells]
+        weights[places] = part.weights[cells]
+        free[terms] += sizes
+    return SparseVectors(owners, weights, bounds)
+
+
+def _totals(cells: np.ndarray, parts: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A table of the sum of the parts in each cell, which are numbered row by row."""
+    return np.bincount(cells, parts, shape[0] * shape[1]).reshape(shape)
+
+
+def _kth_best(rows: np.ndarray, scores: np.ndarray, k: int, count: int) -> np.ndarray:
+    """The ``k``-th highest score in each of ``count`` rows, or 0 in one that has fewer."""
+    order = np.argsort(-scores)
+    order = order[np.argsort(_narrow(rows)[order], kind="stable")]
+    sizes, best = np.bincount(rows, minlength=count), np.zeros(count)
+    best[sizes >= k] = scores[order[(sizes.cumsum() - sizes)[sizes >= k] + k - 1]]
+    return best
+
+
 class _FaintTerms(NamedTuple):
     """The cells of the chosen terms, entry by entry.
 
@@ -61,23 +123,26 @@ class _FaintTerms(NamedTuple):
     lengths: np.ndarray
 
     @classmethod
-    def build(cls, entries: SparseVectors, chosen: np.ndarray) -> "_FaintTerms":
-        numbers, cells = _narrow(np.where(chosen, np.cumsum(chosen) - 1, -1)), chosen[entries.terms]
-        terms, weights = numbers[entries.terms[cells]], entries.weights[cells]
-        owners, size = arrays.rows_of(entries.bounds)[cells], len(entries.bounds) - 1
+    def build(cls, entries: SparseVectors, chosen: np.ndarray, cells: int) -> "_FaintTerms":
+        numbers, size, filled = _numbers(chosen), len(entries.bounds) - 1, 0
         size += -size % _BLOCK_ENTRIES
-        bounds = arrays.bounds_of(np.bincount(owners, minlength=size))
-        squares = np.bincount(owners, np.square(weights, dtype=float), size)
-        lengths = np.sqrt(squares).reshape(-1, _BLOCK_ENTRIES) * (1 + _SLACK)
-        return cls(chosen.sum(), numbers, terms, weights, bounds, lengths)
-
-    def part_of(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-        """A query's weights for the chosen terms as a dense vector, and its length."""
-        numbers, query = self.numbers[terms], np.zeros(self.width)
-        query[numbers[numbers >= 0]] = own = weights[numbers >= 0]
-        return query, np.sqrt(np.square(own, dtype=float).sum())
+        terms, weights = np.empty(cells, numbers.dtype), np.empty(cells, entries.weights.dtype)
+        sizes, lengths = np.zeros(size, int), np.zeros(size)
+        for span, part in _parts(entries):
+            own = part.renumbered(numbers)
+            places = slice(filled, filled := filled + len(own.terms))
+            terms[places], weights[places] = own.terms, own.weights
+            sizes[span], lengths[span] = np.diff(own.bounds), cls.lengths_of(own)
+        lengths = lengths.reshape(-1, _BLOCK_ENTRIES) * (1 + _SLACK)
+        return cls(chosen.sum(), numbers, terms, weights, arrays.bounds_of(sizes), lengths)
+
+    @staticmethod
+    def lengths_of(vectors: SparseVectors) -> np.ndarray:
+        rows, squares = arrays.rows_of(vectors.bounds), np.square(vectors.weights, dtype=float)
+        return np.sqrt(np.bincount(rows, squares, len(vectors.bounds) - 1))
 
     def products(self, query: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """What a dense vector of weights for the chosen terms scores with these entries."""
         sizes = self.bounds[entries + 1] - self.bounds[entries]
         cells = arrays.ranges(self.bounds[entries], sizes)
         parts, sums = query.take(self.terms.take(cells)), np.zeros(len(entries))
@@ -87,86 +152,107 @@ class _FaintTerms(NamedTuple):
 
 
 class _CommonTerms(NamedTuple):
-    """The runs of the chosen terms as tables, with a row per term and a column per block.
+    """The postings of the chosen terms, and tables with a row per term and a column per block.
 
     :ivar rows: for each term its row, or -1
-    :ivar starts: where each run's postings begin; a block without the term has a run of size 0
+    :ivar firsts: per row, where its postings begin in ``slots`` and ``impacts``
+    :ivar before: how many of them lie before each block and, in a last column, before the end
+    :ivar maxima: the highest of them in each block, as a multiple of the row's entry in ``steps``
     """
 
     rows: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
+    firsts: np.ndarray
+    slots: np.ndarray
+    impacts: np.ndarray
+    before: np.ndarray
     maxima: np.ndarray
+    steps: np.ndarray
 
     @classmethod
-    def build(
-        cls, chosen: np.ndarray, count: int, terms: np.ndarray, blocks: np.ndarray, *figures
-    ) -> "_CommonTerms":
-        """From the term, block, start, size and maximum of every run in ``count`` blocks."""
-        rows, runs = _narrow(np.where(chosen, np.cumsum(chosen) - 1, -1)), chosen[terms]
-        tables = [np.zeros((chosen.sum(), count), figure.dtype) for figure in figures]
-        for table, figure in zip(tables, figures):
-            table[rows[terms[runs]], blocks[runs]] = figure[runs]
-        return cls(rows, *tables)
-
-    def part_of(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of a query's chosen terms, and its weights for them."""
-        rows = self.rows[terms]
-        return rows[rows >= 0].astype(int), weights[rows >= 0]
-
-    def ceilings(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The most that these terms add to a score in each block, rounded up."""
-        rounding = (len(rows) + 2) * np.finfo(self.maxima.dtype).eps
-        return (weights * (1 + rounding)).astype(self.maxima.dtype) @ self.maxima.take(rows, axis=0)
-
-    def runs(
-        self, rows: np.ndarray, weights: np.ndarray, opened: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Their runs in the opened blocks: place among those blocks, start, size and weight."""
-        cells = (rows[:, None] * self.sizes.shape[1] + opened).ravel()
-        sizes = self.sizes.take(cells)
-        live = np.flatnonzero(sizes > 0)
-        owners, places = np.divmod(live, len(opened))
-        return places, self.starts.take(cells[live]), sizes[live], weights[owners]
+    def build(cls, postings: SparseVectors, chosen: np.ndarray, blocks: int) -> "_CommonTerms":
+        sizes = np.diff(postings.bounds)[chosen]
+        postings = postings._replace(bounds=arrays.bounds_of(sizes))
+        before = np.zeros((len(sizes), blocks + 1), np.min_scalar_type(sizes.max(initial=0)))
+        maxima, firsts = np.zeros((len(sizes), blocks), np.uint16), postings.bounds[:-1]
+        highest = np.maximum.reduceat(postings.weights, firsts).astype(float)
+        steps = np.maximum(highest / _STEPS, np.finfo(float).tiny)
+        for span, part in _parts(postings):
+            rows, columns = span.start + arrays.rows_of(part.bounds), part.terms // _BLOCK_ENTRIES
+            runs = arrays.run_bounds(rows, columns)
+            rows, columns = rows[runs[:-1]], columns[runs[:-1]]
+            highest = np.maximum.reduceat(part.weights, runs[:-1])
+            maxima[rows, columns] = np.ceil(highest / steps[rows])
+            before[rows, columns + 1] = np.diff(runs)
+            before[span] = before[span].cumsum(axis=1, dtype=before.dtype)
+        slots = _narrow(postings.terms % _BLOCK_ENTRIES)
+        return cls(_numbers(chosen), firsts, slots, postings.weights, before, maxima, steps)
+
+    def ceilings(self, queries: SparseVectors) -> np.ndarray:
+        """The most that these terms add to each query's score in each block, rounded up."""
+        sizes, single = np.diff(queries.bounds), np.finfo(np.float32)
+        factors = queries.weights * self.steps[queries.terms] + single.tiny
+        factors = (factors * (1 + (sizes + 2) * single.eps).repeat(sizes)).astype(np.float32)
+        ceilings = np.empty((len(sizes), self.maxima.shape[1]), np.float32)
+        for row, (start, stop) in enumerate(pairwise(queries.bounds.tolist())):
+            maxima = self.maxima.take(queries.terms[start:stop], axis=0)
+            ceilings[row] = factors[start:stop] @ maxima.astype(np.float32)
+        return ceilings
+
+    def sums(self, queries: SparseVectors, askers: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """For pairs of a query and a block, what these terms add to the score of each entry."""
+        counts, sums = np.diff(queries.bounds)[askers], np.empty((len(askers), _BLOCK_ENTRIES))
+        table_rows = queries.terms.astype(int) * self.before.shape[1]
+        firsts = self.firsts[queries.terms]
+        for span in arrays.pieces(counts, _PIECE_CELLS):
+            asked = arrays.ranges(queries.bounds[askers[span]], counts[span])
+            cells = table_rows.take(asked) + blocks[span].repeat(counts[span])
+            starts = self.before.take(cells)
+            sizes = self.before.ravel()[1:].take(cells) - starts
+            live = np.flatnonzero(sizes > 0)
+            asked, sizes = asked[live], sizes[live].astype(int)
+            places = np.arange(0, sums[span].size, _BLOCK_ENTRIES).repeat(counts[span])[live]
+            postings = arrays.ranges(firsts[asked] + starts[live], sizes)
+            parts = queries.weights[asked].repeat(sizes) * self.impacts.take(postings)
+            places = places.repeat(sizes) + self.slots.take(postings)
+            sums[span] = _totals(places, parts, sums[span].shape)
+        return sums
 
 
 class BlockMaxIndex:
     """Searches are fastest if similar entries are neighbours."""
 
     def __init__(self, entries: SparseVectors, terms: int):
-        holders = np.bincount(entries.terms, minlength=terms)
-        totals = np.bincount(entries.terms, entries.weights, terms)
-        faint = (totals / np.maximum(holders, 1)) ** 2 < _FAINT_SQUARE * (holders - _RARE_HOLDERS)
-        self._faint = _FaintTerms.build(entries, faint)
+        holders, totals = np.zeros(terms, np.int32), np.zeros(terms, np.float32)
+        for _, part in _parts(entries):
+            np.add.at(holders, part.terms, np.int32(1))
+            np.add.at(totals, part.terms, part.weights.astype(np.float32))
+        faint = holders > _RARE_HOLDERS
+        means = totals[faint] / holders[faint]
+        faint[np.flatnonzero(faint)] = means**2 < _FAINT_SQUARE * (holders[faint] - _RARE_HOLDERS)
+        self._faint = _FaintTerms.build(entries, faint, holders[faint].sum())
         self._faint_maxima = self._faint.lengths.max(axis=1)
-        order = np.flatnonzero(~faint[entries.terms])
-        order = order[np.argsort(entries.terms[order], kind="stable")]
-        block, slots = np.divmod(arrays.rows_of(entries.bounds)[order], _BLOCK_ENTRIES)
-        self._slots, self._weights = _narrow(slots), entries.weights[order]
-        # A run is the postings of one term in one block.
-        runs = arrays.run_bounds(entries.terms[order], block)
-        starts, sizes, size = _narrow(runs[:-1]), _narrow(np.diff(runs)), len(self._faint_maxima)
-        run_terms, blocks = entries.terms[order[starts]], _narrow(block[starts])
-        maxima = np.maximum.reduceat(self._weights, starts)
-        common = np.bincount(run_terms, minlength=terms) > max(size // _COMMON_ONE_IN, 1)
-        self._common = _CommonTerms.build(common, size, run_terms, blocks, starts, sizes, maxima)
-        rare = ~common[run_terms]
-        self._run_starts, self._run_sizes = starts[rare], sizes[rare]
-        self._run_blocks, self._run_maxima = blocks[rare], maxima[rare]
-        self._term_runs = _narrow(np.searchsorted(run_terms[rare], np.arange(terms + 1)))
+        blocks = len(self._faint_maxima)
+        common = ~faint & (holders > max(blocks // _COMMON_ONE_IN, 1))
+        self._common = _CommonTerms.build(_by_term(entries, common, holders), common, blocks)
+        self._rare = _by_term(entries, ~faint & ~common, holders)
 
     @classmethod
     def read(cls, file: BinaryIO) -> "BlockMaxIndex":
-        """The index in a seekable file that holds what :meth:`to_bytes` gave."""
-        index, parts = cls.__new__(cls), dict(np.load(file))
-        faint = _FaintTerms(*map(parts.pop, _FaintTerms._fields))
-        common = _CommonTerms(*map(parts.pop, _CommonTerms._fields))
-        vars(index).update(parts, _faint=faint, _common=common)
+        """The index in a file that :meth:`write` has filled."""
+        index = cls.__new__(cls)
+        index._faint, index._common, index._rare = (
+            kind(*(np.lib.format.read_array(file) for _ in kind._fields))
+            for kind in (_FaintTerms, _CommonTerms, SparseVectors)
+        )
+        index._faint_maxima = index._faint.lengths.max(axis=1)
         return index
 
+    def write(self, file: BinaryIO) -> None:
+        for part in *self._faint, *self._common, *self._rare:
+            np.lib.format.write_array(file, np.asarray(part))
+
     def to_bytes(self) -> bytes:
-        own = {name: part for name, part in vars(self).items() if isinstance(part, np.ndarray)}
-        np.savez(saved := io.BytesIO(), **own, **self._faint._asdict(), **self._common._asdict())
+        self.write(saved := io.BytesIO())
         return saved.getvalue()
 
     def best(
@@ -174,43 +260,75 @@ class BlockMaxIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best entries that score over ``above``, and their scores. Earlier entries win
         ties."""
-        firsts = self._term_runs[terms]
-        counts = self._term_runs[terms + 1] - firsts
-        runs, asked = arrays.ranges(firsts, counts), weights.repeat(counts)
-        blocks = self._run_blocks.take(runs).astype(int)
-        faint, reach = self._faint.part_of(terms, weights)
-        common = self._common.part_of(terms, weights)
-        ceilings = reach * self._faint_maxima + self._common.ceilings(*common)
-        ceilings += np.bincount(blocks, asked * self._run_maxima.take(runs), len(ceilings))
-        waiting = np.flatnonzero(ceilings > above)
-        waiting = waiting[np.argsort(-ceilings[waiting])]
-        entries, scores, wave, least = np.empty(0, int), np.empty(0), _FIRST_WAVE_BLOCKS, above
-        if not len(waiting):
-            return entries, scores
-        # Until the faint terms are added, the scores are lower bounds.
-        while len(waiting):
-            opened, waiting = waiting[:wave], waiting[wave:]
-            places = np.full(len(ceilings), -1)
-            places[opened] = np.arange(len(opened))
-            live = np.flatnonzero((places >= 0).take(blocks))
-            own = runs[live]
-            rare = places[blocks[live]], self._run_starts[own], self._run_sizes[own], asked[live]
-            both = zip(rare, self._common.runs(*common, opened))
-            places, starts, sizes, factors = map(np.concatenate, both)
-            postings = arrays.ranges(starts, sizes := sizes.astype(int))
-            sums = np.bincount(
-                (places * _BLOCK_ENTRIES).repeat(sizes) + self._slots.take(postings),
-                factors.repeat(sizes) * self._weights.take(postings),
-                len(opened) * _BLOCK_ENTRIES,
-            )
-            hits = np.flatnonzero(sums + reach * self._faint.lengths[opened].ravel() >= least)
-            found = opened[hits // _BLOCK_ENTRIES] * _BLOCK_ENTRIES + hits % _BLOCK_ENTRIES
-            entries, scores = np.concatenate([entries, found]), np.concatenate([scores, sums[hits]])
-            if len(scores) >= k:
-                least = max(least, np.partition(scores, -k)[-k])
-            waiting, wave = waiting[ceilings[waiting] >= least], wave * 4
-        hopeful = scores + reach * self._faint.lengths.take(entries) >= least
-        entries = entries[hopeful]
-        scores = scores[hopeful] + self._faint.products(faint, entries)
-        kept = np.lexsort((entries, -scores))[: min(k, np.count_nonzero(scores > above))]
-        return entries[kept], scores[kept]
+        query = SparseVectors(terms, weights, np.array([0, len(terms)]))
+        nothing = 0, np.empty(0, int), np.empty(0)
+        return next(self.search(query, k, np.array([above], float)), nothing)[1:]
+
+    def search(
+        self, queries: SparseVectors, k: int, above: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The number of each query and its :meth:`best`. One without any may be left out."""
+        postings = self._rare.bounds[1:].take(queries.terms) - self._rare.bounds.take(queries.terms)
+        costs = np.diff(arrays.bounds_of(postings)[queries.bounds]) + len(self._faint_maxima)
+        dense = np.zeros(self._faint.width)
+        for span in arrays.pieces(costs + _FIRST_WAVE_BLOCKS * _BLOCK_ENTRIES, _GROUP_CELLS):
+            group, bars = queries.rows(span), above[span]
+            faint = group.renumbered(self._faint.numbers)
+            hopeful = self._hopeful(group, self._faint.lengths_of(faint), k, bars)
+            for row in np.flatnonzero(np.diff(hopeful.bounds)).tolist():
+                (entries, scores), (terms, weights) = hopeful.row(row), faint.row(row)
+                dense[terms] = weights
+                scores = scores + self._faint.products(dense, entries)
+                dense[terms] = 0
+                kept = np.lexsort((entries, -scores))[:k]
+                kept = kept[scores[kept] > bars[row]]
+                yield span.start + row, entries[kept], scores[kept]
+
+    def _hopeful(
+        self, queries: SparseVectors, reach: np.ndarray, k: int, least: np.ndarray
+    ) -> SparseVectors:
+        """Per query, the entries that can be among its best, scored without the faint terms.
+
+        :param reach: the length of each query's faint terms
+        """
+        count, size = len(reach), len(self._faint_maxima)
+        firsts = self._rare.bounds.take(queries.terms)
+        sizes = (self._rare.bounds[1:].take(queries.terms) - firsts).astype(int)
+        postings = arrays.ranges(firsts, sizes)
+        owners = self._rare.terms.take(postings)
+        parts = queries.weights.repeat(sizes) * self._rare.weights.take(postings)
+        # A cell is a pair of a query and a block.
+        cells = (arrays.rows_of(queries.bounds) * size).repeat(sizes) + owners // _BLOCK_ENTRIES
+        common = queries.renumbered(self._common.rows)
+        ceilings = np.outer(reach, self._faint_maxima) + self._common.ceilings(common)
+        ceilings += _totals(cells, parts, ceilings.shape)
+        ceilings *= 1 + _SLACK
+        waiting, wave = ceilings > least[:, None], _FIRST_WAVE_BLOCKS
+        rows, entries, scores = np.empty(0, int), np.empty(0, int), np.empty(0)
+        places = np.empty(ceilings.size, int)
+        while waiting.any():
+            chosen = waiting.copy()
+            if len(full := np.flatnonzero(waiting.sum(axis=1) > wave)):
+                ranked = ceilings[full] * waiting[full]
+                chosen[full] = ranked >= np.partition(ranked, -wave)[:, [-wave]]
+            opened = np.flatnonzero(chosen)[: _GROUP_CELLS // _BLOCK_ENTRIES]
+            chosen.ravel()[opened[-1] + 1 :] = False
+            askers, blocks = np.divmod(opened, size)
+            sums = self._common.sums(common, askers, blocks)
+            places[opened] = np.arange(len(opened)) * _BLOCK_ENTRIES
+            live = np.flatnonzero(chosen.take(cells))
+            slots = places[cells[live]] + owners[live] % _BLOCK_ENTRIES
+            sums += _totals(slots, parts[live], sums.shape)
+            most = sums + reach[askers, None] * self._faint.lengths[blocks]
+            pairs, slots = np.divmod(np.flatnonzero(most >= least[askers, None]), _BLOCK_ENTRIES)
+            rows, scores = np.append(rows, askers[pairs]), np.append(scores, sums[pairs, slots])
+            entries = np.append(entries, blocks[pairs] * _BLOCK_ENTRIES + slots)
+            leading = np.flatnonzero(scores > least[rows])
+            least = np.maximum(least, _kth_best(rows[leading], scores[leading], k, count))
+            most = scores + reach[rows] * self._faint.lengths.take(entries)
+            kept = np.flatnonzero(most >= least[rows])
+            rows, entries, scores = rows[kept], entries[kept], scores[kept]
+            waiting, wave = waiting & ~chosen & (ceilings >= least[:, None]), min(wave * 4, size)
+        order = np.argsort(rows, kind="stable")
+        bounds = arrays.bounds_of(np.bincount(rows, minlength=count))
+        return SparseVectors(entries[order], scores[order], bounds)

@@ -5,7 +5,7 @@ whole index.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +46,18 @@ class ShardedIndex:
         return results
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], first: int, bounds: np.ndarray) -> SparseVectors:
+    """The entries from ``first`` on, each copied to its place as it comes."""
+    entries = SparseVectors(np.empty(bounds[-1], "int32"), np.empty(bounds[-1], "float32"), bounds)
+    for batch in batches:
+        terms, own_bounds = arrays.from_lists(batch["terms"])
+        given = SparseVectors(terms, arrays.from_lists(batch["weights"])[0], own_bounds)
+        for row, entry in enumerate(np.asarray(batch["entry"]) - first):
+            for place, cells in zip(entries.row(entry), given.row(row)):
+                place[:] = cells
+    return entries
+
+
 def build_index(
     vectors: DataFrame, width: int, keys: np.ndarray, sizes: np.ndarray
 ) -> ShardedIndex:
@@ -56,19 +68,22 @@ def build_index(
     folder = scratch(vectors.sparkSession, "index").location
     folder.make()
     folder_uri = folder.uri()
+    starts = arrays.bounds_of(sizes)
+    shards = starts[:-1] // SHARD_POSTINGS
 
-    def write(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("entry")
-        terms, bounds = arrays.from_lists(rows["terms"])
-        entries = SparseVectors(terms, arrays.from_lists(rows["weights"])[0], bounds)
+    def write(
+        shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        first, stop = np.searchsorted(shards, [shard[0].as_py(), shard[0].as_py() + 1])
+        bounds = starts[first : stop + 1] - starts[first]
+        index = BlockMaxIndex(_gathered(batches, first, bounds), width)
         # Each attempt of a task has a file of its own.
         uri = f"{folder_uri}/{uuid.uuid4().hex}"
         files, path = FileSystem.from_uri(uri)
         with files.open_output_stream(path) as file:
-            file.write(BlockMaxIndex(entries, width).to_bytes())
-        return pa.table({"first": rows["entry"][:1], "uri": [uri]})
+            index.write(file)
+        yield pa.record_batch({"first": [first], "uri": [uri]})
 
-    shards = arrays.bounds_of(sizes)[:-1] // SHARD_POSTINGS
     places = pa.table({"key": keys, "entry": np.arange(len(keys)), "shard": shards})
     placed = vectors.join(F.broadcast(vectors.sparkSession.createDataFrame(places)), "key")
     by_shard = placed.repartition(int(shards[-1]) + 1, "shard").groupBy("shard")

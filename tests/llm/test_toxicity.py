@@ -1,5 +1,6 @@
 import io
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -159,3 +160,24 @@ def test_common_terms_are_visited_only_in_opened_blocks(monkeypatch):
     best = np.argsort(-(dense @ query))[:15]
     assert entries.tolist() == best.tolist() and found == pytest.approx(dense[best] @ query, 1e-12)
     assert sum(visited) < 10_000
+
+
+def zipf_vectors(count, width):
+    """Vectors of up to 200 terms, whose frequencies fall off as those of words do."""
+    rng = np.random.default_rng(10)
+    drawn = (width ** rng.random((count, 200))).astype(int) + width * np.arange(count)[:, None]
+    rows, terms = np.divmod(np.unique(drawn), width)
+    weights = rng.random(len(terms), np.float32) / 100
+    return SparseVectors(terms.astype(np.int32), weights, arrays.run_bounds(rows))
+
+
+def test_building_a_shard_takes_little_more_memory_than_the_shard():
+    vectors = zipf_vectors(10_000, 50_000)
+    tracemalloc.start()
+    try:
+        index = BlockMaxIndex(vectors, 50_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    given = vectors.terms.nbytes + vectors.weights.nbytes
+    assert peak < 2.5 * given and len(index.to_bytes()) < 1.25 * given
