@@ -7,6 +7,7 @@ whole index.
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +31,20 @@ class ShardedIndex:
     def best(self, queries: Sequence[SparseVectors], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each row of the queries, its ``k`` best entries and their positive scores. Earlier
         entries win ties."""
-        rows = [part.row(row) for part in queries for row in range(len(part.bounds) - 1)]
-        results = [(np.empty(0, int), np.empty(0))] * len(rows)
+        nothing = np.empty(0, int), np.empty(0)
+        results = [[nothing] * (len(part.bounds) - 1) for part in queries]
         for first, uri in self.shards:
             files, path = FileSystem.from_uri(uri)
             with files.open_input_file(path) as file:
                 index = BlockMaxIndex.read(file)
-            for row, (entries, scores) in enumerate(results):
-                found, sums = index.best(*rows[row], k, scores[-1] if len(scores) == k else 0.0)
-                if len(found):
-                    entries, scores = np.append(entries, first + found), np.append(scores, sums)
+            for part, nearest in zip(queries, results):
+                above = np.array([scores[-1] if len(scores) == k else 0.0 for _, scores in nearest])
+                for row, found, sums in index.search(part, k, above):
+                    entries, scores = map(np.concatenate, zip(nearest[row], (first + found, sums)))
                     kept = np.argsort(-scores, kind="stable")[:k]
-                    results[row] = entries[kept], scores[kept]
+                    nearest[row] = entries[kept], scores[kept]
             del index
-        return results
+        return list(chain.from_iterable(results))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], first: int, bounds: np.ndarray) -> SparseVectors:

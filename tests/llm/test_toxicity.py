@@ -181,3 +181,21 @@ def test_building_a_shard_takes_little_more_memory_than_the_shard():
         tracemalloc.stop()
     given = vectors.terms.nbytes + vectors.weights.nbytes
     assert peak < 2.5 * given and len(index.to_bytes()) < 1.25 * given
+
+
+def test_queries_share_their_array_operations_and_stay_exact(tmp_path, monkeypatch):
+    vectors, shards, expand, calls = zipf_vectors(2000, 3000), [], arrays.ranges, []
+    for first in 0, 1000:
+        shard = BlockMaxIndex(vectors.rows(slice(first, first + 1000)), 3000)
+        (path := tmp_path / str(first)).write_bytes(shard.to_bytes())
+        shards.append((first, path.as_uri()))
+    dense = np.zeros((2000, 3000))
+    dense[arrays.rows_of(vectors.bounds), vectors.terms] = vectors.weights
+    terms, weights, bounds = vectors.rows(slice(700, 1300))
+    with_empty = SparseVectors(terms, weights.astype(float), np.append(bounds, bounds[-1]))
+    monkeypatch.setattr(arrays, "ranges", lambda *spans: calls.append(1) or expand(*spans))
+    *nearest, (nothing, _) = sharded_index.ShardedIndex(shards).best([with_empty], 15)
+    for scores, (entries, found) in zip(dense[700:1300] @ dense.T, nearest, strict=True):
+        best = np.argsort(-scores)[:15]
+        assert entries.tolist() == best.tolist() and found == pytest.approx(scores[best], 1e-12)
+    assert not len(nothing) and len(calls) < 1.5 * len(nearest) * len(shards)
