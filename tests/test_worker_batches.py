@@ -54,3 +54,9 @@ def test_the_audit_trail_is_merged_from_small_batches(folder, streamed):
     streamed(target, audit=trail).drain()
     assert_rows(trail.read().select("key", "audit_json"), RECORDS)
     assert_rows(target.read().select("quoteId", "event_count"), [(key, 3) for key in KEYS])
+
+
+def test_attributes_are_merged_from_small_batches(folder, streamed):
+    target = tables.AppendTable(folder / "target").create(session_schema("channel string"))
+    streamed(target, {"attributes": ("channel",)}).drain()
+    assert_rows(target.read().select("quoteId", "channel"), [(key, f"for-{key}") for key in KEYS])
