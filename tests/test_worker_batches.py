@@ -60,3 +60,13 @@ def test_attributes_are_merged_from_small_batches(folder, streamed):
     target = tables.AppendTable(folder / "target").create(session_schema("channel string"))
     streamed(target, {"attributes": ("channel",)}).drain()
     assert_rows(target.read().select("quoteId", "channel"), [(key, f"for-{key}") for key in KEYS])
+
+
+def test_an_added_column_is_filled_from_small_batches(folder, streamed):
+    target = tables.AppendTable(folder / "target").create(session_schema("event_count bigint"))
+    stream = streamed(target, follow_schema=True)
+    target.add_columns([session_schema("campaign string")["campaign"]])
+    stream.drain()
+    closed, still_open = KEYS[:-721], KEYS[-721:]
+    wanted = [(key, None) for key in closed] + [(key, f"for-{key}") for key in still_open]
+    assert_rows(target.read().select("quoteId", "campaign"), wanted)
