@@ -70,3 +70,9 @@ def test_an_added_column_is_filled_from_small_batches(folder, streamed):
     closed, still_open = KEYS[:-721], KEYS[-721:]
     wanted = [(key, None) for key in closed] + [(key, f"for-{key}") for key in still_open]
     assert_rows(target.read().select("quoteId", "campaign"), wanted)
+
+
+def test_untyped_records_are_merged_from_small_batches(folder, streamed):
+    target = tables.AppendTable(folder / "target").create(QUOTE_JOB.untyped_schema())
+    streamed(target, {"untyped": True}).drain()
+    assert_rows(target.read().select("quoteId", "record_json"), RECORDS)
