@@ -10,11 +10,12 @@ from stitchwork.operators.merge import EVENT_COUNT
 from stitchwork.operators.session_job import SessionJob
 from stitchwork.sources.folders import Location
 from stitchwork.sources.inputs import from_kafka, kafka_place
-from stitchwork.sources.replay import Replay
+from stitchwork.sources.replay import Replay, await_all_input
 from stitchwork.sources.tables import AppendTable
 from stitchwork.streaming.sessions import message_sessions, start_side_tables
 
 _LAST_SEQ = "last_seq"
+_SIDE_POLL_SECONDS = 0.5
 
 
 class TopicSessions:
@@ -43,11 +44,18 @@ class TopicSessions:
         )
 
     def run_to_end(self, replay: Replay | None = None) -> None:
-        """Take all that the topic holds, or that a replay delivers, and close every session."""
-        self.sessions.run_to_end(replay)
+        """Take all that the topic holds, or that a replay delivers, and close every session.
+
+        Rejects are listed meanwhile, on the cores that the sessions leave idle between stages.
+        """
         tables = self.rejected, self.late, self._folder / "side-checkpoint"
-        schema = self.target.schema()
-        start_side_tables(self._job, self._messages, *tables, schema=schema).awaitTermination()
+        options = {"every_seconds": _SIDE_POLL_SECONDS, "schema": self.target.schema()}
+        side = start_side_tables(self._job, self._messages, *tables, **options)
+        try:
+            self.sessions.run_to_end(replay)
+            await_all_input(side)
+        finally:
+            side.stop()
 
     def outcomes(self) -> DataFrame:
         """A row per session, at the place of its last record, and a row per unused record."""
