@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from stitchwork.plans.dataset import QUOTE_JOB, session_schema
 from stitchwork.sources import tables
 from stitchwork.sources.inputs import MESSAGE_SCHEMA, stream_files
+from stitchwork.streaming import open_fields
 from stitchwork.streaming.sessions import message_sessions
 from tests.helpers import assert_rows, at, frame
 
 MOST_ROWS = 2000
+MOST_BYTES = 3 << 20
 KEYS = [f"q{number}" for number in range(900)]
 RECORDS = [(key, f'{{"campaign":"for-{key}","note":null,"quoteId":"{key}"}}') for key in KEYS]
 
@@ -76,3 +78,38 @@ def test_untyped_records_are_merged_from_small_batches(folder, streamed):
     target = tables.AppendTable(folder / "target").create(QUOTE_JOB.untyped_schema())
     streamed(target, {"untyped": True}).drain()
     assert_rows(target.read().select("quoteId", "record_json"), RECORDS)
+
+
+def test_long_untyped_records_are_merged_from_batches_of_few_bytes(spark, folder, monkeypatch):
+    combine, advance = open_fields._combine, open_fields._advance
+
+    def light(texts):
+        if (size := sum(map(len, texts))) > MOST_BYTES:
+            raise ValueError(f"a worker got {size} bytes at once")
+
+    def parsing(payloads: pa.Array) -> pa.Array:
+        light(payloads.to_pylist())
+        return payloads
+
+    def checked(batches, texts_of):
+        for batch in batches:
+            light(texts_of(batch))
+            yield batch
+
+    def combining(gap, batches):
+        return combine(gap, checked(batches, lambda batch: batch["records"].to_pylist()))
+
+    def advancing(reach, group, news, state):
+        return advance(reach, group, checked(news, lambda rows: rows["sessions"]), state)
+
+    for name, value in {"BUCKETS": 1, "_combine": combining, "_advance": advancing}.items():
+        monkeypatch.setattr(open_fields, name, value)
+    # Made-up records, each with a long note.
+    sent = [(key, f'{{"note":"{"n" * 60_000}","quoteId":"{key}"}}') for key in KEYS[:150]]
+    rows = [(n, 0, at(9 * n), at(9 * n), None, [], s.encode()) for n, (_, s) in enumerate(sent)]
+    frame(spark, rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/in")
+    job, messages = replace(QUOTE_JOB, untyped=True), stream_files(folder / "in", MESSAGE_SCHEMA)
+    target = tables.AppendTable(folder / "target").create(job.untyped_schema())
+    watched = messages.withColumn("payload", F.arrow_udf(parsing, "binary")("payload"))
+    message_sessions(job, watched, target, folder / "run").run_to_end()
+    assert_rows(target.read().select("quoteId", "record_json"), sent)
