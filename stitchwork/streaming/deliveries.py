drop_redeliveries: write each micro-batch in one pass

Symptom: Every micro-batch was cached with its payloads and scanned twice, first in search of late rows, which a stream in arrival order does not have.
Evidence: On 500,000 messages the job ran 22 stages, 9 of them scans, and read 239 MB of cached rows twice without finding a late one.
Fix: A micro-batch goes straight to the table. Only when the stream's own count shows late rows is it delivered again to list them, and only from then on are micro-batches cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 561 -> 576 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 2.51 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 428 -> 428 MB; at 6 GB of input CPU 2678 -> 2599 s, shuffle 15.06 -> 15.06 GB, spill 12.94 -> 12.94 GB, read 34.42 -> 15.06 GB, longest task 66 -> 78 s, peak JVM execution memory of a task 2517 -> 2517 MB; with hot keys, at 1 GB of input CPU 539 -> 544 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 2.51 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 428 -> 428 MB.

@@ -1,5 +1,8 @@
 """Streams about the deliveries themselves: removing repeats, and watching the senders."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,7 +15,7 @@ from stitchwork.operators.sessions import SessionRule
 from stitchwork.sources.folders import Location
 from stitchwork.sources.tables import AppendTable, UpsertTable
 from stitchwork.streaming import clock
-from stitchwork.streaming.progress import ASIDE
+from stitchwork.streaming.progress import ASIDE, Reached, advanced
 from stitchwork.streaming.queries import Checkpoint, start
 from stitchwork.streaming.stateful import Lateness, WatermarkedStream
 
@@ -23,6 +26,10 @@ class FirstDeliveries(WatermarkedStream):
     Spark's streaming ``dropDuplicates`` keeps an arbitrary row of a micro-batch and shuffles every
     copy. An aggregate combines copies before the shuffle. Its watermark forgets a message once no
     redelivery can meet the rule's arrival limit.
+
+    A stream in arrival order has no late rows to list, so a micro-batch goes straight to the
+    target. The first one that turns out to have some is delivered again, which adds only those.
+    From then on each is cached for the two tables.
     """
 
     _OUTPUT_MODE = "update"
@@ -30,7 +37,7 @@ class FirstDeliveries(WatermarkedStream):
     def __init__(
         self, messages: DataFrame, rule: SessionRule, target: AppendTable, location: Location
     ):
-        self._columns = messages.columns
+        self._columns, self._met_late_rows = messages.columns, False
         super().__init__(
             messages.where(rule.in_time()),
             replace(rule, key="message_id"),
@@ -39,6 +46,14 @@ class FirstDeliveries(WatermarkedStream):
             target.create(messages.schema).append,
         )
 
+    @contextmanager
+    def running(self, every_seconds: float | None = None) -> Iterator[StreamingQuery]:
+        # The first micro-batch may begin before the query is handed back.
+        self._query = Future()
+        with super().running(every_seconds) as query:
+            self._query.set_result(query)
+            yield query
+
     def _hold(self, events: DataFrame) -> DataFrame:
         rule = self._rule
         times = {"_clock": clock.reading(F.unix_micros(rule.time)), "_batch": F.current_timestamp()}
@@ -56,8 +71,14 @@ class FirstDeliveries(WatermarkedStream):
     def _finish(self, rows: DataFrame) -> DataFrame:
         return rows.select("first.*")
 
+    def _process(self, batch: DataFrame, number: int) -> None:
+        super()._process(batch, number)
+        if not self._met_late_rows and advanced(Reached(), self._query.result()).unlisted:
+            self._met_late_rows = True
+            super()._process(batch, number)
+
     def _may_hold_late_rows(self) -> bool:
-        return True
+        return self._met_late_rows
 
 
 def producer_health(messages: DataFrame, rule: SessionRule) -> DataFrame:
