@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from stitchwork.operators.merge import EVENT_COUNT
 from stitchwork.operators.session_job import SessionJob
 from stitchwork.sources.folders import Location
-from stitchwork.sources.inputs import from_kafka, kafka_place, stream_files
+from stitchwork.sources.inputs import from_kafka, kafka_place
 from stitchwork.sources.replay import Replay, await_all_input
 from stitchwork.sources.tables import AppendTable
 from stitchwork.streaming.sessions import message_sessions, start_side_tables
@@ -24,39 +24,33 @@ class TopicSessions:
     A topic has no arrival times. A record is too late if its timestamp lies more than the arrival
     limit before that of a keyed record of an earlier poll, in any partition.
 
-    Only the session stream reads and parses the topic. It lists the place and reason of each record
-    that it does not merge in the table ``unused``, from which ``rejected`` and ``late`` are filled.
-
     :param records: a stream in the shape of Spark's Kafka source
     :param schema: the columns of the target
     """
 
     def __init__(self, job: SessionJob, records: DataFrame, schema: StructType, folder: Location):
         self._job, self._folder = replace(job, number_field=_LAST_SEQ), folder
-        self._unused, self._columns = AppendTable(folder / "unused"), schema.names
+        self._messages, self._columns = from_kafka(records), schema.names
         counted = StructType(list(schema)).add(EVENT_COUNT, "long").add(_LAST_SEQ, "long")
         self.target = AppendTable(folder / "target").create(counted)
         self.rejected, self.late = AppendTable(folder / "rejected"), AppendTable(folder / "late")
         self.sessions = message_sessions(
             self._job,
-            from_kafka(records),
+            self._messages,
             self.target,
             folder / "checkpoint",
-            late=self._unused,
-            with_rejects=True,
+            late=self.late,
             whole_sessions=True,
         )
 
     def run_to_end(self, replay: Replay | None = None) -> None:
         """Take all that the topic holds, or that a replay delivers, and close every session.
 
-        The side tables are filled meanwhile, each time that event time has moved on.
+        Rejects are listed meanwhile, on the cores that the sessions leave idle between stages.
         """
-        all_commits = {"recursiveFileLookup": True}
-        unused = stream_files(self._unused.location, self._unused.schema(), options=all_commits)
         tables = self.rejected, self.late, self._folder / "side-checkpoint"
-        options = {"every_seconds": _SIDE_POLL_SECONDS, "classified": True}
-        side = start_side_tables(self._job, unused, *tables, **options)
+        options = {"every_seconds": _SIDE_POLL_SECONDS, "schema": self.target.schema()}
+        side = start_side_tables(self._job, self._messages, *tables, **options)
         try:
             self.sessions.run_to_end(replay)
             await_all_input(side)
